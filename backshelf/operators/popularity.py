@@ -130,7 +130,7 @@ def head_fraction_sweep(ratings: DataFrame, fractions: Sequence[float]) -> DataF
         .agg(
             F.expr("sum(if(segment = 'HEAD', n_items, 0)) AS n_head"),
             F.expr("sum(if(segment = 'TAIL', n_items, 0)) AS n_tail"),
-            tail_rating_share(),
+            tail_rating_share("n_items * n_ratings"),
         )
     )
 
@@ -166,6 +166,6 @@ def yearly_head_tail(ratings: DataFrame, head_fraction: float = BROAD_HEAD) -> D
     )
 
 
-def tail_rating_share() -> Column:
+def tail_rating_share(n_ratings: str = "n_ratings") -> Column:
     """An aggregate over labelled items: the share of their ratings that went to TAIL items."""
-    return F.expr("sum(if(segment = 'TAIL', n_ratings, 0)) / sum(n_ratings) AS tail_rating_share")
+    return F.expr(f"sum(if(segment = 'TAIL', {n_ratings}, 0)) / sum({n_ratings}) AS tail_rating_share")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,8 +16,8 @@ from backshelf.sources.filesystem import FileSystem, child
 logger = logging.getLogger(__name__)
 
 REPORT_FILE = "report.json"
-# The options under which each format returns exactly what was written. By default CSV trims spaces, breaks
-# rows at quoted line ends, and reads the empty string as null.
+# The options under which each format returns exactly what was written. By default CSV trims spaces and breaks
+# rows at quoted line ends.
 LOSSLESS_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false"},
@@ -24,7 +25,6 @@ LOSSLESS_OPTIONS = {
         "header": "true",
         "escape": '"',
         "multiLine": "true",
-        "nullValue": r"\N",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
@@ -56,7 +56,10 @@ class OutputFolder:
         path, options = self.path_of(name), LOSSLESS_OPTIONS[file_format]
         writer = rows.write.format(file_format).options(**options, partitionOverwriteMode="static")
         writer.partitionBy(*partition_by).save(path, mode="overwrite")
-        return self.spark.read.load(path, file_format, rows.schema, **options).select(*rows.columns)
+        # CSV writes null as nothing and the empty string as "". The reader keeps the two apart only if its
+        # word for null is something else that never occurs.
+        reader = self.spark.read.schema(rows.schema).options(**options, nullValue=uuid.uuid4().hex)
+        return reader.load(path, file_format).select(*rows.columns)
 
     def report(self, **figures: Any) -> dict[str, Any]:
         """Log the job's key figures, write them to `REPORT_FILE` and return them."""
