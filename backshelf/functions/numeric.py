@@ -26,9 +26,10 @@ def clearly_above(value: Column, bar: Column) -> Column:
     return value > bar * (1 + RELATIVE_TOLERANCE)
 
 
-def without_noise(score: Column | str) -> Column:
+def without_noise(score: str) -> Column:
     """The score cut to the decimals that count in a ranking or against a fixed bar."""
-    return F.round(score, RANKING_DECIMALS)
+    scale = float(10**RANKING_DECIMALS)
+    return F.rint(F.col(score) * scale) / scale
 
 
 def utc_date(seconds: str) -> Column:
@@ -36,9 +37,10 @@ def utc_date(seconds: str) -> Column:
     return F.date_from_unix_date(F.floor(F.col(seconds) / SECONDS_PER_DAY).try_cast("int"))
 
 
-def fingerprint(*values: Column | str) -> Column:
-    """A 128-bit hash as text: a short key under which equal vectors meet."""
-    return F.concat_ws("-", F.hex(F.xxhash64(*values)), F.hex(F.xxhash64(F.lit(1), *values)))
+def fingerprint(*names: str) -> Column:
+    """A 128-bit hash of the columns: a short key under which equal vectors meet."""
+    halves = (f"lpad(hex(xxhash64({seed}, {', '.join(names)})), 16, '0')" for seed in (0, 1))
+    return F.expr(f"unhex({' || '.join(halves)})")
 
 
 def sum_of_squares(name: str) -> Column:

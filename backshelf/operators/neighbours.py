@@ -76,14 +76,18 @@ class _Points:
         with_both = spread_join(
             with_one, _as_other(self.vectors), "other_point_id", spread_by="point_id", bounded_by=self.vectors
         )
-        dot = """aggregate(array_intersect(terms, other_terms), 0D, (total, term) -> total
-            + element_at(weights, int(array_position(terms, term)))
-            * element_at(other_weights, int(array_position(other_terms, term))))"""
-        return materialize(with_both.selectExpr(*pairs.columns, f"{dot} / (norm * other_norm) AS score"))
+        product = """element_at(weights, int(array_position(terms, term))) / norm
+            * element_at(other_weights, int(array_position(other_terms, term))) / other_norm"""
+        return (
+            with_both.selectExpr("*", "explode(array_intersect(terms, other_terms)) AS term")
+            .groupBy(*pairs.columns)
+            .agg(F.expr(f"sum({product}) AS score"))
+        )
 
     def with_self_pairs(self, scored: DataFrame) -> DataFrame:
         """Add each point paired with itself, which stands for the pairs among its own documents."""
-        return scored.unionByName(self.vectors.selectExpr("point_id", "point_id AS other_point_id", "1D AS score"))
+        with_itself = self.vectors.selectExpr("point_id", "point_id AS other_point_id", "1D AS score")
+        return materialize(scored.unionByName(with_itself))
 
 
 def similar_pairs(corpus: Corpus, min_score: float = 0.8) -> DataFrame:
@@ -125,25 +129,28 @@ def nearest_neighbours(corpus: Corpus, k: int = 5, min_score: float = 0.5) -> Da
     points = _Points.of(corpus)
     heaviest = top_per_group(points.entries(), "point_id", [F.desc("weight"), "term"], SEARCH_TERMS)
     keys = materialize(heaviest.drop("place"))
-    leaders = materialize(top_per_group(keys, "term", [F.desc("reach"), "point_id"], 2 * k))
-    first_scores = points.score(
-        spread_join(keys, _as_other(leaders, "term"), "term", spread_by="point_id", bounded_by=leaders)
-    )
+    leaders = materialize(top_per_group(keys, "term", [F.desc("reach"), "point_id"], k + 1))
+    with_leaders = spread_join(keys, _as_other(leaders, "term"), "term", spread_by="point_id", bounded_by=leaders)
+    first_lists = materialize(_best_points(_both_ways(points.score(with_leaders)), k))
 
-    kth_best = top_per_group(_both_ways(first_scores), "point_id", [F.desc("score")], k).where(f"place = {k}")
     followers = materialize(keys.join(leaders, ["point_id", "term"], "left_anti"))
     farthest = followers.groupBy("term").agg(F.max("reach").alias("farthest_reach"))
     seekers = (
         spread_join(keys, farthest, "term", spread_by="point_id", bounded_by=followers)
-        .join(kth_best.select("point_id", "score"), "point_id", "left")
+        .join(first_lists.where(f"place = {k}").select("point_id", "score"), "point_id", "left")
         .withColumn("bar", F.greatest(F.col("score") + RELATIVE_TOLERANCE, F.lit(min_score - SAFETY_MARGIN)))
         .where("reach * farthest_reach > bar")
     )
     challengers = spread_join(
         seekers, _as_other(followers, "term"), "term", spread_by="point_id", bounded_by=followers
     ).where(f"{_BEST_CASE} > bar")
-    scored = first_scores.unionByName(points.score(challengers)).dropDuplicates(["point_id", "other_point_id"])
-    return _best_documents(points, points.with_self_pairs(_both_ways(scored)), k)
+    scored = (
+        _both_ways(points.score(challengers))
+        .unionByName(first_lists.drop("place"))
+        .groupBy("point_id", "other_point_id")
+        .agg(F.max("score").alias("score"))
+    )
+    return _best_documents(points, points.with_self_pairs(_best_points(scored, k).drop("place")), k)
 
 
 # The greatest cosine that two points can have if the term under which they meet is the rarest that they share.
@@ -152,6 +159,10 @@ _BEST_CASE = """weight * other_weight + sqrt(
     * greatest(other_reach * other_reach - other_weight * other_weight, 0))"""
 
 
+def _best_points(scored: DataFrame, k: int) -> DataFrame:
+    return top_per_group(scored, "point_id", [without_noise("score").desc(), "other_point_id"], k)
+
+
 def _best_documents(points: _Points, scored: DataFrame, k: int) -> DataFrame:
     """Turn scores between points into each document's list. One spare place covers the document itself."""
     members = points.members.select("point_id", "item_id")
@@ -169,4 +180,5 @@ def _as_other(rows: DataFrame, *unchanged: str) -> DataFrame:
 
 
 def _both_ways(scored: DataFrame) -> DataFrame:
-    return scored.union(scored.select("other_point_id", "point_id", "score"))
+    both = "stack(2, point_id, other_point_id, other_point_id, point_id) AS (one, other)"
+    return scored.selectExpr(both, "score").toDF("point_id", "other_point_id", "score")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backshelf.functions.numeric import without_noise
+from backshelf.functions.numeric import fingerprint, without_noise
 from backshelf.operators.joins import spread_join
 from backshelf.operators.ordering import top_per_group
 from backshelf.scratch import materialize
@@ -22,17 +22,25 @@ def user_suggestions(ratings: DataFrame, lists: DataFrame, k: int = 3) -> DataFr
 
     An item keeps its greatest ``score``, and ``n_heads`` counts the user's heads that list it.
     """
-    lists = materialize(lists.select("head_id", "item_id", "score"))
     # A rating of a head offers that head's list, and a rating of a listed item vetoes the item. Treating both
     # as effects of the rated item needs one pass over the ratings and no join on users.
-    effects = lists.selectExpr("head_id AS rated_id", "item_id", "score").unionByName(
-        lists.selectExpr("item_id AS rated_id", "item_id").distinct(), allowMissingColumns=True
+    effects = materialize(
+        lists.selectExpr(
+            "item_id", "stack(2, head_id, score, item_id, double(NULL)) AS (rated_id, score)"
+        ).distinct()
     )
     rated = ratings.where("user_id IS NOT NULL").selectExpr("user_id", "item_id AS rated_id")
-    relevant = spread_join(rated, effects, "rated_id", "left_semi", spread_by="user_id").distinct()
+    users = materialize(
+        spread_join(rated, effects, "rated_id", "left_semi", spread_by="user_id")
+        .groupBy("user_id")
+        .agg(F.expr("sort_array(collect_set(rated_id)) AS rated_ids"))
+        .withColumn("taste", fingerprint("rated_ids"))
+    )
+    # Most users have rated the same one or two heads, so each distinct set of rated items is worked out once.
+    tastes = users.select("taste", "rated_ids").distinct().selectExpr("taste", "explode(rated_ids) AS rated_id")
     options = (
-        spread_join(relevant, effects, "rated_id", spread_by="user_id")
-        .groupBy("user_id", "item_id")
+        spread_join(tastes, effects, "rated_id", spread_by="taste")
+        .groupBy("taste", "item_id")
         .agg(
             F.expr("max(score) AS score"),
             F.expr("int(count(score)) AS n_heads"),
@@ -40,8 +48,9 @@ def user_suggestions(ratings: DataFrame, lists: DataFrame, k: int = 3) -> DataFr
         )
         .where("NOT is_rated")
     )
-    best = top_per_group(options, "user_id", _best_first(), k)
-    return best.select("user_id", "place", "item_id", "score", "n_heads")
+    best = materialize(top_per_group(options, "taste", _best_first(), k))
+    suggested = spread_join(users.select("user_id", "taste"), best, "taste", spread_by="user_id")
+    return suggested.select("user_id", "place", "item_id", "score", "n_heads")
 
 
 def suggestions_for_events(events: DataFrame, lists: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from backshelf.operators.sparse_rows import SparseRows
@@ -41,6 +41,7 @@ class TopicModel:
     k: int
     vocabulary: DataFrame
     blocks: DataFrame
+    n_blocks: int
     counts: DataFrame
 
     @property
@@ -81,8 +82,8 @@ class TopicModel:
 
         key_type = self.blocks.schema[key].dataType.simpleString()
         return (
-            self.blocks.groupBy("block")
-            .cogroup(self.counts.groupBy("block"))
+            _by_block(self.blocks, self.n_blocks)
+            .cogroup(_by_block(self.counts, self.n_blocks))
             .applyInArrow(infer, f"{key} {key_type}, total_weight double, topic_shares array<double>")
             .withColumn("top_topic", F.expr("int(array_position(topic_shares, array_max(topic_shares)) - 1)"))
         )
@@ -95,7 +96,8 @@ def fit_topics(
     if k < 1 or n_iterations < 1:
         raise ValueError("k and n_iterations must be at least 1")
     vocabulary = materialize(corpus.idf.where("idf > 0").selectExpr("term", "occurrences * idf AS term_weight"))
-    vocab_size, names, blocks = size_of(vocabulary).n_rows, _count_columns(k), _blocks(corpus)
+    vocab_size, names = size_of(vocabulary).n_rows, _count_columns(k)
+    blocks, n_blocks = _blocks(corpus)
     schema = ", ".join(["block int", "term string", *(f"{name} double" for name in names)])
     added_up = ["block", "term", *(f"sum({name}) OVER (PARTITION BY term) AS {name}" for name in names)]
 
@@ -107,28 +109,33 @@ def fit_topics(
         vectors = SparseRows(documents)
         return _block_counts(documents, vectors, _affinity(vectors, counts, k, vocab_size))
 
-    by_block = blocks.drop(corpus.key).groupBy("block")
-    counts = by_block.applyInArrow(start, schema).selectExpr(*added_up)
+    grouped = _by_block(blocks.drop(corpus.key), n_blocks)
+    counts = grouped.applyInArrow(start, schema).selectExpr(*added_up)
     for iteration in range(1, n_iterations + 1):
-        counts = by_block.cogroup(counts.groupBy("block")).applyInArrow(improve, schema).selectExpr(*added_up)
+        counts = grouped.cogroup(_by_block(counts, n_blocks)).applyInArrow(improve, schema).selectExpr(*added_up)
         if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == n_iterations:
             counts = materialize(counts)
-    return TopicModel(corpus, k, vocabulary, blocks, counts)
+    return TopicModel(corpus, k, vocabulary, blocks, n_blocks, counts)
 
 
 def _count_columns(k: int) -> list[str]:
     return [f"count_{topic}" for topic in range(k)]
 
 
-def _blocks(corpus: Corpus) -> DataFrame:
-    """The documents' vectors, partitioned by ``block``."""
+def _blocks(corpus: Corpus) -> tuple[DataFrame, int]:
+    """The documents' vectors with their ``block``, and the number of blocks."""
     vectors, totals = materialize_with(corpus.vectors(), n_entries="coalesce(sum(size(terms) + 1), 1)")
     n_entries, n_cores = totals["n_entries"], vectors.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(
-        min(2 * n_cores, math.ceil(n_entries / MIN_BLOCK_ENTRIES)), math.ceil(n_entries / MAX_BLOCK_ENTRIES)
+        min(n_cores, math.ceil(n_entries / MIN_BLOCK_ENTRIES)), math.ceil(n_entries / MAX_BLOCK_ENTRIES)
     )
     block = F.pmod(F.xxhash64(corpus.key), n_blocks).cast("int")
-    return vectors.withColumn("block", block).repartition(n_blocks, "block")
+    return vectors.withColumn("block", block), n_blocks
+
+
+def _by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
+    """One task for each block. Hashing would leave some tasks idle and give others several."""
+    return rows.repartitionById(n_blocks, "block").groupBy("block")
 
 
 def _random_affinity(vectors: SparseRows, k: int, seed: int) -> np.ndarray:

@@ -17,8 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 from backshelf.scratch import materialize, scratch_scope
 from backshelf.sources.tables import SCHEMAS
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The event ids that a stream has seen outgrow any heap, so its state lives in RocksDB on the executors' disks.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(Protocol):
@@ -46,25 +51,31 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
 def start_job(job: StreamJob, stream: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Start or resume a job. It works off what has arrived and ends, or polls at an ``interval`` if given."""
+    spark = stream.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            job.apply(materialize(batch), f"batch-{batch_id}")
+        # Storing the batch runs its stateful step exactly once. It is read back in the caller's session,
+        # because a stream's own session has adaptive execution turned off.
+        with scratch_scope(spark):
+            path = scratch_path(spark, "batch")
+            batch.write.parquet(path)
+            job.apply(spark.read.schema(batch.schema).parquet(path), f"batch-{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = job.select(stream).writeStream.foreachBatch(apply).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _defaults(spark, STATE_SETTINGS | state_partitions):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """The seen event ids outgrow any heap, so keep them in RocksDB unless the session names a store."""
-    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in what the session leaves unset, just long enough for a starting stream to copy it."""
+    missing = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in missing.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in missing:
+            spark.conf.unset(name)
