@@ -14,7 +14,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from backshelf.scratch import materialize, scratch_scope
+from backshelf.scratch import scratch_path, scratch_scope
 from backshelf.sources.tables import SCHEMAS
 
 # The event ids that a stream has seen outgrow any heap, so its state lives in RocksDB on the executors' disks.
