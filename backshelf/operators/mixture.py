@@ -1,53 +1,125 @@
-"""A Gaussian mixture with full covariances over the weights of a corpus's commonest terms."""
+"""A Gaussian mixture with full covariances over the weights of a corpus's commonest terms.
+
+``pyspark.ml`` adds a constant to every density. In 32 dimensions most densities are smaller than that constant,
+so it splits most points evenly and stops far from a maximum of the likelihood. This fit works with logarithms.
+Each iteration is one pass in which the tasks add up moments, whose size depends only on the number of terms.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import GaussianMixture
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backshelf.operators.sparse_rows import SparseRows
 from backshelf.operators.tfidf import Corpus
-from backshelf.scratch import literal_table, materialize
+from backshelf.scratch import literal_table, materialize_with
 
 N_COMPONENTS = 2
 N_TERMS = 32
 MAX_ITERATIONS = 100
 SETTLED_GAIN = 1e-3
-SEED = 42
+# Added to the variances when taking densities, because a term may be absent from a whole component.
+RIDGE = 1e-6
 MIXTURE_SCHEMA = "component int, term_a string, term_b string, weight double, mean_a double, covariance double"
 
 
-def fit_mixture(corpus: Corpus, k: int = N_COMPONENTS, n_terms: int = N_TERMS, seed: int = SEED) -> DataFrame:
+@dataclass(frozen=True)
+class _Gaussians:
+    """The parameters of all components, stacked along the first axis."""
+
+    weights: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
+
+    @classmethod
+    def from_moments(cls, moments: np.ndarray) -> _Gaussians:
+        """``moments`` holds each component's weighted sum of the outer products of the vectors ``(1, x)``."""
+        sizes = np.maximum(moments[:, 0, 0], np.finfo(float).eps)
+        means = moments[:, 0, 1:] / sizes[:, None]
+        covariances = moments[:, 1:, 1:] / sizes[:, None, None] - means[:, :, None] * means[:, None, :]
+        return cls(sizes / sizes.sum(), means, (covariances + covariances.transpose(0, 2, 1)) / 2)
+
+    def log_joint(self, points: np.ndarray) -> np.ndarray:
+        """log(weight * density) with one row per component and one column per point."""
+        variances, axes = np.linalg.eigh(self.covariances)
+        variances = np.maximum(variances, 0) + RIDGE
+        standardized = (points - self.means[:, None, :]) @ (axes / np.sqrt(variances)[:, None, :])
+        constants = np.log(self.weights) - np.log(2 * np.pi * variances).sum(1) / 2
+        return constants[:, None] - (standardized**2).sum(2) / 2
+
+
+def fit_mixture(corpus: Corpus, k: int = N_COMPONENTS, n_terms: int = N_TERMS) -> DataFrame:
     """Fit ``k`` Gaussians to all documents. One row per component and ordered pair of terms.
 
     Covariances grow with the square of the dimensions, so a document is the point of its weights for the
     ``n_terms`` terms that most documents hold.
     """
     spark = corpus.documents.sparkSession
-    commonest = corpus.idf.orderBy(F.desc("df"), "term").select("term", "idf").take(n_terms)
-    if not commonest:
+    idf = dict(corpus.idf.orderBy(F.desc("df"), "term").select("term", "idf").take(n_terms))
+    if not idf:
         return literal_table(spark, [], MIXTURE_SCHEMA)
-
-    axes = literal_table(
-        spark, [(axis, *row) for axis, row in enumerate(commonest)], "axis int, term string, idf double"
+    points, totals = materialize_with(
+        corpus.documents.groupBy(F.filter("terms", lambda entry: entry["term"].isin(*idf)).alias("terms"))
+        .agg(F.expr("count(*) AS copies"))
+        .selectExpr("copies", "terms.term AS terms", "terms.tf AS weights"),
+        mean_size="sum(copies * size(terms)) / sum(copies)",
     )
-    coordinates = ", ".join(f"sum(if(axis = {axis}, tf * idf, 0))" for axis in range(len(commonest)))
-    points = materialize(
-        corpus.documents.selectExpr(corpus.key, "inline_outer(terms)")
-        .join(F.broadcast(axes), "term", "left")
-        .groupBy(corpus.key)
-        .agg(F.expr(f"array({coordinates}) AS point"))
-        .select("point")
-    )
-    estimator = GaussianMixture(k=k, tol=SETTLED_GAIN, maxIter=MAX_ITERATIONS, seed=seed)
-    model = estimator.fit(points.select(array_to_vector("point").alias("features")))
-
-    terms, rows = [term for term, _ in commonest], []
-    for component, (weight, gaussian) in enumerate(zip(model.weights, model.gaussians)):
-        for term_a, mean_a, covariances in zip(terms, gaussian.mean.toArray(), gaussian.cov.toArray()):
-            rows += [
-                (component, term_a, term_b, weight, mean_a, covariance)
-                for term_b, covariance in zip(terms, covariances)
-            ]
+
+    _, gaussians = _one_pass(points, idf, k, partial(_first_guess, k=k, mean_size=totals["mean_size"]))
+    likelihood = -np.inf
+    for _ in range(MAX_ITERATIONS):
+        before = likelihood
+        likelihood, gaussians = _one_pass(points, idf, k, gaussians.log_joint)
+        if likelihood - before < SETTLED_GAIN:
+            break
+
+    terms = list(idf)
+    rows = [
+        (component, terms[a], terms[b], gaussians.weights[component], gaussians.means[component, a], covariance)
+        for (component, a, b), covariance in np.ndenumerate(gaussians.covariances)
+    ]
     return literal_table(spark, rows, MIXTURE_SCHEMA)
+
+
+def _one_pass(
+    points: DataFrame, idf: dict[str, float], k: int, log_joint: Callable[[np.ndarray], np.ndarray]
+) -> tuple[float, _Gaussians]:
+    """Share the points out by ``log_joint``. Returns their log-likelihood and the Gaussians fitted to the shares."""
+    shape = (k, len(idf) + 1, len(idf) + 1)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        likelihood, moments = 0.0, np.zeros(shape)
+        for batch in batches:
+            dense, copies = _dense(batch, idf), batch["copies"].to_numpy()
+            joint = log_joint(dense)
+            marginal = np.logaddexp.reduce(joint, axis=0)
+            extended = np.column_stack([np.ones(len(dense)), dense])
+            moments += (extended.T * (copies * np.exp(joint - marginal))[:, None, :]) @ extended
+            likelihood += copies @ marginal
+        yield pa.record_batch({"cell": np.arange(moments.size + 1), "total": np.append(moments, likelihood)})
+
+    cells = points.mapInArrow(add_up, "cell bigint, total double").groupBy("cell").agg(F.expr("sum(total) AS total"))
+    totals = cells.toArrow().sort_by("cell")["total"].to_numpy()
+    return totals[-1], _Gaussians.from_moments(totals[:-1].reshape(shape))
+
+
+def _dense(batch: pa.RecordBatch, idf: dict[str, float]) -> np.ndarray:
+    counts = SparseRows(pa.table(batch))
+    axes = pc.index_in(counts.terms, pa.array(list(idf))).to_numpy()
+    dense = np.zeros((counts.n_rows, len(idf)))
+    dense[counts.rows, axes[counts.columns]] = counts.weights
+    return dense * list(idf.values())
+
+
+def _first_guess(points: np.ndarray, k: int, mean_size: float) -> np.ndarray:
+    """Lean each point towards a component by how many of the terms it holds, and less by which one weighs most."""
+    by_size = np.minimum((points > 0).sum(1) * k // (2 * mean_size), k - 1)
+    components = np.arange(k)[:, None]
+    return 3.0 * (components == by_size) + (components == points.argmax(1) % k)

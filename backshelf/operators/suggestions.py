@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backshelf.functions.numeric import fingerprint, without_noise
-from backshelf.operators.joins import spread_join
+from backshelf.operators.joins import fits_broadcast, spread_join
 from backshelf.operators.ordering import top_per_group
 from backshelf.scratch import materialize
 
@@ -30,6 +30,9 @@ def user_suggestions(ratings: DataFrame, lists: DataFrame, k: int = 3) -> DataFr
         ).distinct()
     )
     rated = ratings.where("user_id IS NOT NULL").selectExpr("user_id", "item_id AS rated_id")
+    if not fits_broadcast(effects):
+        # The join is going to shuffle the ratings, and repeats of one rating could not be spread out.
+        rated = rated.distinct()
     users = materialize(
         spread_join(rated, effects, "rated_id", "left_semi", spread_by="user_id")
         .groupBy("user_id")

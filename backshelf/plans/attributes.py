@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from backshelf.operators.catalog import item_attributes
-from backshelf.operators.popularity import BROAD_HEAD, item_segments
+from backshelf.operators.popularity import BROAD_HEAD, with_segment
 from backshelf.operators.tfidf import MIN_DOC_FREQ, fit_idf, weigh_terms
 from backshelf.scratch import size_of
 from backshelf.sources.metadata_json import read_records
 from backshelf.sources.outputs import JobResult, OutputFolder
-from backshelf.sources.ratings_csv import read_ratings
+from backshelf.sources.ratings_csv import read_item_means
 
 
 def run_attributes(
@@ -23,7 +23,7 @@ def run_attributes(
 ) -> JobResult:
     """Write the rejected lines, the merged ``attributes`` of the items of either file, and their ``weights``."""
     output = OutputFolder(spark, output_path)
-    profile = item_segments(read_ratings(spark, ratings_path, output), head_fraction)
+    profile = with_segment(read_item_means(spark, ratings_path, output), head_fraction)
     attributes = output.write("attributes", item_attributes(profile, read_records(spark, metadata_path, output)))
     n_items = attributes.select("item_id").distinct().count()
     idf = fit_idf(attributes, n_items, min_doc_freq)

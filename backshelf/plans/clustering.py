@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from backshelf.functions.categories import categories_text
 from backshelf.operators.clustering import CATEGORY_CLUSTERS, Clustering, assign_clusters, learn_clusters
 from backshelf.operators.kmeans import CENTERS_SCHEMA, SEED
-from backshelf.operators.popularity import BROAD_HEAD, item_profile
+from backshelf.operators.popularity import BROAD_HEAD, with_segment
 from backshelf.operators.tfidf import Corpus, count_terms, load_idf
 from backshelf.plans.features import CategoryTerms, category_terms
 from backshelf.scratch import materialize
 from backshelf.sources.filesystem import child
 from backshelf.sources.metadata_json import read_products
 from backshelf.sources.outputs import JobResult, OutputFolder
-from backshelf.sources.ratings_csv import read_ratings
+from backshelf.sources.ratings_csv import read_item_means
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ def run_clustering(
     report.
     """
     output = OutputFolder(spark, output_path)
-    profile = item_profile(read_ratings(spark, ratings_path, output), head_fraction).drop("max_ratings")
+    profile = with_segment(read_item_means(spark, ratings_path, output), head_fraction).drop("max_ratings")
     products = read_products(spark, metadata_path, output).select("item_id", "categories").dropna()
     items = output.write(
         "items", profile.join(products, "item_id").withColumn("categories_text", categories_text("categories"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from backshelf.operators.popularity import BROAD_HEAD, by_falling_popularity, item_profile, segment_items
+from backshelf.operators.popularity import BROAD_HEAD, by_falling_popularity, segment_items, with_segment
 from backshelf.scratch import size_of
 from backshelf.sources.outputs import JobResult, OutputFolder
-from backshelf.sources.ratings_csv import read_ratings
+from backshelf.sources.ratings_csv import read_item_means
 
 
 def run_profile(
@@ -19,7 +19,7 @@ def run_profile(
 ) -> JobResult:
     """Write the rejected lines, the ``profile`` by falling count, the ``tail_items`` and a report."""
     output = OutputFolder(spark, output_path)
-    items = item_profile(read_ratings(spark, ratings_path, output, strict), head_fraction)
+    items = with_segment(read_item_means(spark, ratings_path, output, strict), head_fraction)
     ordered = items.select("item_id", "avg_rating", "n_ratings", "segment").orderBy(*by_falling_popularity())
     profile = output.write("profile", ordered)
     tail_items = output.write("tail_items", segment_items(profile, "TAIL"))

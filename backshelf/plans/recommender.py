@@ -17,12 +17,12 @@ from typing import get_args
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backshelf.operators.catalog import complete_products, unrated, with_shelf
+from backshelf.operators.catalog import distinct_products, unrated, with_shelf
 from backshelf.operators.clustering import CATEGORY_CLUSTERS, Clustering, learn_clusters, refine_clusters
 from backshelf.operators.evaluation import tail_share
 from backshelf.operators.joins import spread_join
 from backshelf.operators.kmeans import SEED
-from backshelf.operators.popularity import BROAD_HEAD, NARROW_HEAD, item_profile, item_segments, segment
+from backshelf.operators.popularity import BROAD_HEAD, NARROW_HEAD, item_segments, segment, with_segment
 from backshelf.operators.scoring import ALPHA, METRICS, Candidates
 from backshelf.operators.tfidf import MIN_DOC_FREQ, Corpus
 from backshelf.operators.topics import N_TOPICS, fit_topics
@@ -37,7 +37,7 @@ from backshelf.plans.features import (
 from backshelf.scratch import materialize, size_of
 from backshelf.sources.metadata_json import read_products
 from backshelf.sources.outputs import JobResult, OutputFolder
-from backshelf.sources.ratings_csv import read_ratings
+from backshelf.sources.ratings_csv import read_item_means
 
 
 @dataclass(frozen=True)
@@ -131,8 +131,8 @@ def recommend_by_shelf(
 def cluster_products(
     profile: DataFrame, products: DataFrame, settings: Settings, start_centers: DataFrame | None = None
 ) -> Clustering:
-    """Cluster the rated products that have categories. They keep their profile and metadata."""
-    categorized = products.dropna(subset=["item_id", "categories"]).dropDuplicates(["item_id"])
+    """Cluster those of the distinct ``products`` that are rated and categorized, keeping profile and metadata."""
+    categorized = products.where("categories IS NOT NULL")
     items = categorized.select("item_id", "categories", "description").join(profile, "item_id")
     terms = category_terms(settings.cluster_terms)
     corpus = Corpus.fit(items, terms, *items.drop("item_id").columns, min_doc_freq=settings.min_doc_freq)
@@ -151,7 +151,7 @@ def recommend_by_cluster(
 ) -> Recommender:
     """Recommend within k-means clusters of the categories, learned afresh or from ``start_centers``."""
     profile = item_segments(ratings, settings.head_fraction)
-    items = cluster_products(profile, products, settings, start_centers).assignments()
+    items = cluster_products(profile, distinct_products(products), settings, start_centers).assignments()
     corpus = compared_corpus(items, stop_words, settings, "cluster_id")
     return Recommender(settings, profile, corpus, Candidates.within(corpus, "cluster_id", keep_zeros))
 
@@ -215,7 +215,7 @@ def run_recommender(
     ``candidates``: every head with every other described item of its cluster, recommended or not.
     """
     output = OutputFolder(spark, output_path)
-    profile = item_profile(read_ratings(spark, ratings_path, output), settings.head_fraction)
+    profile = with_segment(read_item_means(spark, ratings_path, output), settings.head_fraction)
     clustering = cluster_products(profile, read_products(spark, metadata_path, output), settings)
     items = clustering.assignments().withColumn("cluster_id", F.col("cluster_id").cast("int"))
     clusters = output.write(

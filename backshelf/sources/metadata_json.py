@@ -127,10 +127,15 @@ def _with_record(lines: DataFrame, record_type: str) -> DataFrame:
 
 
 def _read_parsed(spark: SparkSession, path: str) -> DataFrame:
-    """Parse the files once. ``serial`` tells equal lines apart, so that a flood of them can be spread out."""
-    parsed = parse_metadata_lines(read_lines(spark, path))
+    """Parse the files once. A line's text is kept only if its fields cannot stand in for it."""
+    parsed = parse_metadata_lines(read_lines(spark, path)).selectExpr(
+        "status", *PRODUCT_FIELDS, f"if(status = '{ACCEPTED}', NULL, line) AS line"
+    )
+    # The serial number tells equal records apart, so that a flood of them can be spread over several tasks.
     return materialize(parsed.withColumn("serial", F.monotonically_increasing_id()))
 
 
 def _rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.selectExpr("line", "status AS reason", "item_id")
+    """``line``, ``reason`` and ``item_id``. A conflicting record's line holds just the fields that were compared."""
+    record = "to_json(struct(item_id AS asin, categories, description))"
+    return parsed.selectExpr(f"coalesce(line, {record}) AS line", "status AS reason", "item_id")

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from backshelf.functions.numeric import finite_or_null
+from backshelf.scratch import materialize
 from backshelf.sources.lines import ACCEPTED, read_lines
 from backshelf.sources.outputs import OutputFolder
 from backshelf.sources.tables import SCHEMAS
@@ -25,7 +27,8 @@ class MalformedInputError(ValueError):
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``status`` and its typed fields. An empty user and an unreadable time become null."""
-    return lines.withColumn("fields", F.split("line", ",", 5)).selectExpr(
+    # The generator keeps the optimizer from copying the split into every condition that uses a field.
+    return lines.selectExpr("*", "explode(array(split(line, ',', 5))) AS fields").selectExpr(
         *lines.columns,
         f"""CASE WHEN size(fields) < 4 THEN 'short'
                  WHEN get(fields, 1) = '' THEN 'no_item'
@@ -47,9 +50,32 @@ def read_ratings(
     rejected line raises `MalformedInputError`.
     """
     parsed = parse_rating_lines(read_lines(spark, path))
-    rejected = parsed.where(F.col("status") != ACCEPTED).selectExpr("line", "status AS reason")
+    _set_aside(parsed.where(F.col("status") != ACCEPTED), quarantine, strict)
+    return parsed.where(F.col("status") == ACCEPTED).to(StructType.fromDDL(SCHEMAS["ratings"]))
+
+
+def read_item_means(
+    spark: SparkSession, path: str, quarantine: OutputFolder | None = None, strict: bool = False
+) -> DataFrame:
+    """``item_id``, ``n_ratings`` and ``avg_rating`` of the rows of `read_ratings`, for jobs that need no more.
+
+    The ratings are by far the largest input, so one pass both sums them up and finds the rejected lines.
+    """
+    # Equal rejected lines are counted per source partition, which bounds the work of writing them out again.
+    origin = "struct(line, spark_partition_id() AS source)"
+    totals = materialize(
+        parse_rating_lines(read_lines(spark, path))
+        .groupBy("item_id", "status", F.expr(f"if(status = '{ACCEPTED}', NULL, {origin}) AS rejected"))
+        .agg(F.expr("count(*) AS n_lines"), F.avg(finite_or_null("rating")).alias("avg_rating"))
+    )
+    rejected = totals.where(F.col("status") != ACCEPTED)
+    _set_aside(rejected.selectExpr("rejected.line", "status", "explode(sequence(1, n_lines))"), quarantine, strict)
+    return totals.where(F.col("status") == ACCEPTED).selectExpr("item_id", "n_lines AS n_ratings", "avg_rating")
+
+
+def _set_aside(rejected: DataFrame, quarantine: OutputFolder | None, strict: bool) -> None:
+    rejected = rejected.selectExpr("line", "status AS reason")
     if quarantine:
         rejected = quarantine.write("rejected_ratings", rejected)
     if strict and (example := rejected.first()):
-        raise MalformedInputError(f"{path} has a rejected line ({example.reason}): {example.line!r}")
-    return parsed.where(F.col("status") == ACCEPTED).to(StructType.fromDDL(SCHEMAS["ratings"]))
+        raise MalformedInputError(f"rejected ratings line ({example.reason}): {example.line!r}")

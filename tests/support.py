@@ -1,12 +1,17 @@
 """Helpers for building input tables and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from backshelf.operators.tfidf import Corpus
+from backshelf.scratch import literal_table
 
 CATEGORIES = pa.list_(pa.list_(pa.string()))
 RATING = [("user_id", pa.string()), ("item_id", pa.string()), ("rating", pa.float64()), ("ts", pa.int64())]
@@ -40,6 +45,17 @@ def write_tables(folder: Path, **rows_by_table) -> str:
     return str(folder)
 
 
+def documents_of(spark, texts: list[str]):
+    """One document per text, numbered in ``item_id``, with the text's ``words``."""
+    rows = [(str(number), text.split()) for number, text in enumerate(texts)]
+    return literal_table(spark, rows, "item_id string, words array<string>")
+
+
+def corpus_of(spark, texts: list[str]) -> Corpus:
+    """The fitted corpus of those documents."""
+    return Corpus.fit(documents_of(spark, texts), F.col("words"))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
@@ -63,6 +79,18 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
+def plan_of(rows) -> str:
+    """The physical plan of a DataFrame."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
     """Change session settings for the duration of a block."""

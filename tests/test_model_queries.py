@@ -124,8 +124,8 @@ def test_description_topics(spark, shop):
 
 def test_topics_from_raw_lines(spark, shop):
     terms = inputs_sql.characters("string_split(line, ':')[-1]")
-    definitions = f"lines AS (SELECT line_id AS item_id, line FROM metadata_lines), {inputs_sql.weights('w', 'lines', terms)}"
-    weights = brute_force.weight_matrix(shop, definitions, "lines", "w")
+    lines = "(SELECT line_id AS item_id, line FROM metadata_lines)"
+    weights = brute_force.weight_matrix(shop, inputs_sql.weights("weights", lines, terms), lines, "weights")
     check_topics(files.topics_from_raw_lines(spark, shop).toPandas(), weights, least_gain=0.1)
 
 
