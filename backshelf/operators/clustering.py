@@ -7,14 +7,13 @@ anything iterates, and the result is joined back to the items once.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backshelf.concurrency import concurrently
 from backshelf.functions.numeric import fingerprint, sum_of_squares
 from backshelf.operators.joins import spread_join
 from backshelf.operators.kmeans import (
@@ -30,7 +29,6 @@ from backshelf.scratch import literal_table, materialize
 
 CATEGORY_CLUSTERS = 5
 PROFILE_CLUSTERS = 10
-CONCURRENT_FITS = 4
 
 
 @dataclass(frozen=True)
@@ -91,7 +89,7 @@ def cost_by_k(corpus: Corpus, ks: Sequence[int], seed: int = SEED) -> DataFrame:
     fits = _fit_each(points, corpus.idf, ks, seed)
     # Tagging the cluster ids with their k lets one pass take the means of all the clusterings.
     tagged = [
-        fit.assigned.selectExpr("point_id", "copies", f"struct({k} AS k, int(cluster_id) AS id) AS cluster_id")
+        fit.assigned.selectExpr("point_id", "copies", f"struct({k} AS k, cluster_id AS id) AS cluster_id")
         for k, fit in fits.items()
     ]
     assigned = reduce(DataFrame.unionByName, tagged)
@@ -153,7 +151,7 @@ def cluster_profiles(
         .join(F.broadcast(centers), "cluster_id")
         .selectExpr(
             *items.columns,
-            "int(cluster_id) AS cluster_id",
+            "cluster_id",
             "center_rating",
             "center_count",
             "pow(avg_rating - center_rating, 2) + pow(n_ratings - center_count, 2) AS distance",
@@ -163,11 +161,5 @@ def cluster_profiles(
 
 
 def _fit_each(points: DataFrame, vocabulary: DataFrame, ks: Sequence[int], seed: int) -> dict[int, KMeansFit]:
-    """The fits are independent, so one's tasks run while another waits for the end of its iteration."""
-
-    def fit(k: int) -> KMeansFit:
-        return fit_kmeans(points, k, vocabulary, seed)
-
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        pending = {k: pool.submit(inheritable_thread_target(points.sparkSession)(fit), k) for k in ks}
-        return {k: future.result() for k, future in pending.items()}
+    fits = concurrently(points.sparkSession, *(partial(fit_kmeans, points, k, vocabulary, seed) for k in ks))
+    return dict(zip(ks, fits))

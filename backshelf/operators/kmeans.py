@@ -18,18 +18,19 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backshelf.functions.numeric import RELATIVE_TOLERANCE, sum_of_squares
+from backshelf.operators.center_matrix import NEGLIGIBLE_DISTANCE, CenterMatrix
 from backshelf.operators.joins import fits_broadcast, spread_join
 from backshelf.operators.sparse_rows import SparseRows
 from backshelf.scratch import literal_table, materialize, materialize_with, size_of
 
 CENTERS_SCHEMA = "cluster_id bigint, term string, weight double"
+LEARNED_CENTERS_SCHEMA = "cluster_id int, term string, weight double"
 MAX_ITERATIONS = 100
 SETTLED_SHIFT = 1e-4
-NEGLIGIBLE_DISTANCE = 1e-9
 SEED = 42
 SEEDING_POINTS_PER_CLUSTER = 200
 
@@ -103,9 +104,12 @@ def refine_centers(
     of it per cluster is the most that the centers can grow to. With no iterations the points are only assigned.
     """
     centers, n_iterations = start, 0
+    schema = start.select("cluster_id", "term", "weight").schema.toDDL()
     if max_iterations and size_of(points).n_rows and size_of(start).n_rows:
-        if fits_broadcast(start) and fits_broadcast(vocabulary, copies=(matrix := _matrix(start)).shape[1]):
-            centers, n_iterations = _iterate_with_sent_centers(points, matrix, max_iterations)
+        matrix = CenterMatrix.from_rows(start.toArrow()) if fits_broadcast(start) else None
+        if matrix and fits_broadcast(vocabulary, copies=matrix.k):
+            matrix, n_iterations = _iterate_with_sent_centers(points, matrix, max_iterations)
+            centers = literal_table(points.sparkSession, matrix.to_rows(), schema)
         else:
             centers, n_iterations = _iterate_with_joined_centers(points, start, max_iterations)
     assigned, totals = materialize_with(
@@ -150,57 +154,26 @@ def _iterate_with_joined_centers(
         )
         centers = moved
         if unsettled.isEmpty():
-            break
-    return centers, iteration
+            return centers, iteration
+    return centers, max_iterations
 
 
 def _iterate_with_sent_centers(
-    points: DataFrame, centers: pd.DataFrame, max_iterations: int
-) -> tuple[DataFrame, int]:
+    points: DataFrame, centers: CenterMatrix, max_iterations: int
+) -> tuple[CenterMatrix, int]:
     vectors = points.select("copies", "terms", "weights")
     for iteration in range(1, max_iterations + 1):
-        partial_totals = vectors.mapInArrow(partial(_totals_by_batch, centers=centers), CENTERS_SCHEMA)
-        totals = partial_totals.groupBy("cluster_id", "term").agg(F.expr("sum(weight) AS weight"))
-        centers, is_settled = _move(centers, totals.toArrow().to_pandas())
-        if is_settled:
-            break
-    return _table(points.sparkSession, centers), iteration
+        batch_totals = vectors.mapInArrow(partial(_totals_by_batch, centers=centers), CENTERS_SCHEMA)
+        totals = batch_totals.groupBy("cluster_id", "term").agg(F.expr("sum(weight) AS weight"))
+        centers, shift = centers.moved(totals.toArrow())
+        if shift <= SETTLED_SHIFT:
+            return centers, iteration
+    return centers, max_iterations
 
 
-def _totals_by_batch(batches: Iterator[pa.RecordBatch], centers: pd.DataFrame) -> Iterator[pa.RecordBatch]:
+def _totals_by_batch(batches: Iterator[pa.RecordBatch], centers: CenterMatrix) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield _totals(SparseRows(pa.table(batch)), batch["copies"].to_numpy(), centers)
-
-
-def _distances(vectors: SparseRows, centers: pd.DataFrame) -> np.ndarray:
-    """Squared distances with one row per center and one column per vector."""
-    shared = centers.reindex(vectors.terms.to_pandas(), fill_value=0.0).to_numpy()
-    dots = np.stack([vectors.sum_by_row(vectors.weights * center[vectors.columns]) for center in shared.T])
-    distances = vectors.sum_by_row(vectors.weights**2) - 2 * dots + (centers.to_numpy() ** 2).sum(0)[:, None]
-    return np.where(distances < NEGLIGIBLE_DISTANCE, 0.0, distances)
-
-
-def _totals(vectors: SparseRows, copies: np.ndarray, centers: pd.DataFrame) -> pa.RecordBatch:
-    """Assign a batch and sum its weights per cluster and term. The null term holds the cluster's size."""
-    distances = _distances(vectors, centers)
-    nearest = (distances <= distances.min(0) * (1 + RELATIVE_TOLERANCE)).argmax(0)
-    terms = pa.concat_arrays([vectors.terms, pa.nulls(1, vectors.terms.type)])
-    totals = np.zeros((centers.shape[1], len(terms)))
-    np.add.at(totals, (nearest[vectors.rows], vectors.columns), vectors.weights * copies[vectors.rows])
-    totals[:, -1] = np.bincount(nearest, copies, len(totals))
-    cluster, term = totals.nonzero()
-    return pa.record_batch(
-        {"cluster_id": centers.columns[cluster], "term": terms.take(term), "weight": totals[cluster, term]}
-    )
-
-
-def _move(centers: pd.DataFrame, totals: pd.DataFrame) -> tuple[pd.DataFrame, bool]:
-    """The centers at their members' means, and whether they have settled."""
-    sizes = totals[totals["term"].isna()].set_index("cluster_id")["weight"]
-    before, means = centers.align(_pivot(totals) / sizes, axis=0, fill_value=0.0)
-    after = before.copy()
-    after[means.columns] = means
-    return after, bool(np.linalg.norm((after - before).to_numpy(), axis=0).max() <= SETTLED_SHIFT)
+        yield from centers.totals(SparseRows(pa.table(batch)), batch["copies"].to_numpy()).to_batches()
 
 
 def _seed_centers(points: DataFrame, k: int, seed: int) -> DataFrame:
@@ -219,45 +192,28 @@ def _seed_centers(points: DataFrame, k: int, seed: int) -> DataFrame:
         .toArrow()
     )
     if not sample.num_rows:
-        return literal_table(points.sparkSession, [], CENTERS_SCHEMA)
+        return literal_table(points.sparkSession, [], LEARNED_CENTERS_SCHEMA)
     cut = sample["priority"][-1].as_py() if sample.num_rows == sample_size else 0.0
     copies = sample["copies"].to_numpy() * np.maximum(1.0, cut / sample["importance"].to_numpy())
     vectors, generator = SparseRows(sample), np.random.default_rng(seed)
 
-    centers, pull = pd.DataFrame(index=vectors.terms.to_pandas()), copies
-    while centers.shape[1] < k and pull.any():
-        chosen = generator.choice(len(pull), p=pull / pull.sum())
-        centers[centers.shape[1]] = vectors.sum_by_term(vectors.weights * (vectors.rows == chosen))
-        pull = copies * _distances(vectors, centers).min(0)
+    chosen, pull = {}, copies
+    while len(chosen) < k and pull.any():
+        row = generator.choice(len(pull), p=pull / pull.sum())
+        chosen[len(chosen)] = vectors.sum_by_term(vectors.weights * (vectors.rows == row))
+        centers = CenterMatrix(pd.DataFrame(chosen, index=vectors.terms.to_pandas()))
+        pull = copies * centers.distances(vectors).min(0)
     for _ in range(MAX_ITERATIONS):
-        centers, is_settled = _move(centers, _totals(vectors, copies, centers).to_pandas())
-        if is_settled:
+        centers, shift = centers.moved(centers.totals(vectors, copies))
+        if shift <= SETTLED_SHIFT:
             break
-    return _table(points.sparkSession, centers)
+    return literal_table(points.sparkSession, centers.to_rows(), LEARNED_CENTERS_SCHEMA)
 
 
 def _with_farthest_point(points: DataFrame, fit: KMeansFit, cluster_id: int) -> DataFrame:
     """The fitted centers, with the unused ``cluster_id`` placed on the point that fits worst."""
     farthest = fit.assigned.orderBy(F.desc("distance"), "point_id").first()["point_id"]
     placed = points.where(F.col("point_id") == farthest).selectExpr(
-        f"{cluster_id}L AS cluster_id", "inline_outer(arrays_zip(terms, weights)) AS (term, weight)"
+        f"{cluster_id} AS cluster_id", "inline_outer(arrays_zip(terms, weights)) AS (term, weight)"
     )
     return materialize(fit.centers.where(f"cluster_id != {cluster_id}").unionByName(placed.fillna(0.0)))
-
-
-def _pivot(centers: pd.DataFrame) -> pd.DataFrame:
-    """One row per term and one column per cluster, in ascending order."""
-    matrix = centers.pivot(index="term", columns="cluster_id", values="weight")
-    return matrix[matrix.index.notna()].fillna(0.0)
-
-
-def _matrix(centers: DataFrame) -> pd.DataFrame:
-    return _pivot(centers.toArrow().to_pandas())
-
-
-def _table(spark: SparkSession, centers: pd.DataFrame) -> DataFrame:
-    rows = []
-    for cluster_id, weights in centers.items():
-        entries = list(weights[weights != 0].items()) or [(None, 0.0)]
-        rows += [(cluster_id, term, weight) for term, weight in entries]
-    return literal_table(spark, rows, CENTERS_SCHEMA)

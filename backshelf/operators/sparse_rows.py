@@ -22,6 +22,10 @@ class SparseRows:
         self.columns = encoded.indices.to_numpy().astype(np.intp)
         self.weights = vectors["weights"].combine_chunks().flatten().to_numpy()
 
+    def terms_and_null(self) -> pa.Array:
+        """The terms followed by a null, under which a total can travel along with the sums per term."""
+        return pa.concat_arrays([self.terms, pa.nulls(1, self.terms.type)])
+
     def sum_by_row(self, values: np.ndarray) -> np.ndarray:
         """Add up one value per entry within each row."""
         return np.bincount(self.rows, values, self.n_rows).astype(float, copy=False)

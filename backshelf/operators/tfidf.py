@@ -96,6 +96,10 @@ class Corpus:
         """The same model over a filtered or widened table of documents."""
         return replace(self, documents=documents)
 
+    def with_attributes(self, attributes: DataFrame) -> Corpus:
+        """The documents that ``attributes`` lists by key, stored with its other columns."""
+        return self.with_documents(materialize(self.documents.join(attributes, self.key)))
+
     @property
     def attributes(self) -> list[str]:
         """The columns that the documents carry besides their key and terms."""

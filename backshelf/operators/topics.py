@@ -1,13 +1,17 @@
 """Latent Dirichlet allocation on term weights, by batch variational Bayes (Blei, Ng and Jordan, 2003).
 
-``pyspark.ml`` gathers the whole topic-term matrix in one process, which limits the vocabulary. Here that matrix
-stays a table. Documents are hashed into blocks of bounded size. In each iteration a block receives the topic
-counts of just the terms that it holds and returns its share of the next counts, which a shuffle by term adds up.
+The model is each term's expected count in each topic. In an iteration, every task splits the weights of its
+documents among the topics, and a shuffle by term adds the shares up to the next counts.
+
+``pyspark.ml`` always gathers those counts in one process, which limits the vocabulary. Here they are gathered and
+sent to the tasks only while their measured size allows. Beyond that they stay a table, from which each block of
+documents receives just the terms that it holds.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from backshelf.operators.joins import fits_broadcast
 from backshelf.operators.sparse_rows import SparseRows
 from backshelf.operators.tfidf import Corpus
-from backshelf.scratch import materialize, materialize_with, size_of
+from backshelf.scratch import literal_table, materialize, materialize_with, size_of
 
 N_TOPICS = 3
 N_ITERATIONS = 20
@@ -27,151 +32,187 @@ SEED = 42
 # Updates of each document's topic mix within an iteration, and for the mix that is finally reported.
 MIX_UPDATES = 5
 FINAL_MIX_UPDATES = 25
-# A block's entries: enough to be worth a task, and few enough for a task's memory.
-MIN_BLOCK_ENTRIES = 60_000
 MAX_BLOCK_ENTRIES = 2_000_000
+# The iterations between two checkpoints form one plan and so share one shuffle of the documents.
 ITERATIONS_PER_CHECKPOINT = 5
 
+# A function of some documents and of the counts of at least their terms.
+_Task = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 @dataclass(frozen=True)
 class TopicModel:
-    """Fitted topics. ``counts`` has, for each block and each of its terms, the term's counts over all blocks."""
+    """Topics fitted to a corpus. ``vocabulary`` has the terms of positive weight with their ``term_weight``."""
 
     corpus: Corpus
-    k: int
     vocabulary: DataFrame
-    blocks: DataFrame
-    n_blocks: int
-    counts: DataFrame
+    inference: _Inference
+    counts: _SentCounts | _ShuffledCounts
 
     @property
     def vocab_size(self) -> int:
-        """The number of terms with a positive weight."""
-        return size_of(self.vocabulary).n_rows
+        """The number of terms in each topic."""
+        return self.inference.vocab_size
 
     def topic_terms(self) -> DataFrame:
         """``topic``, ``term``, the term's total ``term_weight`` and its ``probability`` within the topic."""
-        names = _count_columns(self.k)
-        counts = self.counts.groupBy("term").agg(*(F.max(name).alias(name) for name in names))
-        totals = self.counts.where("term IS NULL").select(*names).first() or [1.0] * self.k
-        prior = 1 / self.k
-        probabilities = [
-            (F.col(name) + prior) / (total + prior * self.vocab_size) for name, total in zip(names, totals)
-        ]
-        return (
-            self.vocabulary.join(counts, "term")
-            .select("term", "term_weight", F.posexplode(F.array(probabilities)).alias("topic", "probability"))
-            .select("topic", "term", "term_weight", "probability")
+        names, prior = self.inference.count_columns, self.inference.prior
+        counts, totals = materialize_with(
+            self.counts.table().join(self.vocabulary, "term"), **{name: f"sum({name} + {prior}D)" for name in names}
         )
+        probabilities = F.array([(F.col(name) + prior) / totals[name] for name in names])
+        by_topic = counts.select("term", "term_weight", F.posexplode(probabilities).alias("topic", "probability"))
+        return by_topic.select("topic", "term", "term_weight", "probability")
 
     def document_topics(self) -> DataFrame:
         """Each document's key, ``total_weight``, ``topic_shares`` and ``top_topic``.
 
         The last two are null for a document whose weights are all 0.
         """
-        key, k, vocab_size = self.corpus.key, self.k, self.vocab_size
-
-        def infer(documents: pa.Table, counts: pa.Table) -> pa.Table:
-            vectors = SparseRows(documents)
-            mix, _ = _share_out(vectors, _affinity(vectors, counts, k, vocab_size), FINAL_MIX_UPDATES)
-            total_weight = vectors.sum_by_row(vectors.weights)
-            shares = pa.ListArray.from_arrays(
-                np.arange(vectors.n_rows + 1) * k, (mix / mix.sum(0)).T.ravel(), mask=pa.array(total_weight == 0)
-            )
-            return pa.table({key: documents[key], "total_weight": total_weight, "topic_shares": shares})
-
-        key_type = self.blocks.schema[key].dataType.simpleString()
-        return (
-            _by_block(self.blocks, self.n_blocks)
-            .cogroup(_by_block(self.counts, self.n_blocks))
-            .applyInArrow(infer, f"{key} {key_type}, total_weight double, topic_shares array<double>")
-            .withColumn("top_topic", F.expr("int(array_position(topic_shares, array_max(topic_shares)) - 1)"))
-        )
+        key = self.corpus.documents.select(self.corpus.key).dtypes[0]
+        schema = f"{' '.join(key)}, total_weight double, topic_shares array<double>"
+        top_topic = F.expr("int(array_position(topic_shares, array_max(topic_shares)) - 1)")
+        return self.counts.map_documents(self.inference.mixes, schema).withColumn("top_topic", top_topic)
 
 
-def fit_topics(
-    corpus: Corpus, k: int = N_TOPICS, n_iterations: int = N_ITERATIONS, seed: int = SEED
-) -> TopicModel:
-    """Fit ``k`` topics to all the weights of all documents. Both Dirichlet priors are ``1 / k``."""
+def fit_topics(corpus: Corpus, k: int = N_TOPICS, n_iterations: int = N_ITERATIONS, seed: int = SEED) -> TopicModel:
+    """Fit ``k`` topics to all the weights of all documents."""
     if k < 1 or n_iterations < 1:
         raise ValueError("k and n_iterations must be at least 1")
     vocabulary = materialize(corpus.idf.where("idf > 0").selectExpr("term", "occurrences * idf AS term_weight"))
-    vocab_size, names = size_of(vocabulary).n_rows, _count_columns(k)
-    blocks, n_blocks = _blocks(corpus)
-    schema = ", ".join(["block int", "term string", *(f"{name} double" for name in names)])
-    added_up = ["block", "term", *(f"sum({name}) OVER (PARTITION BY term) AS {name}" for name in names)]
+    vectors, totals = materialize_with(corpus.vectors(), n_entries="coalesce(sum(size(terms) + 1), 1)")
+    inference = _Inference(corpus.key, k, size_of(vocabulary).n_rows, seed)
+    if fits_broadcast(vocabulary, copies=k):
+        counts = _SentCounts(vectors, inference)
+    else:
+        counts = _ShuffledCounts(vectors, inference, math.ceil(totals["n_entries"] / MAX_BLOCK_ENTRIES))
+    for _ in range(n_iterations):
+        counts.iterate()
+    return TopicModel(corpus, vocabulary, inference, counts)
 
-    def start(documents: pa.Table) -> pa.Table:
-        vectors = SparseRows(documents)
-        return _block_counts(documents, vectors, _random_affinity(vectors, k, seed))
 
-    def improve(documents: pa.Table, counts: pa.Table) -> pa.Table:
-        vectors = SparseRows(documents)
-        return _block_counts(documents, vectors, _affinity(vectors, counts, k, vocab_size))
+class _SentCounts:
+    """Counts that every task receives whole, so that the documents never move."""
 
-    grouped = _by_block(blocks.drop(corpus.key), n_blocks)
-    counts = grouped.applyInArrow(start, schema).selectExpr(*added_up)
-    for iteration in range(1, n_iterations + 1):
-        counts = grouped.cogroup(_by_block(counts, n_blocks)).applyInArrow(improve, schema).selectExpr(*added_up)
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == n_iterations:
-            counts = materialize(counts)
-    return TopicModel(corpus, k, vocabulary, blocks, n_blocks, counts)
+    def __init__(self, vectors: DataFrame, inference: _Inference):
+        self._vectors = vectors
+        self._inference = inference
+        self._counts = pa.table({})
 
+    def map_documents(self, task: _Task, schema: str) -> DataFrame:
+        counts = self._counts
 
-def _count_columns(k: int) -> list[str]:
-    return [f"count_{topic}" for topic in range(k)]
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from task(pa.table(batch), counts).to_batches()
 
+        return self._vectors.mapInArrow(run, schema)
 
-def _blocks(corpus: Corpus) -> tuple[DataFrame, int]:
-    """The documents' vectors with their ``block``, and the number of blocks."""
-    vectors, totals = materialize_with(corpus.vectors(), n_entries="coalesce(sum(size(terms) + 1), 1)")
-    n_entries, n_cores = totals["n_entries"], vectors.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(
-        min(n_cores, math.ceil(n_entries / MIN_BLOCK_ENTRIES)), math.ceil(n_entries / MAX_BLOCK_ENTRIES)
-    )
-    block = F.pmod(F.xxhash64(corpus.key), n_blocks).cast("int")
-    return vectors.withColumn("block", block), n_blocks
-
-
-def _by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
-    """One task for each block. Hashing would leave some tasks idle and give others several."""
-    return rows.repartitionById(n_blocks, "block").groupBy("block")
-
-
-def _random_affinity(vectors: SparseRows, k: int, seed: int) -> np.ndarray:
-    """Slightly unequal topics to start from. They depend on the term alone, so all blocks agree on them."""
-    terms = vectors.terms.to_numpy(zero_copy_only=False)
-    hash_keys = np.random.default_rng(seed).integers(2**63, size=k)
-    return np.stack([1 + pd.util.hash_array(terms, hash_key=f"{key:016x}") / 2**64 / 2 for key in hash_keys])
-
-
-def _affinity(vectors: SparseRows, counts: pa.Table, k: int, vocab_size: int) -> np.ndarray:
-    """exp(E[log p(term | topic)]) with one row per topic and one column per term of the block."""
-    values = np.stack([counts[name].to_numpy() for name in _count_columns(k)])
-    of_terms = values[:, pc.index_in(vectors.terms, counts["term"]).to_numpy()]
-    totals = values[:, counts["term"].is_null().to_numpy()]
-    return _exp_digamma(of_terms + 1 / k) / _exp_digamma(totals + max(vocab_size, 1) / k)
-
-
-def _share_out(vectors: SparseRows, affinity: np.ndarray, n_updates: int) -> tuple[np.ndarray, np.ndarray]:
-    """Split each entry's weight among the topics. Returns the weights per topic of documents and of entries."""
-    k = len(affinity)
-    entry_affinity = affinity.take(vectors.columns, axis=1)
-    mix = np.ones((k, vectors.n_rows))
-    for _ in range(n_updates):
-        split = _exp_digamma(mix).take(vectors.rows, axis=1) * entry_affinity
-        split *= vectors.weights / split.sum(0)
-        mix = np.stack([vectors.sum_by_row(topic) for topic in split]) + 1 / k
-    return mix, split
-
-
-def _block_counts(documents: pa.Table, vectors: SparseRows, affinity: np.ndarray) -> pa.Table:
-    """One block's share of the topic counts of its terms. The null term holds the totals over all terms."""
-    _, split = _share_out(vectors, affinity, MIX_UPDATES)
-    terms = pa.concat_arrays([vectors.terms, pa.nulls(1, vectors.terms.type)])
-    counts = [np.append(vectors.sum_by_term(topic), topic.sum()) for topic in split]
-    block = pa.repeat(documents["block"][0], len(terms))
-    return pa.table([block, terms, *counts], ["block", "term", *_count_columns(len(split))])
+    def iterate(self) -> None:
+        shares = self.map_documents(self._inference.shares, self._inference.counts_schema)
+        self._counts = shares.groupBy("term").sum().toArrow().rename_columns(shares.columns)
+
+    def table(self) -> DataFrame:
+        return self._vectors.sparkSession.createDataFrame(self._counts)
+
+
+class _ShuffledCounts:
+    """Counts as a table that has, for each block of documents and each of its terms, the sums over all blocks."""
+
+    def __init__(self, vectors: DataFrame, inference: _Inference, min_blocks: int):
+        spark = vectors.sparkSession
+        self._n_blocks = max(min_blocks, spark.sparkContext.defaultParallelism)
+        self._vectors = vectors.withColumn("block", F.pmod(F.xxhash64(inference.key), self._n_blocks).cast("int"))
+        self._inference = inference
+        self._schema = f"{inference.counts_schema}, block int"
+        self._counts = literal_table(spark, [], self._schema)
+        self._n_iterations = 0
+
+    def map_documents(self, task: _Task, schema: str) -> DataFrame:
+        return self._by_block(self._vectors).cogroup(self._by_block(self._counts)).applyInArrow(
+            lambda documents, counts: task(documents, counts), schema
+        )
+
+    def iterate(self) -> None:
+        inference = self._inference
+
+        def block_shares(documents: pa.Table, counts: pa.Table) -> pa.Table:
+            shares = inference.shares(documents, counts)
+            return shares.append_column("block", pa.repeat(documents["block"][0], shares.num_rows))
+
+        added_up = [f"sum({name}) OVER (PARTITION BY term) AS {name}" for name in inference.count_columns]
+        self._counts = self.map_documents(block_shares, self._schema).selectExpr("term", *added_up, "block")
+        self._n_iterations += 1
+        if self._n_iterations % ITERATIONS_PER_CHECKPOINT == 0:
+            self._counts = materialize(self._counts)
+
+    def table(self) -> DataFrame:
+        return self._counts.drop("block").dropDuplicates(["term"])
+
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        """One task for each block. Hashing would leave some tasks idle and give others several."""
+        return rows.repartitionById(self._n_blocks, "block").groupBy("block")
+
+
+@dataclass(frozen=True)
+class _Inference:
+    """The arithmetic inside a task. In a table of counts, the null term holds the totals over all terms."""
+
+    key: str
+    k: int
+    vocab_size: int
+    seed: int
+
+    @property
+    def prior(self) -> float:
+        """The concentration of both Dirichlet priors."""
+        return 1 / self.k
+
+    @property
+    def count_columns(self) -> list[str]:
+        return [f"count_{topic}" for topic in range(self.k)]
+
+    @property
+    def counts_schema(self) -> str:
+        return ", ".join(["term string", *(f"{name} double" for name in self.count_columns)])
+
+    def shares(self, documents: pa.Table, counts: pa.Table) -> pa.Table:
+        """These documents' share of the next counts."""
+        vectors = SparseRows(documents)
+        _, split = self._split_weights(vectors, counts, MIX_UPDATES)
+        shares = [np.append(vectors.sum_by_term(topic), topic.sum()) for topic in split]
+        return pa.table([vectors.terms_and_null(), *shares], ["term", *self.count_columns])
+
+    def mixes(self, documents: pa.Table, counts: pa.Table) -> pa.Table:
+        """The key, ``total_weight`` and ``topic_shares`` of these documents."""
+        vectors = SparseRows(documents)
+        mix, _ = self._split_weights(vectors, counts, FINAL_MIX_UPDATES)
+        total_weight = vectors.sum_by_row(vectors.weights)
+        offsets = np.arange(vectors.n_rows + 1) * self.k
+        shares = pa.ListArray.from_arrays(offsets, (mix / mix.sum(0)).T.ravel(), mask=pa.array(total_weight == 0))
+        return pa.table({self.key: documents[self.key], "total_weight": total_weight, "topic_shares": shares})
+
+    def _split_weights(self, vectors: SparseRows, counts: pa.Table, n_updates: int) -> tuple[np.ndarray, np.ndarray]:
+        """The weight that each topic gets of each document, and of each entry."""
+        affinity = self._affinity(vectors, counts).take(vectors.columns, axis=1)
+        mix = np.ones((self.k, vectors.n_rows))
+        for _ in range(n_updates):
+            split = _exp_digamma(mix).take(vectors.rows, axis=1) * affinity
+            split *= vectors.weights / split.sum(0)
+            mix = np.stack([vectors.sum_by_row(topic) for topic in split]) + self.prior
+        return mix, split
+
+    def _affinity(self, vectors: SparseRows, counts: pa.Table) -> np.ndarray:
+        """exp(E[log p(term | topic)]), with one row per topic and one column per term of the documents."""
+        if not counts.num_rows:
+            # The first iteration starts from noise that depends on the term alone, so that all tasks agree on it.
+            terms = vectors.terms.to_numpy(zero_copy_only=False)
+            hash_keys = np.random.default_rng(self.seed).integers(2**63, size=self.k)
+            return np.stack([2 + pd.util.hash_array(terms, hash_key=f"{key:016x}") / 2**64 for key in hash_keys])
+        values = np.stack([counts[name].to_numpy() for name in self.count_columns])
+        of_terms = values[:, pc.index_in(vectors.terms, counts["term"]).to_numpy()]
+        totals = values[:, counts["term"].is_null().to_numpy()]
+        return _exp_digamma(of_terms + self.prior) / _exp_digamma(totals + self.prior * max(self.vocab_size, 1))
 
 
 def _exp_digamma(values: np.ndarray) -> np.ndarray:

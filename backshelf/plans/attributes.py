@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from backshelf.operators.catalog import item_attributes
-from backshelf.operators.popularity import BROAD_HEAD, with_segment
+from backshelf.operators.popularity import BROAD_HEAD
 from backshelf.operators.tfidf import MIN_DOC_FREQ, fit_idf, weigh_terms
+from backshelf.plans.raw_inputs import read_profile_and_metadata
 from backshelf.scratch import size_of
 from backshelf.sources.metadata_json import read_records
 from backshelf.sources.outputs import JobResult, OutputFolder
-from backshelf.sources.ratings_csv import read_item_means
 
 
 def run_attributes(
@@ -21,10 +21,13 @@ def run_attributes(
     head_fraction: float = BROAD_HEAD,
     min_doc_freq: int = MIN_DOC_FREQ,
 ) -> JobResult:
-    """Write the rejected lines, the merged ``attributes`` of the items of either file, and their ``weights``."""
+    """Merge each item's popularity and categories from raw files and weigh these attributes by TF-IDF.
+
+    Writes the rejected lines, the ``attributes`` of the items of either file, their ``weights`` and a report.
+    """
     output = OutputFolder(spark, output_path)
-    profile = with_segment(read_item_means(spark, ratings_path, output), head_fraction)
-    attributes = output.write("attributes", item_attributes(profile, read_records(spark, metadata_path, output)))
+    profile, records = read_profile_and_metadata(ratings_path, metadata_path, output, head_fraction, read_records)
+    attributes = output.write("attributes", item_attributes(profile, records))
     n_items = attributes.select("item_id").distinct().count()
     idf = fit_idf(attributes, n_items, min_doc_freq)
     weights = output.write("weights", weigh_terms(attributes, idf).drop("df"))

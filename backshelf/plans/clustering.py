@@ -6,19 +6,18 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from backshelf.concurrency import concurrently
 from backshelf.functions.categories import categories_text
 from backshelf.operators.clustering import CATEGORY_CLUSTERS, Clustering, assign_clusters, learn_clusters
 from backshelf.operators.kmeans import CENTERS_SCHEMA, SEED
-from backshelf.operators.popularity import BROAD_HEAD, with_segment
+from backshelf.operators.popularity import BROAD_HEAD
 from backshelf.operators.tfidf import Corpus, count_terms, load_idf
 from backshelf.plans.features import CategoryTerms, category_terms
+from backshelf.plans.raw_inputs import read_profile_and_metadata
 from backshelf.scratch import materialize
 from backshelf.sources.filesystem import child
-from backshelf.sources.metadata_json import read_products
 from backshelf.sources.outputs import JobResult, OutputFolder
-from backshelf.sources.ratings_csv import read_item_means
 
 
 @dataclass(frozen=True)
@@ -67,15 +66,14 @@ def run_clustering(
     report.
     """
     output = OutputFolder(spark, output_path)
-    profile = with_segment(read_item_means(spark, ratings_path, output), head_fraction).drop("max_ratings")
-    products = read_products(spark, metadata_path, output).select("item_id", "categories").dropna()
-    items = output.write(
-        "items", profile.join(products, "item_id").withColumn("categories_text", categories_text("categories"))
-    )
+    profile, products = read_profile_and_metadata(ratings_path, metadata_path, output, head_fraction)
+    joined = profile.drop("max_ratings").join(products.select("item_id", "categories").dropna(), "item_id")
+    items = output.write("items", joined.withColumn("categories_text", categories_text("categories")))
     corpus = Corpus.fit(items, category_terms(terms), "n_ratings", "avg_rating", "segment")
     clustering = learn_clusters(corpus, k, seed)
-    assignments = output.write(
-        "assignments", clustering.assignments().withColumn("cluster_id", F.col("cluster_id").cast("int"))
+    assignments, figures = concurrently(
+        spark,
+        lambda: output.write("assignments", clustering.assignments()),
+        lambda: save_clustering(clustering, output),
     )
-    tables = {"items": items, "assignments": assignments, "centers": clustering.fit.centers}
-    return JobResult(tables, save_clustering(clustering, output))
+    return JobResult({"items": items, "assignments": assignments, "centers": clustering.fit.centers}, figures)

@@ -17,7 +17,10 @@ def run_profile(
     head_fraction: float = BROAD_HEAD,
     strict: bool = False,
 ) -> JobResult:
-    """Write the rejected lines, the ``profile`` by falling count, the ``tail_items`` and a report."""
+    """Count, average and label the items of a raw ratings file.
+
+    Writes the rejected lines, the ``profile`` by falling count, the ``tail_items`` and a report.
+    """
     output = OutputFolder(spark, output_path)
     items = with_segment(read_item_means(spark, ratings_path, output, strict), head_fraction)
     ordered = items.select("item_id", "avg_rating", "n_ratings", "segment").orderBy(*by_falling_popularity())

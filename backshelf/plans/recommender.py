@@ -17,12 +17,13 @@ from typing import get_args
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backshelf.concurrency import concurrently
 from backshelf.operators.catalog import distinct_products, unrated, with_shelf
 from backshelf.operators.clustering import CATEGORY_CLUSTERS, Clustering, learn_clusters, refine_clusters
 from backshelf.operators.evaluation import tail_share
 from backshelf.operators.joins import spread_join
 from backshelf.operators.kmeans import SEED
-from backshelf.operators.popularity import BROAD_HEAD, NARROW_HEAD, item_segments, segment, with_segment
+from backshelf.operators.popularity import BROAD_HEAD, NARROW_HEAD, item_segments, segment
 from backshelf.operators.scoring import ALPHA, METRICS, Candidates
 from backshelf.operators.tfidf import MIN_DOC_FREQ, Corpus
 from backshelf.operators.topics import N_TOPICS, fit_topics
@@ -34,10 +35,9 @@ from backshelf.plans.features import (
     described_products,
     text_terms,
 )
+from backshelf.plans.raw_inputs import read_profile_and_metadata
 from backshelf.scratch import materialize, size_of
-from backshelf.sources.metadata_json import read_products
 from backshelf.sources.outputs import JobResult, OutputFolder
-from backshelf.sources.ratings_csv import read_item_means
 
 
 @dataclass(frozen=True)
@@ -128,17 +128,9 @@ def recommend_by_shelf(
     return Recommender(settings, profile, corpus, Candidates.within(corpus, "shelf", keep_zeros))
 
 
-def cluster_products(
-    profile: DataFrame, products: DataFrame, settings: Settings, start_centers: DataFrame | None = None
-) -> Clustering:
-    """Cluster those of the distinct ``products`` that are rated and categorized, keeping profile and metadata."""
-    categorized = products.where("categories IS NOT NULL")
-    items = categorized.select("item_id", "categories", "description").join(profile, "item_id")
-    terms = category_terms(settings.cluster_terms)
-    corpus = Corpus.fit(items, terms, *items.drop("item_id").columns, min_doc_freq=settings.min_doc_freq)
-    if start_centers is None:
-        return learn_clusters(corpus, settings.k, settings.seed)
-    return refine_clusters(corpus, start_centers)
+def clustered_corpus(items: DataFrame, settings: Settings, *keep: str) -> Corpus:
+    """The corpus by which the categorized ``items`` are clustered."""
+    return Corpus.fit(items, category_terms(settings.cluster_terms), *keep, min_doc_freq=settings.min_doc_freq)
 
 
 def recommend_by_cluster(
@@ -151,9 +143,29 @@ def recommend_by_cluster(
 ) -> Recommender:
     """Recommend within k-means clusters of the categories, learned afresh or from ``start_centers``."""
     profile = item_segments(ratings, settings.head_fraction)
-    items = cluster_products(profile, distinct_products(products), settings, start_centers).assignments()
-    corpus = compared_corpus(items, stop_words, settings, "cluster_id")
-    return Recommender(settings, profile, corpus, Candidates.within(corpus, "cluster_id", keep_zeros))
+    return _cluster_and_score(profile, distinct_products(products), stop_words, settings, start_centers, keep_zeros)[1]
+
+
+def _cluster_and_score(
+    profile: DataFrame,
+    products: DataFrame,
+    stop_words: Collection[str],
+    settings: Settings,
+    start_centers: DataFrame | None = None,
+    keep_zeros: bool = False,
+) -> tuple[Clustering, Recommender]:
+    """``products`` has one row per item. Undescribed items shape the clusters, but are not scored."""
+    items = products.where("categories IS NOT NULL").join(profile, "item_id")
+
+    def cluster() -> Clustering:
+        categories = clustered_corpus(items, settings, *profile.drop("item_id", "max_ratings").columns)
+        if start_centers is None:
+            return learn_clusters(categories, settings.k, settings.seed)
+        return refine_clusters(categories, start_centers)
+
+    clustering, corpus = concurrently(items.sparkSession, cluster, lambda: compared_corpus(items, stop_words, settings))
+    corpus = corpus.with_attributes(clustering.assignments().select("item_id", "cluster_id"))
+    return clustering, Recommender(settings, profile, corpus, Candidates.within(corpus, "cluster_id", keep_zeros))
 
 
 def recommend_by_topic(
@@ -167,8 +179,7 @@ def recommend_by_topic(
     profile = item_segments(ratings, settings.head_fraction)
     corpus = compared_corpus(described_products(products).join(profile, "item_id"), stop_words, settings)
     topics = fit_topics(corpus, settings.k, seed=settings.seed).document_topics()
-    with_topics = corpus.documents.join(topics.select("item_id", "top_topic"), "item_id")
-    corpus = corpus.with_documents(materialize(with_topics))
+    corpus = corpus.with_attributes(topics.select("item_id", "top_topic"))
     return Recommender(settings, profile, corpus, Candidates.within(corpus, "top_topic", keep_zeros))
 
 
@@ -215,38 +226,36 @@ def run_recommender(
     ``candidates``: every head with every other described item of its cluster, recommended or not.
     """
     output = OutputFolder(spark, output_path)
-    profile = with_segment(read_item_means(spark, ratings_path, output), settings.head_fraction)
-    clustering = cluster_products(profile, read_products(spark, metadata_path, output), settings)
-    items = clustering.assignments().withColumn("cluster_id", F.col("cluster_id").cast("int"))
-    clusters = output.write(
-        "clusters", items.select("item_id", "n_ratings", "avg_rating", "segment", "cluster_id", "distance")
+    profile, products = read_profile_and_metadata(ratings_path, metadata_path, output, settings.head_fraction)
+    clustering, recommender = _cluster_and_score(profile, products, stop_words, settings, keep_zeros=write_candidates)
+
+    def write_pairs() -> dict[str, DataFrame]:
+        columns = ("head_id", "item_id", "cluster_id", "segment", "score", "threshold")
+        judged, written = recommender.judged().select(*columns, "recommended"), {}
+        if write_candidates:
+            judged = written["candidates"] = output.write("candidates", judged)
+        written["recommendations"] = output.write("recommendations", judged.where("recommended").select(*columns))
+        return written
+
+    tables, clusters = concurrently(spark, write_pairs, lambda: output.write("clusters", clustering.assignments()))
+    heads = _clustered_heads(clusters, recommender.candidates)
+    shares = output.write("tail_share", tail_share(heads, tables["recommendations"]))
+    figures = output.report(
+        n_clustered_items=size_of(clusters).n_rows,
+        n_clustered_heads=size_of(shares).n_rows,
+        n_recommendations=size_of(tables["recommendations"]).n_rows,
+        clustering_cost=clustering.fit.cost,
     )
-    tables = {"clusters": clusters}
+    return JobResult({**tables, "clusters": clusters, "tail_share": shares}, figures)
 
-    corpus = compared_corpus(items, stop_words, settings, "cluster_id")
-    candidates = Candidates.within(corpus, "cluster_id", keep_zeros=write_candidates)
-    judged = candidates.judged(settings.metric, settings.alpha).select(
-        "head_id", "item_id", "cluster_id", "segment", "score", "threshold", "recommended"
-    )
-    if write_candidates:
-        judged = tables["candidates"] = output.write("candidates", judged)
-    tables["recommendations"] = output.write("recommendations", judged.where("recommended").drop("recommended"))
 
-    sizes = clustering.fit.clusters().selectExpr("int(cluster_id) AS cluster_id", "n_items AS cluster_size")
-    heads = (
+def _clustered_heads(clusters: DataFrame, candidates: Candidates) -> DataFrame:
+    """Every clustered head, described or not, with the size of its cluster and the number of its candidates."""
+    sizes = clusters.groupBy("cluster_id").agg(F.expr("count(*) AS cluster_size"))
+    return (
         clusters.where("segment = 'HEAD'")
         .withColumnRenamed("item_id", "head_id")
         .join(F.broadcast(sizes), "cluster_id")
         .join(candidates.index.heads(), candidates.head_key, "left")
-        .selectExpr(
-            "head_id", "n_ratings", "cluster_id", "cluster_size", "coalesce(n_candidates, 0) AS n_candidates"
-        )
-    )
-    tables["tail_share"] = output.write("tail_share", tail_share(heads, tables["recommendations"]))
-    figures = output.report(
-        n_clustered_items=size_of(clusters).n_rows,
-        n_clustered_heads=size_of(tables["tail_share"]).n_rows,
-        n_recommendations=size_of(tables["recommendations"]).n_rows,
-        clustering_cost=clustering.fit.cost,
+        .selectExpr("head_id", "n_ratings", "cluster_id", "cluster_size", "coalesce(n_candidates, 0) AS n_candidates")
     )
-    return JobResult(tables, figures)

@@ -10,15 +10,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from backshelf.operators.catalog import complete_products
+from backshelf.concurrency import concurrently
+from backshelf.operators.catalog import distinct_products
 from backshelf.operators.clustering import learn_clusters_by_k
 from backshelf.operators.evaluation import Holdout, recommended_by_alpha
 from backshelf.operators.joins import spread_join
 from backshelf.operators.popularity import item_segments, segment
 from backshelf.operators.scoring import Candidates
-from backshelf.operators.tfidf import Corpus
-from backshelf.plans.features import category_terms, described_products
-from backshelf.plans.recommender import DEFAULT, Settings, compared_corpus, under_head_fractions
+from backshelf.plans.recommender import DEFAULT, Settings, clustered_corpus, compared_corpus, under_head_fractions
 from backshelf.scratch import literal_table, materialize
 
 SETTING = ["k", "head_fraction", "alpha"]
@@ -47,12 +46,15 @@ def tune_recommender(
     """
     settings = replace(base, head_fraction=min(head_fractions))
     profile = item_segments(ratings.where(F.col("ts") < cutoff_ts), settings.head_fraction)
-    candidates = _candidates_by_k(profile, products, stop_words, settings, ks)
+    candidates, holdout = concurrently(
+        ratings.sparkSession,
+        lambda: _candidates_by_k(profile, products, stop_words, settings, ks),
+        lambda: Holdout.split(ratings, cutoff_ts, profile),
+    )
     by_alpha = recommended_by_alpha(candidates, alphas, settings.metric)
     _, by_setting = under_head_fractions(by_alpha, profile, head_fractions)
     recommendations = materialize(by_setting.select(*SETTING, "head_id", "item_id", "segment"))
 
-    holdout = Holdout.split(ratings, cutoff_ts, profile)
     trials = materialize(holdout.trials)
     n_pairs = trials.select("user_id", "item_id").distinct().count()
     hits = (
@@ -103,14 +105,14 @@ def _candidates_by_k(
     profile: DataFrame, products: DataFrame, stop_words: Collection[str], settings: Settings, ks: Sequence[int]
 ) -> Candidates:
     """Score under all clusterings at once: a document appears once per ``k``, in the group ``cluster``."""
-    categorized = complete_products(products, "categories").join(profile, "item_id")
-    categories = Corpus.fit(
-        categorized, category_terms(settings.cluster_terms), min_doc_freq=settings.min_doc_freq
+    items = distinct_products(products).where("categories IS NOT NULL").join(profile, "item_id")
+    clusterings, corpus = concurrently(
+        items.sparkSession,
+        lambda: learn_clusters_by_k(clustered_corpus(items, settings), ks, settings.seed),
+        lambda: compared_corpus(items, stop_words, settings),
     )
     memberships = [
         clustering.assignments().selectExpr("item_id", f"{k} AS k", f"'{k}/' || cluster_id AS cluster")
-        for k, clustering in learn_clusters_by_k(categories, ks, settings.seed).items()
+        for k, clustering in clusterings.items()
     ]
-    corpus = compared_corpus(described_products(products).join(profile, "item_id"), stop_words, settings)
-    documents = corpus.documents.join(reduce(DataFrame.unionByName, memberships), "item_id")
-    return Candidates.within(corpus.with_documents(materialize(documents)), "cluster")
+    return Candidates.within(corpus.with_attributes(reduce(DataFrame.unionByName, memberships)), "cluster")

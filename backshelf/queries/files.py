@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from backshelf.concurrency import concurrently
 from backshelf.operators import texts
 from backshelf.operators.popularity import item_profile
 from backshelf.plans.attributes import run_attributes
@@ -119,11 +120,8 @@ def profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _job_paths(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
     """The folders of the raw ratings and the raw metadata, and a new output folder."""
-    return (
-        raw_files(spark, data_dir, "rating_lines"),
-        raw_files(spark, data_dir, "metadata_lines"),
-        scratch_path(spark, "output"),
-    )
+    unpack = (partial(raw_files, spark, data_dir, table) for table in ("rating_lines", "metadata_lines"))
+    return (*concurrently(spark, *unpack), scratch_path(spark, "output"))
 
 
 def _metadata_text(spark: SparkSession, data_dir: str) -> DataFrame:

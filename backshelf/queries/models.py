@@ -47,17 +47,14 @@ def kmeans_from_start_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's place in five clusters that are learned from the category labels."""
-    clusters = clustering.learn_clusters(category_corpus(*catalog_inputs(spark, data_dir)))
-    return clusters.assignments().selectExpr("item_id", "int(cluster_id) AS cluster_id", "distance")
+    return clustering.learn_clusters(category_corpus(*catalog_inputs(spark, data_dir))).assignments()
 
 
 def category_kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centers of five category clusters by label, with size and cost. The model is saved."""
     clusters = clustering.learn_clusters(category_corpus(*catalog_inputs(spark, data_dir)))
     save_clustering(clusters, OutputFolder.scratch(spark))
-    return clusters.described_centers().selectExpr(
-        "int(cluster_id) AS cluster_id", "term", "weight", "n_items", "cost"
-    )
+    return clusters.described_centers()
 
 
 def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:

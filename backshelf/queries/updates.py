@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from backshelf.concurrency import concurrently
 from backshelf.plans.clustering import CategoryModel
 from backshelf.plans.features import category_corpus
 from backshelf.plans.maintenance import ProductTable, ProfileTable, RecommendationTable
@@ -61,11 +62,13 @@ def recommendations_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that come or go when published recommendations catch up with the feed and the edits."""
     ratings, products, stop_words = text_inputs(spark, data_dir)
     published = RecommendationTable(spark, scratch_path(spark, "recommendations"))
-    published.publish(recommend_by_shelf(ratings, products, stop_words, BROAD).recommendations())
-
     events = load_table(spark, data_dir, "rating_feed").select("event_id", "item_id").distinct()
     all_ratings = ratings.select("item_id").union(events.select("item_id"))
-    updated = recommend_by_shelf(all_ratings, products_upsert(spark, data_dir), stop_words, BROAD)
+    _, updated = concurrently(
+        spark,
+        lambda: published.publish(recommend_by_shelf(ratings, products, stop_words, BROAD).recommendations()),
+        lambda: recommend_by_shelf(all_ratings, products_upsert(spark, data_dir), stop_words, BROAD),
+    )
     return published.refresh(updated.recommendations()).where("change_kind != 'rescored'")
 
 

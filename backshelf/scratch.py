@@ -89,12 +89,13 @@ def size_of(rows: DataFrame) -> Size:
     return _known_sizes[rows]
 
 
-def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]] | pa.Table, schema: str) -> DataFrame:
     """A table of settings or model parameters. Going through Arrow keeps Python workers out of its scans."""
     struct = StructType.fromDDL(schema)
-    records = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    table = spark.createDataFrame(records, struct)
-    _known_sizes[table] = Size(len(rows), records.nbytes + len(rows) * BYTES_PER_FIELD * len(struct))
+    if not isinstance(rows, pa.Table):
+        rows = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    table = spark.createDataFrame(rows, struct)
+    _known_sizes[table] = Size(rows.num_rows, rows.nbytes + rows.num_rows * BYTES_PER_FIELD * len(struct))
     return table
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from backshelf.scratch import literal_table
 from backshelf.sources.filesystem import FileSystem, child
 
 # Readers resolve pending changes on the fly. Once this many have piled up, the next one rewrites the table.
@@ -60,6 +61,8 @@ class _CommittedTable:
         self._files.write_text(child(self.path, "_commits", commit.name), "")
 
     def _read(self, commits: Sequence[_Commit], *extra_fields: StructField) -> DataFrame:
+        if not commits:
+            return literal_table(self.spark, [], self.schema.toDDL())
         reader = self.spark.read.schema(StructType([*self.schema, *extra_fields]))
         return reader.parquet(*(child(self.path, commit.name) for commit in commits), recursiveFileLookup=True)
 
@@ -94,7 +97,7 @@ class KeyedTable(_CommittedTable):
         if len(self._current()[1]) < MAX_PENDING_CHANGES:
             self._commit(marked, "changes", label)
         else:
-            self.replace(self._apply(self.read(), marked), label)
+            self.replace(self._kept(marked).unionByName(self._untouched(self.read(), marked)), label)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later changes do not affect the returned DataFrame."""
@@ -105,11 +108,11 @@ class KeyedTable(_CommittedTable):
             self._read([commit], StructField("is_deleted", BooleanType())).withColumn("age", F.lit(age))
             for age, commit in enumerate(reversed(pending))
         ]
-        changes = reduce(DataFrame.unionByName, batches)
+        changes = latest = reduce(DataFrame.unionByName, batches)
         if len(batches) > 1:
             place = F.row_number().over(Window.partitionBy(*self.key).orderBy("age"))
-            changes = changes.withColumn("age", place).where("age = 1")
-        return self._apply(self._read(snapshot), changes)
+            latest = changes.withColumn("age", place).where("age = 1")
+        return self._kept(latest).unionByName(self._untouched(self._read(snapshot), changes))
 
     def _current(self) -> tuple[list[_Commit], list[_Commit]]:
         """The latest snapshot, if any, and the changes after it."""
@@ -117,6 +120,8 @@ class KeyedTable(_CommittedTable):
         start = max((i + 1 for i, commit in enumerate(commits) if commit.kind == "snapshot"), default=0)
         return commits[:start][-1:], commits[start:]
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-        return changes.where("NOT is_deleted").select(*self.schema.names).unionByName(untouched)
+    def _kept(self, changes: DataFrame) -> DataFrame:
+        return changes.where("NOT is_deleted").select(*self.schema.names)
+
+    def _untouched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return rows.join(changes.select(*self.key), self.key, "left_anti")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from backshelf.operators import kmeans, topics
 from backshelf.operators.clustering import learn_clusters, refine_clusters
+from backshelf.operators.joins import BROADCAST_BYTES_SETTING
 from backshelf.operators.mixture import fit_mixture
 from backshelf.operators.tfidf import Corpus, hashed_tfidf
 from backshelf.plans.clustering import CategoryModel, save_clustering
@@ -16,7 +17,7 @@ from backshelf.queries import features, features_sql
 from backshelf.queries.inputs import catalog_inputs
 from backshelf.scratch import literal_table
 from backshelf.sources.outputs import OutputFolder
-from tests.support import assert_same_rows, corpus_of, documents_of, run_sql
+from tests.support import assert_same_rows, corpus_of, documents_of, run_sql, session_settings
 
 TEXTS = ["a a b c", "a b d", "a e e e", "a b c c", "a"]
 
@@ -94,16 +95,17 @@ def test_a_saved_model_places_items_where_the_fit_did(spark, odd_shop, tmp_path)
     assert_same_rows(placed, fitted)
 
 
-def test_planted_topics_are_recovered_however_the_documents_are_blocked(spark, monkeypatch):
+def test_planted_topics_are_recovered_whether_the_counts_are_sent_or_shuffled(spark):
     dice = np.random.default_rng(1)
     themes = [[f"{theme}{number}" for number in range(8)] for theme in "abc"]
     corpus = corpus_of(spark, [" ".join(dice.choice(theme, 12)) for theme in themes for _ in range(20)])
-    in_one_block = topics.fit_topics(corpus).topic_terms()
-    monkeypatch.setattr(topics, "MAX_BLOCK_ENTRIES", 100)
-    model = topics.fit_topics(corpus)
-    assert model.n_blocks > 3
-    assert_same_rows(model.topic_terms(), in_one_block)
-    top = model.document_topics().toPandas()
+    sent = topics.fit_topics(corpus)
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "-1"}):
+        shuffled = topics.fit_topics(corpus)
+    assert type(sent.counts) is not type(shuffled.counts)
+    assert_same_rows(shuffled.topic_terms(), sent.topic_terms())
+    assert_same_rows(shuffled.document_topics(), sent.document_topics())
+    top = sent.document_topics().toPandas()
     assert set(pd.crosstab(top["item_id"].astype(int) // 20, top["top_topic"]).stack()) == {0, 20}
     assert top["top_topic"].nunique() == 3
 
