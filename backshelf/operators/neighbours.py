@@ -1,15 +1,11 @@
 """Similar documents across a whole corpus, by the cosine of their weights, without scoring all pairs.
 
-Documents with equal vectors are merged into one point first. A point's terms are ordered from rare to common,
-and a term's ``reach`` is the length of the unit vector from that term on. If a term is the rarest that two
-points share, their cosine is at most the product of its two reaches (the prefix bound of Bayardo, Ma and
-Srikant, 2007, in the Euclidean form of Anastasiu and Karypis, 2014). Common terms have little reach, so their
-long lists of documents are never paired up.
+Documents with equal vectors are merged into one point. Points are scored only if they meet in one of the buckets
+of `signatures` and the bound there leaves them a chance, and the scores are then handed back to the documents.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,13 +14,16 @@ from pyspark.sql import functions as F
 from backshelf.functions.numeric import RELATIVE_TOLERANCE, fingerprint, sum_of_squares, without_noise
 from backshelf.operators.joins import spread_join
 from backshelf.operators.ordering import top_per_group
+from backshelf.operators.signatures import BEST_CASE, signatures
 from backshelf.operators.tfidf import Corpus
 from backshelf.scratch import materialize
 
 # Bounds are lowered by this much so that rounding can never rule out a pair that belongs in the result.
 SAFETY_MARGIN = 1e-6
-# A neighbour search looks a point up under this many of its heaviest terms.
-SEARCH_TERMS = 4
+# The bucket of a term that at most this many documents hold is small enough as it is.
+RARE_DOC_FREQ = 16
+# A neighbour search files a point under this many of its heaviest terms.
+SEARCH_TERMS = 5
 
 
 @dataclass(frozen=True)
@@ -36,38 +35,30 @@ class _Points:
 
     @classmethod
     def of(cls, corpus: Corpus) -> _Points:
-        entry = "named_struct('idf', idf, 'term', xxhash64(term), 'weight', weight)"
-        documents = materialize(
+        entry = "named_struct('df', df, 'term', xxhash64(term), 'weight', weight)"
+        members = materialize(
             corpus.positive_weights(*corpus.attributes)
             .groupBy("item_id", *corpus.attributes)
-            .agg(F.expr(f"sort_array(collect_list({entry}), false) AS entries"))
-            .selectExpr("item_id", *corpus.attributes, "entries.term AS terms", "entries.weight AS weights")
+            .agg(
+                F.expr(f"sort_array(collect_list({entry})) AS entries"),
+                F.expr(f"count_if(df <= {RARE_DOC_FREQ}) AS n_rare"),
+            )
+            .selectExpr("item_id", *corpus.attributes, "entries.term AS terms", "entries.weight AS weights", "n_rare")
             .withColumn("point_id", fingerprint("terms", "weights"))
         )
         vectors = materialize(
-            documents.select("point_id", "terms", "weights")
+            members.select("point_id", "terms", "weights", "n_rare")
             .distinct()
-            .withColumn("norm", F.sqrt(sum_of_squares("weights")))
-        )
-        return cls(documents, vectors)
-
-    def entries(self) -> DataFrame:
-        """``point_id``, ``term``, its unit ``weight`` and its ``reach``."""
-        return self.vectors.selectExpr(
-            "point_id", "norm", "posexplode(arrays_zip(terms, weights)) AS (pos, entry)"
-        ).selectExpr(
-            "point_id",
-            "entry.terms AS term",
-            "entry.weights / norm AS weight",
-            "sqrt(sum(pow(entry.weights, 2)) OVER (PARTITION BY point_id ORDER BY pos DESC)) / norm AS reach",
+            .select("*", F.explode(F.array(F.sqrt(sum_of_squares("weights")))).alias("norm"))
+            .selectExpr("point_id", "terms", "transform(weights, weight -> weight / norm) AS weights", "n_rare")
         )
+        return cls(members, vectors)
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """The exact ``score`` of each distinct pair of ``point_id`` and ``other_point_id``, lower id first."""
         pairs = materialize(
             pairs.selectExpr(
-                "least(point_id, other_point_id) AS point_id",
-                "greatest(point_id, other_point_id) AS other_point_id",
+                "least(point_id, other_point_id) AS point_id", "greatest(point_id, other_point_id) AS other_point_id"
             )
             .where("point_id != other_point_id")
             .distinct()
@@ -76,8 +67,8 @@ class _Points:
         with_both = spread_join(
             with_one, _as_other(self.vectors), "other_point_id", spread_by="point_id", bounded_by=self.vectors
         )
-        product = """element_at(weights, int(array_position(terms, term))) / norm
-            * element_at(other_weights, int(array_position(other_terms, term))) / other_norm"""
+        product = """element_at(weights, int(array_position(terms, term)))
+            * element_at(other_weights, int(array_position(other_terms, term)))"""
         return (
             with_both.selectExpr("*", "explode(array_intersect(terms, other_terms)) AS term")
             .groupBy(*pairs.columns)
@@ -96,23 +87,17 @@ def similar_pairs(corpus: Corpus, min_score: float = 0.8) -> DataFrame:
     Each pair comes once, in either order: ``item_id`` and its attributes, the same with the prefix ``other_``,
     and ``score``.
     """
-    if not SAFETY_MARGIN < min_score <= 1:
-        raise ValueError("min_score must be above 0 and at most 1")
-    points, bar = _Points.of(corpus), min_score - SAFETY_MARGIN
-    prefixes = materialize(points.entries().where(f"reach >= {bar}"))
-    # Of two reaches whose product meets the bar, the greater is at least its square root.
-    far_reaching = _as_other(prefixes.where(f"reach >= {math.sqrt(bar)}"), "term")
-    candidates = spread_join(prefixes, far_reaching, "term", spread_by="point_id", bounded_by=prefixes).where(
-        f"other_reach >= reach AND {_BEST_CASE} >= {bar}"
+    points, bar = _Points.of(corpus), _lowered(min_score)
+    filed = materialize(signatures(points.vectors, bar))
+    candidates = _meet(filed, filed.where("is_host"), bounded_by=filed).where(
+        f"(point_id < other_point_id OR NOT is_host) AND {BEST_CASE} >= {bar}"
     )
     close = points.with_self_pairs(points.score(candidates).where(without_noise("score") >= min_score))
 
-    members = points.members.drop("terms", "weights")
+    members = points.members.select("point_id", "item_id", *corpus.attributes)
     with_items = spread_join(members, close, "point_id", spread_by="item_id")
     return (
-        spread_join(
-            with_items, _as_other(members), "other_point_id", spread_by="item_id", bounded_by=points.members
-        )
+        spread_join(with_items, _as_other(members), "other_point_id", spread_by="item_id", bounded_by=points.members)
         .where("point_id != other_point_id OR item_id < other_item_id")
         .drop("point_id", "other_point_id")
     )
@@ -121,29 +106,26 @@ def similar_pairs(corpus: Corpus, min_score: float = 0.8) -> DataFrame:
 def nearest_neighbours(corpus: Corpus, k: int = 5, min_score: float = 0.5) -> DataFrame:
     """Up to ``k`` similar documents for each document: ``item_id``, ``neighbour_id``, ``place`` and ``score``.
 
-    Scores are exact, but the search is approximate: two points meet only under a term that is among the
-    heaviest of both. Under each such term, all points are first scored against the few of greatest reach. That
-    gives each point a score to beat, and it is then scored against every other point there that could beat it
-    and reach ``min_score``. A crowd of near-copies thus settles without being paired up.
+    Scores are exact, but the search is approximate: points meet only under their heaviest terms, and below
+    ``min_score`` a list holds whatever was met on the way. In each bucket all points are first scored against the
+    few of greatest reach. That gives each point a score to beat, and it is then scored against all the others
+    that could beat it. A crowd of near-copies thus settles without being paired up.
     """
-    points = _Points.of(corpus)
-    heaviest = top_per_group(points.entries(), "point_id", [F.desc("weight"), "term"], SEARCH_TERMS)
-    keys = materialize(heaviest.drop("place"))
-    leaders = materialize(top_per_group(keys, "term", [F.desc("reach"), "point_id"], k + 1))
-    with_leaders = spread_join(keys, _as_other(leaders, "term"), "term", spread_by="point_id", bounded_by=leaders)
+    points, bar = _Points.of(corpus), _lowered(min_score)
+    filed = materialize(signatures(points.vectors, bar, SEARCH_TERMS))
+    leaders = materialize(top_per_group(filed, "bucket", [without_noise("reach").desc(), "point_id"], k + 2))
+    with_leaders = _meet(filed, leaders.where(f"place <= {k + 1}"), bounded_by=leaders)
     first_lists = materialize(_best_points(_both_ways(points.score(with_leaders)), k))
 
-    followers = materialize(keys.join(leaders, ["point_id", "term"], "left_anti"))
-    farthest = followers.groupBy("term").agg(F.max("reach").alias("farthest_reach"))
+    # The last of a bucket's leaders was not scored. It has the greatest reach of those that are left.
+    rest = leaders.where(f"place = {k + 2}").selectExpr("bucket", "reach AS rest_reach")
     seekers = (
-        spread_join(keys, farthest, "term", spread_by="point_id", bounded_by=followers)
+        spread_join(filed, rest, "bucket", spread_by="point_id", bounded_by=leaders)
         .join(first_lists.where(f"place = {k}").select("point_id", "score"), "point_id", "left")
-        .withColumn("bar", F.greatest(F.col("score") + RELATIVE_TOLERANCE, F.lit(min_score - SAFETY_MARGIN)))
-        .where("reach * farthest_reach > bar")
+        .withColumn("to_beat", F.greatest(F.col("score") + RELATIVE_TOLERANCE, F.lit(bar)))
+        .where("reach * rest_reach > to_beat")
     )
-    challengers = spread_join(
-        seekers, _as_other(followers, "term"), "term", spread_by="point_id", bounded_by=followers
-    ).where(f"{_BEST_CASE} > bar")
+    challengers = _meet(seekers, filed.where("is_host"), bounded_by=filed).where(f"{BEST_CASE} > to_beat")
     scored = (
         _both_ways(points.score(challengers))
         .unionByName(first_lists.drop("place"))
@@ -153,10 +135,14 @@ def nearest_neighbours(corpus: Corpus, k: int = 5, min_score: float = 0.5) -> Da
     return _best_documents(points, points.with_self_pairs(_best_points(scored, k).drop("place")), k)
 
 
-# The greatest cosine that two points can have if the term under which they meet is the rarest that they share.
-_BEST_CASE = """weight * other_weight + sqrt(
-    greatest(reach * reach - weight * weight, 0)
-    * greatest(other_reach * other_reach - other_weight * other_weight, 0))"""
+def _lowered(min_score: float) -> float:
+    if not SAFETY_MARGIN < min_score <= 1:
+        raise ValueError("min_score must be above 0 and at most 1")
+    return min_score - SAFETY_MARGIN
+
+
+def _meet(filed: DataFrame, others: DataFrame, bounded_by: DataFrame) -> DataFrame:
+    return spread_join(filed, _as_other(others, "bucket"), "bucket", spread_by="point_id", bounded_by=bounded_by)
 
 
 def _best_points(scored: DataFrame, k: int) -> DataFrame:

@@ -114,9 +114,9 @@ class Corpus:
         return weigh_terms(self.term_counts(), self.idf, self.key)
 
     def positive_weights(self, *keep: str) -> DataFrame:
-        """The non-zero entries of the documents' vectors: key, ``keep``, ``term``, ``idf`` and ``weight``."""
+        """The non-zero entries of the documents' vectors: key, ``keep``, ``term``, ``df``, ``idf``, ``weight``."""
         joined = self._with_factors(self.term_counts(*keep), "inner")
-        return joined.selectExpr(self.key, *keep, "term", "idf", "tf * idf AS weight")
+        return joined.selectExpr(self.key, *keep, "term", "df", "idf", "tf * idf AS weight")
 
     def squared_norms(self, *keep: str) -> DataFrame:
         """The key, ``keep`` and ``sq_norm`` of every document whose vector is not all zero."""
@@ -135,7 +135,7 @@ class Corpus:
         )
 
     def _with_factors(self, term_counts: DataFrame, how: str) -> DataFrame:
-        factors = self.idf.where("idf > 0").select("term", "idf")
+        factors = self.idf.where("idf > 0").select("term", "df", "idf")
         return spread_join(term_counts, factors, "term", how, spread_by=self.key, bounded_by=self.idf)
 
 
