@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from backshelf.functions.numeric import sum_of_squares
 from backshelf.operators.joins import spread_join
 from backshelf.operators.ordering import with_position
 from backshelf.scratch import materialize, size_of
@@ -159,11 +162,19 @@ def sparse_vectors(corpus: Corpus, vocabulary: DataFrame) -> DataFrame:
             f"int({size_of(vocabulary).n_rows}) AS vocab_size",
             "entries.index AS indices",
             "entries.weight AS weights",
-            "sqrt(aggregate(entries.weight, 0D, (total, weight) -> total + weight * weight)) AS norm",
         )
+        .withColumn("norm", F.sqrt(sum_of_squares("weights")))
     )
 
 
+def with_ml_features(vectors: DataFrame) -> DataFrame:
+    """Add ``features`` to `sparse_vectors`: the same vector in the type that ``pyspark.ml`` estimators take."""
+    # Spark has no cast to that type, but its JSON parser builds one without a detour through Python.
+    fields = F.expr("named_struct('type', 0, 'size', vocab_size, 'indices', indices, 'values', weights)")
+    parsed = F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))
+    return vectors.withColumn("features", parsed[0])
+
+
 def hashed_tfidf(
     documents: DataFrame,
     terms: Column,

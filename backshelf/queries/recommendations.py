@@ -49,6 +49,11 @@ def shelf_recommendations_by_characters(spark: SparkSession, data_dir: str) -> D
     return recommender.recommendations().select(*PAIR, *OUTCOME)
 
 
+def cluster_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations within five category clusters that are learned from the loaded tables."""
+    return recommend_by_cluster(*text_inputs(spark, data_dir)).recommendations().select(*PAIR, "cluster_id", *OUTCOME)
+
+
 def recommend_from_start_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations within clusters that are fitted from given centers, and so the same in every run."""
     start_centers = load_table(spark, data_dir, "start_centers")

@@ -68,14 +68,12 @@ def materialize_with(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[st
     return write_table(rows, scratch_path(rows.sparkSession), **totals)
 
 
-def write_table(
-    rows: DataFrame, path: str, mode: str = "errorifexists", **totals: str
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Write Parquet. Return the table as read back and the named SQL aggregates, taken while writing."""
+def write_table(rows: DataFrame, path: str, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Write a new Parquet table. Return it as read back and the named SQL aggregates, taken while writing."""
     observation = Observation()
     measures = {**totals, **_size_aggregates(rows.schema)}
     observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-    observed.write.parquet(path, mode=mode)
+    observed.write.parquet(path)
     values = observation.get
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _known_sizes[table] = Size(values["table_rows"], values["table_bytes"])

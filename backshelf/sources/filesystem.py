@@ -14,19 +14,23 @@ class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._files.exists(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder``; none if it does not exist."""
-        path = self._path(folder)
-        if not self._files.exists(path):
+        if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small UTF-8 file."""
-        stream = self._files.create(self._path(path))
+        """Write a small UTF-8 file, which must not exist yet."""
+        overwrite = False
+        stream = self._files.create(self._path(path), overwrite)
         try:
             stream.write(text.encode())
         finally:
@@ -37,7 +41,7 @@ class FileSystem:
         self._files.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file."""
+        """Rename a file or folder."""
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 

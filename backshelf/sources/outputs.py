@@ -6,6 +6,7 @@ import json
 import logging
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from backshelf.sources.filesystem import FileSystem, child
 logger = logging.getLogger(__name__)
 
 REPORT_FILE = "report.json"
+REPLACED_FOLDER = "_replaced"
 # The options under which each format returns exactly what was written. By default CSV trims spaces and breaks
 # rows at quoted line ends.
 LOSSLESS_OPTIONS = {
@@ -33,7 +35,10 @@ LOSSLESS_OPTIONS = {
 
 @dataclass(frozen=True)
 class OutputFolder:
-    """A job's output folder. Each result has a subfolder of its own, which a later run replaces."""
+    """A job's output folder, with one subfolder per result.
+
+    A later run replaces a result without destroying it: the earlier one is kept below `REPLACED_FOLDER`.
+    """
 
     spark: SparkSession
     path: str
@@ -49,13 +54,12 @@ class OutputFolder:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as read back, so that later steps do not recompute it."""
-        return write_table(rows, self.path_of(name), mode="overwrite")[0]
+        return write_table(rows, self._vacant_path(name))[0]
 
     def export(self, name: str, rows: DataFrame, file_format: str, *partition_by: str) -> DataFrame:
         """Write a table for other systems in one of the `LOSSLESS_OPTIONS` formats and return it as read back."""
-        path, options = self.path_of(name), LOSSLESS_OPTIONS[file_format]
-        writer = rows.write.format(file_format).options(**options, partitionOverwriteMode="static")
-        writer.partitionBy(*partition_by).save(path, mode="overwrite")
+        options, path = LOSSLESS_OPTIONS[file_format], self._vacant_path(name)
+        rows.write.options(**options).partitionBy(*partition_by).save(path, file_format)
         # CSV writes null as nothing and the empty string as "". The reader keeps the two apart only if its
         # word for null is something else that never occurs.
         reader = self.spark.read.schema(rows.schema).options(**options, nullValue=uuid.uuid4().hex)
@@ -65,9 +69,17 @@ class OutputFolder:
         """Log the job's key figures, write them to `REPORT_FILE` and return them."""
         logger.info("%s: %s", self.path, figures)
         text = json.dumps(figures, indent=2, ensure_ascii=False) + "\n"
-        FileSystem(self.spark, self.path).write_text(self.path_of(REPORT_FILE), text)
+        FileSystem(self.spark, self.path).write_text(self._vacant_path(REPORT_FILE), text)
         return figures
 
+    def _vacant_path(self, name: str) -> str:
+        path, files = self.path_of(name), FileSystem(self.spark, self.path)
+        if files.exists(path):
+            archive = child(self.path, REPLACED_FOLDER, name)
+            files.make_folder(archive)
+            files.move(path, child(archive, datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")))
+        return path
+
 
 @dataclass(frozen=True)
 class JobResult:

@@ -7,6 +7,7 @@ with one checkpoint folder for life.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Protocol
@@ -25,6 +26,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 class StreamJob(Protocol):
     """A job that keeps tables current from a stream."""
@@ -64,7 +67,7 @@ def start_job(job: StreamJob, stream: DataFrame, checkpoint: str, interval: str
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = job.select(stream).writeStream.foreachBatch(apply).trigger(**trigger)
     state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, STATE_SETTINGS | state_partitions):
+    with _starting, _defaults(spark, STATE_SETTINGS | state_partitions):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,9 @@ import pytest
 from backshelf.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING
 from backshelf.session import build_session
 from tests.odd_shop import odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
+
+CONCURRENT_QUERIES = 6
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +22,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+            # No generated class runs long enough here to repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -27,9 +33,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_shop():
-    """The folder of the shared sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def huge_spark(spark):
+    """A session in which small tables take the paths of huge ones: no broadcasts, salted keys, no merged tasks."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, "-1")
+    session.conf.set(ROWS_PER_SALT_SETTING, "20")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -39,26 +51,37 @@ def odd_shop(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_shop(tmp_path_factory):
-    """The folder of tables without any rows."""
-    return write_tables(tmp_path_factory.mktemp("empty_shop"))
+def cases(spark, huge_spark, odd_shop, tmp_path_factory):
+    """The session and the folder of tables for each case in which queries are tested."""
+    return {
+        "sample": (spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")),
+        "odd": (spark, odd_shop),
+        "huge": (huge_spark, odd_shop),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty_shop"))),
+    }
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, cases):
+    """Run the queries of a module's selected tests side by side, as each alone leaves most cores idle."""
 
+    def run(query, case):
+        return query(*cases[case]).toArrow()
 
-@pytest.fixture(scope="session", params=["odd_shop", "sample_shop"])
-def shop(request):
-    """Each of the two folders that have rows, in turn."""
-    return request.getfixturevalue(request.param)
+    tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
+    runs = [(test.callspec.params["query"], test.callspec.params["case"]) for test in tests]
+    with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
+        yield {key: pool.submit(run, *key) for key in dict.fromkeys(runs)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def as_if_huge(spark):
-    """Make small tables take the paths of huge ones: no broadcasts, salted keys and many partitions."""
-    settings = {
-        BROADCAST_BYTES_SETTING: "-1",
-        ROWS_PER_SALT_SETTING: "20",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with session_settings(spark, settings):
-        yield
+def result(started_queries, query, case):
+    """What the test's query returns in the test's case, as an Arrow table."""
+    return started_queries[query, case].result()
+
+
+@pytest.fixture
+def shop(cases, case):
+    """The folder of the tables of the test's case."""
+    return cases[case][1]

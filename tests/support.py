@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from backshelf.operators.tfidf import Corpus
@@ -45,6 +46,11 @@ def write_tables(folder: Path, **rows_by_table) -> str:
     return str(folder)
 
 
+def runs(query, *cases: str):
+    """Give a test the ``result`` of a query, once for each of the named cases."""
+    return pytest.mark.parametrize(("query", "case"), [(query, case) for case in cases], ids=cases)
+
+
 def documents_of(spark, texts: list[str]):
     """One document per text, numbered in ``item_id``, with the text's ``words``."""
     rows = [(str(number), text.split()) for number, text in enumerate(texts)]

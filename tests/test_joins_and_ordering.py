@@ -10,37 +10,36 @@ from tests.support import assert_same_rows, plan_of, session_settings
 
 
 @pytest.fixture
-def skewed(spark):
+def skewed(huge_spark):
     """3,000 rows, of which two thirds share one key and some have none."""
     key = "CASE WHEN id < 2000 THEN 'hot' WHEN id < 2900 THEN string(id DIV 3) END"
-    return spark.range(3000, numPartitions=6).selectExpr("id", f"{key} AS key")
+    return huge_spark.range(3000, numPartitions=6).selectExpr("id", f"{key} AS key")
 
 
 @pytest.fixture
-def lookup(spark):
+def lookup(huge_spark):
     rows = [("hot", 1), ("hot", 2), ("700", 3), ("unused", 4), (None, 5)]
-    return literal_table(spark, rows, "key string, value int")
+    return literal_table(huge_spark, rows, "key string, value int")
 
 
-@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_returns_the_rows_of_a_plain_one(skewed, lookup, how):
     assert_same_rows(spread_join(skewed, lookup, "key", how, spread_by="id"), skewed.join(lookup, "key", how))
 
 
-@pytest.mark.usefixtures("as_if_huge")
 def test_a_salted_join_spreads_the_hot_key_over_all_tasks(skewed, lookup):
     joined = spread_join(skewed, lookup, "key", spread_by="id")
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 3 and max(sizes) < 0.5 * sum(sizes)
 
 
-def test_a_table_is_broadcast_by_its_measured_bytes_not_its_compressed_ones(spark, skewed):
+def test_a_table_is_broadcast_by_its_measured_bytes_not_its_compressed_ones(spark):
+    rows = spark.range(3000).selectExpr("id", "string(id DIV 3) AS key")
     long_texts = materialize(spark.range(100).selectExpr("string(id) AS key", "repeat('x', 10000) AS text"))
     with session_settings(spark, {BROADCAST_BYTES_SETTING: "500000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert not fits_broadcast(long_texts) and fits_broadcast(long_texts.select("key"))
-        assert "Broadcast" not in plan_of(spread_join(skewed, long_texts, "key", spread_by="id"))
-        assert "BroadcastHashJoin" in plan_of(spread_join(skewed, long_texts.select("key"), "key", spread_by="id"))
+        assert "Broadcast" not in plan_of(spread_join(rows, long_texts, "key", spread_by="id"))
+        assert "BroadcastHashJoin" in plan_of(spread_join(rows, long_texts.select("key"), "key", spread_by="id"))
 
 
 def test_joins_that_salting_would_falsify_are_refused(skewed, lookup):
@@ -48,7 +47,6 @@ def test_joins_that_salting_would_falsify_are_refused(skewed, lookup):
         spread_join(skewed, lookup, "key", "full", spread_by="id")
 
 
-@pytest.mark.usefixtures("as_if_huge")
 def test_positions_and_running_totals_continue_across_ranges(skewed):
     numbered = with_position(skewed.select("id"), [F.desc("id")], running_total="id")
     total = sum(range(3000))
@@ -59,13 +57,11 @@ def test_unordered_rows_are_numbered_without_gaps(skewed):
     assert sorted(row.pos for row in with_position(skewed, []).collect()) == list(range(3000))
 
 
-@pytest.mark.usefixtures("as_if_huge")
 def test_equal_rows_are_cut_into_several_ranges(skewed):
     numbered = with_position(skewed.where("key = 'hot'").select("key"), ["key"])
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
 
 
-@pytest.mark.usefixtures("as_if_huge")
 def test_pages_hold_a_keys_rows_in_order(skewed):
     pages = paged_lists(skewed, "key", {"ids": "id"}, page_size=700).where("key IN ('hot', '700')")
     expected = [("hot", page, 2000, list(range(2000))[700 * page :][:700]) for page in range(3)]

@@ -4,52 +4,63 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from backshelf.queries import files, files_sql, inputs_sql, models, recommendations, recommendations_sql, similarity
+from backshelf.queries import (
+    features,
+    features_sql,
+    files,
+    files_sql,
+    inputs_sql,
+    models,
+    recommendations,
+    recommendations_sql,
+    similarity,
+)
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, runs
 
 RAW_ITEMS = inputs_sql.items(0.5, f"({files_sql.RATINGS_CSV_SCAN})", f"({files_sql.PRODUCTS_JSON_LOAD})")
 CATEGORY_CHARACTERS = inputs_sql.characters(inputs_sql.CATEGORIES_TEXT)
 
 
 def by_item(result) -> pd.DataFrame:
-    return result.toArrow().to_pandas().set_index("item_id")
+    return result.to_pandas().set_index("item_id")
 
 
 def clusters_from_start_centers(shop: str) -> pd.DataFrame:
     return brute_force.lloyd(brute_force.category_matrix(shop), run_sql(shop, "FROM start_centers").to_pandas())
 
 
-def check_kmeans_from_start_centers(spark, shop):
-    expected = clusters_from_start_centers(shop)
-    assert_same_rows(models.kmeans_from_start_centers(spark, shop), list(expected.itertuples()))
+@runs(models.kmeans_from_start_centers, "sample", "odd", "huge")
+def test_kmeans_from_start_centers(result, shop):
+    assert_same_rows(result, list(clusters_from_start_centers(shop).itertuples()))
 
 
-def test_kmeans_from_start_centers(spark, shop):
-    check_kmeans_from_start_centers(spark, shop)
+def check_recommendations(result, shop: str, clusters: pd.DataFrame):
+    scores = brute_force.similarities(brute_force.text_matrix(shop))
+    judged = brute_force.judged_candidates(scores, clusters["cluster_id"], brute_force.segments(shop))
+    assert result.num_rows > 0
+    assert_same_rows(result, [row[:-1] for row in judged if row[-1]])
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_kmeans_from_start_centers_that_are_too_large_to_send(spark, odd_shop):
-    check_kmeans_from_start_centers(spark, odd_shop)
+@runs(recommendations.recommend_from_start_centers, "sample", "odd")
+def test_recommend_from_start_centers(result, shop):
+    check_recommendations(result, shop, clusters_from_start_centers(shop))
 
 
-def test_recommend_from_start_centers(spark, shop):
-    scores = brute_force.similarities(brute_force.text_matrix(shop))
-    clusters = clusters_from_start_centers(shop)["cluster_id"]
-    judged = brute_force.judged_candidates(scores, clusters, brute_force.segments(shop))
-    expected = [row[:-1] for row in judged if row[-1]]
-    assert expected
-    assert_same_rows(recommendations.recommend_from_start_centers(spark, shop), expected)
+@runs(recommendations.cluster_recommendations, "sample", "odd")
+def test_cluster_recommendations_rest_on_clusters_that_any_run_finds_again(spark, result, shop):
+    check_recommendations(result, shop, by_item(models.category_kmeans(spark, shop).toArrow()))
 
 
-def test_category_kmeans(spark, shop):
-    assigned = by_item(models.category_kmeans(spark, shop))
+@runs(models.category_kmeans, "sample", "odd")
+def test_category_kmeans(result, shop):
+    assigned = by_item(result)
     brute_force.assert_settled_clusters(brute_force.category_matrix(shop), assigned, k=5)
 
 
-def test_category_kmeans_centers_are_the_means_of_their_nearest_items(spark, shop):
-    points, listed = brute_force.category_matrix(shop), models.category_kmeans_centers(spark, shop).toPandas()
+@runs(models.category_kmeans_centers, "sample", "odd", "huge")
+def test_category_kmeans_centers_are_the_means_of_their_nearest_items(result, shop):
+    points, listed = brute_force.category_matrix(shop), result.to_pandas()
     centers = listed.pivot(index="cluster_id", columns="term", values="weight").reindex(columns=points.columns)
     distances = brute_force.squared_distances(points.to_numpy(), centers.fillna(0.0).to_numpy())
     labels, totals = distances.argmin(1), listed.groupby("cluster_id").first()
@@ -59,8 +70,9 @@ def test_category_kmeans_centers_are_the_means_of_their_nearest_items(spark, sho
     np.testing.assert_allclose(totals["cost"], np.bincount(labels, distances.min(1)), atol=1e-6)
 
 
-def test_kmeans_cost_by_k_accounts_for_all_items_and_all_weight(spark, shop):
-    points, clusters = brute_force.category_matrix(shop), models.kmeans_cost_by_k(spark, shop).toPandas()
+@runs(models.kmeans_cost_by_k, "sample", "odd")
+def test_kmeans_cost_by_k_accounts_for_all_items_and_all_weight(result, shop):
+    points, clusters = brute_force.category_matrix(shop), result.to_pandas()
     clusters["sq_total"] = clusters["cost"] + clusters["n_items"] * clusters["mean_norm"] ** 2
     totals = clusters.groupby("k").sum()
     assert clusters.groupby("k").size().to_dict() == {1: 1, 5: 5, 10: 10, 20: 20}
@@ -69,17 +81,19 @@ def test_kmeans_cost_by_k_accounts_for_all_items_and_all_weight(spark, shop):
     assert totals["cost"][1] > totals["cost"][5] > totals["cost"][20]
 
 
-def test_profile_kmeans(spark, shop):
+@runs(models.profile_kmeans, "sample", "odd", "huge")
+def test_profile_kmeans(result, shop):
     profile = run_sql(shop, f"WITH {inputs_sql.profile(0.5)} FROM profile").to_pandas().set_index("item_id")
-    points, assigned = profile[["avg_rating", "n_ratings"]].dropna(), by_item(models.profile_kmeans(spark, shop))
+    points, assigned = profile[["avg_rating", "n_ratings"]].dropna(), by_item(result)
     brute_force.assert_settled_clusters(points, assigned, k=10)
     means = assigned.groupby("cluster_id")[["avg_rating", "n_ratings"]].transform("mean")
     np.testing.assert_allclose(assigned[["center_rating", "center_count"]], means, atol=1e-3)
 
 
-def test_cluster_categories_from_files(spark, shop):
+@runs(files.cluster_categories_from_files, "sample", "odd")
+def test_cluster_categories_from_files(result, shop):
     points = brute_force.category_matrix(shop, CATEGORY_CHARACTERS, RAW_ITEMS)
-    assigned = by_item(files.cluster_categories_from_files(spark, shop))
+    assigned = by_item(result)
     brute_force.assert_settled_clusters(points, assigned, k=5)
     profile = run_sql(shop, files_sql.PROFILE_FROM_FILE).to_pandas().set_index("item_id")
     pd.testing.assert_frame_equal(assigned[profile.columns], profile.loc[assigned.index])
@@ -93,17 +107,18 @@ def test_cluster_categories_from_files(spark, shop):
     ],
     ids=["words", "characters"],
 )
-def test_recommending_from_files_judges_each_cluster_as_brute_force_does(spark, shop, query, terms, metric):
-    candidates = query(spark, shop).toArrow()
-    rows = candidates.to_pylist()
+@pytest.mark.parametrize("case", ["sample", "odd"])
+def test_recommending_from_files_judges_each_cluster_as_brute_force_does(result, shop, terms, metric):
+    rows = result.to_pylist()
     clusters = pd.Series({row[role]: row["cluster_id"] for row in rows for role in ("head_id", "item_id")})
     scores = brute_force.similarities(brute_force.text_matrix(shop, terms, RAW_ITEMS), metric)
     assert any(row["recommended"] for row in rows)
-    assert_same_rows(candidates, brute_force.judged_candidates(scores, clusters, brute_force.segments(shop, RAW_ITEMS)))
+    assert_same_rows(result, brute_force.judged_candidates(scores, clusters, brute_force.segments(shop, RAW_ITEMS)))
 
 
-def test_tail_share_from_files_reports_every_categorized_head(spark, shop):
-    report = files.tail_share_from_files(spark, shop).toPandas()
+@runs(files.tail_share_from_files, "sample", "odd")
+def test_tail_share_from_files_reports_every_categorized_head(result, shop):
+    report = result.to_pandas()
     heads = f"WITH {RAW_ITEMS} SELECT item_id, n_ratings FROM items WHERE segment = 'HEAD' AND categories IS NOT NULL"
     assert_same_rows(list(zip(report["head_id"], report["n_ratings"])), run_sql(shop, heads))
     assert report.eval("n_tail <= n_recs <= n_candidates < cluster_size").all()
@@ -118,20 +133,23 @@ def check_topics(topics: pd.DataFrame, weights: pd.DataFrame, least_gain: float)
     assert brute_force.topic_gain(weights, topics) >= least_gain
 
 
-def test_description_topics(spark, shop):
-    check_topics(models.description_topics(spark, shop).toPandas(), brute_force.text_matrix(shop), least_gain=0.2)
+@runs(models.description_topics, "sample", "odd")
+def test_description_topics(result, shop):
+    check_topics(result.to_pandas(), brute_force.text_matrix(shop), least_gain=0.2)
 
 
-def test_topics_from_raw_lines(spark, shop):
+@runs(files.topics_from_raw_lines, "sample", "odd")
+def test_topics_from_raw_lines(result, shop):
     terms = inputs_sql.characters("string_split(line, ':')[-1]")
     lines = "(SELECT line_id AS item_id, line FROM metadata_lines)"
     weights = brute_force.weight_matrix(shop, inputs_sql.weights("weights", lines, terms), lines, "weights")
-    check_topics(files.topics_from_raw_lines(spark, shop).toPandas(), weights, least_gain=0.1)
+    check_topics(result.to_pandas(), weights, least_gain=0.1)
 
 
-def test_item_topic_mix_groups_similar_descriptions(spark, shop):
+@runs(models.item_topic_mix, "sample", "odd")
+def test_item_topic_mix_groups_similar_descriptions(result, shop):
     weights = brute_force.text_matrix(shop)
-    mixes = by_item(models.item_topic_mix(spark, shop)).sort_index()
+    mixes = by_item(result).sort_index()
     pd.testing.assert_series_equal(mixes["total_weight"], weights.sum(axis=1), check_names=False)
     assert (mixes["topic_shares"].isna() == (mixes["total_weight"] == 0)).all()
     assert (mixes["top_topic"].isna() == (mixes["total_weight"] == 0)).all()
@@ -145,23 +163,24 @@ def test_item_topic_mix_groups_similar_descriptions(spark, shop):
     assert scores[is_same & ~np.eye(len(top), dtype=bool)].mean() >= 1.2 * scores[~is_same].mean()
 
 
-def test_topic_recommendations_judge_each_topic_as_brute_force_does(spark, shop):
-    candidates = recommendations.topic_recommendations(spark, shop).toArrow()
-    rows = candidates.to_pylist()
+@runs(recommendations.topic_recommendations, "sample", "odd", "huge")
+def test_topic_recommendations_judge_each_topic_as_brute_force_does(result, shop):
+    rows = result.to_pylist()
     topics = pd.Series({row[role]: row["top_topic"] for row in rows for role in ("head_id", "item_id")})
     scores = brute_force.similarities(brute_force.text_matrix(shop))
     assert any(row["recommended"] for row in rows)
-    assert_same_rows(candidates, brute_force.judged_candidates(scores, topics, brute_force.segments(shop)))
+    assert_same_rows(result, brute_force.judged_candidates(scores, topics, brute_force.segments(shop)))
 
 
-def test_gaussian_mixture_keeps_the_moments_of_the_points_and_separates_them(spark, shop):
+@runs(models.gaussian_mixture, "sample", "odd", "huge")
+def test_gaussian_mixture_keeps_the_moments_of_the_points_and_separates_them(result, shop):
     definitions = f"{inputs_sql.items(0.5)}, {inputs_sql.text_weights()}"
     commonest = "SELECT DISTINCT df, term FROM weights ORDER BY df DESC, term LIMIT 32"
     terms = sorted(run_sql(shop, f"WITH {definitions} {commonest}")["term"].to_pylist())
     points = brute_force.weight_matrix(shop, definitions, "documents", f"weights SEMI JOIN ({commonest}) USING (term)")
     points = points.reindex(columns=terms, fill_value=0.0).to_numpy()
 
-    mixture = models.gaussian_mixture(spark, shop).toPandas().sort_values(["component", "term_a", "term_b"])
+    mixture = result.to_pandas().sort_values(["component", "term_a", "term_b"])
     assert sorted(set(mixture["term_a"])) == terms
     shape = (2, len(terms), len(terms))
     weights, means, covariances = (mixture[name].to_numpy().reshape(shape) for name in mixture.columns[3:])
@@ -173,9 +192,10 @@ def test_gaussian_mixture_keeps_the_moments_of_the_points_and_separates_them(spa
     assert (np.abs(means[0, :, 0] - means[1, :, 0]) > 0.15 * points.std(0)).any()
 
 
-def check_neighbours(spark, shop):
+@runs(similarity.approx_similar_items, "sample", "odd", "huge")
+def test_approx_similar_items_finds_nearly_all_close_neighbours(result, shop):
     scores = brute_force.similarities(brute_force.text_matrix(shop))
-    found = similarity.approx_similar_items(spark, shop).toPandas()
+    found = result.to_pandas()
     rows, columns = (scores.index.get_indexer(found[name]) for name in ("item_id", "neighbour_id"))
     np.testing.assert_allclose(found["score"], scores.to_numpy()[rows, columns])
     assert (found["score"] > 0).all() and (rows != columns).all() and found["place"].max() == 5
@@ -188,18 +208,31 @@ def check_neighbours(spark, shop):
     assert n_found >= 0.9 * (best >= 0.5).sum() > 0
 
 
-def test_approx_similar_items_finds_nearly_all_close_neighbours(spark, shop):
-    check_neighbours(spark, shop)
+@runs(features.hashed_tfidf, "sample", "odd", "huge")
+def test_hashed_weights_equal_the_exact_ones_apart_from_rare_collisions(result, shop):
+    hashed = result.to_pandas().explode("terms").rename(columns={"terms": "term"})
+    exact = run_sql(shop, features_sql.DESCRIPTION_TFIDF).to_pandas()
+    both = hashed.merge(exact, on=["item_id", "term"], validate="one_to_one")
+    assert len(both) == len(hashed) == len(exact)
+    assert both["slot"].between(0, 2**20 - 1).all() and both.groupby("term")["slot"].nunique().max() == 1
+    alone = both[both.groupby("slot")["term"].transform("nunique") == 1]
+    assert alone["term"].nunique() > 0.98 * both["term"].nunique()
+    np.testing.assert_allclose(alone[["tf_x", "weight_x"]], alone[["tf_y", "weight_y"]])
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_approx_similar_items_when_nothing_can_be_broadcast(spark, odd_shop):
-    check_neighbours(spark, odd_shop)
+@runs(recommendations.recommender_tuning, "sample", "odd", "huge")
+def test_tuning_ranks_the_whole_grid_and_a_higher_bar_never_adds_anything(result):
+    grid = result.to_pandas().sort_values("alpha")
+    assert sorted(grid["place"]) == list(range(1, 37))
+    assert grid.sort_values("place")["merit"].is_monotonic_decreasing and grid["merit"].max() > 0
+    assert (grid.groupby(["k", "head_fraction"])[["n_recs", "n_hits"]].diff().dropna() <= 0).all(axis=None)
 
 
+@pytest.mark.parametrize("case", ["empty"])
 @pytest.mark.parametrize(
     "query",
     [
+        features.hashed_tfidf,
         files.cluster_categories_from_files,
         files.recommend_from_files,
         files.topics_from_raw_lines,
@@ -212,5 +245,5 @@ def test_approx_similar_items_when_nothing_can_be_broadcast(spark, odd_shop):
         similarity.approx_similar_items,
     ],
 )
-def test_no_input_gives_no_rows(spark, empty_shop, query):
-    assert query(spark, empty_shop).count() == 0
+def test_no_input_gives_no_rows(result):
+    assert result.num_rows == 0

@@ -10,14 +10,13 @@ from backshelf.operators import kmeans, topics
 from backshelf.operators.clustering import learn_clusters, refine_clusters
 from backshelf.operators.joins import BROADCAST_BYTES_SETTING
 from backshelf.operators.mixture import fit_mixture
-from backshelf.operators.tfidf import Corpus, hashed_tfidf
+from backshelf.operators.tfidf import Corpus, hashed_tfidf, numbered_vocabulary, sparse_vectors, with_ml_features
 from backshelf.plans.clustering import CategoryModel, save_clustering
 from backshelf.plans.features import category_corpus
-from backshelf.queries import features, features_sql
 from backshelf.queries.inputs import catalog_inputs
 from backshelf.scratch import literal_table
 from backshelf.sources.outputs import OutputFolder
-from tests.support import assert_same_rows, corpus_of, documents_of, run_sql, session_settings
+from tests.support import assert_same_rows, corpus_of, documents_of, session_settings
 
 TEXTS = ["a a b c", "a b d", "a e e e", "a b c c", "a"]
 
@@ -42,15 +41,12 @@ def test_terms_that_collide_share_their_slots_counts(spark):
     assert_same_rows(slots, [("0", 0, ["a", "b"], 3, 3 * np.log(4 / 3)), ("1", 0, ["c"], 1, np.log(4 / 3))])
 
 
-def test_hashed_weights_equal_the_exact_ones_apart_from_rare_collisions(spark, shop):
-    hashed = features.hashed_tfidf(spark, shop).toPandas().explode("terms").rename(columns={"terms": "term"})
-    exact = run_sql(shop, features_sql.DESCRIPTION_TFIDF).to_pandas()
-    both = hashed.merge(exact, on=["item_id", "term"], validate="one_to_one")
-    assert len(both) == len(hashed) == len(exact)
-    assert both["slot"].between(0, 2**20 - 1).all() and both.groupby("term")["slot"].nunique().max() == 1
-    alone = both[both.groupby("slot")["term"].transform("nunique") == 1]
-    assert alone["term"].nunique() > 0.98 * both["term"].nunique()
-    np.testing.assert_allclose(alone[["tf_x", "weight_x"]], alone[["tf_y", "weight_y"]])
+def test_vectors_can_be_handed_to_sparks_estimators(spark):
+    corpus = corpus_of(spark, TEXTS)
+    rows = with_ml_features(sparse_vectors(corpus, numbered_vocabulary(corpus.idf))).orderBy("item_id").collect()
+    b, c = np.log(6 / 4), np.log(6 / 3)
+    expected = [[0, b, c], [0, b, 0], [0, 0, 0], [0, b, 2 * c], [0, 0, 0]]
+    np.testing.assert_allclose([row.features.toArray() for row in rows], expected)
 
 
 def groups_of(clustering) -> set[frozenset]:

@@ -24,26 +24,11 @@ def stated_queries() -> dict:
 STATED = stated_queries()
 
 
-def check(spark, data_dir: str, name: str) -> int:
-    query, sql = STATED[name]
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, sql)
-    assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
-    assert_same_rows(actual, expected)
-    return actual.num_rows
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, shop, name):
-    assert check(spark, shop, name) > 0
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql_without_any_input(spark, empty_shop, name):
-    check(spark, empty_shop, name)
-
-
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql_when_nothing_can_be_broadcast(spark, odd_shop, name):
-    check(spark, odd_shop, name)
+@pytest.mark.parametrize(("query", "sql"), list(STATED.values()), ids=list(STATED))
+@pytest.mark.parametrize("case", ["sample", "odd", "huge", "empty"])
+def test_query_matches_its_sql(result, shop, sql, case):
+    expected = run_sql(shop, sql)
+    assert result.column_names == expected.column_names
+    assert [field.type.id for field in result.schema] == [field.type.id for field in expected.schema]
+    assert_same_rows(result, expected)
+    assert result.num_rows > 0 or case == "empty"

@@ -8,7 +8,6 @@ import pytest
 from backshelf.operators.evaluation import tail_share
 from backshelf.plans.recommender import BY_CHARACTERS, DEFAULT, Settings, recommend_by_shelf, run_recommender
 from backshelf.plans.tuning import tune_recommender
-from backshelf.queries.recommendations import recommender_tuning
 from backshelf.scratch import literal_table
 from backshelf.sources.tables import SCHEMAS
 from tests.small_shop import PRODUCTS, RATINGS, STOP_WORDS, write_raw_files
@@ -93,10 +92,3 @@ def test_tuning_counts_the_held_out_ratings_that_each_setting_foresees(spark):
             (0.5, 0.3, 2, 0.0, 4, 1, 1 / 7, 4),
         ],
     )
-
-
-def test_tuning_ranks_the_whole_grid_and_a_higher_bar_never_adds_anything(spark, odd_shop):
-    grid = recommender_tuning(spark, odd_shop).toPandas().sort_values("alpha")
-    assert sorted(grid["place"]) == list(range(1, 37))
-    assert grid.sort_values("place")["merit"].is_monotonic_decreasing and grid["merit"].max() > 0
-    assert (grid.groupby(["k", "head_fraction"])[["n_recs", "n_hits"]].diff().dropna() <= 0).all(axis=None)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from backshelf.operators import neighbours
+from backshelf.operators import neighbours, signatures
 from backshelf.operators.correlation import correlate_within, most_correlated
 from backshelf.queries import similarity_sql
 from backshelf.sources.tables import load_table
@@ -16,10 +16,11 @@ def all_scores(corpus):
     return brute_force.similarities(weights)
 
 
-@pytest.mark.parametrize("min_score", [0.3, 0.8, 1.0])
-def test_no_similar_pair_is_missed(spark, min_score):
+@pytest.mark.parametrize(("min_score", "max_split_terms"), [(0.3, 1000), (0.8, 1000), (1.0, 1000), (0.6, 3)])
+def test_no_similar_pair_is_missed(spark, monkeypatch, min_score, max_split_terms):
+    monkeypatch.setattr(signatures, "MAX_SPLIT_TERMS", max_split_terms)
     dice = np.random.default_rng(3)
-    texts = [" ".join(f"w{word}" for word in dice.zipf(1.5, dice.integers(0, 9))) for _ in range(200)]
+    texts = [" ".join(f"w{word}" for word in dice.zipf(1.5, dice.integers(0, 9))) for _ in range(400)]
     corpus = corpus_of(spark, texts)
     scores = all_scores(corpus).stack()
     expected = [(a, b, score) for (a, b), score in scores.items() if a < b and round(score, 9) >= min_score]
@@ -29,19 +30,25 @@ def test_no_similar_pair_is_missed(spark, min_score):
 
 
 def test_a_crowd_of_near_copies_gets_its_best_neighbours_without_being_paired_up(spark, monkeypatch):
-    boilerplate = "terms of sale apply " * 9
-    texts = [f"{boilerplate} edition{number // 2}" for number in range(400)] + [f"own{n // 2}" for n in range(800)]
-    corpus, n_scored, score = corpus_of(spark, texts), [], neighbours._Points.score
+    met, score = [], neighbours._Points.score
 
-    def counting_score(points, pairs):
-        n_scored.append(pairs.count())
+    def recording_score(points, pairs):
+        met.extend(frozenset(map(bytes, pair)) for pair in pairs.select("point_id", "other_point_id").collect())
         return score(points, pairs)
 
-    monkeypatch.setattr(neighbours._Points, "score", counting_score)
-    found = neighbours.nearest_neighbours(corpus).where("int(item_id) < 400").toPandas()
-    assert sum(n_scored) < 200 * 199 / 2 / 3
-    best = np.sort(all_scores(corpus).loc["0"].drop("0"))[::-1][:5]
-    np.testing.assert_allclose(found.pivot(index="item_id", columns="place", values="score"), [best] * 400)
+    def search(n_editions):
+        met.clear()
+        crowd = [f"{'terms of sale apply ' * 9} edition{number // 2}" for number in range(2 * n_editions)]
+        corpus = corpus_of(spark, crowd + [f"own{number // 2}" for number in range(4 * n_editions)])
+        found = neighbours.nearest_neighbours(corpus).where(f"int(item_id) < {len(crowd)}").toPandas()
+        best = np.sort(all_scores(corpus).loc["0"].drop("0"))[::-1][:5]
+        np.testing.assert_allclose(found.pivot(index="item_id", columns="place", values="score"), [best] * len(crowd))
+        return len(met)
+
+    monkeypatch.setattr(neighbours._Points, "score", recording_score)
+    meetings_of_100, meetings_of_200 = search(100), search(200)
+    assert meetings_of_200 <= 2 * meetings_of_100
+    assert len(set(met)) < 200 * 199 / 2 / 3
 
 
 def test_correlations_do_not_depend_on_the_size_of_the_blocks(spark, odd_shop):

@@ -5,7 +5,7 @@ import numpy as np
 from backshelf.operators import sketches
 from backshelf.queries import inputs_sql, popularity, popularity_sql
 from backshelf.scratch import materialize
-from tests.support import run_sql
+from tests.support import rows_of, run_sql, runs
 
 
 def check_heads(found, counts):
@@ -17,9 +17,10 @@ def check_heads(found, counts):
     assert (found["est_cutoff"] == 0.05 * estimates.max()).all()
 
 
-def test_approx_head_items(spark, shop):
+@runs(popularity.approx_head_items, "sample", "odd", "empty")
+def test_approx_head_items(result, shop):
     counts = run_sql(shop, popularity_sql.ITEM_PROFILE).to_pandas().set_index("item_id")["n_ratings"]
-    check_heads(popularity.approx_head_items(spark, shop).toPandas(), counts)
+    check_heads(result.to_pandas(), counts)
 
 
 def test_merged_sketches_find_the_heads_among_far_more_items_than_they_track(spark):
@@ -31,10 +32,11 @@ def test_merged_sketches_find_the_heads_among_far_more_items_than_they_track(spa
     check_heads(found.toPandas(), counts)
 
 
-def test_approx_popularity_quantiles(spark, shop):
+@runs(popularity.approx_popularity_quantiles, "sample", "odd", "empty")
+def test_approx_popularity_quantiles(result, shop):
     sql = f"WITH {inputs_sql.items(0.05)} SELECT shelf, list(n_ratings) FROM profile LEFT JOIN listed USING (item_id)"
     exact = dict(zip(*run_sql(shop, f"{sql} GROUP BY shelf").to_pydict().values()))
-    found = popularity.approx_popularity_quantiles(spark, shop).collect()
+    found = rows_of(result)
     assert len(found) == 5 * len(exact)
     for shelf, q, n_items, estimate in found:
         counts, slack = np.array(exact[shelf]), 1 + 0.0005 * n_items
@@ -42,15 +44,10 @@ def test_approx_popularity_quantiles(spark, shop):
         assert (counts < estimate).sum() + 1 - slack <= q * n_items <= (counts <= estimate).sum() + slack
 
 
-def test_approx_distinct_raters(spark, shop):
+@runs(popularity.approx_distinct_raters, "sample", "odd", "empty")
+def test_approx_distinct_raters(result, shop):
     sql = "SELECT item_id, count(*) n, count(DISTINCT user_id) raters FROM ratings WHERE item_id NOTNULL GROUP BY 1"
-    found = popularity.approx_distinct_raters(spark, shop).toPandas()
-    both = found.merge(run_sql(shop, sql).to_pandas(), how="outer")
+    both = result.to_pandas().merge(run_sql(shop, sql).to_pandas(), how="outer")
     error = (both["est_raters"] - both["raters"]).abs()
     assert both.eval("n_ratings == n and est_raters <= n and (est_raters == 0) == (raters == 0)").all()
     assert (error <= np.maximum(0.05 * both["raters"], 1)).all()
-
-
-def test_no_ratings_give_no_estimates(spark, empty_shop):
-    queries = (popularity.approx_head_items, popularity.approx_popularity_quantiles, popularity.approx_distinct_raters)
-    assert [query(spark, empty_shop).count() for query in queries] == [0, 0, 0]

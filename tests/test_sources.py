@@ -1,12 +1,14 @@
 """Raw files, exports and committed tables. The malformed lines are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
 from backshelf.scratch import literal_table
 from backshelf.sources.committed import MAX_PENDING_CHANGES, AppendTable, KeyedTable
 from backshelf.sources.metadata_json import discover_fields, read_products, read_records
-from backshelf.sources.outputs import LOSSLESS_OPTIONS, OutputFolder
+from backshelf.sources.outputs import LOSSLESS_OPTIONS, REPLACED_FOLDER, OutputFolder
 from backshelf.sources.ratings_csv import MalformedInputError, read_item_means, read_ratings
 from backshelf.sources.tables import MAX_STOP_WORDS, stop_word_list
 from tests.support import assert_same_rows
@@ -104,6 +106,7 @@ def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, outpu
     ids = ["", None, " 007 ", 'a"b', "a,b", "back\\", "two\nlines", "#first", "null", "🎮"]
     rows = [(item, mean, "kept") for item in ids for mean in (None, 1 / 3)]
     assert_same_rows(output.export("table", literal_table(spark, rows, schema), file_format, "part"), rows, 0)
+    assert len(list(Path(output.path, REPLACED_FOLDER).glob("table/*/part=gone"))) == 1
 
 
 def test_a_failed_append_shows_nothing_and_a_repeated_one_adds_nothing(spark, tmp_path):
