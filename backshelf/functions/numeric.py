@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def without_noise(score: str) -> Column:
     return F.rint(F.col(score) * scale) / scale
 
 
+def each_of(values: Sequence[float]) -> Column:
+    """A generator that repeats a row once for each of the values, to try them all in one pass."""
+    return F.explode(F.lit([float(value) for value in values]))
+
+
 def utc_date(seconds: str) -> Column:
     """The UTC date of a time in seconds since 1970, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.col(seconds) / SECONDS_PER_DAY).try_cast("int"))

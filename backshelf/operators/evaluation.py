@@ -11,7 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backshelf.functions.numeric import each_of
 from backshelf.operators.joins import spread_join
+from backshelf.operators.popularity import segment
 from backshelf.operators.scoring import ALPHA, Candidates
 from backshelf.scratch import literal_table, materialize
 
@@ -46,11 +48,30 @@ def tail_coverage(items: DataFrame, recommendations: DataFrame, group: str) -> D
     )
 
 
+def under_head_fractions(
+    recommendations: DataFrame, profile: DataFrame, fractions: Sequence[float]
+) -> tuple[DataFrame, DataFrame]:
+    """The heads and the recommendations under each ``head_fraction``, from a run with the lowest of them.
+
+    A head's scores and bar do not depend on the fraction. Raising it only drops heads and relabels items.
+    """
+    heads = materialize(
+        profile.where("segment = 'HEAD'")
+        .withColumn("head_fraction", each_of(fractions))
+        .where(segment(F.col("head_fraction")) == "HEAD")
+        .selectExpr("head_fraction", "item_id AS head_id", "max_ratings")
+    )
+    relabelled = spread_join(recommendations, heads, "head_id", spread_by="item_id").withColumn(
+        "segment", segment(F.col("head_fraction"))
+    )
+    return heads.drop("max_ratings"), relabelled.drop("max_ratings")
+
+
 def recommended_by_alpha(candidates: Candidates, alphas: Sequence[float], metric: str = "cosine") -> DataFrame:
     """The recommended pairs under each ``alpha``, from one set of scores."""
     if min(alphas) < 0:
         raise ValueError("alpha must not be negative")
-    repeated = candidates.scores.withColumn("alpha", F.explode(F.lit([float(alpha) for alpha in alphas])))
+    repeated = candidates.scores.withColumn("alpha", each_of(alphas))
     return candidates.judged(metric, F.col("alpha"), repeated).where("recommended")
 
 

@@ -41,7 +41,7 @@ class KMeansFit:
 
     centers: DataFrame
     assigned: DataFrame
-    cluster_ids: list[int]
+    used_ids: set[int]
     cost: float
     n_iterations: int
 
@@ -113,12 +113,9 @@ def refine_centers(
         else:
             centers, n_iterations = _iterate_with_joined_centers(points, start, max_iterations)
     assigned, totals = materialize_with(
-        nearest_center(points, centers),
-        cluster_ids="concat_ws(' ', collect_set(cluster_id))",
-        cost="coalesce(sum(copies * distance), 0)",
+        nearest_center(points, centers), used_ids="collect_set(cluster_id)", cost="coalesce(sum(copies * distance), 0)"
     )
-    cluster_ids = sorted(map(int, totals["cluster_ids"].split()))
-    return KMeansFit(centers, assigned, cluster_ids, totals["cost"], n_iterations)
+    return KMeansFit(centers, assigned, set(totals["used_ids"]), totals["cost"], n_iterations)
 
 
 def fit_kmeans(
@@ -129,10 +126,10 @@ def fit_kmeans(
         raise ValueError("k must be at least 1")
     fit = refine_centers(points, _seed_centers(points, k, seed), vocabulary, max_iterations)
     for _ in range(k):
-        unused = sorted(set(range(k)) - set(fit.cluster_ids))
+        unused = set(range(k)) - fit.used_ids
         if not unused or fit.cost == 0:
             break
-        fit = refine_centers(points, _with_farthest_point(points, fit, unused[0]), vocabulary, max_iterations)
+        fit = refine_centers(points, _with_farthest_point(points, fit, min(unused)), vocabulary, max_iterations)
     return fit
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backshelf.functions.numeric import finite_or_null, is_finite, utc_date
+from backshelf.functions.numeric import each_of, finite_or_null, is_finite, utc_date
 from backshelf.operators.ordering import paged_lists, with_position
 from backshelf.scratch import materialize, materialize_with
 
@@ -123,7 +123,7 @@ def head_fraction_sweep(ratings: DataFrame, fractions: Sequence[float]) -> DataF
         max_ratings="coalesce(max(n_ratings), 0)",
     )
     return (
-        levels.withColumn("head_fraction", F.explode(F.lit([float(fraction) for fraction in fractions])))
+        levels.withColumn("head_fraction", each_of(fractions))
         .withColumn("max_ratings", F.lit(totals["max_ratings"]))
         .withColumn("segment", segment(F.col("head_fraction")))
         .groupBy("head_fraction", F.expr("head_fraction * max_ratings AS cutoff"))

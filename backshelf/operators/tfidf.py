@@ -87,7 +87,11 @@ class Corpus:
         min_doc_freq: int = MIN_DOC_FREQ,
     ) -> Corpus:
         """Cut each document into the array ``terms``, once, and fit the model. Termless documents count."""
-        counted = materialize(count_terms(documents, terms, key, *keep))
+        return cls.fit_counted(materialize(count_terms(documents, terms, key, *keep)), key, min_doc_freq)
+
+    @classmethod
+    def fit_counted(cls, counted: DataFrame, key: str = "item_id", min_doc_freq: int = MIN_DOC_FREQ) -> Corpus:
+        """Fit the model to a stored result of `count_terms`."""
         idf = fit_idf(counted.selectExpr("inline(terms)"), size_of(counted).n_rows, min_doc_freq)
         return cls(counted, idf, key)
 

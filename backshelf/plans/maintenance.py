@@ -25,6 +25,7 @@ class ProfileTable:
     def __init__(self, spark: SparkSession, path: str, head_fraction: float = BROAD_HEAD):
         if not 0 <= head_fraction < 1:
             raise ValueError("head_fraction must be at least 0 and below 1")
+        self.spark = spark
         self.head_fraction = head_fraction
         self._items = KeyedTable(spark, child(path, "items"), self.SCHEMA, ["item_id"])
         self._events = AppendTable(spark, child(path, "events"), "event_id bigint, item_id string, rating double")
@@ -37,7 +38,7 @@ class ProfileTable:
 
     def load_history(self, ratings: DataFrame) -> None:
         """Start the table from the rating history."""
-        with scratch_scope(self._items.spark):
+        with scratch_scope(self.spark):
             self._items.replace(with_segment(_rating_totals(ratings), self.head_fraction), _FIRST_LOAD)
 
     def add(self, ratings: DataFrame, label: str) -> None:
@@ -56,7 +57,7 @@ class ProfileTable:
             .groupBy("item_id")
             .agg(*(F.sum(name).alias(name) for name in ("n_ratings", "n_finite", "rating_sum")))
         )
-        with scratch_scope(self._items.spark):
+        with scratch_scope(self.spark):
             self._items.merge(with_segment(totals, self.head_fraction), label)
 
     def merge_delivery(self, feed: DataFrame, name: str) -> None:
@@ -79,6 +80,7 @@ class ProductTable:
     """The product table. A removal stays on record, so that a late, older change cannot revive the item."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self._items = KeyedTable(spark, path, SCHEMAS["product_changes"], ["item_id"])
 
     def read(self) -> DataFrame:
@@ -99,7 +101,7 @@ class ProductTable:
         if label in self._items.labels():
             return {"n_inserted": 0, "n_updated": 0, "n_deleted": 0}
         stored = self._items.read().withColumn("was_listed", ~F.col("is_removed"))
-        with scratch_scope(self._items.spark):
+        with scratch_scope(self.spark):
             effective, counts = materialize_with(
                 newer_changes(changes, stored, "was_listed"),
                 n_inserted="count_if(NOT is_removed AND was_listed IS NOT TRUE)",

@@ -49,13 +49,16 @@ class ShelfPublication:
     def prepare(
         self, ratings: DataFrame, products: DataFrame, stop_words: Collection[str], n_waves: int = N_WAVES
     ) -> None:
-        """Store the corpus and the plan of waves, unless an earlier start has done so."""
+        """Store the corpus and the plan of waves, as far as no earlier start has done so."""
         if _PREPARED in self._waves.labels():
             return
         with scratch_scope(self.spark):
-            profile = item_segments(ratings, self.settings.head_fraction)
-            corpus = shelf_corpus(profile, products, stop_words, self.settings)
-            self._documents.append(corpus.documents, _PREPARED)
+            if _PREPARED in self._documents.labels():
+                corpus = Corpus.fit_counted(self._documents.read(), min_doc_freq=self.settings.min_doc_freq)
+            else:
+                profile = item_segments(ratings, self.settings.head_fraction)
+                corpus = shelf_corpus(profile, products, stop_words, self.settings)
+                self._documents.append(corpus.documents, _PREPARED)
             self._idf.append(corpus.idf, _PREPARED)
             # A head needs two candidates for one to stand out. Dealing by size keeps the waves about equal.
             shelves = (

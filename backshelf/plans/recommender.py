@@ -10,8 +10,8 @@ TAIL items get no bonus. They are reached because similarity, unlike co-rating,
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection
+from dataclasses import dataclass
 from typing import get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +21,8 @@ from backshelf.concurrency import concurrently
 from backshelf.operators.catalog import distinct_products, unrated, with_shelf
 from backshelf.operators.clustering import CATEGORY_CLUSTERS, Clustering, learn_clusters, refine_clusters
 from backshelf.operators.evaluation import tail_share
-from backshelf.operators.joins import spread_join
 from backshelf.operators.kmeans import SEED
-from backshelf.operators.popularity import BROAD_HEAD, NARROW_HEAD, item_segments, segment
+from backshelf.operators.popularity import BROAD_HEAD, NARROW_HEAD, item_segments
 from backshelf.operators.scoring import ALPHA, METRICS, Candidates
 from backshelf.operators.tfidf import MIN_DOC_FREQ, Corpus
 from backshelf.operators.topics import N_TOPICS, fit_topics
@@ -36,13 +35,32 @@ from backshelf.plans.features import (
     text_terms,
 )
 from backshelf.plans.raw_inputs import read_profile_and_metadata
-from backshelf.scratch import materialize, size_of
+from backshelf.scratch import size_of
 from backshelf.sources.outputs import JobResult, OutputFolder
 
+CHOICES = {
+    "cluster_terms": get_args(CategoryTerms),
+    "compared_text": get_args(TextSource),
+    "compared_terms": get_args(TextTerms),
+    "metric": tuple(METRICS),
+}
+
 
 @dataclass(frozen=True)
 class Settings:
-    """The recommender's parameters."""
+    """The recommender's parameters.
+
+    Attributes:
+        head_fraction: An item is HEAD if its rating count exceeds this fraction of the largest count.
+        k: The number of clusters or topics.
+        alpha: How many standard deviations above a head's mean score a recommendation must lie.
+        min_doc_freq: Terms in fewer documents weigh 0.
+        cluster_terms: Cluster on whole category labels, or on the characters of the category text.
+        compared_text: Compare descriptions, or the text of the categories.
+        compared_terms: Compare that text's words or its characters.
+        metric: The cosine, or the squared score, which divides by the squared lengths.
+        seed: Seeds the start of the clusters or topics.
+    """
 
     head_fraction: float = NARROW_HEAD
     k: int = CATEGORY_CLUSTERS
@@ -68,14 +86,9 @@ class Settings:
         return text_terms(stop_words, self.compared_text, self.compared_terms)
 
 
-CHOICES = {
-    "cluster_terms": get_args(CategoryTerms),
-    "compared_text": get_args(TextSource),
-    "compared_terms": get_args(TextTerms),
-    "metric": tuple(METRICS),
-}
 DEFAULT = Settings()
 BROAD = Settings(head_fraction=BROAD_HEAD)
+BY_TOPIC = Settings(k=N_TOPICS)
 # Clusters and scores both come from the characters of the category text; descriptions need only exist.
 BY_CHARACTERS = Settings(
     cluster_terms="characters", compared_text="categories", compared_terms="characters", metric="squared_score"
@@ -100,6 +113,11 @@ class Recommender:
         return self.candidates.recommended(self.settings.metric, self.settings.alpha)
 
 
+def clustered_corpus(items: DataFrame, settings: Settings, *keep: str) -> Corpus:
+    """The corpus by which the categorized ``items`` are clustered."""
+    return Corpus.fit(items, category_terms(settings.cluster_terms), *keep, min_doc_freq=settings.min_doc_freq)
+
+
 def compared_corpus(items: DataFrame, stop_words: Collection[str], settings: Settings, *keep: str) -> Corpus:
     """The corpus by which the described ones of the profiled ``items`` are compared."""
     described = items.where("description IS NOT NULL")
@@ -107,9 +125,7 @@ def compared_corpus(items: DataFrame, stop_words: Collection[str], settings: Set
     return Corpus.fit(described, terms, "segment", "n_ratings", *keep, min_doc_freq=settings.min_doc_freq)
 
 
-def shelf_corpus(
-    profile: DataFrame, products: DataFrame, stop_words: Collection[str], settings: Settings
-) -> Corpus:
+def shelf_corpus(profile: DataFrame, products: DataFrame, stop_words: Collection[str], settings: Settings) -> Corpus:
     """The compared corpus with each document's ``shelf``."""
     items = with_shelf(described_products(products)).join(profile, "item_id")
     return compared_corpus(items, stop_words, settings, "shelf")
@@ -122,17 +138,12 @@ def recommend_by_shelf(
     settings: Settings = DEFAULT,
     keep_zeros: bool = False,
 ) -> Recommender:
-    """Recommend within shelves, which needs no model."""
+    """Recommend within shelves, which needs no model. ``keep_zeros`` also lists the candidates that score 0."""
     profile = item_segments(ratings, settings.head_fraction)
     corpus = shelf_corpus(profile, products, stop_words, settings)
     return Recommender(settings, profile, corpus, Candidates.within(corpus, "shelf", keep_zeros))
 
 
-def clustered_corpus(items: DataFrame, settings: Settings, *keep: str) -> Corpus:
-    """The corpus by which the categorized ``items`` are clustered."""
-    return Corpus.fit(items, category_terms(settings.cluster_terms), *keep, min_doc_freq=settings.min_doc_freq)
-
-
 def recommend_by_cluster(
     ratings: DataFrame,
     products: DataFrame,
@@ -143,36 +154,17 @@ def recommend_by_cluster(
 ) -> Recommender:
     """Recommend within k-means clusters of the categories, learned afresh or from ``start_centers``."""
     profile = item_segments(ratings, settings.head_fraction)
-    return _cluster_and_score(profile, distinct_products(products), stop_words, settings, start_centers, keep_zeros)[1]
-
-
-def _cluster_and_score(
-    profile: DataFrame,
-    products: DataFrame,
-    stop_words: Collection[str],
-    settings: Settings,
-    start_centers: DataFrame | None = None,
-    keep_zeros: bool = False,
-) -> tuple[Clustering, Recommender]:
-    """``products`` has one row per item. Undescribed items shape the clusters, but are not scored."""
-    items = products.where("categories IS NOT NULL").join(profile, "item_id")
-
-    def cluster() -> Clustering:
-        categories = clustered_corpus(items, settings, *profile.drop("item_id", "max_ratings").columns)
-        if start_centers is None:
-            return learn_clusters(categories, settings.k, settings.seed)
-        return refine_clusters(categories, start_centers)
-
-    clustering, corpus = concurrently(items.sparkSession, cluster, lambda: compared_corpus(items, stop_words, settings))
-    corpus = corpus.with_attributes(clustering.assignments().select("item_id", "cluster_id"))
-    return clustering, Recommender(settings, profile, corpus, Candidates.within(corpus, "cluster_id", keep_zeros))
+    _, recommender = _cluster_and_score(
+        profile, distinct_products(products), stop_words, settings, start_centers, keep_zeros
+    )
+    return recommender
 
 
 def recommend_by_topic(
     ratings: DataFrame,
     products: DataFrame,
     stop_words: Collection[str],
-    settings: Settings = replace(DEFAULT, k=N_TOPICS),
+    settings: Settings = BY_TOPIC,
     keep_zeros: bool = False,
 ) -> Recommender:
     """Recommend within each document's strongest topic, which reaches similar items on other shelves."""
@@ -191,25 +183,6 @@ def place_unrated(by_shelf: Recommender, products: DataFrame, stop_words: Collec
     return candidates.judged(settings.metric, settings.alpha, scores).where("recommended")
 
 
-def under_head_fractions(
-    recommendations: DataFrame, profile: DataFrame, fractions: Sequence[float]
-) -> tuple[DataFrame, DataFrame]:
-    """The heads and the recommendations under each ``head_fraction``, from a run with the lowest of them.
-
-    A head's scores and bar do not depend on the fraction. Raising it only drops heads and relabels items.
-    """
-    heads = materialize(
-        profile.where("segment = 'HEAD'")
-        .withColumn("head_fraction", F.explode(F.lit([float(fraction) for fraction in fractions])))
-        .where(segment(F.col("head_fraction")) == "HEAD")
-        .selectExpr("head_fraction", "item_id AS head_id", "max_ratings")
-    )
-    relabelled = spread_join(recommendations, heads, "head_id", spread_by="item_id").withColumn(
-        "segment", segment(F.col("head_fraction"))
-    )
-    return heads.drop("max_ratings"), relabelled.drop("max_ratings")
-
-
 def run_recommender(
     spark: SparkSession,
     ratings_path: str,
@@ -249,6 +222,28 @@ def run_recommender(
     return JobResult({**tables, "clusters": clusters, "tail_share": shares}, figures)
 
 
+def _cluster_and_score(
+    profile: DataFrame,
+    products: DataFrame,
+    stop_words: Collection[str],
+    settings: Settings,
+    start_centers: DataFrame | None = None,
+    keep_zeros: bool = False,
+) -> tuple[Clustering, Recommender]:
+    """``products`` has one row per item. Undescribed items shape the clusters, but are not scored."""
+    items = products.where("categories IS NOT NULL").join(profile, "item_id")
+
+    def cluster() -> Clustering:
+        categories = clustered_corpus(items, settings, *profile.drop("item_id", "max_ratings").columns)
+        if start_centers is None:
+            return learn_clusters(categories, settings.k, settings.seed)
+        return refine_clusters(categories, start_centers)
+
+    clustering, corpus = concurrently(items.sparkSession, cluster, lambda: compared_corpus(items, stop_words, settings))
+    corpus = corpus.with_attributes(clustering.assignments().select("item_id", "cluster_id"))
+    return clustering, Recommender(settings, profile, corpus, Candidates.within(corpus, "cluster_id", keep_zeros))
+
+
 def _clustered_heads(clusters: DataFrame, candidates: Candidates) -> DataFrame:
     """Every clustered head, described or not, with the size of its cluster and the number of its candidates."""
     sizes = clusters.groupBy("cluster_id").agg(F.expr("count(*) AS cluster_size"))

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backshelf.concurrency import concurrently
+from backshelf.functions.numeric import each_of
 from backshelf.operators.catalog import distinct_products
 from backshelf.operators.clustering import learn_clusters_by_k
-from backshelf.operators.evaluation import Holdout, recommended_by_alpha
+from backshelf.operators.evaluation import Holdout, recommended_by_alpha, under_head_fractions
 from backshelf.operators.joins import spread_join
 from backshelf.operators.popularity import item_segments, segment
 from backshelf.operators.scoring import Candidates
-from backshelf.plans.recommender import DEFAULT, Settings, clustered_corpus, compared_corpus, under_head_fractions
+from backshelf.plans.recommender import DEFAULT, Settings, clustered_corpus, compared_corpus
 from backshelf.scratch import literal_table, materialize
 
 SETTING = ["k", "head_fraction", "alpha"]
@@ -74,7 +75,7 @@ def tune_recommender(
         )
     )
     tail_sizes = (
-        profile.withColumn("head_fraction", F.explode(F.lit([float(fraction) for fraction in head_fractions])))
+        profile.withColumn("head_fraction", each_of(head_fractions))
         .groupBy("head_fraction")
         .agg(F.count_if(segment(F.col("head_fraction")) == "TAIL").alias("n_tail"))
     )

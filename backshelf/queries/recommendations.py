@@ -14,7 +14,6 @@ from backshelf.plans.recommender import (
     recommend_by_cluster,
     recommend_by_shelf,
     recommend_by_topic,
-    under_head_fractions,
 )
 from backshelf.plans.tuning import tune_recommender
 from backshelf.queries.inputs import text_inputs
@@ -89,7 +88,7 @@ def tail_share_per_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each categorized head's recommendations that are TAIL, under both usual cutoffs."""
     ratings, products, stop_words = text_inputs(spark, data_dir)
     recommender = recommend_by_shelf(ratings, products, stop_words, BROAD)
-    heads, recommendations = under_head_fractions(
+    heads, recommendations = evaluation.under_head_fractions(
         recommender.recommendations(), recommender.profile, (NARROW_HEAD, BROAD_HEAD)
     )
     categorized = complete_products(products, "categories").selectExpr("item_id AS head_id")

@@ -14,7 +14,9 @@ class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -25,7 +27,10 @@ class FileSystem:
         """The sorted names in ``folder``; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
+        # The listing crosses from the JVM as one string, because a call for each entry takes long in large folders.
+        paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._path(folder)))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("/\n")
+        return sorted(path.rsplit("/", 1)[1] for path in listing.split("/\n") if path)
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file, which must not exist yet."""

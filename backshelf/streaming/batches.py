@@ -1,21 +1,21 @@
 """Read a folder of Parquet files as a stream and hand it to a job batch by batch.
 
 Spark replays the last batch after a failure. Each batch has a label that stays the same on replay, and the
-tables skip a label that they have committed, so every row takes effect exactly once. A table therefore belongs
-with one checkpoint folder for life.
+tables skip a label that they have committed, so every row takes effect exactly once.
 """
 
 from __future__ import annotations
 
 import threading
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from backshelf.scratch import scratch_path, scratch_scope
+from backshelf.sources.filesystem import child
 from backshelf.sources.tables import SCHEMAS
 
 # The event ids that a stream has seen outgrow any heap, so its state lives in RocksDB on the executors' disks.
@@ -29,19 +29,6 @@ STATE_SETTINGS = {
 _starting = threading.Lock()
 
 
-class StreamJob(Protocol):
-    """A job that keeps tables current from a stream."""
-
-    def select(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the plan: the rows that the job needs."""
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Bring the tables up to date with one batch. The same label may come again."""
-
-    def read(self) -> DataFrame:
-        """The result as of the last batch."""
-
-
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in ``folder``, which have the schema of the input table ``table``."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -52,28 +39,51 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["event_id"])
 
 
-def start_job(job: StreamJob, stream: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Start or resume a job. It works off what has arrived and ends, or polls at an ``interval`` if given."""
-    spark = stream.sparkSession
+class StreamJob(ABC):
+    """A job that keeps tables current from a stream.
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs its stateful step exactly once. It is read back in the caller's session,
-        # because a stream's own session has adaptive execution turned off.
-        with scratch_scope(spark):
-            path = scratch_path(spark, "batch")
-            batch.write.parquet(path)
-            job.apply(spark.read.schema(batch.schema).parquet(path), f"batch-{batch_id}")
+    Its tables and its checkpoint share the folder ``path``, because neither is of use without the other.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    @abstractmethod
+    def select(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the plan: the rows that the job needs."""
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = job.select(stream).writeStream.foreachBatch(apply).trigger(**trigger)
-    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _starting, _defaults(spark, STATE_SETTINGS | state_partitions):
-        return writer.option("checkpointLocation", checkpoint).start()
+    @abstractmethod
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Bring the tables up to date with one batch. The same label may come again."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as of the last finished batch."""
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the job. It works off what has arrived and ends, or polls at an ``interval`` if given."""
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self.select(stream).writeStream.foreachBatch(self._apply_batch).trigger(**trigger)
+        with _starting, _state_defaults(stream.sparkSession):
+            return writer.option("checkpointLocation", child(self.path, "checkpoint")).start()
+
+    def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Storing the batch runs its stateful step exactly once. It is read back in the job's own session,
+        # because a stream's session has adaptive execution turned off.
+        with scratch_scope(self.spark):
+            path = scratch_path(self.spark, "batch")
+            batch.write.parquet(path)
+            self.apply(self.spark.read.schema(batch.schema).parquet(path), f"batch-{batch_id}")
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in what the session leaves unset, just long enough for a starting stream to copy it."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves unset, just long enough for a stream to copy them."""
+    settings = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every shuffle partition has a state store of its own, and one machine has no use for Spark's 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     missing = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
     for name, value in missing.items():
         spark.conf.set(name, value)

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from backshelf.operators.changes import newer_changes
 from backshelf.plans.clustering import CategoryModel
 from backshelf.sources.committed import KeyedTable
+from backshelf.sources.filesystem import child
+from backshelf.streaming.batches import StreamJob
 
 
-class LiveClusters:
+class LiveClusters(StreamJob):
     """Places new and edited products at the nearest center of a frozen model.
 
     An item that is removed or loses its categories keeps a row without a cluster, which readers do not see. Its
@@ -19,8 +21,9 @@ class LiveClusters:
     SCHEMA = "item_id string, change_id bigint, changed_ts bigint, cluster_id bigint, distance double"
 
     def __init__(self, spark: SparkSession, path: str, model: CategoryModel):
+        super().__init__(spark, path)
         self.model = model
-        self.assignments = KeyedTable(spark, path, self.SCHEMA, ["item_id"])
+        self.assignments = KeyedTable(spark, child(path, "assignments"), self.SCHEMA, ["item_id"])
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr(

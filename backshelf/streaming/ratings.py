@@ -17,13 +17,14 @@ from backshelf.scratch import materialize, materialize_with
 from backshelf.sources.committed import AppendTable, KeyedTable
 from backshelf.sources.filesystem import child
 from backshelf.sources.tables import SCHEMAS
-from backshelf.streaming.batches import first_deliveries
+from backshelf.streaming.batches import StreamJob, first_deliveries
 
 
-class LiveProfile:
+class LiveProfile(StreamJob):
     """Keeps each item's rating count, mean rating and segment current."""
 
     def __init__(self, spark: SparkSession, path: str, head_fraction: float = BROAD_HEAD):
+        super().__init__(spark, path)
         self.profile = ProfileTable(spark, path, head_fraction)
 
     def select(self, stream: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ class LiveProfile:
         return self.profile.read()
 
 
-class DailyHistogram:
+class DailyHistogram(StreamJob):
     """Counts the finite ratings per UTC day and value, and sets the events that are not timely aside.
 
     An event is timely if it was received within ``tolerance_seconds`` of its own time, either way. That depends
@@ -44,6 +45,7 @@ class DailyHistogram:
     """
 
     def __init__(self, spark: SparkSession, path: str, tolerance_seconds: int = 7 * SECONDS_PER_DAY):
+        super().__init__(spark, path)
         self.tolerance_seconds = tolerance_seconds
         self.counts = KeyedTable(
             spark, child(path, "histogram"), "rated_on date, rating double, n_ratings bigint", ["rated_on", "rating"]
@@ -70,7 +72,7 @@ class DailyHistogram:
         return self.counts.read()
 
 
-class HeadPromotions:
+class HeadPromotions(StreamJob):
     """Finds the TAIL items that new ratings lift over the history's HEAD cutoff, and the event that did it.
 
     Events count in the order ``(received_ts, event_id)``, so one that arrives late can move an item's tipping
@@ -80,6 +82,7 @@ class HeadPromotions:
     SCHEMA = "item_id string, old_ratings bigint, n_ratings bigint, event_id bigint, received_ts bigint"
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame, head_fraction: float = BROAD_HEAD):
+        super().__init__(spark, path)
         self.old_counts, totals = materialize_with(
             item_counts(history).withColumnRenamed("n_ratings", "old_ratings"),
             max_ratings="coalesce(max(old_ratings), 0)",
@@ -132,14 +135,15 @@ class HeadPromotions:
         return numbered.join(tipping.select("pos"), "pos", "left_semi")
 
 
-class TailSuggestions:
+class TailSuggestions(StreamJob):
     """Answers each rating of a head with the first ``k`` entries of that head's fixed list of tail items."""
 
     SCHEMA = "event_id bigint, place int, user_id string, head_id string, item_id string, score double"
 
     def __init__(self, spark: SparkSession, path: str, lists: DataFrame, k: int = 3):
+        super().__init__(spark, path)
         self.lists = materialize(lists.where(F.col("place") <= k).select("head_id", "place", "item_id", "score"))
-        self.suggestions = AppendTable(spark, path, self.SCHEMA)
+        self.suggestions = AppendTable(spark, child(path, "suggestions"), self.SCHEMA)
 
     def select(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(stream.select("event_id", "user_id", "item_id").dropna())

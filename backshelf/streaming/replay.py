@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from backshelf.scratch import scratch_path
 from backshelf.sources.filesystem import FileSystem, child
-from backshelf.streaming.batches import StreamJob, read_stream, start_job
+from backshelf.streaming.batches import StreamJob, read_stream
 
 N_DELIVERIES = 3
 MAX_ROWS_PER_FILE = 1_000_000
@@ -28,11 +28,11 @@ def write_deliveries(rows: DataFrame, n_deliveries: int = N_DELIVERIES) -> list[
 def replay(job: StreamJob, rows: DataFrame, table: str, n_deliveries: int = N_DELIVERIES) -> DataFrame:
     """Stream all ``rows`` of the input table ``table`` through a job and return its result.
 
-    The job runs twice on one checkpoint, as a scheduled one would: it stops when the early deliveries are worked
-    off, and resumes once the last has arrived.
+    The job is started twice, as a scheduled one would be: it stops when the early deliveries are worked off, and
+    resumes from its checkpoint once the last has arrived.
     """
     spark = rows.sparkSession
-    inbox, checkpoint = scratch_path(spark, "inbox"), scratch_path(spark, "checkpoint")
+    inbox = scratch_path(spark, "inbox")
     files = FileSystem(spark, inbox)
     files.make_folder(inbox)
     deliveries = write_deliveries(rows, n_deliveries)
@@ -41,5 +41,5 @@ def replay(job: StreamJob, rows: DataFrame, table: str, n_deliveries: int = N_DE
             for path in delivery:
                 files.move(path, child(inbox, path.rsplit("/", 1)[1]))
         stream = read_stream(spark, inbox, table, files_per_batch=len(deliveries[0]))
-        start_job(job, stream, checkpoint).awaitTermination()
+        job.start(stream).awaitTermination()
     return job.read()

@@ -216,7 +216,8 @@ def test_hashed_weights_equal_the_exact_ones_apart_from_rare_collisions(result,
     assert len(both) == len(hashed) == len(exact)
     assert both["slot"].between(0, 2**20 - 1).all() and both.groupby("term")["slot"].nunique().max() == 1
     alone = both[both.groupby("slot")["term"].transform("nunique") == 1]
-    assert alone["term"].nunique() > 0.98 * both["term"].nunique()
+    n_terms = both["term"].nunique()
+    assert alone["term"].nunique() > 0.99 * n_terms * np.exp(-n_terms / 2**20)
     np.testing.assert_allclose(alone[["tf_x", "weight_x"]], alone[["tf_y", "weight_y"]])
 
 

@@ -14,7 +14,7 @@ from backshelf.queries.recommendations import top_tail_per_head
 from backshelf.scratch import literal_table
 from backshelf.sources.filesystem import FileSystem
 from backshelf.sources.tables import SCHEMAS, load_table
-from backshelf.streaming.batches import read_stream, start_job
+from backshelf.streaming.batches import read_stream
 from backshelf.streaming.products import LiveClusters
 from backshelf.streaming.ratings import DailyHistogram, HeadPromotions, LiveProfile, TailSuggestions
 from tests.support import assert_same_rows, files_in, run_sql
@@ -50,6 +50,9 @@ def test_publishing_resumes_without_losing_showing_or_redoing_anything(spark, od
         publication.prepare(*text_inputs(spark, odd_shop), n_waves=3)
         return publication
 
+    crash_at_commit(2)
+    with pytest.raises(Crash):
+        start()
     first = start()
     crash_at_commit(2)
     with pytest.raises(Crash):
@@ -127,7 +130,7 @@ def stream_with_crashes(spark, odd_shop, tmp_path, crash_at_commit):
     """Stream a table, latest rows first, through a job that crashes once before a commit and once after one."""
 
     def run(job, table: str, time_column: str):
-        inbox, checkpoint = str(tmp_path / "inbox"), str(tmp_path / "checkpoint")
+        inbox = str(tmp_path / "inbox")
         rows = load_table(spark, odd_shop, table)
         latest_first = rows.orderBy(F.desc(time_column)).coalesce(1)
         latest_first.write.option("maxRecordsPerFile", rows.count() // 4 + 1).parquet(inbox)
@@ -135,8 +138,8 @@ def stream_with_crashes(spark, odd_shop, tmp_path, crash_at_commit):
         for after_marker in (False, True):
             crash_at_commit(2, after_marker)
             with pytest.raises(StreamingQueryException):
-                start_job(job, stream, checkpoint).awaitTermination()
-        start_job(job, stream, checkpoint).awaitTermination()
+                job.start(stream).awaitTermination()
+        job.start(stream).awaitTermination()
         return job.read()
 
     return run
