@@ -53,9 +53,9 @@ def with_profile(rows: DataFrame, profile: DataFrame) -> DataFrame:
 
     They are counted within their source partition, which bounds the work of writing any one row out again.
     """
-    counted = rows.withColumn("source", F.spark_partition_id()).groupBy(*rows.columns, "source").count()
-    joined = spread_join(materialize(counted), profile, "item_id", spread_by="source")
-    return joined.withColumn("copy", F.expr("explode(sequence(1, count))")).drop("source", "count", "copy")
+    counted = rows.withColumn("_source", F.spark_partition_id()).groupBy(*rows.columns, "_source").count()
+    joined = spread_join(materialize(counted), profile, "item_id", spread_by="_source")
+    return joined.withColumn("copy", F.expr("explode(sequence(1, count))")).drop("_source", "count", "copy")
 
 
 def outer_merge(profile: DataFrame, products: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from backshelf.functions.numeric import each_of
 from backshelf.operators.joins import spread_join
+from backshelf.operators.ordering import with_position
 from backshelf.operators.popularity import segment
 from backshelf.operators.scoring import ALPHA, Candidates
 from backshelf.scratch import literal_table, materialize
@@ -48,6 +49,39 @@ def tail_coverage(items: DataFrame, recommendations: DataFrame, group: str) -> D
     )
 
 
+def exposure_concentration(profile: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """How unevenly attention falls on the rated items, by ``source``: their ``ratings`` or ``recommendations``.
+
+    Recommendations show an item once for each rating of each head that recommends it. Returns ``n_items``, the
+    ``n_seen`` that get any attention, the TAIL items' share of it, and its Gini coefficient.
+    """
+    audiences = profile.where("segment = 'HEAD'").selectExpr("item_id AS head_id", "n_ratings AS audience")
+    shown = (
+        spread_join(recommendations, audiences, "head_id", spread_by="item_id")
+        .groupBy("item_id")
+        .agg(F.expr("sum(audience) AS n_shown"))
+    )
+    by_source = "stack(2, 'ratings', n_ratings, 'recommendations', coalesce(n_shown, 0)) AS (source, attention)"
+    levels = (
+        profile.join(shown, "item_id", "left")
+        .selectExpr("segment", by_source)
+        .groupBy("source", "attention")
+        .agg(F.expr("count(*) AS n"), F.expr("count_if(segment = 'TAIL') AS n_tail"))
+    )
+    # Items with equal attention share their mean rank, so only the levels need to be put in order.
+    mean_rank = "try_divide(sum(attention * n * (running_total - n / 2)), sum(attention * n)) - min(running_total - n)"
+    return (
+        with_position(levels, ["source", "attention"], running_total="n")
+        .groupBy("source")
+        .agg(
+            F.expr("sum(n) AS n_items"),
+            F.expr("sum(if(attention > 0, n, 0)) AS n_seen"),
+            F.expr("try_divide(sum(attention * n_tail), sum(attention * n)) AS tail_share"),
+            F.expr(f"2 * ({mean_rank}) / sum(n) - 1 AS gini"),
+        )
+    )
+
+
 def under_head_fractions(
     recommendations: DataFrame, profile: DataFrame, fractions: Sequence[float]
 ) -> tuple[DataFrame, DataFrame]:

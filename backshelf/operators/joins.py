@@ -45,6 +45,8 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated rows of the other side")
     keys = [on] if isinstance(on, str) else list(on)
+    if any(dict(large.dtypes)[key] != dict(other.dtypes)[key] for key in keys):
+        raise ValueError("the keys must have the same types on both sides, or their hashes would differ")
     if (bounded_by is not None and fits_broadcast(bounded_by)) or fits_broadcast(other):
         return large.join(F.broadcast(other), keys, how)
 
@@ -53,25 +55,25 @@ def spread_join(
         return large.join(other, keys, how)
 
     def with_salt_count(rows: DataFrame) -> DataFrame:
-        hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
-        return hashed.join(F.broadcast(hot_keys), "key_hash", "left").fillna(1, "n_salts").drop("key_hash")
+        hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+        return hashed.join(F.broadcast(hot_keys), "_key_hash", "left").fillna(1, "_n_salts").drop("_key_hash")
 
-    split = with_salt_count(large).withColumn("salt", F.pmod(F.xxhash64(spread_by), "n_salts"))
-    repeated = with_salt_count(other).withColumn("salt", F.expr("explode(sequence(0, n_salts - 1))"))
-    return split.drop("n_salts").join(repeated.drop("n_salts"), [*keys, "salt"], how).drop("salt")
+    split = with_salt_count(large).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_n_salts"))
+    repeated = with_salt_count(other).withColumn("_salt", F.expr("explode(sequence(0, _n_salts - 1))"))
+    return split.drop("_n_salts").join(repeated.drop("_n_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(large: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     """The hashes of the keys whose joined rows overfill a task, and into how many parts each is split."""
     rows_per_salt = int(large.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-    key_hash = F.xxhash64(*keys).alias("key_hash")
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
     sides = large.select(key_hash, F.lit(True).alias("is_large")).union(other.select(key_hash, F.lit(False)))
     n_salts = f"ceil(n_large / {rows_per_salt} * greatest(n_other, 1))"
     return materialize(
-        sides.groupBy("key_hash")
+        sides.groupBy("_key_hash")
         .agg(F.expr("count_if(is_large) AS n_large"), F.expr("count_if(NOT is_large) AS n_other"))
-        .selectExpr("key_hash", f"least({n_salts}, n_large) AS n_salts")
-        .where("n_salts > 1")
-        .orderBy(F.desc("n_salts"))
+        .selectExpr("_key_hash", f"least({n_salts}, n_large) AS _n_salts")
+        .where("_n_salts > 1")
+        .orderBy(F.desc("_n_salts"))
         .limit(MAX_HOT_KEYS)
     )

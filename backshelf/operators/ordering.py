@@ -26,16 +26,16 @@ def with_position(
     if order_by:
         # The source partition breaks ties, so that a flood of equal rows is still cut into several ranges.
         ordered = (
-            rows.withColumn("source", F.spark_partition_id())
-            .repartitionByRange(*order_by, "source")
-            .drop("source")
+            rows.withColumn("_source", F.spark_partition_id())
+            .repartitionByRange(*order_by, "_source")
+            .drop("_source")
             .sortWithinPartitions(*order_by)
         )
     ranges = materialize(
-        ordered.selectExpr("*", "spark_partition_id() AS range_id", "monotonically_increasing_id() AS serial")
+        ordered.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
     )
-    extents = ranges.groupBy("range_id").agg(
-        F.min("serial"), F.count("*"), F.expr(f"coalesce(sum({running_total or 0}), 0)")
+    extents = ranges.groupBy("_range").agg(
+        F.min("_serial"), F.count("*"), F.expr(f"coalesce(sum({running_total or 0}), 0)")
     )
     offsets, rows_before, total_before = [], 0, 0
     for range_id, first_serial, n_rows, total in sorted(extents.collect()):
@@ -43,12 +43,12 @@ def with_position(
         rows_before += n_rows
         total_before += total
 
-    shifts = literal_table(rows.sparkSession, offsets, "range_id int, shift bigint, total_before bigint")
-    added = [f"serial + shift AS {name}"]
+    shifts = literal_table(rows.sparkSession, offsets, "_range int, _shift bigint, _total_before bigint")
+    added = [f"_serial + _shift AS {name}"]
     if running_total:
-        within_range = f"sum({running_total}) OVER (PARTITION BY range_id ORDER BY serial)"
-        added += [f"total_before + {within_range} AS running_total", f"{total_before}L AS grand_total"]
-    return ranges.join(F.broadcast(shifts), "range_id").selectExpr(*rows.columns, *added)
+        within_range = f"sum({running_total}) OVER (PARTITION BY _range ORDER BY _serial)"
+        added += [f"_total_before + {within_range} AS running_total", f"{total_before}L AS grand_total"]
+    return ranges.join(F.broadcast(shifts), "_range").selectExpr(*rows.columns, *added)
 
 
 def top_per_group(rows: DataFrame, group: str, order_by: Order, k: int) -> DataFrame:
@@ -67,13 +67,13 @@ def paged_lists(rows: DataFrame, key: str, lists: Mapping[str, str], page_size:
     nulls first. Returns the non-null ``key``, ``page_no``, the key's ``n_rows`` over all pages, and the lists.
     """
     columns = list(lists.values())
-    numbered = with_position(rows.where(f"{key} IS NOT NULL").select(key, *columns), [key, *columns])
+    numbered = with_position(rows.where(f"{key} IS NOT NULL").select(key, *columns), [key, *columns], "_pos")
     extents = materialize(
-        numbered.groupBy(key).agg(F.min("pos").alias("first_pos"), F.count("*").alias("n_rows"))
+        numbered.groupBy(key).agg(F.min("_pos").alias("_first_pos"), F.count("*").alias("n_rows"))
     )
     return (
-        spread_join(numbered, extents, key, spread_by="pos")
-        .groupBy(key, F.expr(f"int((pos - first_pos) DIV {page_size}) AS page_no"), "n_rows")
+        spread_join(numbered, extents, key, spread_by="_pos")
+        .groupBy(key, F.expr(f"int((_pos - _first_pos) DIV {page_size}) AS page_no"), "n_rows")
         .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("page"))
         .selectExpr(key, "page_no", "n_rows", *(f"page.{column} AS {name}" for name, column in lists.items()))
     )

@@ -104,6 +104,12 @@ def tail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.tail_coverage(items, recommender.recommendations(), "shelf")
 
 
+def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the recommendations spread attention more evenly over the items than the ratings do."""
+    recommender = recommend_by_shelf(*text_inputs(spark, data_dir), BROAD)
+    return evaluation.exposure_concentration(recommender.profile, recommender.recommendations())
+
+
 def threshold_alpha_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a stricter bar trades the number of recommendations against their similarity and tail reach."""
     return evaluation.alpha_sweep(recommend_by_shelf(*text_inputs(spark, data_dir)).candidates, SWEPT_ALPHAS)

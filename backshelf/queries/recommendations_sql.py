@@ -110,6 +110,21 @@ FROM (SELECT shelf, count(*) FILTER (segment = 'HEAD') AS n_head, count(*) FILTE
              coalesce(sum(n), 0)::BIGINT AS n_tail_recs, count(n) AS n_reached
       FROM items LEFT JOIN reached USING (item_id) GROUP BY shelf)"""
 
+EXPOSURE_CONCENTRATION = f"""
+WITH {by_shelf(0.05)},
+shown AS (
+    SELECT judged.item_id, sum(head.n_ratings) AS n_shown
+    FROM judged JOIN profile head ON head.item_id = judged.head_id WHERE recommended GROUP BY ALL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY source ORDER BY attention) AS place
+    FROM (SELECT segment, unnest(['ratings', 'recommendations']) AS source,
+                 unnest([n_ratings, coalesce(n_shown, 0)]) AS attention
+          FROM profile LEFT JOIN shown USING (item_id)))
+SELECT source, count(*) AS n_items, count(*) FILTER (attention > 0) AS n_seen,
+       sum(attention * (segment = 'TAIL')::INT) / nullif(sum(attention), 0) AS tail_share,
+       (2 * sum(place * attention) / nullif(sum(attention), 0) - n_items - 1) / n_items AS gini
+FROM ranked GROUP BY source"""
+
 THRESHOLD_ALPHA_SWEEP = f"""
 WITH {by_shelf(0.5)}
 SELECT alpha, count(item_id) AS n_recs, count(DISTINCT head_id) AS n_heads,

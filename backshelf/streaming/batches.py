@@ -11,6 +11,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,7 +38,13 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each event once. A redelivery may come at any time, so no watermark lets an event id be forgotten."""
-    return feed.dropDuplicates(["event_id"])
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
+
+    # On a stream, Spark does not combine before this shuffle, so a flood of one event would all reach one task.
+    return feed.mapInArrow(drop_copies, feed.schema).dropDuplicates(["event_id"])
 
 
 class StreamJob(ABC):

@@ -45,6 +45,8 @@ def test_a_table_is_broadcast_by_its_measured_bytes_not_its_compressed_ones(spar
 def test_joins_that_salting_would_falsify_are_refused(skewed, lookup):
     with pytest.raises(ValueError):
         spread_join(skewed, lookup, "key", "full", spread_by="id")
+    with pytest.raises(ValueError):
+        spread_join(skewed, lookup.withColumnRenamed("value", "id"), "id", spread_by="id")
 
 
 def test_positions_and_running_totals_continue_across_ranges(skewed):
