@@ -16,14 +16,7 @@ from pyspark.sql import functions as F
 from backshelf.concurrency import concurrently
 from backshelf.functions.numeric import fingerprint, sum_of_squares
 from backshelf.operators.joins import spread_join
-from backshelf.operators.kmeans import (
-    MAX_ITERATIONS,
-    SEED,
-    KMeansFit,
-    cluster_means,
-    fit_kmeans,
-    refine_centers,
-)
+from backshelf.operators.kmeans import MAX_ITERATIONS, SEED, KMeansFit, cluster_means, fit_kmeans, refine_centers
 from backshelf.operators.tfidf import Corpus
 from backshelf.scratch import literal_table, materialize
 

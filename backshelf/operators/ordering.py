@@ -54,7 +54,7 @@ def with_position(
 def top_per_group(rows: DataFrame, group: str, order_by: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 
-    Spark applies the limit in every map task before it shuffles, so a hot group arrives already cut down.
+    Spark applies a limit of up to 1,000 in every map task before it shuffles, so a hot group arrives cut down.
     """
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order_by))
     return rows.withColumn("place", place).where(f"place <= {k}")

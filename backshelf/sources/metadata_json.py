@@ -18,6 +18,8 @@ from backshelf.sources.outputs import OutputFolder
 METADATA_STATUSES = ("corrupt", "no_item", "conflict", ACCEPTED)
 RECORD_SCHEMA = "struct<asin: string, categories: variant, description: string>"
 PRODUCT_FIELDS = ("item_id", "categories", "description")
+# An opening quote and the rest of its string, for double and for single quotes.
+QUOTED_STRING_PATTERN = r"""(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+')"""
 
 
 def parse_metadata_lines(lines: DataFrame) -> DataFrame:
@@ -86,17 +88,22 @@ def discover_fields(lines: DataFrame) -> DataFrame:
 
     A field whose non-null values are of mixed kinds, or that has none, is a string.
     """
-    # Where a record repeats a name, its last value counts. The null entry counts the record itself.
-    fields = """array_append(filter(map_entries(record), (entry, i) ->
-        NOT array_contains(slice(map_keys(record), i + 2, size(record)), entry.key)), NULL)"""
-    kind = """CASE left(coalesce(to_json(value), 'null'), 1)
-        WHEN 'n' THEN NULL WHEN '"' THEN 'string' WHEN '[' THEN 'array' WHEN '{' THEN 'object'
+    # Parsed into a map of strings, "12" and 12 look alike. So every string, names included, is first tagged with a
+    # leading s, after which a value's first character tells its kind.
+    tagged = lines.select(F.regexp_replace("line", QUOTED_STRING_PATTERN, "$1$3s$2$4").alias("line"))
+    kind = """CASE left(coalesce(value, 'null'), 1)
+        WHEN 'n' THEN NULL WHEN 's' THEN 'string' WHEN '[' THEN 'array' WHEN '{' THEN 'object'
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+    # Where a record repeats a name, its last value counts.
+    fields = """if(size(array_distinct(map_keys(record))) = size(record), map_entries(record),
+        filter(map_entries(record), (entry, i) ->
+            NOT array_contains(slice(map_keys(record), i + 2, size(record)), entry.key)))"""
+    # The null entry that is appended to each record's fields counts the records.
     counts, totals = materialize_with(
-        _with_record(lines, "map<string, variant>")
+        _with_record(tagged, "map<string, string>")
         .where("record IS NOT NULL")
-        .selectExpr(f"inline({fields})")
-        .selectExpr("key AS field_name", f"{kind} AS kind")
+        .selectExpr(f"inline(array_append({fields}, NULL))")
+        .selectExpr("substring(key, 2) AS field_name", f"{kind} AS kind")
         .groupBy("field_name", "kind")
         .agg(F.expr("count(*) AS n")),
         n_records="coalesce(sum(if(field_name IS NULL, n, 0)), 0)",
@@ -119,7 +126,7 @@ def _with_record(lines: DataFrame, record_type: str) -> DataFrame:
     marker = "string(xxhash64(line))"
     listed = f"""'[' || line || ', {{"asin": "' || {marker} || '"}}]'"""
     parsed = f"from_json({listed}, 'array<{record_type}>', map('allowNonNumericNumbers', 'false'))"
-    is_whole = f"size(elements) = 2 AND try_cast(get(elements, 1)['asin'] AS string) = {marker}"
+    is_whole = f"size(elements) = 2 AND get(elements, 1)['asin'] = {marker}"
     # The generator keeps the optimizer from copying the parser into every filter and column that uses it.
     return lines.selectExpr("*", f"explode(array({parsed})) AS elements").selectExpr(
         *lines.columns, f"if({is_whole}, get(elements, 0), NULL) AS record"

@@ -78,16 +78,18 @@ def test_loading_products_quarantines_conflicts_and_can_be_repeated(spark, text_
 
 
 def test_discovery_reports_each_fields_shared_kind(spark):
-    lines = ['{"n": 1, "m": 1, "z": null}', "{'n': -2.5e3, 'm': '1', 'N': [], 'o': {}}", '{"b": 1, "b": true}', "{}"]
+    lines = ['{"n": 1, "m": 1, "z": null}', "{'n': -2.5e3, 'm': '1', 'N': [], 'o': {'k': 1, 'k': 2}}", "{}", "{"]
+    lines += ['{"b": 1, "b": true}', '{"long": "' + '[\\"' * 50_000 + '"}']
     assert_same_rows(
-        discover_fields(literal_table(spark, [[line] for line in [*lines, "{"]], "line string")),
+        discover_fields(literal_table(spark, [[line] for line in lines], "line string")),
         [
-            ("n", "number", 2, 0.5),
-            ("m", "string", 2, 0.5),
+            ("n", "number", 2, 0.4),
+            ("m", "string", 2, 0.4),
             ("z", "string", 0, 0.0),
-            ("N", "array", 1, 0.25),
-            ("o", "object", 1, 0.25),
-            ("b", "boolean", 1, 0.25),
+            ("N", "array", 1, 0.2),
+            ("o", "object", 1, 0.2),
+            ("b", "boolean", 1, 0.2),
+            ("long", "string", 1, 0.2),
         ],
     )
 
