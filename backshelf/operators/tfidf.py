@@ -190,16 +190,18 @@ def hashed_tfidf(
 
     One row per document and ``slot``, with the document's ``terms`` that fell there, ``tf`` and ``weight``.
     """
-    slotted = F.transform(
-        terms,
-        lambda term: F.struct(F.pmod(F.xxhash64(term), n_slots).cast("int").alias("slot"), term.alias("text")),
+    slots = F.expr(f"transform(terms.term, term -> int(pmod(xxhash64(term), {n_slots})))")
+    counted = materialize(count_terms(documents, terms, key).withColumn("slots", slots))
+    entries = (key, "inline(arrays_zip(slots, terms.term, terms.tf)) AS (term, text, tf)")
+    # Few documents have two terms in one slot, and only theirs need to be shuffled together.
+    collides = F.expr("size(array_distinct(slots)) < size(slots)")
+    merged = (
+        counted.where(collides)
+        .selectExpr(*entries)
+        .groupBy(key, "term")
+        .agg(F.expr("sort_array(collect_list(text)) AS terms"), F.expr("sum(tf) AS tf"))
     )
-    counted = materialize(count_terms(documents, slotted, key))
-    slots = materialize(
-        counted.selectExpr(key, "inline(terms)")
-        .groupBy(key, F.col("term.slot").alias("term"))
-        .agg(F.expr("sort_array(collect_list(term.text)) AS terms"), F.expr("sum(tf) AS tf"))
-    )
-    idf = fit_idf(slots, size_of(counted).n_rows, min_doc_freq)
-    weighted = spread_join(slots, idf.select("term", "idf"), "term", spread_by=key, bounded_by=idf)
-    return weighted.selectExpr(key, "term AS slot", "terms", "tf", "tf * idf AS weight")
+    alone = counted.where(~collides).selectExpr(*entries).selectExpr(key, "term", "array(text) AS terms", "tf")
+    slot_counts = alone.unionByName(merged)
+    idf = fit_idf(slot_counts, size_of(counted).n_rows, min_doc_freq)
+    return weigh_terms(slot_counts, idf, key).selectExpr(key, "term AS slot", "terms", "tf", "weight")
