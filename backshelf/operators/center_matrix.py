@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -10,6 +12,7 @@ from backshelf.functions.numeric import RELATIVE_TOLERANCE
 from backshelf.operators.sparse_rows import SparseRows
 
 NEGLIGIBLE_DISTANCE = 1e-9
+SEEDING_TRIALS = 16
 
 
 class CenterMatrix:
@@ -26,6 +29,27 @@ class CenterMatrix:
         weights = rows.to_pandas().pivot(index="term", columns="cluster_id", values="weight")
         return cls(weights[weights.index.notna()].fillna(0.0))
 
+    @classmethod
+    def spread_over(
+        cls, vectors: SparseRows, copies: np.ndarray, k: int, generator: np.random.Generator
+    ) -> CenterMatrix:
+        """Up to ``k`` distinct ones of the vectors, by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
+        terms = vectors.terms.to_pandas()
+
+        def placed_on(rows: Sequence[int]) -> CenterMatrix:
+            columns = [vectors.sum_by_term(vectors.weights * (vectors.rows == row)) for row in rows]
+            return cls(pd.DataFrame(np.column_stack(columns), index=terms))
+
+        chosen = [generator.choice(len(copies), p=copies / copies.sum())]
+        costs = copies * placed_on(chosen).distances(vectors)[0]
+        while len(chosen) < k and costs.any():
+            trials = generator.choice(len(costs), SEEDING_TRIALS, p=costs / costs.sum())
+            costs_by_trial = np.minimum(costs, copies * placed_on(trials).distances(vectors))
+            best = costs_by_trial.sum(1).argmin()
+            chosen.append(trials[best])
+            costs = costs_by_trial[best]
+        return placed_on(chosen)
+
     def to_rows(self) -> pa.Table:
         """The non-zero weights as such rows, and one row with a null term for each all-zero center."""
         terms = pa.array([*self.weights.index, None], pa.string())

@@ -113,9 +113,7 @@ def center_report(assignments: DataFrame, centers: DataFrame) -> DataFrame:
     return centers.select("cluster_id").distinct().join(totals, "cluster_id", "left").fillna(0)
 
 
-def cluster_profiles(
-    profile: DataFrame, k: int = PROFILE_CLUSTERS, seed: int = SEED
-) -> tuple[DataFrame, KMeansFit]:
+def cluster_profiles(profile: DataFrame, k: int = PROFILE_CLUSTERS, seed: int = SEED) -> tuple[DataFrame, KMeansFit]:
     """Cluster the items that have a mean rating on the unscaled point ``(avg_rating, n_ratings)``.
 
     Returns each item with ``cluster_id``, ``center_rating``, ``center_count`` and ``distance``, and the fit.

@@ -128,9 +128,7 @@ def alpha_sweep(candidates: Candidates, alphas: Sequence[float], metric: str = "
 
 def metric_comparison(candidates: Candidates, alpha: float = ALPHA) -> DataFrame:
     """Per head, how many items the cosine, the squared score and both recommend, and the Jaccard overlap."""
-    by_cosine = candidates.judged("cosine", alpha).selectExpr(
-        *candidates.scores.columns, "recommended AS by_cosine"
-    )
+    by_cosine = candidates.judged("cosine", alpha).selectExpr(*candidates.scores.columns, "recommended AS by_cosine")
     counts = (
         candidates.judged("squared_score", alpha, by_cosine)
         .groupBy("head_id")

@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +31,9 @@ LEARNED_CENTERS_SCHEMA = "cluster_id int, term string, weight double"
 MAX_ITERATIONS = 100
 SETTLED_SHIFT = 1e-4
 SEED = 42
-SEEDING_POINTS_PER_CLUSTER = 200
+MIN_SEEDING_POINTS = 1000
+SEEDING_POINTS_PER_CLUSTER = 20
+SEEDING_RESTARTS = 3
 
 
 @dataclass(frozen=True)
@@ -104,11 +105,11 @@ def refine_centers(
     of it per cluster is the most that the centers can grow to. With no iterations the points are only assigned.
     """
     centers, n_iterations = start, 0
-    schema = start.select("cluster_id", "term", "weight").schema.toDDL()
     if max_iterations and size_of(points).n_rows and size_of(start).n_rows:
         matrix = CenterMatrix.from_rows(start.toArrow()) if fits_broadcast(start) else None
         if matrix and fits_broadcast(vocabulary, copies=matrix.k):
             matrix, n_iterations = _iterate_with_sent_centers(points, matrix, max_iterations)
+            schema = start.select("cluster_id", "term", "weight").schema.toDDL()
             centers = literal_table(points.sparkSession, matrix.to_rows(), schema)
         else:
             centers, n_iterations = _iterate_with_joined_centers(points, start, max_iterations)
@@ -133,9 +134,7 @@ def fit_kmeans(
     return fit
 
 
-def _iterate_with_joined_centers(
-    points: DataFrame, centers: DataFrame, max_iterations: int
-) -> tuple[DataFrame, int]:
+def _iterate_with_joined_centers(points: DataFrame, centers: DataFrame, max_iterations: int) -> tuple[DataFrame, int]:
     for iteration in range(1, max_iterations + 1):
         assigned = materialize(nearest_center(points, centers))
         used = assigned.select("cluster_id").distinct()
@@ -174,12 +173,12 @@ def _totals_by_batch(batches: Iterator[pa.RecordBatch], centers: CenterMatrix) -
 
 
 def _seed_centers(points: DataFrame, k: int, seed: int) -> DataFrame:
-    """Starting centers from k-means++ on a sample of fixed size, settled there to save passes over all points.
+    """The best of a few starts on a sample of fixed size, settled there to save passes over all points.
 
     This is priority sampling (Duffield, Lund and Thorup, 2007). A point's importance grows with its copies and
     its length, so that neither crowds nor far outliers are missed, and its sample weight undoes that bias.
     """
-    sample_size = SEEDING_POINTS_PER_CLUSTER * k
+    sample_size = max(MIN_SEEDING_POINTS, SEEDING_POINTS_PER_CLUSTER * k)
     uniform = f"(shiftrightunsigned(xxhash64(point_id, {seed}), 11) + 1) / {2**53}"
     sample = (
         points.withColumn("importance", F.col("copies") * (1 + F.sqrt(sum_of_squares("weights"))))
@@ -194,17 +193,17 @@ def _seed_centers(points: DataFrame, k: int, seed: int) -> DataFrame:
     copies = sample["copies"].to_numpy() * np.maximum(1.0, cut / sample["importance"].to_numpy())
     vectors, generator = SparseRows(sample), np.random.default_rng(seed)
 
-    chosen, pull = {}, copies
-    while len(chosen) < k and pull.any():
-        row = generator.choice(len(pull), p=pull / pull.sum())
-        chosen[len(chosen)] = vectors.sum_by_term(vectors.weights * (vectors.rows == row))
-        centers = CenterMatrix(pd.DataFrame(chosen, index=vectors.terms.to_pandas()))
-        pull = copies * centers.distances(vectors).min(0)
-    for _ in range(MAX_ITERATIONS):
-        centers, shift = centers.moved(centers.totals(vectors, copies))
-        if shift <= SETTLED_SHIFT:
-            break
-    return literal_table(points.sparkSession, centers.to_rows(), LEARNED_CENTERS_SCHEMA)
+    def settled_start() -> CenterMatrix:
+        centers = CenterMatrix.spread_over(vectors, copies, k, generator)
+        for _ in range(MAX_ITERATIONS):
+            centers, shift = centers.moved(centers.totals(vectors, copies))
+            if shift <= SETTLED_SHIFT:
+                break
+        return centers
+
+    starts = [settled_start() for _ in range(SEEDING_RESTARTS)]
+    best = min(starts, key=lambda centers: centers.distances(vectors).min(0) @ copies)
+    return literal_table(points.sparkSession, best.to_rows(), LEARNED_CENTERS_SCHEMA)
 
 
 def _with_farthest_point(points: DataFrame, fit: KMeansFit, cluster_id: int) -> DataFrame:

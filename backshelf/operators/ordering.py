@@ -13,9 +13,7 @@ from backshelf.scratch import literal_table, materialize
 Order = Sequence[Column | str]
 
 
-def with_position(
-    rows: DataFrame, order_by: Order, name: str = "pos", running_total: str | None = None
-) -> DataFrame:
+def with_position(rows: DataFrame, order_by: Order, name: str = "pos", running_total: str | None = None) -> DataFrame:
     """Number all rows from 0 without gaps in the given order, or as they are read if there is none.
 
     The rows are cut into sorted ranges that are numbered in parallel, and each range is then shifted by the
@@ -68,9 +66,7 @@ def paged_lists(rows: DataFrame, key: str, lists: Mapping[str, str], page_size:
     """
     columns = list(lists.values())
     numbered = with_position(rows.where(f"{key} IS NOT NULL").select(key, *columns), [key, *columns], "_pos")
-    extents = materialize(
-        numbered.groupBy(key).agg(F.min("_pos").alias("_first_pos"), F.count("*").alias("n_rows"))
-    )
+    extents = materialize(numbered.groupBy(key).agg(F.min("_pos").alias("_first_pos"), F.count("*").alias("n_rows")))
     return (
         spread_join(numbered, extents, key, spread_by="_pos")
         .groupBy(key, F.expr(f"int((_pos - _first_pos) DIV {page_size}) AS page_no"), "n_rows")

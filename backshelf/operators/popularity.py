@@ -25,9 +25,7 @@ LAST_KNOWN_TIME = 4_102_444_799
 
 def item_counts(ratings: DataFrame, *aggregates: Column) -> DataFrame:
     """Each item's ``n_ratings``, with any further ``aggregates`` of its rows."""
-    return ratings.where("item_id IS NOT NULL").groupBy("item_id").agg(
-        F.expr("count(*) AS n_ratings"), *aggregates
-    )
+    return ratings.where("item_id IS NOT NULL").groupBy("item_id").agg(F.expr("count(*) AS n_ratings"), *aggregates)
 
 
 def segment(head_fraction: float | Column) -> Column:
@@ -160,9 +158,7 @@ def yearly_head_tail(ratings: DataFrame, head_fraction: float = BROAD_HEAD) -> D
     return (
         years.join(new_heads, "rating_year", "left")
         .fillna(0, "n_new_heads")
-        .select(
-            "rating_year", "n_ratings", "n_items", "max_ratings", "n_head", "n_new_heads", "tail_rating_share"
-        )
+        .select("rating_year", "n_ratings", "n_items", "max_ratings", "n_head", "n_new_heads", "tail_rating_share")
     )
 
 

@@ -25,9 +25,7 @@ def user_suggestions(ratings: DataFrame, lists: DataFrame, k: int = 3) -> DataFr
     # A rating of a head offers that head's list, and a rating of a listed item vetoes the item. Treating both
     # as effects of the rated item needs one pass over the ratings and no join on users.
     effects = materialize(
-        lists.selectExpr(
-            "item_id", "stack(2, head_id, score, item_id, double(NULL)) AS (rated_id, score)"
-        ).distinct()
+        lists.selectExpr("item_id", "stack(2, head_id, score, item_id, double(NULL)) AS (rated_id, score)").distinct()
     )
     rated = ratings.where("user_id IS NOT NULL").selectExpr("user_id", "item_id AS rated_id")
     if not fits_broadcast(effects):

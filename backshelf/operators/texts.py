@@ -27,9 +27,7 @@ def clean_descriptions(products: DataFrame, stop_words: Collection[str]) -> Data
 
 def line_corpus(lines: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
     """Number lines from 0 in ``doc_index``, keeping the ``order_by`` columns, ``last_field`` and ``n_fields``."""
-    fields = lines.select(
-        *order_by, last_field("line").alias("last_field"), field_count("line").alias("n_fields")
-    )
+    fields = lines.select(*order_by, last_field("line").alias("last_field"), field_count("line").alias("n_fields"))
     return with_position(fields, order_by, "doc_index").select("doc_index", *fields.columns)
 
 

@@ -47,9 +47,7 @@ def fit_idf(term_counts: DataFrame, n_docs: int, min_doc_freq: int = MIN_DOC_FRE
     return materialize(
         term_counts.groupBy("term")
         .agg(F.expr("count(*) AS df"), F.expr("sum(tf) AS occurrences"))
-        .selectExpr(
-            "*", f"{n_docs}L AS n_docs", f"if(df >= {min_doc_freq}, ln({n_docs + 1} / (df + 1)), 0D) AS idf"
-        )
+        .selectExpr("*", f"{n_docs}L AS n_docs", f"if(df >= {min_doc_freq}, ln({n_docs + 1} / (df + 1)), 0D) AS idf")
     )
 
 

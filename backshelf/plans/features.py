@@ -23,9 +23,7 @@ def category_terms(kind: CategoryTerms = "labels") -> Column:
     return labels("categories") if kind == "labels" else characters(categories_text("categories"))
 
 
-def text_terms(
-    stop_words: Collection[str], source: TextSource = "description", kind: TextTerms = "words"
-) -> Column:
+def text_terms(stop_words: Collection[str], source: TextSource = "description", kind: TextTerms = "words") -> Column:
     """The words or characters of a product's description or category text, without stop words."""
     text = F.col("description") if source == "description" else categories_text("categories")
     return words(text, stop_words) if kind == "words" else characters(remove_stop_words(text, stop_words))

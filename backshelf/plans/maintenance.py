@@ -85,9 +85,7 @@ class ProductTable:
 
     def read(self) -> DataFrame:
         """The present products, each with the ``change_id`` of its current change, if it has one."""
-        return self._items.read().where("NOT is_removed").select(
-            "item_id", "categories", "description", "change_id"
-        )
+        return self._items.read().where("NOT is_removed").select("item_id", "categories", "description", "change_id")
 
     def load(self, products: DataFrame) -> None:
         """Start the table from the products as they were loaded."""

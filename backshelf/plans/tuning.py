@@ -58,34 +58,12 @@ def tune_recommender(
 
     trials = materialize(holdout.trials)
     n_pairs = trials.select("user_id", "item_id").distinct().count()
-    hits = (
-        spread_join(trials, recommendations, ["head_id", "item_id"], spread_by="user_id")
-        .groupBy(*SETTING)
-        .agg(F.expr("count(DISTINCT user_id, item_id) AS n_hits"))
-    )
-    audiences = materialize(holdout.user_heads.groupBy("head_id").agg(F.expr("count(*) AS n_users")))
-    reach = (
-        spread_join(recommendations, audiences, "head_id", "left", spread_by="item_id")
-        .groupBy(*SETTING)
-        .agg(
-            F.expr("count(*) AS n_recs"),
-            F.expr("count_if(segment = 'TAIL') AS n_tail_recs"),
-            F.expr("count(DISTINCT if(segment = 'TAIL', item_id, NULL)) AS n_reached"),
-            F.expr("sum(n_users) AS n_shown"),
-        )
-    )
-    tail_sizes = (
-        profile.withColumn("head_fraction", each_of(head_fractions))
-        .groupBy("head_fraction")
-        .agg(F.count_if(segment(F.col("head_fraction")) == "TAIL").alias("n_tail"))
-    )
-
     grid = list(itertools.product(ks, head_fractions, alphas))
     return (
         literal_table(ratings.sparkSession, grid, "k int, head_fraction double, alpha double")
-        .join(reach, SETTING, "left")
-        .join(hits, SETTING, "left")
-        .join(tail_sizes, "head_fraction", "left")
+        .join(_reach(recommendations, holdout.user_heads), SETTING, "left")
+        .join(_hits(recommendations, trials), SETTING, "left")
+        .join(_tail_sizes(profile, head_fractions), "head_fraction", "left")
         .fillna(0)
         .selectExpr(
             *SETTING,
@@ -117,3 +95,31 @@ def _candidates_by_k(
         for k, clustering in clusterings.items()
     ]
     return Candidates.within(corpus.with_attributes(reduce(DataFrame.unionByName, memberships)), "cluster")
+
+
+def _reach(recommendations: DataFrame, user_heads: DataFrame) -> DataFrame:
+    """Per setting: the pairs, the TAIL ones, their distinct TAIL items, and how often users would see a pair."""
+    audiences = materialize(user_heads.groupBy("head_id").agg(F.expr("count(*) AS n_users")))
+    return (
+        spread_join(recommendations, audiences, "head_id", "left", spread_by="item_id")
+        .groupBy(*SETTING)
+        .agg(
+            F.expr("count(*) AS n_recs"),
+            F.expr("count_if(segment = 'TAIL') AS n_tail_recs"),
+            F.expr("count(DISTINCT if(segment = 'TAIL', item_id, NULL)) AS n_reached"),
+            F.expr("sum(n_users) AS n_shown"),
+        )
+    )
+
+
+def _hits(recommendations: DataFrame, trials: DataFrame) -> DataFrame:
+    foreseen = spread_join(trials, recommendations, ["head_id", "item_id"], spread_by="user_id")
+    return foreseen.groupBy(*SETTING).agg(F.expr("count(DISTINCT user_id, item_id) AS n_hits"))
+
+
+def _tail_sizes(profile: DataFrame, head_fractions: Sequence[float]) -> DataFrame:
+    return (
+        profile.withColumn("head_fraction", each_of(head_fractions))
+        .groupBy("head_fraction")
+        .agg(F.count_if(segment(F.col("head_fraction")) == "TAIL").alias("n_tail"))
+    )

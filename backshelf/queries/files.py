@@ -82,9 +82,7 @@ def products_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each raw input are usable, and why the others are not."""
-    return validation_report(
-        load_table(spark, data_dir, "rating_lines"), load_table(spark, data_dir, "metadata_lines")
-    )
+    return validation_report(load_table(spark, data_dir, "rating_lines"), load_table(spark, data_dir, "metadata_lines"))
 
 
 def metadata_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,23 +75,22 @@ class DailyHistogram(StreamJob):
 class HeadPromotions(StreamJob):
     """Finds the TAIL items that new ratings lift over the history's HEAD cutoff, and the event that did it.
 
-    Events count in the order ``(received_ts, event_id)``, so one that arrives late can move an item's tipping
-    event forward. The events of the items that were TAIL are logged for that purpose.
+    The history is counted at the first start only, which fixes the cutoff. Events count in the order
+    ``(received_ts, event_id)``, so one that arrives late can move an item's tipping event forward. The events of
+    the items that were TAIL are logged for that purpose.
     """
 
     SCHEMA = "item_id string, old_ratings bigint, n_ratings bigint, event_id bigint, received_ts bigint"
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame, head_fraction: float = BROAD_HEAD):
         super().__init__(spark, path)
-        self.old_counts, totals = materialize_with(
-            item_counts(history).withColumnRenamed("n_ratings", "old_ratings"),
-            max_ratings="coalesce(max(old_ratings), 0)",
-        )
-        self.largest_tail_count = math.floor(head_fraction * totals["max_ratings"])
+        baseline = AppendTable(spark, child(path, "history_counts"), "item_id string, n_ratings bigint")
+        baseline.append(item_counts(history), "first-start")
+        self.old_counts = baseline.read().withColumnRenamed("n_ratings", "old_ratings")
+        (max_ratings,) = self.old_counts.selectExpr("coalesce(max(old_ratings), 0)").first()
+        self.largest_tail_count = math.floor(head_fraction * max_ratings)
         self.items = KeyedTable(spark, child(path, "items"), self.SCHEMA, ["item_id"])
-        self.events = AppendTable(
-            spark, child(path, "events"), "item_id string, received_ts bigint, event_id bigint"
-        )
+        self.events = AppendTable(spark, child(path, "events"), "item_id string, received_ts bigint, event_id bigint")
 
     def select(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(stream.where("item_id IS NOT NULL").select(*self.events.schema.names))
