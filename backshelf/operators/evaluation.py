@@ -61,7 +61,7 @@ def exposure_concentration(profile: DataFrame, recommendations: DataFrame) -> Da
         .groupBy("item_id")
         .agg(F.expr("sum(audience) AS n_shown"))
     )
-    by_source = "stack(2, 'ratings', n_ratings, 'recommendations', coalesce(n_shown, 0)) AS (source, attention)"
+    by_source = "stack(2, 'ratings', double(n_ratings), 'recommendations', nvl(n_shown, 0D)) AS (source, attention)"
     levels = (
         profile.join(shown, "item_id", "left")
         .selectExpr("segment", by_source)

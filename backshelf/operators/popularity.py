@@ -114,12 +114,28 @@ def linear_trend(points: DataFrame, x: str = "pos", y: str = "n_ratings") -> Dat
     )
 
 
+def popularity_trend(ratings: DataFrame) -> DataFrame:
+    """The `linear_trend` of the `popularity_curve`, without ranking the items.
+
+    Items with one count fill a stretch of positions and act as if they all stood in its middle. The positions
+    themselves are 0 to N - 1, whose mean and spread are known.
+    """
+    levels = with_position(_count_levels(ratings), [F.desc("n_ratings")], running_total="n_items")
+    off_center = "running_total - n_items / 2 - grand_total / 2"
+    return (
+        levels.selectExpr(
+            "coalesce(sum(n_items), 0) AS n_points",
+            "sum(n_items * n_ratings) AS total",
+            f"sum(n_items * n_ratings * ({off_center})) AS co_moment",
+        )
+        .withColumn("slope", F.expr("try_divide(12 * co_moment, pow(n_points, 3) - n_points)"))
+        .selectExpr("n_points", "slope", "try_divide(total, n_points) - slope * (n_points - 1) / 2 AS intercept")
+    )
+
+
 def head_fraction_sweep(ratings: DataFrame, fractions: Sequence[float]) -> DataFrame:
     """For each HEAD fraction, its cutoff, the items on either side and the tail's share of the ratings."""
-    levels, totals = materialize_with(
-        item_counts(ratings).groupBy("n_ratings").agg(F.expr("count(*) AS n_items")),
-        max_ratings="coalesce(max(n_ratings), 0)",
-    )
+    levels, totals = materialize_with(_count_levels(ratings), max_ratings="coalesce(max(n_ratings), 0)")
     return (
         levels.withColumn("head_fraction", each_of(fractions))
         .withColumn("max_ratings", F.lit(totals["max_ratings"]))
@@ -165,3 +181,8 @@ def yearly_head_tail(ratings: DataFrame, head_fraction: float = BROAD_HEAD) -> D
 def tail_rating_share(n_ratings: str = "n_ratings") -> Column:
     """An aggregate over labelled items: the share of their ratings that went to TAIL items."""
     return F.expr(f"sum(if(segment = 'TAIL', {n_ratings}, 0)) / sum({n_ratings}) AS tail_rating_share")
+
+
+def _count_levels(ratings: DataFrame) -> DataFrame:
+    """Each ``n_ratings`` that occurs, with the ``n_items`` that have it."""
+    return item_counts(ratings).groupBy("n_ratings").agg(F.expr("count(*) AS n_items"))

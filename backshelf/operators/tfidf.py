@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from backshelf.functions.numeric import sum_of_squares
-from backshelf.operators.joins import spread_join
+from backshelf.operators.joins import fits_broadcast, spread_join
 from backshelf.operators.ordering import with_position
 from backshelf.scratch import materialize, size_of
 
 MIN_DOC_FREQ = 2
 HASH_SLOTS = 2**20
+# A term is common if it has over a millionth of all rows, so there cannot be more common terms than this.
+MAX_COMMON_TERMS = 1_000_000
 IDF_SCHEMA = "term string, df bigint, occurrences bigint, n_docs bigint, idf double"
 
 # Run-length encodes the sorted array ``terms`` inside its row, so counting terms needs no shuffle.
@@ -58,17 +60,35 @@ def load_idf(spark: SparkSession, path: str) -> DataFrame:
 
 def weigh_terms(term_counts: DataFrame, idf: DataFrame, key: str = "item_id") -> DataFrame:
     """Add ``df``, ``weight``, and ``plain_weight``, which ignores the floor. Unknown terms are dropped."""
-    return spread_join(term_counts, idf, "term", spread_by=key).selectExpr(
+    return join_terms(term_counts, idf, "inner", key).selectExpr(
         *term_counts.columns, "df", "tf * ln((n_docs + 1) / (df + 1)) AS plain_weight", "tf * idf AS weight"
     )
 
 
+def join_terms(
+    term_counts: DataFrame, model: DataFrame, how: str, key: str, bounded_by: DataFrame | None = None
+) -> DataFrame:
+    """Look each row's ``term`` up in a model table that has ``df``, by an ``inner`` or ``left`` join.
+
+    A vocabulary may be too large to broadcast, but a few of its terms account for most rows. Those are then
+    broadcast alone, and only the other rows are shuffled.
+    """
+    if not fits_broadcast(model if bounded_by is None else bounded_by):
+        (n_rows,) = model.selectExpr("coalesce(sum(df), 0)").first()
+        common = materialize(model.where(F.col("df") > n_rows // MAX_COMMON_TERMS))
+        if fits_broadcast(common):
+            others = term_counts.join(F.broadcast(common), "term", "left_anti")
+            shuffled = spread_join(others, model, "term", how, spread_by=key)
+            return term_counts.join(F.broadcast(common), "term").unionByName(shuffled)
+    return spread_join(term_counts, model, "term", how, spread_by=key, bounded_by=bounded_by)
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Documents together with the model that weighs them.
 
-    ``documents`` has one row per ``key``, with the counted ``terms`` and any columns that were kept. The
-    model may have been fitted on other documents.
+    ``documents`` has one row per ``key``, with the counted ``terms`` and any columns that were kept. The model
+    may have been fitted to other documents.
     """
 
     documents: DataFrame
@@ -141,7 +161,7 @@ class Corpus:
 
     def _with_factors(self, term_counts: DataFrame, how: str) -> DataFrame:
         factors = self.idf.where("idf > 0").select("term", "df", "idf")
-        return spread_join(term_counts, factors, "term", how, spread_by=self.key, bounded_by=self.idf)
+        return join_terms(term_counts, factors, how, self.key, bounded_by=self.idf)
 
 
 def numbered_vocabulary(idf: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
@@ -156,7 +176,7 @@ def sparse_vectors(corpus: Corpus, vocabulary: DataFrame) -> DataFrame:
     term_counts = corpus.documents.selectExpr(corpus.key, "inline_outer(terms)")
     entry = "named_struct('index', index, 'weight', tf * idf)"
     return (
-        spread_join(term_counts, vocabulary, "term", "left", spread_by=corpus.key)
+        join_terms(term_counts, vocabulary, "left", corpus.key)
         .groupBy(corpus.key)
         .agg(F.expr(f"sort_array(collect_list(if(idf > 0, {entry}, NULL))) AS entries"))
         .selectExpr(

@@ -56,7 +56,7 @@ def popularity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The straight line through the popularity curve."""
-    return popularity.linear_trend(popularity_curve(spark, data_dir))
+    return popularity.popularity_trend(load_table(spark, data_dir, "ratings"))
 
 
 def head_fraction_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import functions as F
 
-from backshelf.operators import kmeans, topics
+from backshelf.operators import kmeans, tfidf, topics
 from backshelf.operators.clustering import learn_clusters, refine_clusters
 from backshelf.operators.joins import BROADCAST_BYTES_SETTING
 from backshelf.operators.mixture import fit_mixture
@@ -16,7 +16,7 @@ from backshelf.plans.features import category_corpus
 from backshelf.queries.inputs import catalog_inputs
 from backshelf.scratch import literal_table
 from backshelf.sources.outputs import OutputFolder
-from tests.support import assert_same_rows, corpus_of, documents_of, session_settings
+from tests.support import assert_same_rows, corpus_of, documents_of, plan_of, session_settings
 
 TEXTS = ["a a b c", "a b d", "a e e e", "a b c c", "a"]
 
@@ -36,6 +36,16 @@ def test_weights_equal_those_of_sparks_own_estimators(spark, min_doc_freq):
     assert_same_rows(corpus.weights().select("item_id", "term", "weight"), expected)
 
 
+def test_weights_are_the_same_if_only_the_common_terms_can_be_broadcast(spark, monkeypatch):
+    corpus = corpus_of(spark, [f"everywhere {'often ' * (number % 3)} rare{number // 2}" for number in range(61)])
+    expected = [table.collect() for table in (corpus.weights(), corpus.vectors())]
+    monkeypatch.setattr(tfidf, "MAX_COMMON_TERMS", 10)
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for table, rows in zip((corpus.weights(), corpus.vectors()), expected):
+            assert "LeftAnti" in plan_of(table) and "SortMergeJoin" in plan_of(table)
+            assert_same_rows(table, rows)
+
+
 def test_terms_that_collide_share_their_slots_counts(spark):
     slots = hashed_tfidf(documents_of(spark, ["b a a", "c", ""]), F.col("words"), n_slots=1)
     assert_same_rows(slots, [("0", 0, ["a", "b"], 3, 3 * np.log(4 / 3)), ("1", 0, ["c"], 1, np.log(4 / 3))])
