@@ -26,8 +26,9 @@ class CenterMatrix:
     @classmethod
     def from_rows(cls, rows: pa.Table) -> CenterMatrix:
         """From rows of ``cluster_id``, ``term`` and ``weight``. A row with a null term only names its cluster."""
-        weights = rows.to_pandas().pivot(index="term", columns="cluster_id", values="weight")
-        return cls(weights[weights.index.notna()].fillna(0.0))
+        entries = rows.filter(rows["term"].is_valid()).to_pandas()
+        weights = entries.pivot(index="term", columns="cluster_id", values="weight")
+        return cls(weights.reindex(columns=np.unique(rows["cluster_id"])).fillna(0.0))
 
     @classmethod
     def spread_over(

@@ -63,7 +63,10 @@ class ProfileTable:
     def merge_delivery(self, feed: DataFrame, name: str) -> None:
         """Add a delivery of feed events. Each ``event_id`` counts once, whichever deliveries repeat it."""
         events = feed.select("event_id", "item_id", "rating").distinct()
-        self._events.append(events.join(self._events.read(), "event_id", "left_anti"), f"delivery-{name}")
+        # Where ids rise with time, this range lets the scan skip all but the recent files of the log.
+        lowest, highest = feed.selectExpr("min(event_id)", "max(event_id)").first()
+        seen = self._events.read().where(F.col("event_id").between(lowest, highest))
+        self._events.append(events.join(seen, "event_id", "left_anti"), f"delivery-{name}")
         # Working from the log also completes a delivery whose run failed between the two writes.
         applied = set(self._items.labels())
         for label in self._events.labels():

@@ -76,8 +76,8 @@ class HeadPromotions(StreamJob):
     """Finds the TAIL items that new ratings lift over the history's HEAD cutoff, and the event that did it.
 
     The history is counted at the first start only, which fixes the cutoff. Events count in the order
-    ``(received_ts, event_id)``, so one that arrives late can move an item's tipping event forward. The events of
-    the items that were TAIL are logged for that purpose.
+    ``(received_ts, event_id)``, so one that arrives late can move an item's tipping event forward. The events that
+    could still become one are logged for that purpose.
     """
 
     SCHEMA = "item_id string, old_ratings bigint, n_ratings bigint, event_id bigint, received_ts bigint"
@@ -99,7 +99,9 @@ class HeadPromotions(StreamJob):
         if label in self.items.labels():
             return
         touched, totals = materialize_with(self._touched_items(batch), n_open="count_if(is_open)")
-        self.events.append(spread_join(batch, touched, "item_id", "left_semi", spread_by="event_id"), label)
+        undecided = touched.where("is_open OR event_id IS NULL").select("item_id")
+        logged = spread_join(batch, undecided, "item_id", "left_semi", spread_by="event_id", bounded_by=touched)
+        self.events.append(logged, label)
         changes = touched.where("NOT is_open")
         if totals["n_open"]:
             changes = changes.unionByName(self._with_tipping_event(touched), allowMissingColumns=True)

@@ -76,6 +76,14 @@ def test_fewer_distinct_vectors_than_k_give_one_cluster_each(spark):
     assert_same_rows(described, [("a", 2, 0.0), ("b", 2, 0.0), (None, 2, 0.0)])
 
 
+def test_documents_without_any_weight_form_one_cluster_and_have_no_topic(spark):
+    corpus = corpus_of(spark, ["", "once", ""])
+    assert_same_rows(learn_clusters(corpus).described_centers(), [(0, None, 0.0, 3, 0.0)])
+    model = topics.fit_topics(corpus, n_iterations=2)
+    assert model.topic_terms().count() == 0
+    assert_same_rows(model.document_topics(), [(item, 0.0, None, None) for item in "012"])
+
+
 def test_a_cluster_that_ends_up_empty_is_started_again(spark, monkeypatch):
     poor_start = literal_table(spark, [(0, "a", 1.0), (1, "nowhere", 99.0)], kmeans.CENTERS_SCHEMA)
     monkeypatch.setattr(kmeans, "_seed_centers", lambda *_: poor_start)
