@@ -24,6 +24,11 @@ def fits_broadcast(table: DataFrame, copies: int = 1) -> bool:
     return n_bytes is not None and n_bytes * copies <= budget
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if its measured size allows. For joins whose keys are not hot."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def spread_join(
     large: DataFrame,
     other: DataFrame,
@@ -32,6 +37,7 @@ def spread_join(
     *,
     spread_by: str,
     bounded_by: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join so that no task receives all the rows of a hot key of ``large``.
 
@@ -41,6 +47,9 @@ def spread_join(
 
     ``bounded_by`` names a measured table that is at least as large as ``other``; if that one fits, ``other``
     need not be measured. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    If ``other`` has one row per key and already knows how many rows of ``large`` hold it, ``counted_in`` names
+    that column. Hot keys are then found without a pass over ``large``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated rows of the other side")
@@ -50,7 +59,7 @@ def spread_join(
     if (bounded_by is not None and fits_broadcast(bounded_by)) or fits_broadcast(other):
         return large.join(F.broadcast(other), keys, how)
 
-    hot_keys = _hot_keys(large, other, keys)
+    hot_keys = _hot_keys(_key_counts(large, other, keys, counted_in))
     if size_of(hot_keys).n_rows == 0:
         return large.join(other, keys, how)
 
@@ -63,16 +72,23 @@ def spread_join(
     return split.drop("_n_salts").join(repeated.drop("_n_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(large: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
-    """The hashes of the keys whose joined rows overfill a task, and into how many parts each is split."""
-    rows_per_salt = int(large.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+def _key_counts(large: DataFrame, other: DataFrame, keys: list[str], counted_in: str | None) -> DataFrame:
+    """The hash of each key with its number of rows on either side."""
     key_hash = F.xxhash64(*keys).alias("_key_hash")
+    if counted_in:
+        return other.select(key_hash, F.col(counted_in).alias("n_large"), F.lit(1).alias("n_other"))
     sides = large.select(key_hash, F.lit(True).alias("is_large")).union(other.select(key_hash, F.lit(False)))
+    return sides.groupBy("_key_hash").agg(
+        F.expr("count_if(is_large) AS n_large"), F.expr("count_if(NOT is_large) AS n_other")
+    )
+
+
+def _hot_keys(counts: DataFrame) -> DataFrame:
+    """The hashes of the keys whose joined rows overfill a task, and into how many parts each is split."""
+    rows_per_salt = int(counts.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
     n_salts = f"ceil(n_large / {rows_per_salt} * greatest(n_other, 1))"
     return materialize(
-        sides.groupBy("_key_hash")
-        .agg(F.expr("count_if(is_large) AS n_large"), F.expr("count_if(NOT is_large) AS n_other"))
-        .selectExpr("_key_hash", f"least({n_salts}, n_large) AS _n_salts")
+        counts.selectExpr("_key_hash", f"least({n_salts}, n_large) AS _n_salts")
         .where("_n_salts > 1")
         .orderBy(F.desc("_n_salts"))
         .limit(MAX_HOT_KEYS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, NamedTuple
@@ -24,6 +24,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, St
 from backshelf.sources.filesystem import FileSystem, TemporaryFolder, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BYTES_PER_FIELD = 12
 
 
@@ -63,6 +64,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_with(rows)[0]
 
 
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and keep nothing else of it on disk.
+
+    Its scratch tables are removed at the end. The shuffle files of each of its steps go as soon as that step has
+    stored its result, instead of whenever the JVM next collects garbage.
+    """
+    path = scratch_path(spark)
+    cleanup_before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with scratch_scope(spark):
+            return write_table(compute(), path)[0]
+    finally:
+        if cleanup_before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup_before)
+
+
 def materialize_with(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate the named SQL aggregates in the same pass."""
     return write_table(rows, scratch_path(rows.sparkSession), **totals)
