@@ -32,8 +32,11 @@ LINES_PER_SHARD = 1_000_000
 SEEN, REPEATED = 1, 2
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Index the documents in a temporary `LineIndex` and clean them with it; see `LineIndex.clean`."""
+def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, with_record: bool = True) -> DataFrame:
+    """Index the documents in a temporary `LineIndex` and clean them with it; see `LineIndex.clean`.
+
+    Without ``with_record``, only ``text`` changes and no column is added.
+    """
     spark = docs.sparkSession
 
     def find_repeats() -> DataFrame:
@@ -43,7 +46,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         index._insert_lines(lines, "all")
         return index._foreign_lines(lines)
 
-    return _without_lines(docs, materialize_alone(spark, find_repeats))
+    return _without_lines(docs, materialize_alone(spark, find_repeats), with_record)
 
 
 def restore_lines(cleaned: DataFrame) -> DataFrame:
@@ -226,7 +229,7 @@ def _edit_shard(edits: pa.Table, stored: pa.Table) -> pa.Table:
     return edited.append_column("slots", pa.array([slots] * edited.num_rows, pa.binary()))
 
 
-def _without_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+def _without_lines(docs: DataFrame, repeats: DataFrame, with_record: bool = True) -> DataFrame:
     numbers_name, lines_name = unused_name(docs, "numbers"), unused_name(docs, "lines")
     numbers, lines = F.col(numbers_name), F.col(lines_name)
 
@@ -237,11 +240,10 @@ def _without_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     # As the output of a generator, the text is split once and not again for every line that is looked up.
     split = marked.withColumn(lines_name, F.expr(r"explode(array(split(coalesce(text, ''), '\n')))"))
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda n: lines[n])
-    return split.withColumns(
-        {
-            "text": F.when(F.size(numbers) > 0, F.array_join(kept, "\n")).otherwise(F.col("text")),
-            "n_lines": F.size(lines).cast("bigint"),
-            "n_dropped": F.size(numbers).cast("bigint"),
-            "dropped_lines": F.transform(numbers, numbered),
-        }
-    ).drop(numbers_name, lines_name)
+    text = F.when(F.size(numbers) > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
+    record = {
+        "n_lines": F.size(lines).cast("bigint"),
+        "n_dropped": F.size(numbers).cast("bigint"),
+        "dropped_lines": F.transform(numbers, numbered),
+    }
+    return split.withColumns({"text": text, **(record if with_record else {})}).drop(numbers_name, lines_name)

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from backshelf.llm.decontamination import Decontaminator
+from backshelf.llm.html_text import render_pages
 from backshelf.llm.jaccard import JaccardJoin
+from backshelf.llm.labels import IS_HELD_OUT, grade_model, ratio_model, toxicity_model
 from backshelf.llm.line_dedup import dedup_lines
+from backshelf.llm.packing import pack_documents
 from backshelf.llm.sharding import shuffle_into_shards
 from backshelf.llm.tables import load_table
 
@@ -32,3 +36,43 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component under links of 85% Jaccard similarity between sets of four-word shingles."""
     return JaccardJoin(shingle_words=4, threshold=0.85).components(load_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: whether benchmark items have leaked into it, as written or with other slot values."""
+    return Decontaminator().flag(_texts(spark, data_dir), load_table(spark, data_dir, "benchmark")).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out from training."""
+    docs = _texts(spark, data_dir)
+    scored = toxicity_model(docs, load_table(spark, data_dir, "labels")).score(docs)
+    return scored.selectExpr("doc_id", f"{IS_HELD_OUT} AS held_out", "score", "predicted")
+
+
+def rendered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's address, title and visible text in its layout."""
+    return render_pages(load_table(spark, data_dir, "pages")).drop("html")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens, with a checksum of its ids."""
+    return pack_documents(_texts(spark, data_dir)).selectExpr(
+        "doc_id", "piece", "start", "length", "crc32(token_ids) AS ids_crc32", "sequence_id", "offset"
+    )
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its probability of being at least well-formed, and whether that keeps it."""
+    docs = _texts(spark, data_dir)
+    return grade_model(docs, load_table(spark, data_dir, "labels")).score(docs).drop("text")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, its likelihood ratio of trusted to raw text, and whether both keep it."""
+    docs = _texts(spark, data_dir)
+    return ratio_model(docs, load_table(spark, data_dir, "labels")).judge(docs).drop("text")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "documents").select("doc_id", "text")
