@@ -36,3 +36,27 @@ reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
 SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+# The text statistics of ``quality_verdicts``. Its likelihood ratio depends on a hash and has no SQL form.
+TEXT_STATISTICS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT doc_id, place, word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w AS three
+    FROM words WINDOW w AS (PARTITION BY doc_id ORDER BY place)),
+repeated AS (
+    SELECT doc_id, place FROM windows WHERE three IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
+covered AS (
+    SELECT doc_id, count(DISTINCT place) AS n_covered
+    FROM (SELECT doc_id, place + unnest([0, 1, 2]) AS place FROM repeated) GROUP BY doc_id),
+lines AS (
+    SELECT doc_id, count(*) - count(DISTINCT line) AS n_surplus
+    FROM (SELECT doc_id, unnest(string_split(text, chr(10))) AS line FROM texts)
+    WHERE regexp_matches(line, '[^\x20\x09-\x0D]') GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       length(regexp_replace(text, '[^#*$%&|<>]', '', 'g')) AS n_symbols, coalesce(n_surplus, 0) AS n_dup_lines,
+       coalesce(n_covered, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM texts LEFT JOIN covered USING (doc_id) LEFT JOIN lines USING (doc_id)
+"""
