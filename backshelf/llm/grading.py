@@ -19,20 +19,18 @@ from backshelf.llm.linear import (
     SparseWeights,
     bounded_sample,
     collect_features,
-    descend,
     shape_features,
     sigmoid,
     telling_slots,
     word_features,
 )
+from backshelf.llm.optimisers import lbfgs
 
-N_STEPS = 150
-STEP_SIZE = 2.0
+N_STEPS = 300
 # The variance of the normal prior on each weight.
 WEIGHT_VARIANCE = 1000.0
 # The G statistic from which a feature gets a weight.
 MIN_EVIDENCE = 12.0
-MIN_THRESHOLD_GAP = 1e-3
 
 
 @dataclass(frozen=True)
@@ -78,26 +76,27 @@ def fit_grades(
 
 
 def maximise_ordinal_likelihood(features: Features, grade: np.ndarray, n_grades: int) -> GradeModel:
-    """Fit the weights, the first threshold, and the positive gaps up to each next one."""
+    """Fit weights and thresholds together. The problem is convex, and crossed thresholds have no likelihood."""
     share_below = np.cumsum(np.bincount(grade, minlength=n_grades) + 0.5)[:-1] / (len(grade) + 0.5 * n_grades)
-    gaps = np.diff(np.log(share_below / (1 - share_below)), prepend=0)
     slots, _ = telling_slots(features, grade, n_grades, MIN_EVIDENCE)
     features = features.restricted_to(slots)
 
-    def gradient(point: np.ndarray) -> np.ndarray:
-        bounds, weights = np.concatenate([[-np.inf], np.cumsum(point[: len(gaps)]), [np.inf]]), point[len(gaps) :]
-        quality = features.times(weights)
-        below, above = sigmoid(bounds[grade] - quality), sigmoid(quality - bounds[grade + 1])
-        narrowness = 1 / np.expm1(bounds[grade + 1] - bounds[grade])
-        by_threshold = np.bincount(grade, below + narrowness, n_grades)[1:]
-        by_threshold = by_threshold - np.bincount(grade, above + narrowness, n_grades)[:-1]
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        thresholds, weights = np.split(point, [n_grades - 1])
+        if (np.diff(thresholds) <= 0).any():
+            return np.inf, point
+        bounds, quality = np.concatenate([[-np.inf], thresholds, [np.inf]]), features.times(weights)
+        too_low, too_high, width = bounds[grade] - quality, quality - bounds[grade + 1], np.diff(bounds)[grade]
+        loss = np.logaddexp(0, too_low) + np.logaddexp(0, too_high) - np.log(-np.expm1(-width))
+        below, above, squeeze = sigmoid(too_low), sigmoid(too_high), np.exp(-width) / -np.expm1(-width)
+        as_lower, as_upper = (np.bincount(grade, side + squeeze, n_grades) for side in (below, above))
         by_weight = features.transposed_times(above - below, len(slots)) + weights / WEIGHT_VARIANCE
-        return np.append(np.cumsum(by_threshold[::-1])[::-1], by_weight)
+        penalty = weights @ weights / (2 * WEIGHT_VARIANCE)
+        return loss.sum() + penalty, np.append(as_lower[1:] - as_upper[:-1], by_weight)
 
-    lowest = np.full(len(gaps) + len(slots), -np.inf)
-    lowest[1 : len(gaps)] = MIN_THRESHOLD_GAP
-    point = descend(gradient, np.append(gaps, np.zeros(len(slots))), N_STEPS, STEP_SIZE, lowest)
-    return GradeModel(SparseWeights(slots, point[len(gaps) :]), np.cumsum(point[: len(gaps)]))
+    start = np.append(np.log(share_below / (1 - share_below)), np.zeros(len(slots)))
+    thresholds, weights = np.split(lbfgs(objective, start, N_STEPS), [n_grades - 1])
+    return GradeModel(SparseWeights(slots, weights), thresholds)
 
 
 def _features(texts: pa.Array) -> Features:

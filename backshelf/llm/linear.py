@@ -1,4 +1,4 @@
-"""What the linear text classifiers share: hashed features, bounded training samples and an optimiser."""
+"""What the linear text classifiers share: hashed features and bounded training samples."""
 
 from __future__ import annotations
 
@@ -153,19 +153,6 @@ def telling_slots(
     return slots[is_telling], lift[:, is_telling]
 
 
-def descend(
-    gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, n_steps: int, rate: float, lowest: np.ndarray
-) -> np.ndarray:
-    """Minimise by Adam, with a step size that falls to zero and a ``lowest`` value for each coordinate."""
-    point, mean, square = start.astype(float), 0.0, 0.0
-    for step in range(1, n_steps + 1):
-        slope = gradient(point)
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
-        point = np.maximum(point - rate * (1 - (step - 1) / n_steps) * direction, lowest)
-    return point
-
-
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * margin)

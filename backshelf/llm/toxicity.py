@@ -21,11 +21,11 @@ from backshelf.llm.linear import (
     SparseWeights,
     bounded_sample,
     collect_features,
-    descend,
     sigmoid,
     telling_slots,
     word_features,
 )
+from backshelf.llm.optimisers import adam
 from backshelf.llm.tables import unused_name
 
 THRESHOLD = 0.3
@@ -112,6 +112,6 @@ def minimise_non_negative_risk(features: Features, is_positive: np.ndarray, prio
 
     no_weights = np.zeros(len(slots))
     start, lowest = np.append(np.log(prior / (1 - prior)), no_weights), np.append(-np.inf, no_weights)
-    point = descend(gradient, start, N_STEPS, STEP_SIZE, lowest)
+    point = adam(gradient, start, N_STEPS, STEP_SIZE, lowest)
     used = np.flatnonzero(point[1:])
     return ToxicityModel(SparseWeights(slots[used], WEIGHT_SCALE * point[1:][used]), float(point[0]))
