@@ -16,7 +16,9 @@ from backshelf.sources.lines import ACCEPTED, read_lines
 from backshelf.sources.outputs import OutputFolder
 
 METADATA_STATUSES = ("corrupt", "no_item", "conflict", ACCEPTED)
-RECORD_SCHEMA = "struct<asin: string, categories: variant, description: string>"
+# Every value is read to its end as text. A struct would skip or null a broken field and accept the line.
+RECORD_SCHEMA = "map<string, string>"
+CATEGORIES_SCHEMA = "array<array<string>>"
 PRODUCT_FIELDS = ("item_id", "categories", "description")
 # An opening quote and the rest of its string, for double and for single quotes.
 QUOTED_STRING_PATTERN = r"""(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+')"""
@@ -27,24 +29,34 @@ def parse_metadata_lines(lines: DataFrame) -> DataFrame:
 
     A flat list of labels counts as one category path, and categories of any other shape are null.
     """
-    as_text = "to_json(record.categories)"
-    is_flat = """forall(try_cast(record.categories AS array<variant>),
-        label -> label IS NULL OR left(to_json(label), 1) NOT IN ('[', '{'))"""
-    return _with_record(lines, RECORD_SCHEMA).selectExpr(
+    fields = _with_record(lines).selectExpr(
         *lines.columns,
-        f"""CASE WHEN record IS NULL THEN 'corrupt'
-                 WHEN record.asin IS NULL THEN 'no_item'
-                 ELSE '{ACCEPTED}' END AS status""",
-        "record.asin AS item_id",
-        f"""coalesce(from_json({as_text}, 'array<array<string>>'),
-                     if({is_flat}, array(from_json({as_text}, 'array<string>')), NULL)) AS categories""",
-        "record.description",
+        "record IS NULL AS is_corrupt",
+        f"{_last_value('asin')} AS item_id",
+        f"{_last_value('categories')} AS listed",
+        f"{_last_value('description')} AS description",
+    )
+    # As text, a string that starts with a bracket looks like a list. Only where that may be so is the line parsed
+    # again, into a variant, which knows the kinds of values but would rewrite numbers.
+    typed = "from_json(line, 'categories variant').categories"
+    is_text = rf"""line RLIKE r'[\x22\x27]\s*[\[\\]' AND left(to_json({typed}), 1) = '"'"""
+    is_flat = f"""forall(try_cast({typed} AS array<variant>),
+        label -> label IS NULL OR left(to_json(label), 1) NOT IN ('[', '{{'))"""
+    return fields.selectExpr(
+        *lines.columns,
+        f"CASE WHEN is_corrupt THEN 'corrupt' WHEN item_id IS NULL THEN 'no_item' ELSE '{ACCEPTED}' END AS status",
+        "item_id",
+        f"""if(listed IS NULL OR {is_text}, NULL, coalesce(
+                from_json(listed, '{CATEGORIES_SCHEMA}'),
+                if({is_flat}, array(from_json(listed, 'array<string>')), NULL))) AS categories""",
+        "description",
     )
 
 
 def records_agree() -> Column:
     """An aggregate: whether all records have the same categories and description, null being equal to null."""
-    return F.expr("min(struct(categories, description)) <=> max(struct(categories, description))")
+    content = F.expr("xxhash64(to_json(struct(categories, description)))")
+    return F.min(content) == F.max(content)
 
 
 def read_records(spark: SparkSession, path: str, quarantine: OutputFolder | None = None) -> DataFrame:
@@ -66,21 +78,20 @@ def read_products(spark: SparkSession, path: str, quarantine: OutputFolder | Non
     """
     parsed = _read_parsed(spark, path)
     records = parsed.where(F.col("status") == ACCEPTED)
-    items = materialize(
+    # Only ids and hashes are shuffled to find the few items that have several records.
+    repeated = materialize(
         records.groupBy("item_id")
-        .agg(
-            F.expr("min(struct(categories, description)) AS content"),
-            F.expr("count(*) AS n_records"),
-            records_agree().alias("is_agreed"),
-        )
-        .select("item_id", "content.*", "n_records", "is_agreed")
+        .agg(F.expr("min(serial) AS first_serial"), F.expr("count(*) AS n_records"), records_agree().alias("is_agreed"))
+        .where("n_records > 1")
     )
+    judged = spread_join(records, repeated, "item_id", "left", spread_by="serial", counted_in="n_records")
     if quarantine:
-        disputed = items.where("NOT is_agreed").selectExpr("item_id", "'conflict' AS status")
-        conflicts = spread_join(records.drop("status"), disputed, "item_id", spread_by="serial")
+        conflicts = judged.where("NOT is_agreed").withColumn("status", F.lit("conflict"))
         unusable = parsed.where(F.col("status") != ACCEPTED)
-        quarantine.write("rejected_metadata", _rejected(unusable.unionByName(conflicts)))
-    return items.where("is_agreed").drop("is_agreed")
+        quarantine.write("rejected_metadata", _rejected(unusable).union(_rejected(conflicts)))
+    return judged.where("n_records IS NULL OR (is_agreed AND serial = first_serial)").selectExpr(
+        *PRODUCT_FIELDS, "coalesce(n_records, 1) AS n_records"
+    )
 
 
 def discover_fields(lines: DataFrame) -> DataFrame:
@@ -100,7 +111,7 @@ def discover_fields(lines: DataFrame) -> DataFrame:
             NOT array_contains(slice(map_keys(record), i + 2, size(record)), entry.key)))"""
     # The null entry that is appended to each record's fields counts the records.
     counts, totals = materialize_with(
-        _with_record(tagged, "map<string, string>")
+        _with_record(tagged)
         .where("record IS NOT NULL")
         .selectExpr(f"inline(array_append({fields}, NULL))")
         .selectExpr("substring(key, 2) AS field_name", f"{kind} AS kind")
@@ -119,13 +130,13 @@ def discover_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_record(lines: DataFrame, record_type: str) -> DataFrame:
-    """Add ``record``: the line parsed as ``record_type``, or null unless it is exactly one JSON object."""
+def _with_record(lines: DataFrame) -> DataFrame:
+    """Add ``record``: the line's fields as text, or null unless it is exactly one JSON object."""
     # The parser stops at the end of the first value. The line is therefore parsed as the first element of a
     # list that must end in a marker made from the line's hash; anything left over breaks that list.
     marker = "string(xxhash64(line))"
     listed = f"""'[' || line || ', {{"asin": "' || {marker} || '"}}]'"""
-    parsed = f"from_json({listed}, 'array<{record_type}>', map('allowNonNumericNumbers', 'false'))"
+    parsed = f"from_json({listed}, 'array<{RECORD_SCHEMA}>', map('allowNonNumericNumbers', 'false'))"
     is_whole = f"size(elements) = 2 AND get(elements, 1)['asin'] = {marker}"
     # The generator keeps the optimizer from copying the parser into every filter and column that uses it.
     return lines.selectExpr("*", f"explode(array({parsed})) AS elements").selectExpr(
@@ -133,16 +144,18 @@ def _with_record(lines: DataFrame, record_type: str) -> DataFrame:
     )
 
 
+def _last_value(name: str) -> str:
+    """SQL for a field of ``record``. Where a record repeats a name, its last value counts."""
+    return f"get(reverse(map_values(record)), int(array_position(reverse(map_keys(record)), '{name}')) - 1)"
+
+
 def _read_parsed(spark: SparkSession, path: str) -> DataFrame:
-    """Parse the files once. A line's text is kept only if its fields cannot stand in for it."""
-    parsed = parse_metadata_lines(read_lines(spark, path)).selectExpr(
-        "status", *PRODUCT_FIELDS, f"if(status = '{ACCEPTED}', NULL, line) AS line"
-    )
+    """Parse the files once. Any line may yet turn out to conflict with another, so all keep their text."""
+    parsed = parse_metadata_lines(read_lines(spark, path))
     # The serial number tells equal records apart, so that a flood of them can be spread over several tasks.
     return materialize(parsed.withColumn("serial", F.monotonically_increasing_id()))
 
 
 def _rejected(parsed: DataFrame) -> DataFrame:
-    """``line``, ``reason`` and ``item_id``. A conflicting record's line holds just the fields that were compared."""
-    record = "to_json(struct(item_id AS asin, categories, description))"
-    return parsed.selectExpr(f"coalesce(line, {record}) AS line", "status AS reason", "item_id")
+    """The original ``line``, which can be repaired and loaded again, with its ``reason`` and ``item_id``."""
+    return parsed.selectExpr("line", "status AS reason", "item_id")

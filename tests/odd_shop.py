@@ -67,6 +67,7 @@ ODD_METADATA_LINES = [
     '{"asin": "L9", "description": "cut o',
     "{'asin': 'M1', 'maker': 'Caf\\xe9'}",
     "{'asin': 'M2', 'related': {'maker': None}}",
+    "{'asin': 'M3', 'categories': [['Games', None]]}",
     '  {"asin": "M3", "categories": ["Games", "PC", null], "description": "flat"}\t',
     '{"asin": 12, "categories": "Games", "description": {"a":[1,true]}}',
     '{"asin": "M4", "categories": "[[\\"Games\\"]]", "description": false}',
