@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -23,6 +23,8 @@ from backshelf.sources.filesystem import FileSystem, child
 
 # Readers resolve pending changes on the fly. Once this many have piled up, the next one rewrites the table.
 MAX_PENDING_CHANGES = 8
+# A log merges this many runs of one size into a run of the next.
+RUNS_PER_MERGE = 4
 
 
 class _Commit(NamedTuple):
@@ -61,10 +63,13 @@ class _CommittedTable:
         self._files.write_text(child(self.path, "_commits", commit.name), "")
 
     def _read(self, commits: Sequence[_Commit], *extra_fields: StructField) -> DataFrame:
-        if not commits:
+        return self._read_folders([child(self.path, commit.name) for commit in commits], *extra_fields)
+
+    def _read_folders(self, folders: Sequence[str], *extra_fields: StructField) -> DataFrame:
+        if not folders:
             return literal_table(self.spark, [], self.schema.toDDL())
         reader = self.spark.read.schema(StructType([*self.schema, *extra_fields]))
-        return reader.parquet(*(child(self.path, commit.name) for commit in commits), recursiveFileLookup=True)
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
 
 class AppendTable(_CommittedTable):
@@ -80,6 +85,43 @@ class AppendTable(_CommittedTable):
         return self._read([commit for commit in self._commits() if label in (None, commit.label)])
 
 
+class BucketedLog(_CommittedTable):
+    """A table that only grows, from which the rows of a few keys can be read without scanning the others.
+
+    Batches are split into ``n_buckets`` folders by the hash of ``key``; that number must never change. They are also
+    merged like the digits of a counter, so after ``n`` batches a reader opens ``O(log n)`` runs, and each row has
+    been rewritten as many times.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, n_buckets: int):
+        super().__init__(spark, path, schema)
+        self._bucket = F.pmod(F.xxhash64(key), F.lit(n_buckets))
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add the rows once."""
+        commits = self._commits()
+        absorbed = set(_live_runs(len(commits))) - set(_live_runs(len(commits) + 1))
+        merged = rows.select(*self.schema.names).union(self._read([commits[number] for number in absorbed]))
+        self._commit(merged.withColumn("bucket", self._bucket).hint("rebalance", "bucket"), "run", label, ["bucket"])
+
+    def read_buckets_of(self, keys: DataFrame) -> DataFrame:
+        """All rows of these keys, among the others of their buckets."""
+        wanted = {f"bucket={bucket}" for (bucket,) in keys.select(self._bucket).distinct().collect()}
+        commits = self._commits()
+        runs = [child(self.path, commits[number].name) for number in _live_runs(len(commits))]
+        return self._read_folders([child(run, name) for run in runs for name in wanted & set(self._files.names(run))])
+
+
+def _live_runs(n_commits: int) -> Iterator[int]:
+    """The numbers of the commits that together hold all rows of a log, latest first."""
+    span = 1
+    while n_commits:
+        while n_commits % (span * RUNS_PER_MERGE) == 0:
+            span *= RUNS_PER_MERGE
+        yield n_commits - 1
+        n_commits -= span
+
+
 class KeyedTable(_CommittedTable):
     """A table with one row per non-null key. A merge writes only the rows that change."""
 

@@ -14,7 +14,7 @@ from backshelf.operators.popularity import BROAD_HEAD, item_counts
 from backshelf.operators.suggestions import suggestions_for_events
 from backshelf.plans.maintenance import ProfileTable
 from backshelf.scratch import materialize, materialize_with
-from backshelf.sources.committed import AppendTable, KeyedTable
+from backshelf.sources.committed import AppendTable, BucketedLog, KeyedTable
 from backshelf.sources.filesystem import child
 from backshelf.sources.tables import SCHEMAS
 from backshelf.streaming.batches import StreamJob, first_deliveries
@@ -77,12 +77,15 @@ class HeadPromotions(StreamJob):
 
     The history is counted at the first start only, which fixes the cutoff. Events count in the order
     ``(received_ts, event_id)``, so one that arrives late can move an item's tipping event forward. The events that
-    could still become one are logged for that purpose.
+    could still become one are logged for that purpose, in ``n_buckets`` buckets. A batch reads only the buckets of
+    the items that it tips, so choose many more buckets than that for a large catalog.
     """
 
     SCHEMA = "item_id string, old_ratings bigint, n_ratings bigint, event_id bigint, received_ts bigint"
 
-    def __init__(self, spark: SparkSession, path: str, history: DataFrame, head_fraction: float = BROAD_HEAD):
+    def __init__(
+        self, spark: SparkSession, path: str, history: DataFrame, head_fraction: float = BROAD_HEAD, n_buckets: int = 32
+    ):
         super().__init__(spark, path)
         baseline = AppendTable(spark, child(path, "history_counts"), "item_id string, n_ratings bigint")
         baseline.append(item_counts(history), "first-start")
@@ -90,7 +93,8 @@ class HeadPromotions(StreamJob):
         (max_ratings,) = self.old_counts.selectExpr("coalesce(max(old_ratings), 0)").first()
         self.largest_tail_count = math.floor(head_fraction * max_ratings)
         self.items = KeyedTable(spark, child(path, "items"), self.SCHEMA, ["item_id"])
-        self.events = AppendTable(spark, child(path, "events"), "item_id string, received_ts bigint, event_id bigint")
+        event = "item_id string, received_ts bigint, event_id bigint"
+        self.events = BucketedLog(spark, child(path, "events"), event, "item_id", n_buckets)
 
     def select(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(stream.where("item_id IS NOT NULL").select(*self.events.schema.names))
@@ -128,7 +132,8 @@ class HeadPromotions(StreamJob):
     def _with_tipping_event(self, touched: DataFrame) -> DataFrame:
         """Look the tipping events up by position, so that an item's events never have to meet in one task."""
         open_items = touched.where("is_open").select("item_id", "old_ratings", "n_ratings")
-        events = spread_join(self.events.read(), open_items, "item_id", spread_by="event_id", bounded_by=touched)
+        logged = self.events.read_buckets_of(open_items)
+        events = spread_join(logged, open_items, "item_id", spread_by="event_id", bounded_by=touched)
         numbered = with_position(events, ["item_id", "received_ts", "event_id"])
         tipping = numbered.groupBy("item_id").agg(
             F.expr(f"min(pos) + {self.largest_tail_count} - min(old_ratings) AS pos")
