@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backshelf.operators.joins import spread_join
+from backshelf.operators.joins import broadcast_if_small, spread_join
 from backshelf.scratch import literal_table, materialize
 
 Order = Sequence[Column | str]
@@ -20,18 +20,7 @@ def with_position(rows: DataFrame, order_by: Order, name: str = "pos", running_t
     rows before it. Only one total per range leaves the executors. If ``running_total`` names an integer
     column, the result also has its sum up to each row (``running_total``) and overall (``grand_total``).
     """
-    ordered = rows
-    if order_by:
-        # The source partition breaks ties, so that a flood of equal rows is still cut into several ranges.
-        ordered = (
-            rows.withColumn("_source", F.spark_partition_id())
-            .repartitionByRange(*order_by, "_source")
-            .drop("_source")
-            .sortWithinPartitions(*order_by)
-        )
-    ranges = materialize(
-        ordered.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
-    )
+    ranges = _sorted_ranges(rows, order_by)
     extents = ranges.groupBy("_range").agg(
         F.min("_serial"), F.count("*"), F.expr(f"coalesce(sum({running_total or 0}), 0)")
     )
@@ -49,6 +38,29 @@ def with_position(rows: DataFrame, order_by: Order, name: str = "pos", running_t
     return ranges.join(F.broadcast(shifts), "_range").selectExpr(*rows.columns, *added)
 
 
+def with_sorted_total(rows: DataFrame, order_by: Order, count: str) -> DataFrame:
+    """`with_position` with the running total of a ``count`` that leads the order, in a single sort.
+
+    Equal counts form runs, within which the total rises evenly. Counts that add up to ``n`` have at most
+    ``sqrt(2 * n)`` distinct values, so the runs are few however many rows there are.
+    """
+    ranges = _sorted_ranges(rows, order_by)
+    runs = ranges.groupBy("_range", count).agg(F.min("_serial").alias("first_serial"), F.count("*"))
+    offsets, rows_before, total_before = [], 0, 0
+    for range_id, value, first_serial, n_rows in sorted(runs.collect(), key=lambda run: run.first_serial):
+        offsets.append((range_id, value, rows_before - first_serial, total_before - rows_before * value))
+        rows_before += n_rows
+        total_before += n_rows * value
+
+    shifts = literal_table(rows.sparkSession, offsets, f"_range int, {count} bigint, _shift bigint, _base bigint")
+    return ranges.join(broadcast_if_small(shifts), ["_range", count]).selectExpr(
+        *rows.columns,
+        "_serial + _shift AS pos",
+        f"_base + (_serial + _shift + 1) * {count} AS running_total",
+        f"{total_before}L AS grand_total",
+    )
+
+
 def top_per_group(rows: DataFrame, group: str, order_by: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 
@@ -73,3 +85,16 @@ def paged_lists(rows: DataFrame, key: str, lists: Mapping[str, str], page_size:
         .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("page"))
         .selectExpr(key, "page_no", "n_rows", *(f"page.{column} AS {name}" for name, column in lists.items()))
     )
+
+
+def _sorted_ranges(rows: DataFrame, order_by: Order) -> DataFrame:
+    """Store the rows with the number of their sorted ``_range`` and a ``_serial`` that rises by one within it."""
+    if order_by:
+        # The source partition breaks ties, so that a flood of equal rows is still cut into several ranges.
+        rows = (
+            rows.withColumn("_source", F.spark_partition_id())
+            .repartitionByRange(*order_by, "_source")
+            .drop("_source")
+            .sortWithinPartitions(*order_by)
+        )
+    return materialize(rows.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backshelf.functions.numeric import each_of, finite_or_null, is_finite, utc_date
-from backshelf.operators.ordering import paged_lists, with_position
+from backshelf.operators.ordering import paged_lists, with_position, with_sorted_total
 from backshelf.scratch import materialize, materialize_with
 
 # The usual HEAD cutoffs: a broad head for profiles and reports, a narrow one for the recommender.
@@ -103,7 +103,7 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
 
 def popularity_curve(ratings: DataFrame) -> DataFrame:
     """All items numbered by falling popularity, with the share of all ratings held by those up to each."""
-    curve = with_position(item_counts(ratings), by_falling_popularity(), running_total="n_ratings")
+    curve = with_sorted_total(item_counts(ratings), by_falling_popularity(), "n_ratings")
     return curve.selectExpr("pos", "item_id", "n_ratings", "running_total / grand_total AS running_share")
 
 

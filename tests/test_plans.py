@@ -49,3 +49,8 @@ def test_the_recommender_reads_each_input_once_and_has_no_bottleneck(all_plans,
 def test_numbering_never_gathers_a_table_in_one_task(all_plans, cases, query):
     plans = all_plans(query, *cases["odd"])
     assert "rangepartitioning" in plans and not re.search(BOTTLENECKS, plans)
+
+
+def test_the_popularity_curve_is_sorted_once(all_plans, cases):
+    plans = all_plans(popularity.popularity_curve, *cases["odd"])
+    assert plans.count("Sort [") == 1 and "Window" not in plans
