@@ -23,7 +23,7 @@ from backshelf.scratch import size_of
 from backshelf.session import build_session
 from backshelf.sources.lines import read_lines
 from backshelf.sources.outputs import JobResult, OutputFolder
-from backshelf.sources.tables import stop_word_list
+from backshelf.sources.tables import stop_list
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
@@ -52,7 +52,7 @@ def _recommend(
 ) -> JobResult:
     """Run the recommender on raw files. Without a file of stop words it uses Spark's English list."""
     if stop_words_path:
-        stop_words = stop_word_list(read_lines(spark, stop_words_path))
+        stop_words = stop_list(read_lines(spark, stop_words_path))
     else:
         stop_words = StopWordsRemover.loadDefaultStopWords("english")
     return run_recommender(

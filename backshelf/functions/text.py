@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[\p{L}\p{N}]+"
@@ -12,6 +12,9 @@ WORD_PATTERN = r"[\p{L}\p{N}]+"
 TOKEN_PATTERN = r"\S+"
 FIELD_SEPARATOR = ":"
 
+# The operators take a stop list as its words, or as a table with the column ``word``. Expressions take only the first.
+StopWords = Collection[str] | DataFrame
+
 
 def words(text: Column | str, stop_words: Collection[str] = ()) -> Column:
     """The runs of Unicode letters and numbers in the lower-cased text, except stop words."""

@@ -16,12 +16,22 @@ from pyspark.sql import functions as F
 from backshelf.concurrency import concurrently
 from backshelf.functions.numeric import fingerprint, sum_of_squares
 from backshelf.operators.joins import spread_join
-from backshelf.operators.kmeans import MAX_ITERATIONS, SEED, KMeansFit, cluster_means, fit_kmeans, refine_centers
-from backshelf.operators.tfidf import Corpus
+from backshelf.operators.kmeans import (
+    MAX_ITERATIONS,
+    SEED,
+    KMeansFit,
+    center_distances,
+    closest,
+    cluster_means,
+    fit_kmeans,
+    refine_centers,
+)
+from backshelf.operators.tfidf import Corpus, parts_for
 from backshelf.scratch import literal_table, materialize
 
 CATEGORY_CLUSTERS = 5
 PROFILE_CLUSTERS = 10
+NEGLIGIBLE_SILHOUETTE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -34,8 +44,7 @@ class Clustering:
     def assignments(self) -> DataFrame:
         """Each document's key and attributes, its ``cluster_id`` and its squared ``distance`` to the center."""
         key, attributes = self.corpus.key, self.corpus.attributes
-        documents = self.corpus.documents.select(key, *attributes, fingerprint("terms").alias("point_id"))
-        assigned = spread_join(documents, self.fit.assigned, "point_id", spread_by=key)
+        assigned = spread_join(self.corpus.with_point_ids(), self.fit.assigned, "point_id", spread_by=key)
         return assigned.select(key, *attributes, "cluster_id", "distance")
 
     def described_centers(self) -> DataFrame:
@@ -47,12 +56,41 @@ class Clustering:
             all_zero.withColumn("weight", F.lit(0.0)), allowMissingColumns=True
         )
 
+    def silhouettes(self) -> DataFrame:
+        """Each document's key, ``cluster_id``, ``next_cluster_id`` and ``silhouette`` under squared distances.
+
+        The mean squared distance to a cluster's members is that to their mean plus their variance, so no two
+        documents are ever compared. The last two columns are null if there is no other cluster.
+        """
+        points, assigned = self.fit.points, self.fit.assigned
+        to_means = materialize(
+            center_distances(points, materialize(cluster_means(points, assigned))).join(
+                assigned.selectExpr("point_id", "cluster_id AS own_id"), "point_id"
+            )
+        )
+        spreads = (
+            to_means.where("cluster_id = own_id")
+            .groupBy("cluster_id")
+            .agg(F.expr("sum(copies) AS n_items"), F.expr("sum(copies * distance) / sum(copies) AS variance"))
+        )
+        to_members = to_means.join(F.broadcast(spreads), "cluster_id").selectExpr(
+            "point_id", "own_id", "cluster_id", "n_items", "distance + variance AS distance"
+        )
+        inside = to_members.where("cluster_id = own_id").selectExpr(
+            "point_id", "cluster_id", "try_divide(distance * n_items, n_items - 1) AS a"
+        )
+        outside = closest(to_members.where("cluster_id != own_id"), "point_id").toDF("point_id", "next_cluster_id", "b")
+        ratio = "try_divide(b - a, greatest(a, b))"
+        silhouette = f"CASE WHEN abs({ratio}) > {NEGLIGIBLE_SILHOUETTE} THEN {ratio} WHEN b IS NOT NULL THEN 0 END"
+        judged = inside.join(outside, "point_id", "left").withColumn("silhouette", F.expr(silhouette))
+        key = self.corpus.key
+        documents = spread_join(self.corpus.with_point_ids(), judged, "point_id", spread_by=key, bounded_by=to_means)
+        return documents.select(key, "cluster_id", "next_cluster_id", "silhouette")
+
 
 def distinct_points(corpus: Corpus) -> DataFrame:
     """One k-means point for each distinct bag of terms."""
-    bags = corpus.documents.groupBy("terms").agg(F.expr("count(*) AS copies"))
-    points = Corpus(bags.withColumn("point_id", fingerprint("terms")), corpus.idf, "point_id")
-    return materialize(points.vectors("copies"))
+    return materialize(corpus.points())
 
 
 def learn_clusters(corpus: Corpus, k: int = CATEGORY_CLUSTERS, seed: int = SEED) -> Clustering:
@@ -151,6 +189,21 @@ def cluster_profiles(profile: DataFrame, k: int = PROFILE_CLUSTERS, seed: int =
     return clustered, fit
 
 
+def cluster_features(items: DataFrame, k: int = CATEGORY_CLUSTERS, seed: int = SEED) -> tuple[DataFrame, KMeansFit]:
+    """Cluster a stored table of ``item_id`` and sparse ``features`` in the vector type of ``pyspark.ml``.
+
+    Returns the items with ``cluster_id`` and ``distance``, and the fit, whose terms are the vectors' indices.
+    """
+    vector = F.unwrap_udt(F.col("features"))
+    parts = {"_terms": vector["indices"].cast("array<string>"), "_weights": vector["values"]}
+    keyed = items.withColumns(parts).withColumn("point_id", fingerprint(*parts))
+    distinct = keyed.groupBy("point_id", *parts).count().toDF("point_id", "terms", "weights", "copies")
+    points = materialize(distinct.repartition(parts_for(items), "point_id"))
+    fit = fit_kmeans(points, k, points.selectExpr("explode(terms) AS term").distinct(), seed)
+    clustered = spread_join(keyed, fit.assigned, "point_id", spread_by="item_id")
+    return clustered.select(*items.columns, "cluster_id", "distance"), fit
+
+
 def _fit_each(points: DataFrame, vocabulary: DataFrame, ks: Sequence[int], seed: int) -> dict[int, KMeansFit]:
     fits = concurrently(points.sparkSession, *(partial(fit_kmeans, points, k, vocabulary, seed) for k in ks))
     return dict(zip(ks, fits))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backshelf.scratch import materialize, size_of
+from backshelf.scratch import materialize, size_of, stored
 
 BROADCAST_BYTES_SETTING = "spark.backshelf.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -56,9 +56,19 @@ def spread_join(
     keys = [on] if isinstance(on, str) else list(on)
     if any(dict(large.dtypes)[key] != dict(other.dtypes)[key] for key in keys):
         raise ValueError("the keys must have the same types on both sides, or their hashes would differ")
-    if (bounded_by is not None and fits_broadcast(bounded_by)) or fits_broadcast(other):
+    if bounded_by is not None and not fits_broadcast(bounded_by):
+        # It is about to be measured, searched for hot keys and joined, so it is computed only once.
+        other, bounded_by = stored(other), None
+    if bounded_by is not None or fits_broadcast(other):
         return large.join(F.broadcast(other), keys, how)
+    return salted_join(large, other, keys, how, spread_by, counted_in)
 
+
+def salted_join(
+    large: DataFrame, other: DataFrame, on: str | Sequence[str], how: str, spread_by: str, counted_in: str | None
+) -> DataFrame:
+    """What `spread_join` does when ``other`` is too large to broadcast."""
+    keys = [on] if isinstance(on, str) else list(on)
     hot_keys = _hot_keys(_key_counts(large, other, keys, counted_in))
     if size_of(hot_keys).n_rows == 0:
         return large.join(other, keys, how)

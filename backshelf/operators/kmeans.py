@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,23 +22,22 @@ from pyspark.sql import functions as F
 from backshelf.functions.numeric import RELATIVE_TOLERANCE, sum_of_squares
 from backshelf.operators.center_matrix import NEGLIGIBLE_DISTANCE, CenterMatrix
 from backshelf.operators.joins import fits_broadcast, spread_join
+from backshelf.operators.seeding import seed_centers
 from backshelf.operators.sparse_rows import SparseRows
-from backshelf.scratch import literal_table, materialize, materialize_with, size_of
+from backshelf.scratch import literal_table, materialize, materialize_alone, materialize_with, size_of
 
 CENTERS_SCHEMA = "cluster_id bigint, term string, weight double"
 LEARNED_CENTERS_SCHEMA = "cluster_id int, term string, weight double"
 MAX_ITERATIONS = 100
 SETTLED_SHIFT = 1e-4
 SEED = 42
-MIN_SEEDING_POINTS = 1000
-SEEDING_POINTS_PER_CLUSTER = 20
-SEEDING_RESTARTS = 3
 
 
 @dataclass(frozen=True)
 class KMeansFit:
-    """The final ``centers``, the points as `nearest_center` assigns them, and their summed distance."""
+    """The ``points``, their final ``centers``, what `nearest_center` assigns, and the summed distance."""
 
+    points: DataFrame
     centers: DataFrame
     assigned: DataFrame
     used_ids: set[int]
@@ -53,8 +51,8 @@ class KMeansFit:
         )
 
 
-def nearest_center(points: DataFrame, centers: DataFrame) -> DataFrame:
-    """``point_id``, ``copies``, ``cluster_id`` and the squared ``distance``. The lowest cluster id wins ties."""
+def center_distances(points: DataFrame, centers: DataFrame) -> DataFrame:
+    """``point_id``, ``copies``, ``cluster_id`` and the squared ``distance`` of every point to every center."""
     # |x - c|² = |x|² - 2 x·c + |c|². One anchor row per point and per center, under the empty term, carries the
     # two lengths and lets a point meet the centers with which it shares no term.
     center_terms = centers.selectExpr("cluster_id", "term", "weight AS center_weight")
@@ -69,20 +67,31 @@ def nearest_center(points: DataFrame, centers: DataFrame) -> DataFrame:
     )
     anchored = center_terms.unionByName(center_anchors, allowMissingColumns=True)
     distance = "max(sq_norm) - 2 * coalesce(sum(weight * center_weight), 0) + max(center_sq_norm)"
-    is_tied = f"option.distance <= least_distance * {1 + RELATIVE_TOLERANCE}D"
     return (
         spread_join(entries, anchored, "term", spread_by="point_id", bounded_by=centers)
         .groupBy("point_id", "copies", "cluster_id")
         .agg(F.expr(f"if({distance} < {NEGLIGIBLE_DISTANCE}, 0, {distance}) AS distance"))
-        .groupBy("point_id", "copies")
+    )
+
+
+def closest(distances: DataFrame, *key: str) -> DataFrame:
+    """For each key, the ``cluster_id`` of least ``distance``, with that distance. The lowest id wins ties."""
+    is_tied = f"option.distance <= least_distance * {1 + RELATIVE_TOLERANCE}D"
+    return (
+        distances.groupBy(*key)
         .agg(
             F.expr("collect_list(struct(cluster_id, distance)) AS options"),
             F.expr("min(distance) AS least_distance"),
         )
-        .selectExpr("point_id", "copies", f"inline(array(array_min(filter(options, option -> {is_tied}))))")
+        .selectExpr(*key, f"inline(array(array_min(filter(options, option -> {is_tied}))))")
     )
 
 
+def nearest_center(points: DataFrame, centers: DataFrame) -> DataFrame:
+    """``point_id``, ``copies``, ``cluster_id`` and the squared ``distance``. The lowest cluster id wins ties."""
+    return closest(center_distances(points, centers), "point_id", "copies")
+
+
 def cluster_means(points: DataFrame, assigned: DataFrame) -> DataFrame:
     """The mean of each cluster that has members, as a table of centers."""
     members = points.join(assigned.select("point_id", "cluster_id"), "point_id")
@@ -116,7 +125,7 @@ def refine_centers(
     assigned, totals = materialize_with(
         nearest_center(points, centers), used_ids="collect_set(cluster_id)", cost="coalesce(sum(copies * distance), 0)"
     )
-    return KMeansFit(centers, assigned, set(totals["used_ids"]), totals["cost"], n_iterations)
+    return KMeansFit(points, centers, assigned, set(totals["used_ids"]), totals["cost"], n_iterations)
 
 
 def fit_kmeans(
@@ -135,11 +144,13 @@ def fit_kmeans(
 
 
 def _iterate_with_joined_centers(points: DataFrame, centers: DataFrame, max_iterations: int) -> tuple[DataFrame, int]:
+    def moved_from(before: DataFrame) -> DataFrame:
+        assigned = materialize(nearest_center(points, before))
+        idle = before.join(F.broadcast(assigned.select("cluster_id").distinct()), "cluster_id", "left_anti")
+        return cluster_means(points, assigned).unionByName(idle)
+
     for iteration in range(1, max_iterations + 1):
-        assigned = materialize(nearest_center(points, centers))
-        used = assigned.select("cluster_id").distinct()
-        idle = centers.join(F.broadcast(used), "cluster_id", "left_anti")
-        moved = materialize(cluster_means(points, assigned).unionByName(idle))
+        moved = materialize_alone(points.sparkSession, partial(moved_from, centers))
         unsettled = (
             moved.unionByName(centers.withColumn("weight", -F.col("weight")))
             .groupBy("cluster_id", "term")
@@ -173,37 +184,8 @@ def _totals_by_batch(batches: Iterator[pa.RecordBatch], centers: CenterMatrix) -
 
 
 def _seed_centers(points: DataFrame, k: int, seed: int) -> DataFrame:
-    """The best of a few starts on a sample of fixed size, settled there to save passes over all points.
-
-    This is priority sampling (Duffield, Lund and Thorup, 2007). A point's importance grows with its copies and
-    its length, so that neither crowds nor far outliers are missed, and its sample weight undoes that bias.
-    """
-    sample_size = max(MIN_SEEDING_POINTS, SEEDING_POINTS_PER_CLUSTER * k)
-    uniform = f"(shiftrightunsigned(xxhash64(point_id, {seed}), 11) + 1) / {2**53}"
-    sample = (
-        points.withColumn("importance", F.col("copies") * (1 + F.sqrt(sum_of_squares("weights"))))
-        .withColumn("priority", F.expr(f"importance / ({uniform})"))
-        .orderBy(F.desc("priority"))
-        .limit(sample_size)
-        .toArrow()
-    )
-    if not sample.num_rows:
-        return literal_table(points.sparkSession, [], LEARNED_CENTERS_SCHEMA)
-    cut = sample["priority"][-1].as_py() if sample.num_rows == sample_size else 0.0
-    copies = sample["copies"].to_numpy() * np.maximum(1.0, cut / sample["importance"].to_numpy())
-    vectors, generator = SparseRows(sample), np.random.default_rng(seed)
-
-    def settled_start() -> CenterMatrix:
-        centers = CenterMatrix.spread_over(vectors, copies, k, generator)
-        for _ in range(MAX_ITERATIONS):
-            centers, shift = centers.moved(centers.totals(vectors, copies))
-            if shift <= SETTLED_SHIFT:
-                break
-        return centers
-
-    starts = [settled_start() for _ in range(SEEDING_RESTARTS)]
-    best = min(starts, key=lambda centers: centers.distances(vectors).min(0) @ copies)
-    return literal_table(points.sparkSession, best.to_rows(), LEARNED_CENTERS_SCHEMA)
+    rows = seed_centers(points, k, seed).to_rows() if size_of(points).n_rows else []
+    return literal_table(points.sparkSession, rows, LEARNED_CENTERS_SCHEMA)
 
 
 def _with_farthest_point(points: DataFrame, fit: KMeansFit, cluster_id: int) -> DataFrame:

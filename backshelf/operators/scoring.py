@@ -70,6 +70,10 @@ class HeadIndex:
         Returns ``head_id``, ``item_id``, the documents' attributes and one column per metric. Pairs that
         share no weighted term are listed only with ``keep_zeros``.
         """
+        with_heads = self.heads().select(self.group)
+        members = spread_join(
+            corpus.documents, with_heads, self.group, "left_semi", spread_by="item_id", bounded_by=self.postings
+        )
         terms = "array_append(terms, named_struct('term', '', 'tf', 0L))" if keep_zeros else "terms"
         term_counts = corpus.documents.selectExpr("item_id", *corpus.attributes, f"inline({terms})")
         pair = ["head_id", "item_id", *corpus.attributes]
@@ -78,7 +82,7 @@ class HeadIndex:
             .where("head_id != item_id")
             .groupBy(*pair)
             .agg(F.expr("sum(tf * factor) AS dot"), F.expr("max(head_sq_norm) AS head_sq_norm"))
-            .join(corpus.squared_norms(self.group), ["item_id", self.group], "left")
+            .join(corpus.with_documents(members).squared_norms(self.group), ["item_id", self.group], "left")
             .selectExpr(*pair, *(f"if(dot > 0, {formula}, 0D) AS {name}" for name, formula in METRICS.items()))
         )
 

@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backshelf.functions.text import drop_words, field_count, first_field, last_field, tokens
+from backshelf.functions.text import StopWords, drop_words, field_count, first_field, last_field, tokens
+from backshelf.operators.joins import spread_join
 from backshelf.operators.ordering import paged_lists, with_position
+from backshelf.scratch import materialize
 
 
-def clean_descriptions(products: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def with_kept_words(items: DataFrame, words: Column, stop_words: StopWords) -> DataFrame:
+    """Add ``kept``: the array ``words`` without stop words, in order and with repeats. ``item_id`` must be unique."""
+    if not isinstance(stop_words, DataFrame):
+        return items.withColumn("kept", drop_words(words, stop_words))
+    items = materialize(items)
+    numbered = items.select("item_id", F.posexplode(words).alias("place", "word"))
+    kept = (
+        spread_join(numbered, stop_words, "word", "left_anti", spread_by="item_id")
+        .groupBy("item_id")
+        .agg(F.expr("sort_array(collect_list(struct(place, word))).word AS kept"))
+    )
+    return items.join(kept, "item_id", "left").withColumn("kept", F.coalesce("kept", F.slice(words, 1, 0)))
+
+
+def clean_descriptions(products: DataFrame, stop_words: StopWords) -> DataFrame:
     """Each description without its stop words (``cleaned``), and how many tokens were kept and removed."""
-    return (
-        products.select("item_id", tokens("description").alias("tokens"))
-        .withColumn("kept", drop_words(F.col("tokens"), stop_words))
-        .selectExpr(
-            "item_id",
-            "array_join(kept, ' ') AS cleaned",
-            "size(kept) AS n_kept",
-            "size(tokens) - size(kept) AS n_removed",
-        )
+    tokenized = products.select("item_id", tokens("description").alias("tokens"))
+    return with_kept_words(tokenized, F.col("tokens"), stop_words).selectExpr(
+        "item_id", "array_join(kept, ' ') AS cleaned", "size(kept) AS n_kept", "size(tokens) - size(kept) AS n_removed"
     )
 
 

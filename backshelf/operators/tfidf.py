@@ -6,15 +6,17 @@ A term weighs ``tf * ln((N + 1) / (df + 1))``, where it occurs ``tf`` times in t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from backshelf.functions.numeric import sum_of_squares
-from backshelf.operators.joins import fits_broadcast, spread_join
+from backshelf.functions.numeric import fingerprint, sum_of_squares
+from backshelf.operators.joins import fits_broadcast, salted_join
 from backshelf.operators.ordering import with_position
 from backshelf.scratch import materialize, size_of
 
@@ -23,6 +25,11 @@ HASH_SLOTS = 2**20
 # A term is common if it has over a millionth of all rows, so there cannot be more common terms than this.
 MAX_COMMON_TERMS = 1_000_000
 IDF_SCHEMA = "term string, df bigint, occurrences bigint, n_docs bigint, idf double"
+# Vectors that a model passes over many times are stored in at least one part per core, of at most this many rows.
+VECTORS_PER_PART = 100_000
+
+# How documents are cut into terms: an array expression, or a function that adds the array ``terms`` to them.
+Terms = Column | Callable[[DataFrame], DataFrame]
 
 # Run-length encodes the sorted array ``terms`` inside its row, so counting terms needs no shuffle.
 # transform(array(x), name -> ...)[0] names x, which Spark would otherwise recompute for every element.
@@ -38,9 +45,14 @@ _COUNTED_TERMS = """
 """
 
 
-def count_terms(documents: DataFrame, terms: Column, *keep: str) -> DataFrame:
+def hashed(terms: Column, n_slots: int = HASH_SLOTS) -> Column:
+    """Each term's slot number, as text. A corpus of these never has more than ``n_slots`` terms in its model."""
+    return F.transform(terms, lambda term: F.pmod(F.xxhash64(term), F.lit(n_slots)).cast("string"))
+
+
+def count_terms(documents: DataFrame, terms: Terms, *keep: str) -> DataFrame:
     """The columns ``keep`` and ``terms``: the distinct entries of that array with their ``tf``, in order."""
-    listed = documents.select(*keep, terms.alias("terms"))
+    listed = documents.withColumn("terms", terms) if isinstance(terms, Column) else terms(documents)
     return listed.selectExpr(*keep, f"{_COUNTED_TERMS} AS terms")
 
 
@@ -58,29 +70,38 @@ def load_idf(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(IDF_SCHEMA).parquet(path)
 
 
-def weigh_terms(term_counts: DataFrame, idf: DataFrame, key: str = "item_id") -> DataFrame:
-    """Add ``df``, ``weight``, and ``plain_weight``, which ignores the floor. Unknown terms are dropped."""
-    return join_terms(term_counts, idf, "inner", key).selectExpr(
-        *term_counts.columns, "df", "tf * ln((n_docs + 1) / (df + 1)) AS plain_weight", "tf * idf AS weight"
-    )
+class TermLookup:
+    """Joins rows to a model table that has one row per ``term`` with its ``df``.
 
+    A vocabulary may be too large to broadcast, but a few of its terms account for most rows. Those are then stored
+    once and broadcast alone, and only the other rows are shuffled. ``df`` tells which of them are hot.
+    """
 
-def join_terms(
-    term_counts: DataFrame, model: DataFrame, how: str, key: str, bounded_by: DataFrame | None = None
-) -> DataFrame:
-    """Look each row's ``term`` up in a model table that has ``df``, by an ``inner`` or ``left`` join.
+    def __init__(self, model: DataFrame):
+        self.model = model
 
-    A vocabulary may be too large to broadcast, but a few of its terms account for most rows. Those are then
-    broadcast alone, and only the other rows are shuffled.
-    """
-    if not fits_broadcast(model if bounded_by is None else bounded_by):
-        (n_rows,) = model.selectExpr("coalesce(sum(df), 0)").first()
-        common = materialize(model.where(F.col("df") > n_rows // MAX_COMMON_TERMS))
-        if fits_broadcast(common):
-            others = term_counts.join(F.broadcast(common), "term", "left_anti")
-            shuffled = spread_join(others, model, "term", how, spread_by=key)
-            return term_counts.join(F.broadcast(common), "term").unionByName(shuffled)
-    return spread_join(term_counts, model, "term", how, spread_by=key, bounded_by=bounded_by)
+    def join(self, term_counts: DataFrame, how: str, key: str, where: str = "true") -> DataFrame:
+        """An ``inner`` or ``left`` join with the model's rows that meet a condition. ``key`` names the documents."""
+        wanted = self.model.where(where)
+        if fits_broadcast(self.model):
+            return term_counts.join(F.broadcast(wanted), "term", how)
+        if not fits_broadcast(self._common):
+            return salted_join(term_counts, wanted, "term", how, key, counted_in="df")
+        common = F.broadcast(self._common.where(where))
+        others = salted_join(term_counts.join(common, "term", "left_anti"), wanted, "term", how, key, counted_in="df")
+        return term_counts.join(common, "term").unionByName(others)
+
+    @cached_property
+    def _common(self) -> DataFrame:
+        (n_rows,) = self.model.selectExpr("coalesce(sum(df), 0)").first()
+        return materialize(self.model.where(F.col("df") > n_rows // MAX_COMMON_TERMS))
+
+
+def weigh_terms(term_counts: DataFrame, idf: TermLookup, key: str = "item_id") -> DataFrame:
+    """Add ``df``, ``weight``, and ``plain_weight``, which ignores the floor. Unknown terms are dropped."""
+    return idf.join(term_counts, "inner", key).selectExpr(
+        *term_counts.columns, "df", "tf * ln((n_docs + 1) / (df + 1)) AS plain_weight", "tf * idf AS weight"
+    )
 
 
 @dataclass(frozen=True)
@@ -92,14 +113,14 @@ class Corpus:
     """
 
     documents: DataFrame
-    idf: DataFrame
+    lookup: TermLookup
     key: str = "item_id"
 
     @classmethod
     def fit(
         cls,
         documents: DataFrame,
-        terms: Column,
+        terms: Terms,
         *keep: str,
         key: str = "item_id",
         min_doc_freq: int = MIN_DOC_FREQ,
@@ -111,9 +132,9 @@ class Corpus:
     def fit_counted(cls, counted: DataFrame, key: str = "item_id", min_doc_freq: int = MIN_DOC_FREQ) -> Corpus:
         """Fit the model to a stored result of `count_terms`."""
         idf = fit_idf(counted.selectExpr("inline(terms)"), size_of(counted).n_rows, min_doc_freq)
-        return cls(counted, idf, key)
+        return cls(counted, TermLookup(idf), key)
 
-    def apply_to(self, documents: DataFrame, terms: Column, *keep: str) -> Corpus:
+    def apply_to(self, documents: DataFrame, terms: Terms, *keep: str) -> Corpus:
         """Other documents under this corpus's model, which they do not change."""
         return self.with_documents(materialize(count_terms(documents, terms, self.key, *keep)))
 
@@ -125,6 +146,11 @@ class Corpus:
         """The documents that ``attributes`` lists by key, stored with its other columns."""
         return self.with_documents(materialize(self.documents.join(attributes, self.key)))
 
+    @property
+    def idf(self) -> DataFrame:
+        """The model table."""
+        return self.lookup.model
+
     @property
     def attributes(self) -> list[str]:
         """The columns that the documents carry besides their key and terms."""
@@ -136,7 +162,7 @@ class Corpus:
 
     def weights(self) -> DataFrame:
         """The term counts with the columns of `weigh_terms`. Rows of weight 0 stay."""
-        return weigh_terms(self.term_counts(), self.idf, self.key)
+        return weigh_terms(self.term_counts(), self.lookup, self.key)
 
     def positive_weights(self, *keep: str) -> DataFrame:
         """The non-zero entries of the documents' vectors: key, ``keep``, ``term``, ``df``, ``idf``, ``weight``."""
@@ -159,9 +185,26 @@ class Corpus:
             .selectExpr(self.key, *keep, "entries.term AS terms", "entries.weight AS weights")
         )
 
+    def with_point_ids(self) -> DataFrame:
+        """Each document's key and attributes, with the ``point_id`` of its row in `points`."""
+        return self.documents.select(self.key, *self.attributes, fingerprint("terms").alias("point_id"))
+
+    def points(self) -> DataFrame:
+        """`vectors` with one row per distinct bag of terms: ``point_id`` and the ``copies`` that it stands for.
+
+        The rows are dealt over all cores, because their few bytes say little about the work of iterating on them.
+        """
+        bags = self.documents.groupBy("terms").agg(F.expr("count(*) AS copies"))
+        points = Corpus(bags.withColumn("point_id", fingerprint("terms")), self.lookup, "point_id")
+        return points.vectors("copies").repartition(parts_for(self.documents), "point_id")
+
     def _with_factors(self, term_counts: DataFrame, how: str) -> DataFrame:
-        factors = self.idf.where("idf > 0").select("term", "df", "idf")
-        return join_terms(term_counts, factors, how, self.key, bounded_by=self.idf)
+        return self.lookup.join(term_counts, how, self.key, where="idf > 0")
+
+
+def parts_for(vectors: DataFrame) -> int:
+    """Into how many parts to deal this many vectors for an iterative model."""
+    return max(vectors.sparkSession.sparkContext.defaultParallelism, size_of(vectors).n_rows // VECTORS_PER_PART)
 
 
 def numbered_vocabulary(idf: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
@@ -176,7 +219,8 @@ def sparse_vectors(corpus: Corpus, vocabulary: DataFrame) -> DataFrame:
     term_counts = corpus.documents.selectExpr(corpus.key, "inline_outer(terms)")
     entry = "named_struct('index', index, 'weight', tf * idf)"
     return (
-        join_terms(term_counts, vocabulary, "left", corpus.key)
+        TermLookup(vocabulary)
+        .join(term_counts, "left", corpus.key)
         .groupBy(corpus.key)
         .agg(F.expr(f"sort_array(collect_list(if(idf > 0, {entry}, NULL))) AS entries"))
         .selectExpr(
@@ -189,8 +233,24 @@ def sparse_vectors(corpus: Corpus, vocabulary: DataFrame) -> DataFrame:
     )
 
 
+def slot_vectors(corpus: Corpus, n_slots: int = HASH_SLOTS) -> DataFrame:
+    """For a corpus of `hashed` terms: each document with ``vocab_size``, ascending ``indices`` and ``weights``."""
+    entries = F.expr("sort_array(arrays_zip(CAST(terms AS array<int>), weights))")
+    return (
+        corpus.vectors(*corpus.attributes)
+        .withColumn("entries", entries.cast("array<struct<slot: int, weight: double>>"))
+        .selectExpr(
+            corpus.key,
+            *corpus.attributes,
+            f"{n_slots} AS vocab_size",
+            "entries.slot AS indices",
+            "entries.weight AS weights",
+        )
+    )
+
+
 def with_ml_features(vectors: DataFrame) -> DataFrame:
-    """Add ``features`` to `sparse_vectors`: the same vector in the type that ``pyspark.ml`` estimators take."""
+    """Add ``features`` to `sparse_vectors` or `slot_vectors`: the vector in the type that ``pyspark.ml`` takes."""
     # Spark has no cast to that type, but its JSON parser builds one without a detour through Python.
     fields = F.expr("named_struct('type', 0, 'size', vocab_size, 'indices', indices, 'values', weights)")
     parsed = F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))
@@ -199,7 +259,7 @@ def with_ml_features(vectors: DataFrame) -> DataFrame:
 
 def hashed_tfidf(
     documents: DataFrame,
-    terms: Column,
+    terms: Terms,
     key: str = "item_id",
     n_slots: int = HASH_SLOTS,
     min_doc_freq: int = MIN_DOC_FREQ,
@@ -208,7 +268,7 @@ def hashed_tfidf(
 
     One row per document and ``slot``, with the document's ``terms`` that fell there, ``tf`` and ``weight``.
     """
-    slots = F.expr(f"transform(terms.term, term -> int(pmod(xxhash64(term), {n_slots})))")
+    slots = hashed(F.col("terms.term"), n_slots).cast("array<int>")
     counted = materialize(count_terms(documents, terms, key).withColumn("slots", slots))
     entries = (key, "inline(arrays_zip(slots, terms.term, terms.tf)) AS (term, text, tf)")
     # Few documents have two terms in one slot, and only theirs need to be shuffled together.
@@ -222,4 +282,4 @@ def hashed_tfidf(
     alone = counted.where(~collides).selectExpr(*entries).selectExpr(key, "term", "array(text) AS terms", "tf")
     slot_counts = alone.unionByName(merged)
     idf = fit_idf(slot_counts, size_of(counted).n_rows, min_doc_freq)
-    return weigh_terms(slot_counts, idf, key).selectExpr(key, "term AS slot", "terms", "tf", "weight")
+    return weigh_terms(slot_counts, TermLookup(idf), key).selectExpr(key, "term AS slot", "terms", "tf", "weight")

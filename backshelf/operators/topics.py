@@ -1,7 +1,8 @@
 """Latent Dirichlet allocation on term weights, by batch variational Bayes (Blei, Ng and Jordan, 2003).
 
 The model is each term's expected count in each topic. In an iteration, every task splits the weights of its
-documents among the topics, and a shuffle by term adds the shares up to the next counts.
+documents among the topics, and a shuffle by term adds the shares up to the next counts. Equal documents are
+merged into one point with their number of ``copies`` beforehand.
 
 ``pyspark.ml`` always gathers those counts in one process, which limits the vocabulary. Here they are gathered and
 sent to the tasks only while their measured size allows. Beyond that they stay a table, from which each block of
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from backshelf.operators.joins import fits_broadcast
+from backshelf.operators.joins import fits_broadcast, spread_join
 from backshelf.operators.sparse_rows import SparseRows
 from backshelf.operators.tfidf import Corpus
 from backshelf.scratch import literal_table, materialize, materialize_with, size_of
@@ -64,15 +65,16 @@ class TopicModel:
         by_topic = counts.select("term", "term_weight", F.posexplode(probabilities).alias("topic", "probability"))
         return by_topic.select("topic", "term", "term_weight", "probability")
 
-    def document_topics(self) -> DataFrame:
-        """Each document's key, ``total_weight``, ``topic_shares`` and ``top_topic``.
+    def document_topics(self, *keep: str) -> DataFrame:
+        """Each document's key, ``keep``, ``total_weight``, ``topic_shares`` and ``top_topic``.
 
         The last two are null for a document whose weights are all 0.
         """
-        key = self.corpus.documents.select(self.corpus.key).dtypes[0]
-        schema = f"{' '.join(key)}, total_weight double, topic_shares array<double>"
-        top_topic = F.expr("int(array_position(topic_shares, array_max(topic_shares)) - 1)")
-        return self.counts.map_documents(self.inference.mixes, schema).withColumn("top_topic", top_topic)
+        key, schema = self.corpus.key, "point_id binary, total_weight double, topic_shares array<double>"
+        mixes = materialize(self.counts.map_documents(self.inference.mixes, schema))
+        top_topic = "int(array_position(topic_shares, array_max(topic_shares)) - 1) AS top_topic"
+        documents = spread_join(self.corpus.with_point_ids(), mixes, "point_id", spread_by=key)
+        return documents.selectExpr(key, *keep, "total_weight", "topic_shares", top_topic)
 
 
 def fit_topics(corpus: Corpus, k: int = N_TOPICS, n_iterations: int = N_ITERATIONS, seed: int = SEED) -> TopicModel:
@@ -80,8 +82,8 @@ def fit_topics(corpus: Corpus, k: int = N_TOPICS, n_iterations: int = N_ITERATIO
     if k < 1 or n_iterations < 1:
         raise ValueError("k and n_iterations must be at least 1")
     vocabulary = materialize(corpus.idf.where("idf > 0").selectExpr("term", "occurrences * idf AS term_weight"))
-    vectors, totals = materialize_with(corpus.vectors(), n_entries="coalesce(sum(size(terms) + 1), 1)")
-    inference = _Inference(corpus.key, k, size_of(vocabulary).n_rows, seed)
+    vectors, totals = materialize_with(corpus.points(), n_entries="coalesce(sum(size(terms) + 1), 1)")
+    inference = _Inference(k, size_of(vocabulary).n_rows, seed)
     if fits_broadcast(vocabulary, copies=k):
         counts = _SentCounts(vectors, inference)
     else:
@@ -122,7 +124,7 @@ class _ShuffledCounts:
     def __init__(self, vectors: DataFrame, inference: _Inference, min_blocks: int):
         spark = vectors.sparkSession
         self._n_blocks = max(min_blocks, spark.sparkContext.defaultParallelism)
-        self._vectors = vectors.withColumn("block", F.pmod(F.xxhash64(inference.key), self._n_blocks).cast("int"))
+        self._vectors = vectors.withColumn("block", F.pmod(F.xxhash64("point_id"), self._n_blocks).cast("int"))
         self._inference = inference
         self._schema = f"{inference.counts_schema}, block int"
         self._counts = literal_table(spark, [], self._schema)
@@ -158,7 +160,6 @@ class _ShuffledCounts:
 class _Inference:
     """The arithmetic inside a task. In a table of counts, the null term holds the totals over all terms."""
 
-    key: str
     k: int
     vocab_size: int
     seed: int
@@ -180,17 +181,18 @@ class _Inference:
         """These documents' share of the next counts."""
         vectors = SparseRows(documents)
         _, split = self._split_weights(vectors, counts, MIX_UPDATES)
+        split *= documents["copies"].to_numpy()[vectors.rows]
         shares = [np.append(vectors.sum_by_term(topic), topic.sum()) for topic in split]
         return pa.table([vectors.terms_and_null(), *shares], ["term", *self.count_columns])
 
     def mixes(self, documents: pa.Table, counts: pa.Table) -> pa.Table:
-        """The key, ``total_weight`` and ``topic_shares`` of these documents."""
+        """The ``point_id``, ``total_weight`` and ``topic_shares`` of these documents."""
         vectors = SparseRows(documents)
         mix, _ = self._split_weights(vectors, counts, FINAL_MIX_UPDATES)
         total_weight = vectors.sum_by_row(vectors.weights)
         offsets = np.arange(vectors.n_rows + 1) * self.k
         shares = pa.ListArray.from_arrays(offsets, (mix / mix.sum(0)).T.ravel(), mask=pa.array(total_weight == 0))
-        return pa.table({self.key: documents[self.key], "total_weight": total_weight, "topic_shares": shares})
+        return pa.table({"point_id": documents["point_id"], "total_weight": total_weight, "topic_shares": shares})
 
     def _split_weights(self, vectors: SparseRows, counts: pa.Table, n_updates: int) -> tuple[np.ndarray, np.ndarray]:
         """The weight that each topic gets of each document, and of each entry."""

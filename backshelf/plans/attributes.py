@@ -6,13 +6,14 @@ from pyspark.sql import SparkSession
 
 from backshelf.operators.catalog import item_attributes
 from backshelf.operators.popularity import BROAD_HEAD
-from backshelf.operators.tfidf import MIN_DOC_FREQ, fit_idf, weigh_terms
+from backshelf.operators.tfidf import MIN_DOC_FREQ, TermLookup, fit_idf, weigh_terms
 from backshelf.plans.raw_inputs import read_profile_and_metadata
-from backshelf.scratch import size_of
+from backshelf.scratch import releases_scratch, size_of
 from backshelf.sources.metadata_json import read_records
 from backshelf.sources.outputs import JobResult, OutputFolder
 
 
+@releases_scratch
 def run_attributes(
     spark: SparkSession,
     ratings_path: str,
@@ -30,6 +31,6 @@ def run_attributes(
     attributes = output.write("attributes", item_attributes(profile, records))
     n_items = attributes.select("item_id").distinct().count()
     idf = fit_idf(attributes, n_items, min_doc_freq)
-    weights = output.write("weights", weigh_terms(attributes, idf).drop("df"))
+    weights = output.write("weights", weigh_terms(attributes, TermLookup(idf)).drop("df"))
     figures = output.report(n_items=n_items, n_terms=size_of(idf).n_rows)
     return JobResult({"attributes": attributes, "weights": weights}, figures)

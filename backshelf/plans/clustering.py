@@ -6,16 +6,32 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from backshelf.concurrency import concurrently
 from backshelf.functions.categories import categories_text
-from backshelf.operators.clustering import CATEGORY_CLUSTERS, Clustering, assign_clusters, learn_clusters
+from backshelf.operators.clustering import (
+    CATEGORY_CLUSTERS,
+    Clustering,
+    assign_clusters,
+    cluster_features,
+    learn_clusters,
+)
 from backshelf.operators.kmeans import CENTERS_SCHEMA, SEED
 from backshelf.operators.popularity import BROAD_HEAD
-from backshelf.operators.tfidf import Corpus, count_terms, load_idf
+from backshelf.operators.tfidf import (
+    HASH_SLOTS,
+    Corpus,
+    TermLookup,
+    count_terms,
+    hashed,
+    load_idf,
+    slot_vectors,
+    with_ml_features,
+)
 from backshelf.plans.features import CategoryTerms, category_terms
 from backshelf.plans.raw_inputs import read_profile_and_metadata
-from backshelf.scratch import materialize
+from backshelf.scratch import materialize, releases_scratch
 from backshelf.sources.filesystem import child
 from backshelf.sources.outputs import JobResult, OutputFolder
 
@@ -37,7 +53,7 @@ class CategoryModel:
     def assign(self, products: DataFrame, *keep: str) -> DataFrame:
         """``item_id``, ``keep``, the nearest ``cluster_id`` and the ``distance``. Unseen terms weigh 0."""
         documents = materialize(count_terms(products, category_terms(self.terms), "item_id", *keep))
-        return assign_clusters(Corpus(documents, self.idf), self.centers).assignments()
+        return assign_clusters(Corpus(documents, TermLookup(self.idf)), self.centers).assignments()
 
 
 def save_clustering(clustering: Clustering, output: OutputFolder) -> dict[str, Any]:
@@ -50,6 +66,36 @@ def save_clustering(clustering: Clustering, output: OutputFolder) -> dict[str, A
     return output.report(n_iterations=clustering.fit.n_iterations, total_cost=clustering.fit.cost)
 
 
+def save_silhouettes(clustering: Clustering, output: OutputFolder) -> JobResult:
+    """Write each item's ``silhouettes``, and report their mean in each cluster and over all items."""
+    silhouettes = output.write("silhouettes", clustering.silhouettes())
+    means = dict(silhouettes.rollup("cluster_id").agg(F.avg("silhouette")).collect())
+    figures = output.report(mean_silhouette=means.pop(None, None), by_cluster=dict(sorted(means.items())))
+    return JobResult({"silhouettes": silhouettes}, figures)
+
+
+def cluster_hashed_labels(
+    items: DataFrame, output: OutputFolder, k: int = CATEGORY_CLUSTERS, n_slots: int = HASH_SLOTS, seed: int = SEED
+) -> JobResult:
+    """Cluster categorized items without a vocabulary, by way of a stored table that other models can use too.
+
+    Writes ``vectors`` (each item's distinct ``labels`` and its hashed TF-IDF ``features``), the ``assignments`` and
+    the ``centers`` by slot that are fitted from that table, and a report.
+    """
+    labels = category_terms("labels")
+    labelled = items.withColumn("labels", F.sort_array(F.array_distinct(labels)))
+    weighted = slot_vectors(Corpus.fit(labelled, hashed(labels, n_slots), "labels"), n_slots)
+    vectors = output.write("vectors", with_ml_features(weighted).select("item_id", "labels", "features"))
+    clustered, fit = cluster_features(vectors, k, seed)
+    tables = {
+        "vectors": vectors,
+        "assignments": output.write("assignments", clustered),
+        "centers": output.write("centers", fit.centers.selectExpr("cluster_id", "int(term) AS slot", "weight")),
+    }
+    return JobResult(tables, output.report(n_iterations=fit.n_iterations, total_cost=fit.cost))
+
+
+@releases_scratch
 def run_clustering(
     spark: SparkSession,
     ratings_path: str,
@@ -76,4 +122,5 @@ def run_clustering(
         lambda: output.write("assignments", clustering.assignments()),
         lambda: save_clustering(clustering, output),
     )
-    return JobResult({"items": items, "assignments": assignments, "centers": clustering.fit.centers}, figures)
+    centers = spark.read.schema(clustering.fit.centers.schema).parquet(output.path_of("centers"))
+    return JobResult({"items": items, "assignments": assignments, "centers": centers}, figures)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backshelf.functions.categories import categories_text, labels
-from backshelf.functions.text import characters, remove_stop_words, words
+from backshelf.functions.text import StopWords, characters, tokens, words
 from backshelf.operators.catalog import complete_products, rated
-from backshelf.operators.tfidf import Corpus
+from backshelf.operators.texts import with_kept_words
+from backshelf.operators.tfidf import Corpus, Terms
 
 CategoryTerms = Literal["labels", "characters"]
 TextSource = Literal["description", "categories"]
@@ -23,10 +23,12 @@ def category_terms(kind: CategoryTerms = "labels") -> Column:
     return labels("categories") if kind == "labels" else characters(categories_text("categories"))
 
 
-def text_terms(stop_words: Collection[str], source: TextSource = "description", kind: TextTerms = "words") -> Column:
+def text_terms(stop_words: StopWords, source: TextSource = "description", kind: TextTerms = "words") -> Terms:
     """The words or characters of a product's description or category text, without stop words."""
     text = F.col("description") if source == "description" else categories_text("categories")
-    return words(text, stop_words) if kind == "words" else characters(remove_stop_words(text, stop_words))
+    pieces = words(text) if kind == "words" else tokens(text)
+    terms = F.col("kept") if kind == "words" else characters(F.array_join("kept", " "))
+    return lambda products: with_kept_words(products, pieces, stop_words).withColumn("terms", terms)
 
 
 def category_corpus(ratings: DataFrame, products: DataFrame, kind: CategoryTerms = "labels") -> Corpus:
@@ -39,6 +41,6 @@ def described_products(products: DataFrame) -> DataFrame:
     return complete_products(products, "categories", "description")
 
 
-def description_corpus(ratings: DataFrame, products: DataFrame, stop_words: Collection[str]) -> Corpus:
+def description_corpus(ratings: DataFrame, products: DataFrame, stop_words: StopWords) -> Corpus:
     """The description words of the rated products that can be compared."""
     return Corpus.fit(rated(described_products(products), ratings), text_terms(stop_words))

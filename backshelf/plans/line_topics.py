@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from backshelf.functions.text import characters
 from backshelf.operators.texts import line_corpus
-from backshelf.operators.tfidf import Corpus
+from backshelf.operators.tfidf import Corpus, hashed
 from backshelf.operators.topics import N_ITERATIONS, N_TOPICS, SEED, TopicModel, fit_topics
-from backshelf.scratch import size_of
+from backshelf.scratch import releases_scratch, size_of
 from backshelf.sources.lines import read_lines
 from backshelf.sources.outputs import JobResult, OutputFolder
 
@@ -20,6 +20,23 @@ def save_topics(model: TopicModel, output: OutputFolder) -> JobResult:
     return JobResult({"topics": topics}, figures)
 
 
+def save_line_topics(model: TopicModel, output: OutputFolder) -> JobResult:
+    """Like `save_topics`, and write the numbered ``corpus`` with its weights and each line's ``topic_mixes``."""
+    corpus, saved = model.corpus, save_topics(model, output)
+    tables = {
+        "corpus": output.write("corpus", corpus.vectors(*corpus.attributes)),
+        "topic_mixes": output.write("topic_mixes", model.document_topics(*corpus.attributes)),
+    }
+    return JobResult(saved.tables | tables, saved.figures)
+
+
+def character_corpus(numbered: DataFrame, *keep: str, n_slots: int = 0) -> Corpus:
+    """The characters of the last fields of a `line_corpus`, as they are or hashed into ``n_slots`` slots."""
+    terms = characters("last_field")
+    return Corpus.fit(numbered, hashed(terms, n_slots) if n_slots else terms, *keep, key="doc_index")
+
+
+@releases_scratch
 def run_line_topics(
     spark: SparkSession,
     metadata_path: str,
@@ -27,8 +44,14 @@ def run_line_topics(
     k: int = N_TOPICS,
     n_iterations: int = N_ITERATIONS,
     seed: int = SEED,
+    n_slots: int = 0,
+    write_lines: bool = False,
 ) -> JobResult:
-    """Treat the text after each line's last colon as a document, unparsed, and fit topics to its characters."""
-    documents = line_corpus(read_lines(spark, metadata_path))
-    corpus = Corpus.fit(documents, characters("last_field"), key="doc_index")
-    return save_topics(fit_topics(corpus, k, n_iterations, seed), OutputFolder(spark, output_path))
+    """Treat the text after each line's last colon as a document, unparsed, and fit topics to its characters.
+
+    Writes the ``topics`` and a report. With ``n_slots``, such as 1048576, the terms are hashed slots instead of a
+    vocabulary. With ``write_lines`` it also writes each numbered last field with its weights and its topic shares.
+    """
+    keep, save = (["last_field"], save_line_topics) if write_lines else ([], save_topics)
+    corpus = character_corpus(line_corpus(read_lines(spark, metadata_path)), *keep, n_slots=n_slots)
+    return save(fit_topics(corpus, k, n_iterations, seed), OutputFolder(spark, output_path))

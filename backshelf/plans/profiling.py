@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from backshelf.operators.popularity import BROAD_HEAD, by_falling_popularity, segment_items, with_segment
-from backshelf.scratch import size_of
+from backshelf.scratch import releases_scratch, size_of
 from backshelf.sources.outputs import JobResult, OutputFolder
 from backshelf.sources.ratings_csv import read_item_means
 
 
+@releases_scratch
 def run_profile(
     spark: SparkSession,
     ratings_path: str,

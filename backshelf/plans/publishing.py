@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backshelf.functions.text import StopWords
 from backshelf.operators.joins import spread_join
 from backshelf.operators.ordering import with_position
 from backshelf.operators.popularity import item_segments
 from backshelf.operators.scoring import Candidates
-from backshelf.operators.tfidf import IDF_SCHEMA, Corpus
+from backshelf.operators.tfidf import IDF_SCHEMA, Corpus, TermLookup
 from backshelf.plans.recommender import BROAD, Settings, shelf_corpus
 from backshelf.scratch import scratch_scope
 from backshelf.sources.committed import AppendTable
@@ -46,9 +45,7 @@ class ShelfPublication:
         self._waves = AppendTable(spark, child(path, "waves"), "shelf string, wave string")
         self._published = AppendTable(spark, child(path, "recommendations"), _PUBLISHED_SCHEMA)
 
-    def prepare(
-        self, ratings: DataFrame, products: DataFrame, stop_words: Collection[str], n_waves: int = N_WAVES
-    ) -> None:
+    def prepare(self, ratings: DataFrame, products: DataFrame, stop_words: StopWords, n_waves: int = N_WAVES) -> None:
         """Store the corpus and the plan of waves, as far as no earlier start has done so."""
         if _PREPARED in self._waves.labels():
             return
@@ -83,7 +80,7 @@ class ShelfPublication:
             with scratch_scope(self.spark):
                 shelves = self._waves.read().where(F.col("wave") == wave)
                 members = spread_join(documents, shelves, "shelf", "left_semi", spread_by="item_id")
-                candidates = Candidates.within(Corpus(members, idf), "shelf")
+                candidates = Candidates.within(Corpus(members, TermLookup(idf)), "shelf")
                 pairs = candidates.recommended(self.settings.metric, self.settings.alpha)
                 filed = pairs.withColumn("shelf_folder", F.expr(_SHELF_FOLDER)).hint("rebalance", "shelf_folder")
                 self._published.append(filed, wave, folders_by="shelf_folder")

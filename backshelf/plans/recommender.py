@@ -10,21 +10,21 @@ TAIL items get no bonus. They are reached because similarity, unlike co-rating,
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from typing import get_args
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backshelf.concurrency import concurrently
+from backshelf.functions.text import StopWords
 from backshelf.operators.catalog import distinct_products, unrated, with_shelf
 from backshelf.operators.clustering import CATEGORY_CLUSTERS, Clustering, learn_clusters, refine_clusters
 from backshelf.operators.evaluation import tail_share
 from backshelf.operators.kmeans import SEED
 from backshelf.operators.popularity import BROAD_HEAD, NARROW_HEAD, item_segments
 from backshelf.operators.scoring import ALPHA, METRICS, Candidates
-from backshelf.operators.tfidf import MIN_DOC_FREQ, Corpus
+from backshelf.operators.tfidf import MIN_DOC_FREQ, Corpus, Terms
 from backshelf.operators.topics import N_TOPICS, fit_topics
 from backshelf.plans.features import (
     CategoryTerms,
@@ -35,7 +35,7 @@ from backshelf.plans.features import (
     text_terms,
 )
 from backshelf.plans.raw_inputs import read_profile_and_metadata
-from backshelf.scratch import size_of
+from backshelf.scratch import releases_scratch, size_of
 from backshelf.sources.outputs import JobResult, OutputFolder
 
 CHOICES = {
@@ -81,8 +81,8 @@ class Settings:
         if self.alpha < 0 or self.k < 1:
             raise ValueError("alpha must be at least 0 and k at least 1")
 
-    def terms(self, stop_words: Collection[str]) -> Column:
-        """The expression for the terms by which products are compared."""
+    def terms(self, stop_words: StopWords) -> Terms:
+        """The terms by which products are compared."""
         return text_terms(stop_words, self.compared_text, self.compared_terms)
 
 
@@ -118,14 +118,14 @@ def clustered_corpus(items: DataFrame, settings: Settings, *keep: str) -> Corpus
     return Corpus.fit(items, category_terms(settings.cluster_terms), *keep, min_doc_freq=settings.min_doc_freq)
 
 
-def compared_corpus(items: DataFrame, stop_words: Collection[str], settings: Settings, *keep: str) -> Corpus:
+def compared_corpus(items: DataFrame, stop_words: StopWords, settings: Settings, *keep: str) -> Corpus:
     """The corpus by which the described ones of the profiled ``items`` are compared."""
     described = items.where("description IS NOT NULL")
     terms = settings.terms(stop_words)
     return Corpus.fit(described, terms, "segment", "n_ratings", *keep, min_doc_freq=settings.min_doc_freq)
 
 
-def shelf_corpus(profile: DataFrame, products: DataFrame, stop_words: Collection[str], settings: Settings) -> Corpus:
+def shelf_corpus(profile: DataFrame, products: DataFrame, stop_words: StopWords, settings: Settings) -> Corpus:
     """The compared corpus with each document's ``shelf``."""
     items = with_shelf(described_products(products)).join(profile, "item_id")
     return compared_corpus(items, stop_words, settings, "shelf")
@@ -134,7 +134,7 @@ def shelf_corpus(profile: DataFrame, products: DataFrame, stop_words: Collection
 def recommend_by_shelf(
     ratings: DataFrame,
     products: DataFrame,
-    stop_words: Collection[str],
+    stop_words: StopWords,
     settings: Settings = DEFAULT,
     keep_zeros: bool = False,
 ) -> Recommender:
@@ -147,7 +147,7 @@ def recommend_by_shelf(
 def recommend_by_cluster(
     ratings: DataFrame,
     products: DataFrame,
-    stop_words: Collection[str],
+    stop_words: StopWords,
     settings: Settings = DEFAULT,
     start_centers: DataFrame | None = None,
     keep_zeros: bool = False,
@@ -163,7 +163,7 @@ def recommend_by_cluster(
 def recommend_by_topic(
     ratings: DataFrame,
     products: DataFrame,
-    stop_words: Collection[str],
+    stop_words: StopWords,
     settings: Settings = BY_TOPIC,
     keep_zeros: bool = False,
 ) -> Recommender:
@@ -175,7 +175,7 @@ def recommend_by_topic(
     return Recommender(settings, profile, corpus, Candidates.within(corpus, "top_topic", keep_zeros))
 
 
-def place_unrated(by_shelf: Recommender, products: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def place_unrated(by_shelf: Recommender, products: DataFrame, stop_words: StopWords) -> DataFrame:
     """The heads whose bar each unrated product of their shelf clears. It changes no weight and no bar."""
     settings, candidates = by_shelf.settings, by_shelf.candidates
     newcomers = with_shelf(unrated(described_products(products), by_shelf.profile))
@@ -183,12 +183,13 @@ def place_unrated(by_shelf: Recommender, products: DataFrame, stop_words: Collec
     return candidates.judged(settings.metric, settings.alpha, scores).where("recommended")
 
 
+@releases_scratch
 def run_recommender(
     spark: SparkSession,
     ratings_path: str,
     metadata_path: str,
     output_path: str,
-    stop_words: Collection[str],
+    stop_words: StopWords,
     settings: Settings = DEFAULT,
     write_candidates: bool = False,
 ) -> JobResult:
@@ -225,7 +226,7 @@ def run_recommender(
 def _cluster_and_score(
     profile: DataFrame,
     products: DataFrame,
-    stop_words: Collection[str],
+    stop_words: StopWords,
     settings: Settings,
     start_centers: DataFrame | None = None,
     keep_zeros: bool = False,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from backshelf.concurrency import concurrently
 from backshelf.functions.numeric import each_of
+from backshelf.functions.text import StopWords
 from backshelf.operators.catalog import distinct_products
 from backshelf.operators.clustering import learn_clusters_by_k
 from backshelf.operators.evaluation import Holdout, recommended_by_alpha, under_head_fractions
@@ -27,7 +28,7 @@ SETTING = ["k", "head_fraction", "alpha"]
 def tune_recommender(
     ratings: DataFrame,
     products: DataFrame,
-    stop_words: Collection[str],
+    stop_words: StopWords,
     cutoff_ts: int,
     ks: Sequence[int] = (3, 5, 10),
     head_fractions: Sequence[float] = (0.05, 0.1, 0.5),
@@ -81,7 +82,7 @@ def tune_recommender(
 
 
 def _candidates_by_k(
-    profile: DataFrame, products: DataFrame, stop_words: Collection[str], settings: Settings, ks: Sequence[int]
+    profile: DataFrame, products: DataFrame, stop_words: StopWords, settings: Settings, ks: Sequence[int]
 ) -> Candidates:
     """Score under all clusterings at once: a document appears once per ``k``, in the group ``cluster``."""
     items = distinct_products(products).where("categories IS NOT NULL").join(profile, "item_id")

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from backshelf.concurrency import concurrently
 from backshelf.operators import texts
 from backshelf.operators.popularity import item_profile
+from backshelf.operators.topics import fit_topics
 from backshelf.plans.attributes import run_attributes
 from backshelf.plans.clustering import run_clustering
-from backshelf.plans.line_topics import run_line_topics
+from backshelf.plans.line_topics import character_corpus, run_line_topics, save_line_topics
 from backshelf.plans.profiling import run_profile
 from backshelf.plans.recommender import BY_CHARACTERS, run_recommender
 from backshelf.queries.inputs import raw_files
@@ -95,6 +96,13 @@ def raw_line_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.line_corpus(load_table(spark, data_dir, "metadata_lines"), ["line_id"])
 
 
+def raw_line_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw metadata line's number and topic shares. The numbered corpus and the topics are written too."""
+    corpus = character_corpus(raw_line_corpus(spark, data_dir), "line_id")
+    mixes = save_line_topics(fit_topics(corpus), OutputFolder.scratch(spark))["topic_mixes"]
+    return mixes.select("line_id", "doc_index", "total_weight", "topic_shares", "top_topic")
+
+
 def last_field_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first fields of the raw metadata lines, listed by last field."""
     return texts.last_field_groups(_metadata_text(spark, data_dir))

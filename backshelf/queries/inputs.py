@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from backshelf.functions.text import StopWords
 from backshelf.scratch import scratch_path
 from backshelf.sources.lines import write_lines
 from backshelf.sources.tables import load_stop_words, load_table
@@ -14,7 +15,7 @@ def catalog_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return load_table(spark, data_dir, "ratings"), load_table(spark, data_dir, "products")
 
 
-def text_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
+def text_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, StopWords]:
     """The ratings, the products and the stop words."""
     return (*catalog_inputs(spark, data_dir), load_stop_words(spark, data_dir))
 

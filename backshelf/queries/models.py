@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backshelf.operators import clustering
-from backshelf.operators.catalog import complete_products
+from backshelf.operators.catalog import complete_products, rated
 from backshelf.operators.mixture import fit_mixture
 from backshelf.operators.popularity import NARROW_HEAD, item_means, item_segments
-from backshelf.operators.tfidf import Corpus
+from backshelf.operators.tfidf import Corpus, hashed
 from backshelf.operators.topics import fit_topics
-from backshelf.plans.clustering import save_clustering
+from backshelf.plans.clustering import cluster_hashed_labels, save_clustering, save_silhouettes
 from backshelf.plans.features import category_corpus, category_terms, description_corpus
 from backshelf.plans.line_topics import save_topics
 from backshelf.queries.inputs import catalog_inputs, text_inputs
@@ -57,6 +57,29 @@ def category_kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.described_centers()
 
 
+def hashed_feature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five clusters from stored vectors of hashed labels. Each item lists its labels with their slots and weights."""
+    ratings, products = catalog_inputs(spark, data_dir)
+    job = cluster_hashed_labels(rated(complete_products(products, "categories"), ratings), OutputFolder.scratch(spark))
+    vector, slots = F.unwrap_udt(F.col("features")), hashed(F.col("labels")).cast("array<int>")
+    weighted = job["assignments"].withColumn("by_slot", F.map_from_arrays(vector["indices"], vector["values"]))
+    return weighted.withColumn("slots", slots).selectExpr(
+        "item_id",
+        "labels AS terms",
+        "slots",
+        "transform(slots, slot -> coalesce(by_slot[slot], 0)) AS weights",
+        "cluster_id",
+        "distance",
+    )
+
+
+def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better each item fits its cluster, grown from the given centers, than the next. Means are reported."""
+    corpus = category_corpus(*catalog_inputs(spark, data_dir))
+    clusters = clustering.refine_clusters(corpus, load_table(spark, data_dir, "start_centers"))
+    return save_silhouettes(clusters, OutputFolder.scratch(spark))["silhouettes"]
+
+
 def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes and costs of category clusters for several ``k``, to choose their number."""
     return clustering.cost_by_k(category_corpus(*catalog_inputs(spark, data_dir)), COMPARED_KS)

@@ -12,7 +12,8 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any, NamedTuple
+from functools import wraps
+from typing import Any, NamedTuple, TypeVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -27,6 +28,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BYTES_PER_FIELD = 12
 
+_Result = TypeVar("_Result")
+
 
 class Size(NamedTuple):
     """Rows and uncompressed bytes of a table. Deeply nested tables have no byte count."""
@@ -59,11 +62,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def releases_scratch(job: Callable[..., _Result]) -> Callable[..., _Result]:
+    """Run a job in a `scratch_scope`. It takes the session first, and returns only what it has written elsewhere."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments: Any, **options: Any) -> _Result:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as read back from a scratch table."""
     return materialize_with(rows)[0]
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """`materialize` the rows, unless they are a table that has been written or measured already."""
+    return rows if rows in _known_sizes else materialize(rows)
+
+
 def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and keep nothing else of it on disk.
 

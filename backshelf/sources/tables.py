@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from backshelf.functions.text import StopWords
+from backshelf.scratch import materialize
 from backshelf.sources.filesystem import child
 
 SCHEMAS = {
@@ -23,7 +25,8 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<double>, label int",
 }
 
-MAX_STOP_WORDS = 10_000
+# A stop list of up to this many rows becomes part of the plans. A longer one stays a table and is joined.
+MAX_LITERAL_STOP_WORDS = 10_000
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,16 +34,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(child(data_dir, f"{name}.parquet"))
 
 
-def load_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    """The ``stop_words`` table as the word list that the text functions take."""
-    return stop_word_list(load_table(spark, data_dir, "stop_words"))
+def load_stop_words(spark: SparkSession, data_dir: str) -> StopWords:
+    """The ``stop_words`` table in the form that the text operators take."""
+    return stop_list(load_table(spark, data_dir, "stop_words"))
 
 
-def stop_word_list(words: DataFrame) -> list[str]:
-    """The distinct words of a one-column table. The list becomes part of plans, so its length is checked."""
-    rows = words.take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        rows = words.distinct().take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"a stop list may hold at most {MAX_STOP_WORDS} distinct words")
+def stop_list(words: DataFrame) -> StopWords:
+    """The distinct words of a one-column table of any size: as a list if they are few, or else as a table."""
+    rows = words.take(MAX_LITERAL_STOP_WORDS + 1)
+    if len(rows) > MAX_LITERAL_STOP_WORDS:
+        return materialize(words.toDF("word").dropna().distinct())
     return sorted({word for (word,) in rows if word is not None})

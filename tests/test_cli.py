@@ -1,11 +1,14 @@
 """Each command runs its job on raw files and leaves the job's results."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from backshelf.cli import main
+from backshelf.scratch import CHECKPOINT_SETTING
 from tests.small_shop import write_raw_files
+from tests.support import files_in
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -35,10 +38,13 @@ def test_profile(run, spark, tmp_path):
     assert "".join(row.item_id for row in in_file_order.collect()) == "ABCDEFGI"
 
 
-def test_recommend(run):
+def test_recommend_leaves_its_outputs_and_nothing_else(run, spark):
+    shared_folder = Path(spark.conf.get(CHECKPOINT_SETTING))
+    files_before = files_in(shared_folder)
     report, tables = run("recommend {ratings} {metadata} {output} --k 2 --alpha 0 --write-candidates")
     assert (report["n_clustered_items"], report["n_clustered_heads"], report["n_recommendations"]) == (6, 2, 3)
     assert tables >= {"clusters", "candidates", "recommendations", "tail_share"}
+    assert files_in(shared_folder) == files_before
 
 
 def test_cluster(run):
@@ -52,6 +58,13 @@ def test_topics(run):
     assert report["n_documents"] == 9 and report["vocab_size"] > 10 and tables == {"topics"}
 
 
+def test_topics_over_hashed_slots_with_each_lines_mix(run, spark, tmp_path):
+    report, tables = run("topics {metadata} {output} --n-iterations 2 --n-slots 8 --write-lines")
+    assert 0 < report["vocab_size"] <= 8 and tables == {"topics", "corpus", "topic_mixes"}
+    mixes = spark.read.parquet(str(tmp_path / "output/topic_mixes")).orderBy("doc_index").collect()
+    assert [row.doc_index for row in mixes] == list(range(9)) and mixes[3].last_field == ' "farm puzzle"}'
+
+
 def test_attributes(run):
     report, tables = run("attributes {ratings} {metadata} {output}")
     # One segment, as every item is HEAD at the default fraction, four counts and three category lists.

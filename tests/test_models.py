@@ -69,6 +69,16 @@ def test_planted_clusters_are_recovered(spark):
     assert groups_of(learn_clusters(corpus, k=3)) == {frozenset("012"), frozenset("345"), frozenset("678")}
 
 
+def test_a_small_cluster_is_found_among_thousands_of_distinct_points(spark):
+    dice = np.random.default_rng(0)
+    sizes, means = [3000, 3000, 8], [[30, 0, 0], [0, 30, 0], [0, 0, 30]]
+    vectors = np.repeat(means, sizes, axis=0) + dice.normal(size=(sum(sizes), 3))
+    rows = [(number, 1, ["x", "y", "z"], vector) for number, vector in enumerate(vectors.tolist())]
+    points = literal_table(spark, rows, "point_id int, copies bigint, terms array<string>, weights array<double>")
+    fit = kmeans.fit_kmeans(points, 3, literal_table(spark, ["x", "y", "z"], "term string"))
+    assert sorted(row.n_items for row in fit.clusters().collect()) == sorted(sizes)
+
+
 def test_fewer_distinct_vectors_than_k_give_one_cluster_each(spark):
     clustering = learn_clusters(corpus_of(spark, ["a b", "b a once", "", "rare"]), k=5)
     assert groups_of(clustering) == {frozenset("01"), frozenset("23")} and clustering.fit.cost == 0

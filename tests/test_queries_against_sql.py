@@ -5,7 +5,8 @@ import inspect
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.odd_shop import odd_tables
+from tests.support import assert_same_rows, run_sql, write_tables
 
 MODULES = ("files", "popularity", "catalog", "features", "recommendations", "similarity", "models", "updates")
 
@@ -32,3 +33,18 @@ def test_query_matches_its_sql(result, shop, sql, case):
     assert [field.type.id for field in result.schema] == [field.type.id for field in expected.schema]
     assert_same_rows(result, expected)
     assert result.num_rows > 0 or case == "empty"
+
+
+@pytest.mark.parametrize(
+    ("name", "session"),
+    [
+        ("remove_stop_words", "spark"),
+        ("remove_stop_words", "huge_spark"),
+        ("description_tfidf", "spark"),
+        ("shelf_recommendations_by_characters", "spark"),
+    ],
+)
+def test_a_stop_list_of_fifty_thousand_words_is_joined(request, odd_shop, tmp_path, name, session):
+    tables, (query, sql) = odd_tables(), STATED[name]
+    tables["stop_words"] += [(f"unused{number}",) for number in range(50_000)]
+    assert_same_rows(query(request.getfixturevalue(session), write_tables(tmp_path, **tables)), run_sql(odd_shop, sql))

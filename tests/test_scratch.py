@@ -5,7 +5,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from backshelf.scratch import CHECKPOINT_SETTING, materialize, materialize_with, scratch_path, scratch_scope, size_of
+from backshelf.scratch import (
+    CHECKPOINT_SETTING,
+    SHUFFLE_CLEANUP_SETTING,
+    materialize,
+    materialize_alone,
+    materialize_with,
+    scratch_path,
+    scratch_scope,
+    size_of,
+)
 from backshelf.sources.filesystem import FileSystem
 
 
@@ -28,6 +37,17 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert not inside.exists() and outside.count() == 1
 
 
+def test_a_result_can_be_kept_without_the_tables_that_led_to_it(spark):
+    steps, setting = [], spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+
+    def compute():
+        steps.append(materialize(spark.range(6)))
+        return steps[0].groupBy().sum()
+
+    assert materialize_alone(spark, compute).first()[0] == 15
+    assert not first_file(steps[0]).exists() and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
+
+
 def test_an_existing_folder_never_becomes_a_temporary_one(spark, tmp_path):
     with pytest.raises(FileExistsError):
         FileSystem(spark, str(tmp_path)).make_temporary_folder(str(tmp_path))

@@ -6,11 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from backshelf.scratch import literal_table
-from backshelf.sources.committed import MAX_PENDING_CHANGES, AppendTable, KeyedTable
+from backshelf.sources.committed import MAX_PENDING_CHANGES, AppendTable, BucketedLog, KeyedTable
 from backshelf.sources.metadata_json import discover_fields, read_products, read_records
 from backshelf.sources.outputs import LOSSLESS_OPTIONS, REPLACED_FOLDER, OutputFolder
 from backshelf.sources.ratings_csv import MalformedInputError, read_item_means, read_ratings
-from backshelf.sources.tables import MAX_STOP_WORDS, stop_word_list
+from backshelf.sources.tables import MAX_LITERAL_STOP_WORDS, stop_list
 from tests.support import assert_same_rows
 
 
@@ -65,9 +65,35 @@ def test_records_are_read_whatever_their_quoting_and_shape(spark, text_file):
     assert_same_rows(read_records(spark, path), expected)
 
 
+def test_a_bare_word_at_any_depth_corrupts_its_line_and_no_other(spark, text_file, output):
+    corrupt = [
+        "{'asin': 'Y', 'categories': [['a', None]], 'description': 'd'}",
+        '{"asin": "Y", "categories": [None]}',
+        '{"asin": "Y", "categories": [["a", oops]]}',
+        '{"asin": "Y", "description": [None]}',
+        '{"asin": "Y", "description": None}',
+        '{"asin": [[None]]}',
+        '{"asin": "Y", "related": {"also": [{"bought": True}]}}',
+    ]
+    path = text_file(*corrupt, "{'asin': 'Y', 'categories': [['a', null]], 'description': 'None'}")
+    assert_same_rows(read_products(spark, path, output), [("Y", [["a", None]], "None", 1)])
+    rejected = spark.read.parquet(output.path_of("rejected_metadata"))
+    assert_same_rows(rejected, [(line, "corrupt", None) for line in corrupt])
+
+
+def test_labels_that_are_no_strings_keep_their_json_text(spark, text_file):
+    path = text_file(
+        '{"asin": "nested", "categories": [[2.0, true, {"b":1,"a":2}]], "description": 2.0}',
+        '{"asin": "flat", "categories": [2.0, "[x]"]}',
+        '{"asin": "text", "categories": "[[2.0]]"}',
+    )
+    expected = [("nested", [["2.0", "true", '{"b":1,"a":2}']], "2.0"), ("flat", [["2.0", "[x]"]], None)]
+    assert_same_rows(read_records(spark, path), [*expected, ("text", None, None)])
+
+
 def test_loading_products_quarantines_conflicts_and_can_be_repeated(spark, text_file, output):
     agreeing = ['{"asin": "A", "price": 1}', "{'description': null, 'asin': 'A'}"]
-    conflicting = ['{"asin":"B","description":"x"}', '{"asin":"B","description":"x"}', '{"asin":"B"}']
+    conflicting = ["{'asin': 'B', 'title': 'T1', 'price': 3, 'description': 'x'}"] * 2 + ['{"asin":"B"}']
     path = text_file(*agreeing, *conflicting, "{}", "")
     for _ in range(2):
         assert_same_rows(output.write("products", read_products(spark, path, output)), [("A", None, None, 2)])
@@ -94,11 +120,10 @@ def test_discovery_reports_each_fields_shared_kind(spark):
     )
 
 
-def test_a_stop_list_may_repeat_words_but_not_grow_without_bound(spark):
-    numbers = spark.range(MAX_STOP_WORDS + 1)
-    assert stop_word_list(numbers.selectExpr("if(id < 5, 'a', 'the')")) == ["a", "the"]
-    with pytest.raises(ValueError):
-        stop_word_list(numbers.selectExpr("string(id)"))
+def test_a_short_stop_list_is_collected_and_a_long_one_stays_a_table(spark):
+    assert stop_list(spark.range(9).selectExpr("if(id < 5, 'a', 'the')")) == ["a", "the"]
+    n_words = MAX_LITERAL_STOP_WORDS + 1
+    assert stop_list(spark.range(2 * n_words).selectExpr("string(id DIV 2)")).count() == n_words
 
 
 @pytest.mark.parametrize("file_format", LOSSLESS_OPTIONS)
@@ -133,3 +158,16 @@ def test_a_keyed_table_follows_its_merges_through_a_compaction(spark, tmp_path):
         assert dict(table.read().collect()) == expected
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 3
     assert dict(at_start.collect()) == {0: -1, 100: -1}
+
+
+def test_a_log_of_thirty_batches_is_read_from_a_few_files(spark, tmp_path):
+    log = BucketedLog(spark, str(tmp_path), "key bigint, batch int", "key", n_buckets=8)
+    one_key, n_files = spark.range(3, 4).toDF("key"), []
+    for batch in range(30):
+        log.append(spark.range(0, 40, 1, 1).selectExpr("id AS key", f"{batch} AS batch"), f"batch-{batch}")
+        n_files.append(len(log.read_buckets_of(one_key).inputFiles()))
+    log.append(spark.range(40).selectExpr("id AS key", "0 AS batch"), "batch-0")
+    assert max(n_files) <= 6 and n_files[15] == 1
+    found = log.read_buckets_of(one_key)
+    assert_same_rows(found.where("key = 3"), [(3, batch) for batch in range(30)])
+    assert found.count() < 40 * 30 / 3
