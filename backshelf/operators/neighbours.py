@@ -1,29 +1,33 @@
 """Similar documents across a whole corpus, by the cosine of their weights, without scoring all pairs.
 
-Documents with equal vectors are merged into one point. Points are scored only if they meet in one of the buckets
-of `signatures` and the bound there leaves them a chance, and the scores are then handed back to the documents.
+Documents with equal vectors are merged into one point, and the scores of points are handed back to the documents.
+The exact join scores the points that meet in one of the buckets of `signatures`. The top-k search uses a `forest`.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backshelf.functions.numeric import RELATIVE_TOLERANCE, fingerprint, sum_of_squares, without_noise
+from backshelf.functions.numeric import fingerprint, sum_of_squares, without_noise
+from backshelf.operators.forest import binary_keys, search_forest
 from backshelf.operators.joins import spread_join
 from backshelf.operators.ordering import top_per_group
 from backshelf.operators.signatures import BEST_CASE, signatures
-from backshelf.operators.tfidf import Corpus
+from backshelf.operators.sparse_rows import SparseRows
+from backshelf.operators.tfidf import Corpus, parts_for
 from backshelf.scratch import materialize
 
 # Bounds are lowered by this much so that rounding can never rule out a pair that belongs in the result.
 SAFETY_MARGIN = 1e-6
 # The bucket of a term that at most this many documents hold is small enough as it is.
 RARE_DOC_FREQ = 16
-# A neighbour search files a point under this many of its heaviest terms.
-SEARCH_TERMS = 5
+TERMS_PER_PRODUCT = 2048
 
 
 @dataclass(frozen=True)
@@ -49,6 +53,7 @@ class _Points:
         vectors = materialize(
             members.select("point_id", "terms", "weights", "n_rare")
             .distinct()
+            .repartition(parts_for(members), "point_id")
             .select("*", F.explode(F.array(F.sqrt(sum_of_squares("weights")))).alias("norm"))
             .selectExpr("point_id", "terms", "transform(weights, weight -> weight / norm) AS weights", "n_rare")
         )
@@ -67,13 +72,10 @@ class _Points:
         with_both = spread_join(
             with_one, _as_other(self.vectors), "other_point_id", spread_by="point_id", bounded_by=self.vectors
         )
-        product = """element_at(weights, int(array_position(terms, term)))
-            * element_at(other_weights, int(array_position(other_terms, term)))"""
-        return (
-            with_both.selectExpr("*", "explode(array_intersect(terms, other_terms)) AS term")
-            .groupBy(*pairs.columns)
-            .agg(F.expr(f"sum({product}) AS score"))
-        )
+        # Zipping two maps is one hashed pass over both.
+        one, other = (f"map_from_arrays({side}terms, {side}weights)" for side in ("", "other_"))
+        products = f"map_values(map_zip_with({one}, {other}, (term, a, b) -> coalesce(a * b, 0)))"
+        return with_both.selectExpr(*pairs.columns, f"aggregate({products}, 0D, (sum, next) -> sum + next) AS score")
 
     def with_self_pairs(self, scored: DataFrame) -> DataFrame:
         """Add each point paired with itself, which stands for the pairs among its own documents."""
@@ -89,7 +91,8 @@ def similar_pairs(corpus: Corpus, min_score: float = 0.8) -> DataFrame:
     """
     points, bar = _Points.of(corpus), _lowered(min_score)
     filed = materialize(signatures(points.vectors, bar))
-    candidates = _meet(filed, filed.where("is_host"), bounded_by=filed).where(
+    hosts = _as_other(filed.where("is_host"), "bucket")
+    candidates = spread_join(filed, hosts, "bucket", spread_by="point_id", bounded_by=filed).where(
         f"(point_id < other_point_id OR NOT is_host) AND {BEST_CASE} >= {bar}"
     )
     close = points.with_self_pairs(points.score(candidates).where(without_noise("score") >= min_score))
@@ -106,33 +109,12 @@ def similar_pairs(corpus: Corpus, min_score: float = 0.8) -> DataFrame:
 def nearest_neighbours(corpus: Corpus, k: int = 5, min_score: float = 0.5) -> DataFrame:
     """Up to ``k`` similar documents for each document: ``item_id``, ``neighbour_id``, ``place`` and ``score``.
 
-    Scores are exact, but the search is approximate: points meet only under their heaviest terms, and below
-    ``min_score`` a list holds whatever was met on the way. In each bucket all points are first scored against the
-    few of greatest reach. That gives each point a score to beat, and it is then scored against all the others
-    that could beat it. A crowd of near-copies thus settles without being paired up.
+    Scores are exact and every term takes part, but the search is approximate. It goes on until it stops finding
+    neighbours of ``min_score`` or more; below that, a list holds whatever was met on the way.
     """
     points, bar = _Points.of(corpus), _lowered(min_score)
-    filed = materialize(signatures(points.vectors, bar, SEARCH_TERMS))
-    leaders = materialize(top_per_group(filed, "bucket", [without_noise("reach").desc(), "point_id"], k + 2))
-    with_leaders = _meet(filed, leaders.where(f"place <= {k + 1}"), bounded_by=leaders)
-    first_lists = materialize(_best_points(_both_ways(points.score(with_leaders)), k))
-
-    # The last of a bucket's leaders was not scored. It has the greatest reach of those that are left.
-    rest = leaders.where(f"place = {k + 2}").selectExpr("bucket", "reach AS rest_reach")
-    seekers = (
-        spread_join(filed, rest, "bucket", spread_by="point_id", bounded_by=leaders)
-        .join(first_lists.where(f"place = {k}").select("point_id", "score"), "point_id", "left")
-        .withColumn("to_beat", F.greatest(F.col("score") + RELATIVE_TOLERANCE, F.lit(bar)))
-        .where("reach * rest_reach > to_beat")
-    )
-    challengers = _meet(seekers, filed.where("is_host"), bounded_by=filed).where(f"{BEST_CASE} > to_beat")
-    scored = (
-        _both_ways(points.score(challengers))
-        .unionByName(first_lists.drop("place"))
-        .groupBy("point_id", "other_point_id")
-        .agg(F.max("score").alias("score"))
-    )
-    return _best_documents(points, points.with_self_pairs(_best_points(scored, k).drop("place")), k)
+    found = search_forest(points.vectors, "point_id", _racing_terms, _cosines, k, bar, close_only=True)
+    return _best_documents(points, points.with_self_pairs(found.drop("place")), k)
 
 
 def _lowered(min_score: float) -> float:
@@ -141,12 +123,32 @@ def _lowered(min_score: float) -> float:
     return min_score - SAFETY_MARGIN
 
 
-def _meet(filed: DataFrame, others: DataFrame, bounded_by: DataFrame) -> DataFrame:
-    return spread_join(filed, _as_other(others, "bucket"), "bucket", spread_by="point_id", bounded_by=bounded_by)
+def _racing_terms(vectors: pa.RecordBatch, tree: int) -> pa.Array:
+    """Each vector's terms in the order in which they finish a race, with their squared weights as speeds.
 
-
-def _best_points(scored: DataFrame, k: int) -> DataFrame:
-    return top_per_group(scored, "point_id", [without_noise("score").desc(), "other_point_id"], k)
+    A term has the same luck in all vectors. Two keys therefore agree in each further place with a probability of
+    about the share of weight that the vectors have in common.
+    """
+    terms, lengths = vectors["terms"].flatten().to_numpy(), vectors["terms"].value_lengths().to_numpy()
+    luck = pd.util.hash_array(terms ^ np.random.default_rng(tree).integers(2**63))
+    time = -np.log(((luck >> 11) + 1) / 2**53) / vectors["weights"].flatten().to_numpy() ** 2
+    order = np.lexsort((time, np.repeat(np.arange(len(lengths)), lengths)))
+    return binary_keys(luck[order].astype(np.uint32), lengths)
+
+
+def _cosines(block: pa.Table) -> np.ndarray:
+    """The positive dot products of a block's unit vectors, taken over the terms that several of them hold."""
+    vectors = SparseRows(block)
+    is_shared = np.bincount(vectors.columns) > 1
+    entries = np.flatnonzero(is_shared[vectors.columns])
+    part, column = np.divmod(np.cumsum(is_shared)[vectors.columns[entries]] - 1, TERMS_PER_PRODUCT)
+    products = np.zeros((vectors.n_rows, vectors.n_rows))
+    for number in np.unique(part):
+        own = part == number
+        dense = np.zeros((vectors.n_rows, column[own].max() + 1))
+        dense[vectors.rows[entries[own]], column[own]] = vectors.weights[entries[own]]
+        products += dense @ dense.T
+    return np.where(products > 0, products, np.nan)
 
 
 def _best_documents(points: _Points, scored: DataFrame, k: int) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,30 +21,40 @@ from pyspark.sql import DataFrame
 
 # The pairs of terms of a longer vector would be too many. It meets its partners in the unsplit buckets instead.
 MAX_SPLIT_TERMS = 1000
+# Vectors are read, and their signatures made, in slices of about this many entries.
+SLICE_ROWS = 100_000
 # The greatest cosine of two vectors whose rarest shared terms are those of the bucket in which they meet.
 BEST_CASE = """weight * other_weight + sqrt(
     greatest(reach * reach - weight * weight, 0)
     * greatest(other_reach * other_reach - other_weight * other_weight, 0))"""
 
 
-def signatures(vectors: DataFrame, bar: float, n_heaviest: int | None = None) -> DataFrame:
+def signatures(vectors: DataFrame, bar: float) -> DataFrame:
     """One row per vector and ``bucket``, with the ``weight`` and ``reach`` of the bucket's terms in that vector.
 
     ``vectors`` has ``point_id``, the hashed ``terms`` from rare to common, their unit ``weights``, and ``n_rare``,
     the number of terms whose buckets need no split. Any two vectors with a cosine of at least ``bar`` share a
-    bucket in which one of them ``is_host``. Using only each vector's ``n_heaviest`` terms gives up that guarantee.
+    bucket in which one of them ``is_host``.
     """
     schema = "point_id binary, first_term bigint, second_term bigint, weight double, reach double, is_host boolean"
-    filed = vectors.mapInArrow(partial(_file_batches, bar=bar, n_heaviest=n_heaviest), schema)
+    filed = vectors.mapInArrow(partial(_file_batches, bar=bar), schema)
     return filed.selectExpr("xxhash64(first_term, second_term) AS bucket", "point_id", "weight", "reach", "is_host")
 
 
-def _file_batches(batches: Iterator[pa.RecordBatch], bar: float, n_heaviest: int | None) -> Iterator[pa.RecordBatch]:
+def _file_batches(batches: Iterator[pa.RecordBatch], bar: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from _file_batch(batch, bar**2, n_heaviest)
+        for vectors in _slices(batch["terms"].value_lengths().to_numpy()):
+            for filed in _file_batch(batch[vectors], bar**2):
+                yield from pa.table(filed).to_batches(SLICE_ROWS)
 
 
-def _file_batch(batch: pa.RecordBatch, sq_bar: float, n_heaviest: int | None) -> Iterator[pa.RecordBatch]:
+def _slices(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive runs whose sizes add up to at most `SLICE_ROWS` and the first of them."""
+    cuts = np.flatnonzero(np.diff(sizes.cumsum() // SLICE_ROWS)) + 1
+    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)]))
+
+
+def _file_batch(batch: pa.RecordBatch, sq_bar: float) -> Iterator[pa.RecordBatch]:
     """Works on the entries of all the batch's vectors, laid end to end, and on squared lengths."""
     rows, terms = batch["terms"].value_parent_indices().to_numpy(), batch["terms"].flatten().to_numpy()
     mass = batch["weights"].flatten().to_numpy() ** 2
@@ -52,10 +63,6 @@ def _file_batch(batch: pa.RecordBatch, sq_bar: float, n_heaviest: int | None) ->
     # Every vector has mass 1, so vector r spans the stretch from r to r + 1 of the running mass.
     mass_before = mass.cumsum() - mass
     is_split = (position >= batch["n_rare"].to_numpy()[rows]) & (sizes[rows] <= MAX_SPLIT_TERMS)
-    if n_heaviest:
-        kept = np.sort(np.lexsort((-mass, rows))[position < n_heaviest])
-        rows, terms, mass = rows[kept], terms[kept], mass[kept]
-        mass_before, is_split = mass_before[kept], is_split[kept]
     sq_reach = rows + 1 - mass_before
 
     def filed(first, second_terms, sq_weight, sq_total, is_host) -> pa.RecordBatch:
@@ -79,6 +86,8 @@ def _file_batch(batch: pa.RecordBatch, sq_bar: float, n_heaviest: int | None) ->
     latest_second = rows[split] + 1 - np.maximum(sq_bar - mass[split], 0)
     ends = np.minimum(np.searchsorted(mass_before, latest_second, "right"), np.searchsorted(rows, rows[split], "right"))
     n_seconds = np.maximum(ends - split - 1, 0)
-    first = np.repeat(split, n_seconds)
-    second = first + 1 + np.arange(len(first)) - np.repeat(n_seconds.cumsum() - n_seconds, n_seconds)
-    yield filed(first, terms[second], mass[first] + mass[second], mass[first] + sq_reach[second], True)
+    for some in _slices(n_seconds):
+        counts = n_seconds[some]
+        first = np.repeat(split[some], counts)
+        second = first + 1 + np.arange(len(first)) - np.repeat(counts.cumsum() - counts, counts)
+        yield filed(first, terms[second], mass[first] + mass[second], mass[first] + sq_reach[second], True)

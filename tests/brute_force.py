@@ -89,3 +89,16 @@ def assert_settled_clusters(points: pd.DataFrame, assigned: pd.DataFrame, k: int
     own = distances[np.arange(len(points)), labels]
     np.testing.assert_allclose(own, distances.min(1), rtol=1e-3, atol=1e-3)
     np.testing.assert_allclose(assigned["distance"][points.index], own, rtol=1e-3, atol=1e-3)
+
+
+def assert_good_partners(found: pd.DataFrame, exact: pd.DataFrame) -> None:
+    """``found`` has full, ordered lists that hold 90% of the close pairs and of the correlation of ``exact``."""
+    assert found["vec_id"].value_counts().to_dict() == exact["vec_id"].value_counts().to_dict()
+    assert not found.duplicated(["vec_id", "other_id"]).any() and (found["vec_id"] != found["other_id"]).all()
+    ordered = found.assign(rank=-found["correlation"].round(9)).sort_values(["rank", "other_id"])
+    assert (ordered.groupby("vec_id").cumcount() + 1 == ordered["place"]).all()
+    both = found.merge(exact, on=["vec_id", "other_id"])
+    np.testing.assert_allclose(both["correlation_x"], both["correlation_y"], atol=1e-9)
+    bar = np.maximum(exact.groupby("vec_id")["correlation"].min()[found["vec_id"]].to_numpy() - 1e-9, 0.8)
+    assert (found["correlation"] >= bar).sum() >= 0.9 * (exact["correlation"] >= 0.8).sum()
+    assert found["correlation"].sum() >= 0.9 * exact["correlation"].sum()

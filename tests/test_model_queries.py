@@ -14,6 +14,7 @@ from backshelf.queries import (
     recommendations,
     recommendations_sql,
     similarity,
+    similarity_sql,
 )
 from tests import brute_force
 from tests.support import assert_same_rows, run_sql, runs
@@ -70,6 +71,30 @@ def test_category_kmeans_centers_are_the_means_of_their_nearest_items(result, sh
     np.testing.assert_allclose(totals["cost"], np.bincount(labels, distances.min(1)), atol=1e-6)
 
 
+@runs(models.hashed_feature_clusters, "sample", "odd", "huge")
+def test_hashed_feature_clusters_have_the_exact_weights_where_no_labels_collide(result, shop):
+    items, exact = by_item(result), brute_force.category_matrix(shop)
+    assert all(list(terms) == sorted(set(terms)) for terms in items["terms"])
+    entries = items.explode(["terms", "slots", "weights"]).dropna().astype({"weights": float})
+    assert entries["slots"].between(0, 2**20 - 1).all() and entries["slots"].nunique() == entries["terms"].nunique()
+    listed = entries[entries["weights"] > 0].pivot(columns="terms", values="weights")
+    np.testing.assert_allclose(listed.reindex(exact.index).fillna(0.0), exact)
+    brute_force.assert_settled_clusters(exact, items, k=5)
+
+
+@runs(models.cluster_silhouette, "sample", "odd", "huge")
+def test_cluster_silhouette_equals_that_from_all_pairs(result, shop):
+    points, labels = brute_force.category_matrix(shop), clusters_from_start_centers(shop)["cluster_id"]
+    distances = pd.DataFrame(brute_force.squared_distances(points.to_numpy(), points.to_numpy()), points.index)
+    sums, sizes, expected = distances.groupby(labels).sum(), labels.value_counts(), []
+    for place, (item, own) in enumerate(labels.items()):
+        others = (sums[place] / sizes).drop(own)
+        a, b = sums[place][own] / max(sizes[own] - 1, 1), others.min()
+        next_id = others.index[others <= b * (1 + 1e-9)].min()
+        expected.append((item, own, int(next_id), float((b - a) / max(a, b)) if sizes[own] > 1 else 0.0))
+    assert_same_rows(result, expected)
+
+
 @runs(models.kmeans_cost_by_k, "sample", "odd")
 def test_kmeans_cost_by_k_accounts_for_all_items_and_all_weight(result, shop):
     points, clusters = brute_force.category_matrix(shop), result.to_pandas()
@@ -100,20 +125,39 @@ def test_cluster_categories_from_files(result, shop):
 
 
 @pytest.mark.parametrize(
-    ("query", "terms", "metric"),
+    ("job", "clustered", "compared", "metric"),
     [
-        (files.recommend_from_files, inputs_sql.WORDS, "cosine"),
-        (files.recommend_from_files_by_characters, recommendations_sql.CATEGORY_CHARACTERS, "squared_score"),
+        (files.recommend_from_files, inputs_sql.LABELS, inputs_sql.WORDS, "cosine"),
+        (
+            files.recommend_from_files_by_characters,
+            CATEGORY_CHARACTERS,
+            recommendations_sql.CATEGORY_CHARACTERS,
+            "squared_score",
+        ),
     ],
     ids=["words", "characters"],
 )
 @pytest.mark.parametrize("case", ["sample", "odd"])
-def test_recommending_from_files_judges_each_cluster_as_brute_force_does(result, shop, terms, metric):
-    rows = result.to_pylist()
-    clusters = pd.Series({row[role]: row["cluster_id"] for row in rows for role in ("head_id", "item_id")})
-    scores = brute_force.similarities(brute_force.text_matrix(shop, terms, RAW_ITEMS), metric)
-    assert any(row["recommended"] for row in rows)
-    assert_same_rows(result, brute_force.judged_candidates(scores, clusters, brute_force.segments(shop, RAW_ITEMS)))
+def test_recommending_from_files_judges_every_member_of_the_written_clusters(
+    cases, case, shop, monkeypatch, job, clustered, compared, metric
+):
+    written, run_recommender = {}, files.run_recommender
+
+    def recording_run(*arguments, **options):
+        run = run_recommender(*arguments, **options)
+        written.update(run.tables)
+        return run
+
+    monkeypatch.setattr(files, "run_recommender", recording_run)
+    candidates = job(*cases[case]).collect()
+    clusters, points = by_item(written["clusters"].toArrow()), brute_force.category_matrix(shop, clustered, RAW_ITEMS)
+    brute_force.assert_settled_clusters(points, clusters, k=5)
+    assert clusters["cluster_id"].groupby(points.apply(tuple, axis=1)).nunique().max() == 1
+
+    scores = brute_force.similarities(brute_force.text_matrix(shop, compared, RAW_ITEMS), metric)
+    expected = brute_force.judged_candidates(scores, clusters["cluster_id"], brute_force.segments(shop, RAW_ITEMS))
+    assert any(row.recommended for row in candidates)
+    assert_same_rows(candidates, expected)
 
 
 @runs(files.tail_share_from_files, "sample", "odd")
@@ -138,12 +182,31 @@ def test_description_topics(result, shop):
     check_topics(result.to_pandas(), brute_force.text_matrix(shop), least_gain=0.2)
 
 
-@runs(files.topics_from_raw_lines, "sample", "odd")
-def test_topics_from_raw_lines(result, shop):
+def line_weights(shop: str) -> pd.DataFrame:
     terms = inputs_sql.characters("string_split(line, ':')[-1]")
     lines = "(SELECT line_id AS item_id, line FROM metadata_lines)"
-    weights = brute_force.weight_matrix(shop, inputs_sql.weights("weights", lines, terms), lines, "weights")
-    check_topics(result.to_pandas(), weights, least_gain=0.1)
+    return brute_force.weight_matrix(shop, inputs_sql.weights("weights", lines, terms), lines, "weights")
+
+
+@runs(files.topics_from_raw_lines, "sample", "odd")
+def test_topics_from_raw_lines(result, shop):
+    check_topics(result.to_pandas(), line_weights(shop), least_gain=0.1)
+
+
+@runs(files.raw_line_topic_mix, "sample", "odd")
+def test_raw_line_topic_mix_numbers_every_line_and_groups_lines_by_their_characters(result, shop):
+    def log_likelihood(counts: np.ndarray) -> float:
+        return (counts * np.log(np.where(counts > 0, counts, 1) / counts.sum(1, keepdims=True))).sum() / counts.sum()
+
+    weights, mixes = line_weights(shop), result.to_pandas().set_index("line_id").sort_index()
+    assert mixes.index.tolist() == weights.index.tolist() and mixes["doc_index"].tolist() == list(range(len(mixes)))
+    np.testing.assert_allclose(mixes["total_weight"], weights.sum(axis=1))
+    assert (mixes["top_topic"].isna() == (mixes["total_weight"] == 0)).all()
+    shares = np.stack(mixes["topic_shares"].dropna())
+    np.testing.assert_allclose(shares.sum(1), 1)
+    np.testing.assert_array_equal(shares.argmax(1), mixes["top_topic"].dropna())
+    by_topic = weights.groupby(mixes["top_topic"]).sum().to_numpy()
+    assert len(by_topic) == 3 and log_likelihood(by_topic) >= log_likelihood(by_topic.sum(0, keepdims=True)) + 0.2
 
 
 @runs(models.item_topic_mix, "sample", "odd")
@@ -164,9 +227,9 @@ def test_item_topic_mix_groups_similar_descriptions(result, shop):
 
 
 @runs(recommendations.topic_recommendations, "sample", "odd", "huge")
-def test_topic_recommendations_judge_each_topic_as_brute_force_does(result, shop):
+def test_topic_recommendations_judge_every_member_of_each_topic(result, cases, case, shop):
     rows = result.to_pylist()
-    topics = pd.Series({row[role]: row["top_topic"] for row in rows for role in ("head_id", "item_id")})
+    topics = by_item(models.item_topic_mix(*cases[case]).toArrow())["top_topic"]
     scores = brute_force.similarities(brute_force.text_matrix(shop))
     assert any(row["recommended"] for row in rows)
     assert_same_rows(result, brute_force.judged_candidates(scores, topics, brute_force.segments(shop)))
@@ -208,6 +271,11 @@ def test_approx_similar_items_finds_nearly_all_close_neighbours(result, shop):
     assert n_found >= 0.9 * (best >= 0.5).sum() > 0
 
 
+@runs(similarity.approx_correlated_rows, "sample", "odd", "huge")
+def test_approx_correlated_rows(result, shop):
+    brute_force.assert_good_partners(result.to_pandas(), run_sql(shop, similarity_sql.MOST_CORRELATED_ROWS).to_pandas())
+
+
 @runs(features.hashed_tfidf, "sample", "odd", "huge")
 def test_hashed_weights_equal_the_exact_ones_apart_from_rare_collisions(result, shop):
     hashed = result.to_pandas().explode("terms").rename(columns={"terms": "term"})
@@ -235,14 +303,18 @@ def test_tuning_ranks_the_whole_grid_and_a_higher_bar_never_adds_anything(result
     [
         features.hashed_tfidf,
         files.cluster_categories_from_files,
+        files.raw_line_topic_mix,
         files.recommend_from_files,
         files.topics_from_raw_lines,
         models.category_kmeans_centers,
+        models.cluster_silhouette,
         models.gaussian_mixture,
+        models.hashed_feature_clusters,
         models.kmeans_cost_by_k,
         models.profile_kmeans,
         recommendations.recommend_from_start_centers,
         recommendations.topic_recommendations,
+        similarity.approx_correlated_rows,
         similarity.approx_similar_items,
     ],
 )

@@ -1,19 +1,24 @@
 """Similar documents and correlated rows, against all pairs."""
 
+from pathlib import Path
+
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
-from backshelf.operators import neighbours, signatures
-from backshelf.operators.correlation import correlate_within, most_correlated
+from backshelf.operators import forest, neighbours, signatures
+from backshelf.operators.correlation import correlate_within, correlated_partners, most_correlated
 from backshelf.queries import similarity_sql
+from backshelf.scratch import literal_table
 from backshelf.sources.tables import load_table
 from tests import brute_force
 from tests.support import assert_same_rows, corpus_of, run_sql
 
 
 def all_scores(corpus):
-    weights = corpus.weights().toPandas().pivot(index="item_id", columns="term", values="weight").fillna(0.0)
-    return brute_force.similarities(weights)
+    weights = corpus.positive_weights().toPandas().pivot(index="item_id", columns="term", values="weight")
+    return brute_force.similarities(weights.fillna(0.0))
 
 
 @pytest.mark.parametrize(("min_score", "max_split_terms"), [(0.3, 1000), (0.8, 1000), (1.0, 1000), (0.6, 3)])
@@ -29,26 +34,70 @@ def test_no_similar_pair_is_missed(spark, monkeypatch, min_score, max_split_term
     assert_same_rows([(*sorted([row.item_id, row.other_item_id]), row.score) for row in found.collect()], expected)
 
 
-def test_a_crowd_of_near_copies_gets_its_best_neighbours_without_being_paired_up(spark, monkeypatch):
-    met, score = [], neighbours._Points.score
+@pytest.mark.parametrize(("n_vectors", "n_terms"), [(2000, 100), (40, 1000)])
+def test_signatures_are_made_in_batches_that_do_not_grow_with_the_input(monkeypatch, n_vectors, n_terms):
+    monkeypatch.setattr(signatures, "SLICE_ROWS", 5000)
+    vector = {"point_id": b"", "terms": [*range(n_terms)], "weights": [n_terms**-0.5] * n_terms, "n_rare": 0}
+    batch = pa.record_batch({name: [value] * n_vectors for name, value in vector.items()})
+    filed = list(signatures._file_batches([batch], bar=0.8))
+    assert sum(map(len, filed)) > 10**6
+    assert max(map(len, filed)) <= 5000 and max(part.get_total_buffer_size() for part in filed) < 300_000
+
+
+@pytest.fixture
+def rounds(monkeypatch):
+    """The result of each round of the searches. A round compares each row with a fixed number of others."""
+    results, materialize_with = [], forest.materialize_with
+
+    def recording(rows, **totals):
+        results.append(materialize_with(rows, **totals))
+        return results[-1]
+
+    monkeypatch.setattr(forest, "materialize_with", recording)
+    return results
+
+
+def neighbour_recall(corpus, found) -> float:
+    scores = all_scores(corpus)
+    best = -np.sort(-(scores.to_numpy() - 2 * np.eye(len(scores))), axis=1)[:, :5]
+    bar = np.maximum(best[scores.index.get_indexer(found["item_id"]), -1] - 1e-9, 0.5)
+    return (found["score"] >= bar).sum() / (best >= 0.5).sum()
+
+
+def test_neighbours_that_share_just_over_half_their_words_are_found(spark):
+    dice = np.random.default_rng(0)
+    drawn = [[f"w{word}" for word in dice.choice(5000, 145, replace=False)] for _ in range(500)]
+    corpus = corpus_of(spark, [" ".join(text) for words in drawn for text in (words[:100], words[45:])])
+    assert neighbour_recall(corpus, neighbours.nearest_neighbours(corpus).toPandas()) >= 0.98
+
+
+def test_neighbours_of_long_texts_are_found(spark, cases):
+    texts = pd.read_parquet(Path(cases["sample"][1], "documents.parquet"))["text"]
+    corpus = corpus_of(spark, texts.str.lower().str.findall(r"[^\W_]+").str.join(" ").tolist())
+    assert neighbour_recall(corpus, neighbours.nearest_neighbours(corpus).toPandas()) >= 0.98
+
+
+def test_a_crowd_that_differs_only_in_common_words_is_searched_without_being_paired_up(spark, monkeypatch, rounds):
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 32)
+    dice = np.random.default_rng(0)
+    crowd = [" ".join(["terms of sale apply"] * 30 + [f"w{word}" for word in dice.choice(30, 4)]) for _ in range(3000)]
+    corpus = corpus_of(spark, crowd + [f"own{number // 2}" for number in range(1000)])
+    assert neighbour_recall(corpus, neighbours.nearest_neighbours(corpus).toPandas()) >= 0.9
+    assert len(rounds) * forest.TREES_PER_ROUND * forest.BLOCK_ROWS < len(crowd) / 2
 
-    def recording_score(points, pairs):
-        met.extend(frozenset(map(bytes, pair)) for pair in pairs.select("point_id", "other_point_id").collect())
-        return score(points, pairs)
 
-    def search(n_editions):
-        met.clear()
-        crowd = [f"{'terms of sale apply ' * 9} edition{number // 2}" for number in range(2 * n_editions)]
-        corpus = corpus_of(spark, crowd + [f"own{number // 2}" for number in range(4 * n_editions)])
-        found = neighbours.nearest_neighbours(corpus).where(f"int(item_id) < {len(crowd)}").toPandas()
-        best = np.sort(all_scores(corpus).loc["0"].drop("0"))[::-1][:5]
-        np.testing.assert_allclose(found.pivot(index="item_id", columns="place", values="score"), [best] * len(crowd))
-        return len(met)
+def test_correlated_partners_are_found_with_about_linear_work(spark, monkeypatch, rounds):
+    def search(n_rows: int) -> int:
+        dice = np.random.default_rng(n_rows)
+        vectors = dice.normal(size=(n_rows // 4, 24)).repeat(4, axis=0) + 0.4 * dice.normal(size=(n_rows, 24))
+        vectors[: n_rows // 3] = vectors[0]
+        rows = literal_table(spark, list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+        rounds.clear()
+        brute_force.assert_good_partners(correlated_partners(rows).toPandas(), most_correlated(rows).toPandas())
+        return len(rounds)
 
-    monkeypatch.setattr(neighbours._Points, "score", recording_score)
-    meetings_of_100, meetings_of_200 = search(100), search(200)
-    assert meetings_of_200 <= 2 * meetings_of_100
-    assert len(set(met)) < 200 * 199 / 2 / 3
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 64)
+    assert search(8000) <= 2 * search(1000)
 
 
 def test_correlations_do_not_depend_on_the_size_of_the_blocks(spark, odd_shop):
