@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from backshelf.operators import evaluation, suggestions
+from backshelf.operators.audiences import audience_candidates
 from backshelf.operators.catalog import complete_products, distinct_products, with_shelf
 from backshelf.operators.popularity import BROAD_HEAD, NARROW_HEAD
 from backshelf.plans.recommender import (
@@ -66,6 +67,12 @@ def topic_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommender.judged().select(*PAIR, "top_topic", *OUTCOME, "recommended")
 
 
+def co_rated_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each popular item, the items with an unusually similar set of raters. They need no metadata."""
+    candidates = audience_candidates(load_table(spark, data_dir, "ratings"))
+    return candidates.recommended().select(*PAIR, "segment", "n_shared", "score", "threshold")
+
+
 def top_tail_per_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each popular item's page, its ten best recommendations from the tail."""
     return suggestions.top_tail(recommend_by_shelf(*text_inputs(spark, data_dir), BROAD).recommendations())

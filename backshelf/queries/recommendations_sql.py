@@ -7,6 +7,7 @@ from backshelf.queries.inputs_sql import (
     characters,
     items,
     kept_tokens,
+    profile,
     text_weights,
 )
 
@@ -159,3 +160,16 @@ outcomes AS (
     FROM tests LEFT JOIN hits USING (user_id, item_id) LEFT JOIN profile USING (item_id))
 SELECT segment, count(item_id) AS n_pairs, count(is_hit) AS n_hits, n_hits / nullif(n_pairs, 0) AS hit_rate
 FROM (SELECT unnest(['HEAD', 'TAIL', 'NEW']) AS segment) LEFT JOIN outcomes USING (segment) GROUP BY segment"""
+
+CO_RATED_RECOMMENDATIONS = f"""
+WITH {profile(0.5)},
+audiences AS (
+    SELECT item_id, segment, coalesce(list(DISTINCT user_id) FILTER (user_id IS NOT NULL), []) AS raters
+    FROM profile JOIN ratings USING (item_id) GROUP BY item_id, segment),
+pairs AS (
+    SELECT head.item_id AS head_id, other.item_id, other.segment,
+           len(list_intersect(head.raters, other.raters)) AS n_shared,
+           CASE WHEN n_shared > 0 THEN n_shared / sqrt(len(head.raters) * len(other.raters)) ELSE 0 END AS score
+    FROM audiences head JOIN audiences other ON head.segment = 'HEAD' AND head.item_id <> other.item_id)
+SELECT *, avg(score) OVER own + 0.3 * stddev_pop(score) OVER own AS threshold
+FROM pairs WINDOW own AS (PARTITION BY head_id) QUALIFY score > threshold * (1 + 1e-9)"""
