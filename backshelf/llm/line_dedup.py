@@ -32,21 +32,17 @@ LINES_PER_SHARD = 1_000_000
 SEEN, REPEATED = 1, 2
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, with_record: bool = True) -> DataFrame:
-    """Index the documents in a temporary `LineIndex` and clean them with it; see `LineIndex.clean`.
+def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Index the documents in a temporary `LineIndex` and clean them with it; see `LineIndex.clean`."""
+    return _without_lines(docs, _repeats_within(docs, min_chars))
 
-    Without ``with_record``, only ``text`` changes and no column is added.
-    """
-    spark = docs.sparkSession
-
-    def find_repeats() -> DataFrame:
-        lines = _stored_lines(docs, min_chars)
-        n_shards = max(MIN_SHARDS, size_of(lines).n_rows // LINES_PER_SHARD)
-        index = LineIndex(spark, scratch_path(spark, "line-index"), min_chars, n_shards)
-        index._insert_lines(lines, "all")
-        return index._foreign_lines(lines)
 
-    return _without_lines(docs, materialize_alone(spark, find_repeats), with_record)
+def keep_own_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """`dedup_lines` as a filter: only ``text`` changes, and a document that loses all its words goes."""
+    had_words = unused_name(docs, "had_words")
+    marked = docs.withColumn(had_words, F.col("text").rlike(r"\S"))
+    cleaned = _without_lines(marked, _repeats_within(docs, min_chars), with_record=False)
+    return cleaned.where(F.col("text").rlike(r"\S").eqNullSafe(F.col(had_words))).drop(had_words)
 
 
 def restore_lines(cleaned: DataFrame) -> DataFrame:
@@ -178,6 +174,19 @@ class LineIndex:
         return keys.withColumns({"key_hash": key_hash, "shard": F.pmod(key_hash, F.lit(self.n_shards)).cast("int")})
 
 
+def _repeats_within(docs: DataFrame, min_chars: int) -> DataFrame:
+    spark = docs.sparkSession
+
+    def find_repeats() -> DataFrame:
+        lines = _stored_lines(docs, min_chars)
+        n_shards = max(MIN_SHARDS, size_of(lines).n_rows // LINES_PER_SHARD)
+        index = LineIndex(spark, scratch_path(spark, "line-index"), min_chars, n_shards)
+        index._insert_lines(lines, "all")
+        return index._foreign_lines(lines)
+
+    return materialize_alone(spark, find_repeats)
+
+
 def _pin_settings(spark: SparkSession, folder: str, settings: str) -> None:
     files = FileSystem(spark, folder)
     pinned = files.names(folder)

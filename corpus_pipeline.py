@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from backshelf.llm.decontamination import Decontaminator
 from backshelf.llm.jaccard import JaccardJoin
 from backshelf.llm.labels import toxicity_model
-from backshelf.llm.line_dedup import dedup_lines
+from backshelf.llm.line_dedup import keep_own_lines
 from backshelf.llm.packing import pack_documents
 from backshelf.llm.stages import run_stages
 from backshelf.llm.tables import load_table
@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each repeated line in its first document only, and update ``n_chars``. No document goes."""
-    return dedup_lines(docs, with_record=False).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Leave each repeated line in its first document only, drop those left blank, and update ``n_chars``."""
+    return keep_own_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
