@@ -67,5 +67,7 @@ def map_texts(
         for batch in batches:
             for where, texts in text_slices(batch["text"], max_bytes):
                 yield record_batch(kernel(texts, **{name: batch[name][where] for name in others}), schema)
+            # Workers outlive their tasks, and Arrow would keep its peak memory for as long.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, ddl)

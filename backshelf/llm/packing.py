@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from backshelf.llm.batches import map_texts
 from backshelf.llm.configurations import Configuration, plan_packing
-from backshelf.llm.token_ids import WordCachingEncoder
+from backshelf.llm.token_ids import WordCachingEncoder, token_sizes
 from backshelf.llm.words import places_of, rows_of
 from backshelf.operators.joins import broadcast_if_small
 from backshelf.scratch import literal_table, materialize
@@ -49,7 +49,7 @@ def pack_documents(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A worker keeps its copy of a broadcast between tasks, and with it the words that it has already encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, token_sizes(tokenizer), []))
     pieces = map_texts(
         docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"),
         partial(_cut_into_pieces, shared=shared, capacity=capacity, end_id=end_id),

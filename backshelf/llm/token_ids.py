@@ -1,76 +1,92 @@
-"""Token ids of texts, exactly as a byte-level BPE tokenizer gives them, but encoding each distinct word only once."""
+"""Token ids of texts, exactly as a byte-level BPE tokenizer gives them, but encoding each distinct word only once.
+
+Texts are cut where the tokenizer's own splitting rule always cuts: before a space that precedes a visible character,
+before a line break that follows a visible ASCII character, and between an ASCII letter and a comma or full stop. Any
+other kind of tokenizer gets whole texts.
+"""
 
 from __future__ import annotations
 
 import json
+import re
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from backshelf.llm.words import utf8_bytes
 
-# The words that one worker remembers, about 200 MB of them. When there are more, it starts afresh.
-MAX_REMEMBERED = 1_300_000
-MAX_REMEMBERED_CHARS = 40
+# The memory in which one worker remembers words and their ids. When it is full, the worker starts afresh.
+MAX_REMEMBERED_BYTES = 48 * 2**20
 WORDS_PER_CALL = 500
 # The bytes with which the UTF-8 form of a non-ASCII white space character can start.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
-class WordCachingEncoder:
-    """Cuts texts where the tokenizer's own splitting rule always cuts, and remembers the ids of the parts.
+def token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for, or None unless the tokenizer is plain byte-level BPE."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    settings = json.loads(splitter.__getstate__()) if splitter else {}
+    is_byte_level = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= settings.items()
+    specials_survive = all(
+        re.fullmatch(r"<[\w|/<>]*", token.content, re.ASCII) and not (token.lstrip or token.rstrip) for token in added
+    )
+    if not is_byte_level or not specials_survive or tokenizer.normalizer is not None:
+        return None
+    vocabulary = tokenizer.get_vocab()
+    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
 
-    These places are before a space that precedes a visible character, before a line break that follows a visible
-    ASCII character, and between an ASCII letter and a comma or full stop. A tokenizer that normalises or splits
-    its input in any other way than byte-level BPE gets whole texts.
-    """
+class WordCachingEncoder:
+    """Encodes with a tokenizer and its `token_sizes`. ``remembered`` is a list that may outlive the encoder."""
 
-    def __init__(self, tokenizer: Tokenizer, remembered: dict[str, bytes]):
+    def __init__(self, tokenizer: Tokenizer, sizes: np.ndarray | None, remembered: list[pa.RecordBatch]):
         self._tokenizer = tokenizer
+        self._sizes = sizes
         self._remembered = remembered
-        self._can_cut = self._splits_plainly()
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without special tokens added, and how many belong to each text."""
+        if self._sizes is None:
+            encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+            return np.fromiter(chain.from_iterable(encoded), "<u4"), np.fromiter(map(len, encoded), np.int64)
         data, offsets = utf8_bytes(texts)
+        before, here, after = data[:-2], data[1:-1], data[2:]
+        starts_word = (after > 0x20) & (after != ord("<")) & ~np.isin(after, WIDE_SPACE_LEADS, kind="sort")
+        ends_letters = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._can_cut:
-            before, here, after = data[:-2], data[1:-1], data[2:]
-            starts_word = (after > 0x20) & (after != ord("<")) & ~np.isin(after, WIDE_SPACE_LEADS, kind="sort")
-            ends_letters = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
-            is_cut[1:-2] = (
-                (here == ord(" ")) & starts_word
-                | (here == ord("\n")) & (before > 0x20) & (before < 0x7F)
-                | ((here == ord(",")) | (here == ord("."))) & ends_letters
-            )
+        is_cut[1:-2] = (
+            (here == ord(" ")) & starts_word
+            | (here == ord("\n")) & (before > 0x20) & (before < 0x7F)
+            | ((here == ord(",")) | (here == ord("."))) & ends_letters
+        )
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        parts = parts.dictionary_encode()
-        ids, ends = utf8_bytes(self._ids_of(parts.dictionary.to_numpy(zero_copy_only=False)).take(parts.indices))
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        words = words.dictionary_encode()
+        ids, ends = utf8_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view("<u4"), np.diff(ends[np.searchsorted(cuts, offsets)]) // 4
 
-    def _ids_of(self, words: np.ndarray) -> pa.LargeBinaryArray:
-        if len(self._remembered) > MAX_REMEMBERED:
+    def _ids_of(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The packed ids of distinct words. Arrow holds the remembered ones in a fraction of a dict's memory."""
+        if sum(batch.nbytes for batch in self._remembered) > MAX_REMEMBERED_BYTES:
             self._remembered.clear()
-        packed = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            places = unknown[first : first + WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(words[places].tolist(), add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                packed[place] = np.array(encoding.ids, "<u4").tobytes()
-                if len(words[place]) <= MAX_REMEMBERED_CHARS:
-                    self._remembered[words[place]] = packed[place]
-        return pa.array(packed, pa.large_binary())
+        known = pa.Table.from_batches(self._remembered, pa.schema({"word": words.type, "ids": pa.large_binary()}))
+        place = pc.index_in(known["word"], words)
+        found = place.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        unknown = words.take(missing)
+        self._remembered.append(pa.record_batch({"word": unknown, "ids": self._tokenized(unknown)}))
+        ids = pa.concat_arrays([*known["ids"].filter(place.is_valid()).chunks, self._remembered[-1]["ids"]])
+        return ids.take(np.argsort(np.append(found, missing)))
 
-    def _splits_plainly(self) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
-        settings = json.loads(splitter.__getstate__()) if splitter else {}
-        is_byte_level = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= settings.items()
-        specials_survive = all(
-            token.content.startswith("<") and not (set(token.content) & set(" \n,.") or token.lstrip or token.rstrip)
-            for token in self._tokenizer.get_added_tokens_decoder().values()
-        )
-        return is_byte_level and specials_survive and self._tokenizer.normalizer is None
+    def _tokenized(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """Many words are encoded as one sequence, which is then cut where the tokens' bytes add up to a word's end."""
+        calls = (words[first : first + WORDS_PER_CALL].to_pylist() for first in range(0, len(words), WORDS_PER_CALL))
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([some])[0].ids for some in calls), "<u4")
+        ends = np.searchsorted(np.cumsum(self._sizes[ids]), utf8_bytes(words).offsets, "right")
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(4 * ends), pa.py_buffer(ids)])
