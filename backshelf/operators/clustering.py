@@ -26,7 +26,8 @@ from backshelf.operators.kmeans import (
     fit_kmeans,
     refine_centers,
 )
-from backshelf.operators.tfidf import Corpus, parts_for
+from backshelf.operators.partial_sums import parts_for
+from backshelf.operators.tfidf import Corpus
 from backshelf.scratch import literal_table, materialize
 
 CATEGORY_CLUSTERS = 5

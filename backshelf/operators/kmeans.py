@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from backshelf.functions.numeric import RELATIVE_TOLERANCE, sum_of_squares
 from backshelf.operators.center_matrix import NEGLIGIBLE_DISTANCE, CenterMatrix
 from backshelf.operators.joins import fits_broadcast, spread_join
+from backshelf.operators.partial_sums import batches_in, gather_sums
 from backshelf.operators.seeding import seed_centers
 from backshelf.operators.sparse_rows import SparseRows
 from backshelf.scratch import literal_table, materialize, materialize_alone, materialize_with, size_of
@@ -117,7 +118,8 @@ def refine_centers(
     if max_iterations and size_of(points).n_rows and size_of(start).n_rows:
         matrix = CenterMatrix.from_rows(start.toArrow()) if fits_broadcast(start) else None
         if matrix and fits_broadcast(vocabulary, copies=matrix.k):
-            matrix, n_iterations = _iterate_with_sent_centers(points, matrix, max_iterations)
+            has_few_totals = fits_broadcast(vocabulary, copies=matrix.k * batches_in(points))
+            matrix, n_iterations = _iterate_with_sent_centers(points, matrix, max_iterations, has_few_totals)
             schema = start.select("cluster_id", "term", "weight").schema.toDDL()
             centers = literal_table(points.sparkSession, matrix.to_rows(), schema)
         else:
@@ -166,13 +168,12 @@ def _iterate_with_joined_centers(points: DataFrame, centers: DataFrame, max_iter
 
 
 def _iterate_with_sent_centers(
-    points: DataFrame, centers: CenterMatrix, max_iterations: int
+    points: DataFrame, centers: CenterMatrix, max_iterations: int, has_few_totals: bool
 ) -> tuple[CenterMatrix, int]:
     vectors = points.select("copies", "terms", "weights")
     for iteration in range(1, max_iterations + 1):
         batch_totals = vectors.mapInArrow(partial(_totals_by_batch, centers=centers), CENTERS_SCHEMA)
-        totals = batch_totals.groupBy("cluster_id", "term").agg(F.expr("sum(weight) AS weight"))
-        centers, shift = centers.moved(totals.toArrow())
+        centers, shift = centers.moved(gather_sums(batch_totals, ["cluster_id", "term"], has_few_totals))
         if shift <= SETTLED_SHIFT:
             return centers, iteration
     return centers, max_iterations

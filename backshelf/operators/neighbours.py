@@ -18,9 +18,10 @@ from backshelf.functions.numeric import fingerprint, sum_of_squares, without_noi
 from backshelf.operators.forest import binary_keys, search_forest
 from backshelf.operators.joins import spread_join
 from backshelf.operators.ordering import top_per_group
+from backshelf.operators.partial_sums import parts_for
 from backshelf.operators.signatures import BEST_CASE, signatures
 from backshelf.operators.sparse_rows import SparseRows
-from backshelf.operators.tfidf import Corpus, parts_for
+from backshelf.operators.tfidf import Corpus
 from backshelf.scratch import materialize
 
 # Bounds are lowered by this much so that rounding can never rule out a pair that belongs in the result.
@@ -165,8 +166,3 @@ def _best_documents(points: _Points, scored: DataFrame, k: int) -> DataFrame:
 
 def _as_other(rows: DataFrame, *unchanged: str) -> DataFrame:
     return rows.toDF(*(name if name in unchanged else f"other_{name}" for name in rows.columns))
-
-
-def _both_ways(scored: DataFrame) -> DataFrame:
-    both = "stack(2, point_id, other_point_id, other_point_id, point_id) AS (one, other)"
-    return scored.selectExpr(both, "score").toDF("point_id", "other_point_id", "score")

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 from backshelf.functions.numeric import fingerprint, sum_of_squares
 from backshelf.operators.joins import fits_broadcast, salted_join
 from backshelf.operators.ordering import with_position
+from backshelf.operators.partial_sums import parts_for
 from backshelf.scratch import materialize, size_of
 
 MIN_DOC_FREQ = 2
@@ -25,8 +26,6 @@ HASH_SLOTS = 2**20
 # A term is common if it has over a millionth of all rows, so there cannot be more common terms than this.
 MAX_COMMON_TERMS = 1_000_000
 IDF_SCHEMA = "term string, df bigint, occurrences bigint, n_docs bigint, idf double"
-# Vectors that a model passes over many times are stored in at least one part per core, of at most this many rows.
-VECTORS_PER_PART = 100_000
 
 # How documents are cut into terms: an array expression, or a function that adds the array ``terms`` to them.
 Terms = Column | Callable[[DataFrame], DataFrame]
@@ -190,23 +189,15 @@ class Corpus:
         return self.documents.select(self.key, *self.attributes, fingerprint("terms").alias("point_id"))
 
     def points(self) -> DataFrame:
-        """`vectors` with one row per distinct bag of terms: ``point_id`` and the ``copies`` that it stands for.
-
-        The rows are dealt over all cores, because their few bytes say little about the work of iterating on them.
-        """
+        """`vectors` of the distinct bags of terms, dealt over all cores, with ``point_id`` and their ``copies``."""
         bags = self.documents.groupBy("terms").agg(F.expr("count(*) AS copies"))
-        points = Corpus(bags.withColumn("point_id", fingerprint("terms")), self.lookup, "point_id")
-        return points.vectors("copies").repartition(parts_for(self.documents), "point_id")
+        dealt = bags.withColumn("point_id", fingerprint("terms")).repartition(parts_for(self.documents), "point_id")
+        return Corpus(dealt, self.lookup, "point_id").vectors("copies")
 
     def _with_factors(self, term_counts: DataFrame, how: str) -> DataFrame:
         return self.lookup.join(term_counts, how, self.key, where="idf > 0")
 
 
-def parts_for(vectors: DataFrame) -> int:
-    """Into how many parts to deal this many vectors for an iterative model."""
-    return max(vectors.sparkSession.sparkContext.defaultParallelism, size_of(vectors).n_rows // VECTORS_PER_PART)
-
-
 def numbered_vocabulary(idf: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
     """The terms that reach the floor, with an ``index`` from 0 by falling ``df`` and then by code point."""
     terms = idf.where(f"df >= {min_doc_freq}").select("term", "df", "idf")

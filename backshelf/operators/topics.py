@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from backshelf.operators.joins import fits_broadcast, spread_join
+from backshelf.operators.partial_sums import batches_in, gather_sums
 from backshelf.operators.sparse_rows import SparseRows
 from backshelf.operators.tfidf import Corpus
 from backshelf.scratch import literal_table, materialize, materialize_with, size_of
@@ -85,7 +86,7 @@ def fit_topics(corpus: Corpus, k: int = N_TOPICS, n_iterations: int = N_ITERATIO
     vectors, totals = materialize_with(corpus.points(), n_entries="coalesce(sum(size(terms) + 1), 1)")
     inference = _Inference(k, size_of(vocabulary).n_rows, seed)
     if fits_broadcast(vocabulary, copies=k):
-        counts = _SentCounts(vectors, inference)
+        counts = _SentCounts(vectors, inference, fits_broadcast(vocabulary, copies=k * batches_in(vectors)))
     else:
         counts = _ShuffledCounts(vectors, inference, math.ceil(totals["n_entries"] / MAX_BLOCK_ENTRIES))
     for _ in range(n_iterations):
@@ -96,8 +97,9 @@ def fit_topics(corpus: Corpus, k: int = N_TOPICS, n_iterations: int = N_ITERATIO
 class _SentCounts:
     """Counts that every task receives whole, so that the documents never move."""
 
-    def __init__(self, vectors: DataFrame, inference: _Inference):
+    def __init__(self, vectors: DataFrame, inference: _Inference, has_few_shares: bool):
         self._vectors = vectors
+        self._has_few_shares = has_few_shares
         self._inference = inference
         self._counts = pa.table({})
 
@@ -112,7 +114,7 @@ class _SentCounts:
 
     def iterate(self) -> None:
         shares = self.map_documents(self._inference.shares, self._inference.counts_schema)
-        self._counts = shares.groupBy("term").sum().toArrow().rename_columns(shares.columns)
+        self._counts = gather_sums(shares, ["term"], self._has_few_shares)
 
     def table(self) -> DataFrame:
         return self._vectors.sparkSession.createDataFrame(self._counts)
