@@ -1,5 +1,6 @@
 """The training-data queries on the sample tables."""
 
+import json
 import re
 from html import unescape
 from zlib import crc32
@@ -8,6 +9,7 @@ import pandas as pd
 import pytest
 
 from backshelf.llm import queries, queries_sql
+from backshelf.llm.__main__ import main
 from tests.llm.support import run_sql
 from tests.support import assert_same_rows, runs
 
@@ -88,3 +90,11 @@ def test_every_document_is_packed_with_little_waste(result, shop):
     ends = pieces.groupby("sequence_id").length.cumsum()
     assert (ends == pieces.offset + pieces.length).all() and ends.max() == 2048
     assert pieces.sequence_id.nunique() <= pieces.length.sum() / 2048 * 1.01
+
+
+def test_the_command_line_writes_a_result(cases, tmp_path, capsys):
+    _, shop = cases["sample"]
+    main(["rendered_pages", shop, str(tmp_path)])
+    n_pages = len(table(shop, "pages"))
+    assert json.loads(capsys.readouterr().out) == {"n_rows": n_pages}
+    assert len(pd.read_parquet(tmp_path / "rendered_pages")) == n_pages
