@@ -19,7 +19,6 @@ from backshelf.llm.words import (
     code_points,
     folded_words,
     mix,
-    rows_of,
     spaced_words,
     starts_run,
     window_hashes,
@@ -33,6 +32,7 @@ N_SLOTS = 2**SLOT_BITS
 STEM_LENGTHS = (5, 7)
 # Added to a text's number of features before scaling, so that one word of a tiny text cannot outweigh everything.
 LENGTH_PRIOR = 50
+SAMPLE_PARTS = 16
 
 
 class Features(NamedTuple):
@@ -129,10 +129,10 @@ def collect_features(
         return lists(slots, lengths), lists(values, lengths)
 
     sampled = docs.select("doc_id", "text").join(broadcast_if_small(materialize(sample)), "doc_id")
-    texts = sampled.groupBy("label", "doc_id").agg(F.min("text").alias("text"))
+    by_document = sampled.repartition(SAMPLE_PARTS, "doc_id").groupBy("label", "doc_id")
+    texts = by_document.agg(F.min("text").alias("text")).sortWithinPartitions("label", "doc_id")
     table = with_text_columns(texts, listed, "slots array<int>, values array<float>").drop("text").toArrow()
-    table = table.sort_by([("label", "ascending"), ("doc_id", "ascending")])
-    row = rows_of(pc.list_value_length(table["slots"]).to_numpy())
+    row = np.repeat(np.arange(table.num_rows, dtype=np.int32), pc.list_value_length(table["slots"]).to_numpy())
     slot, value = (pc.list_flatten(table[name]).to_numpy() for name in ("slots", "values"))
     return Features(table.num_rows, row, slot, value), table["label"].to_numpy()
 
