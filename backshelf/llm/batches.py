@@ -9,13 +9,16 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # The arrays that a kernel derives from this much text still fit a processor's cache.
 SLICE_BYTES = 2**19
+# Executor and worker each hold a few copies of a batch outside the heap, and Spark would send up to 64 MiB at once.
+BATCH_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -36,12 +39,19 @@ def lists(values: Any, lengths: np.ndarray) -> pa.ListArray:
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.LargeStringArray]]:
     """Consecutive runs of whole texts, about ``max_bytes`` each, with their positions. Nulls become empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
-    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
-    cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
+    sizes = pc.binary_length(texts).to_numpy() + 1
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(start, end), texts[start:end]
 
 
+def text_for_python(rows: DataFrame, source: str = "text") -> Column:
+    """The column as valid UTF-8. This also limits the session's Arrow batches, unless it has chosen a size itself."""
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return F.make_valid_utf8(F.col(source).cast("string"))
+
+
 def with_text_columns(
     rows: DataFrame, kernel: Callable[[pa.LargeStringArray], Sequence[Any]], ddl: str, source: str = "text"
 ) -> DataFrame:
@@ -52,7 +62,7 @@ def with_text_columns(
         parts = [record_batch(kernel(part), schema).to_struct_array() for _, part in text_slices(texts)]
         return pa.concat_arrays(parts)
 
-    result = F.arrow_udf(run, StructType.fromDDL(ddl))(F.col(source).cast("string"))
+    result = F.arrow_udf(run, StructType.fromDDL(ddl))(text_for_python(rows, source))
     return rows.withColumns({name: result[name] for name in schema.names})
 
 
@@ -70,4 +80,4 @@ def map_texts(
             # Workers outlive their tasks, and Arrow would keep its peak memory for as long.
             pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(run, ddl)
+    return rows.withColumn("text", text_for_python(rows)).mapInArrow(run, ddl)

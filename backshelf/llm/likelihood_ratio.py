@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backshelf.llm.batches import text_slices, with_text_columns
+from backshelf.llm.batches import text_for_python, text_slices, with_text_columns
 from backshelf.llm.text_statistics import with_text_statistics
 from backshelf.llm.words import GOLDEN, code_points, rows_of, spaced_words, window_hashes
 
@@ -73,7 +73,7 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
                 totals += np.bincount(_ngram_buckets(texts)[1], minlength=N_BUCKETS)
         yield pa.record_batch({"bucket": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    partial = docs.selectExpr("string(text) AS text").mapInArrow(count, "bucket bigint, n bigint")
+    partial = docs.select(text_for_python(docs).alias("text")).mapInArrow(count, "bucket bigint, n bigint")
     summed = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(summed["bucket"].to_numpy(), summed["n"].to_numpy(), N_BUCKETS)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from backshelf.llm.batches import map_texts
+from backshelf.llm.batches import BATCH_BYTES, map_texts
 from backshelf.llm.configurations import Configuration, plan_packing
 from backshelf.llm.token_ids import WordCachingEncoder, token_sizes
 from backshelf.llm.words import places_of, rows_of
@@ -27,8 +27,6 @@ from backshelf.operators.joins import broadcast_if_small
 from backshelf.scratch import literal_table, materialize
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# Each distinct word is looked up once per this much text.
-BLOCK_BYTES = 4 * 2**20
 
 
 def pack_documents(
@@ -51,10 +49,10 @@ def pack_documents(
     # A worker keeps its copy of a broadcast between tasks, and with it the words that it has already encoded.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, token_sizes(tokenizer), []))
     pieces = map_texts(
-        docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"),
+        docs.selectExpr("bigint(doc_id) AS doc_id", "text"),
         partial(_cut_into_pieces, shared=shared, capacity=capacity, end_id=end_id),
         "doc_id bigint, piece int, start bigint, length bigint, token_ids binary",
-        BLOCK_BYTES,
+        BATCH_BYTES,
     )
     return place_pieces(pieces, capacity)
 
@@ -111,6 +109,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _cut_into_pieces(texts: pa.Array, doc_id: pa.Array, shared: Broadcast, capacity: int, end_id: int) -> tuple:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     ids, n_ids = WordCachingEncoder(*shared.value).encode(texts)
     ids = np.insert(ids, np.cumsum(n_ids), end_id)
     n_pieces, first_length = n_ids // capacity + 1, n_ids % capacity + 1

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backshelf.llm.batches import lists, map_texts, text_slices, with_text_columns
+from backshelf.llm.batches import BATCH_BYTES, lists, map_texts, text_slices, with_text_columns
 from backshelf.llm.words import mix, spaced_words, starts_run, utf8_bytes, window_hashes
 from backshelf.operators.joins import spread_join
 from backshelf.scratch import materialize
@@ -24,8 +24,6 @@ from backshelf.scratch import materialize
 HASH_BITS = 57
 MIN_RANGES = 64
 SHINGLES_PER_RANGE = 2_000_000
-# Shingles are combined over this much text before they are shuffled.
-BLOCK_BYTES = 4 * 2**20
 # Stands for the holder of a shingle that several sets have.
 SEVERAL = 0
 
@@ -45,12 +43,12 @@ def private_shingle_counts(docs: DataFrame, width: int, total_shingles: int) ->
     """For each ``set_id``, a tight lower bound ``n_private`` on its shingles that no other set has.
 
     This is the one step that moves every shingle, so they travel in packed arrays of 32-bit marks, dealt into hash
-    ranges of bounded size. Marks that collide only lower the bound. A block of texts sends each shingle once, so a
+    ranges of bounded size. Marks that collide only lower the bound. A batch of texts sends each shingle once, so a
     frequent one burdens no range.
     """
     n_ranges = max(MIN_RANGES, total_shingles // SHINGLES_PER_RANGE)
     deal = partial(_deal_shingles, width=width, n_ranges=n_ranges)
-    parcels = map_texts(docs.select("text"), deal, "hash_range bigint, marks binary, holders binary", BLOCK_BYTES)
+    parcels = map_texts(docs.select("text"), deal, "hash_range bigint, marks binary, holders binary", BATCH_BYTES)
     counts = parcels.groupBy("hash_range").applyInArrow(_count_private, "set_id bigint, n_private bigint")
     return counts.groupBy("set_id").agg(F.sum("n_private").alias("n_private"))
 

@@ -20,7 +20,8 @@ from tokenizers import Tokenizer
 from backshelf.llm.words import utf8_bytes
 
 # The memory in which one worker remembers words and their ids. When it is full, the worker starts afresh.
-MAX_REMEMBERED_BYTES = 48 * 2**20
+MAX_REMEMBERED_BYTES = 40 * 2**20
+REMEMBERED = pa.schema({"word": pa.string(), "ids": pa.binary()})
 WORDS_PER_CALL = 500
 # The bytes with which the UTF-8 form of a non-ASCII white space character can start.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -54,17 +55,7 @@ class WordCachingEncoder:
             encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(encoded), "<u4"), np.fromiter(map(len, encoded), np.int64)
         data, offsets = utf8_bytes(texts)
-        before, here, after = data[:-2], data[1:-1], data[2:]
-        starts_word = (after > 0x20) & (after != ord("<")) & ~np.isin(after, WIDE_SPACE_LEADS, kind="sort")
-        ends_letters = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-2] = (
-            (here == ord(" ")) & starts_word
-            | (here == ord("\n")) & (before > 0x20) & (before < 0x7F)
-            | ((here == ord(",")) | (here == ord("."))) & ends_letters
-        )
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _safe_cuts(data, offsets)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
         ids, ends = utf8_bytes(self._ids_of(words.dictionary).take(words.indices))
@@ -74,14 +65,14 @@ class WordCachingEncoder:
         """The packed ids of distinct words. Arrow holds the remembered ones in a fraction of a dict's memory."""
         if sum(batch.nbytes for batch in self._remembered) > MAX_REMEMBERED_BYTES:
             self._remembered.clear()
-        known = pa.Table.from_batches(self._remembered, pa.schema({"word": words.type, "ids": pa.large_binary()}))
-        place = pc.index_in(known["word"], words)
+        known = pa.Table.from_batches(self._remembered, REMEMBERED)
+        place = pc.index_in(known["word"], words.cast(pa.string()))
         found = place.drop_null().to_numpy()
         missing = np.delete(np.arange(len(words)), found)
         unknown = words.take(missing)
-        self._remembered.append(pa.record_batch({"word": unknown, "ids": self._tokenized(unknown)}))
+        self._remembered.append(pa.record_batch({"word": unknown, "ids": self._tokenized(unknown)}).cast(REMEMBERED))
         ids = pa.concat_arrays([*known["ids"].filter(place.is_valid()).chunks, self._remembered[-1]["ids"]])
-        return ids.take(np.argsort(np.append(found, missing)))
+        return ids.take(np.argsort(np.append(found, missing))).cast(pa.large_binary())
 
     def _tokenized(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
         """Many words are encoded as one sequence, which is then cut where the tokens' bytes add up to a word's end."""
@@ -90,3 +81,15 @@ class WordCachingEncoder:
         ids = np.fromiter(chain.from_iterable(encode([some])[0].ids for some in calls), "<u4")
         ends = np.searchsorted(np.cumsum(self._sizes[ids]), utf8_bytes(words).offsets, "right")
         return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(4 * ends), pa.py_buffer(ids)])
+
+
+def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    before, here, after = data[:-2], data[1:-1], data[2:]
+    starts_word = (after > 0x20) & (after != ord("<")) & ~np.isin(after, WIDE_SPACE_LEADS, kind="sort")
+    ends_letters = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (here == ord(" ")) & starts_word
+    is_cut[1:-2] |= (here == ord("\n")) & (before > 0x20) & (before < 0x7F)
+    is_cut[1:-2] |= ((here == ord(",")) | (here == ord("."))) & ends_letters
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from backshelf.llm.batches import text_slices
+from backshelf.llm.batches import text_slices, with_text_columns
 from backshelf.llm.words import code_points, folded_words, spaced_words, utf8_bytes, window_hashes
 
 TEXTS = st.lists(st.text("ab É\n\t\0😀", max_size=40), max_size=6)
@@ -48,4 +48,11 @@ def test_slices_hold_whole_texts_and_stay_small():
     texts = ["x" * length for length in np.random.default_rng(0).integers(0, 50, 200)] + ["y" * 1000, None]
     slices = [part.to_pylist() for _, part in text_slices(pa.array(texts), max_bytes=100)]
     assert sum(slices, []) == [text or "" for text in texts]
-    assert all(sum(map(len, part[1:])) <= 100 for part in slices)
+    assert all(sum(map(len, part[:-1])) <= 100 for part in slices)
+
+
+def test_broken_utf8_reaches_a_kernel_as_replacement_characters(spark):
+    # The middle byte is corrupted on purpose.
+    broken = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
+    measured = with_text_columns(broken, lambda texts: [np.diff(code_points(texts).offsets)], "n_chars bigint")
+    assert measured.select("n_chars").first().n_chars == 3
