@@ -76,12 +76,12 @@ def prefix_examples(
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The result has ``conv_id``,
     the example's ``n_turns``, its formatted ``text``, and the loss mask as the code points from ``loss_start`` up to
-    ``loss_end``. With ``keep_unanswered``, a conversation that does not end in a reply also gives one example of all
-    its turns with an empty mask, so that every turn is in the output.
+    ``loss_end``. ``is_complete`` marks an example that holds its whole conversation. With ``keep_unanswered``, one that
+    does not end in a reply gets such an example too, with an empty mask, so that every turn is in the output.
 
     A null role or text is empty. Null turn numbers come last, ties are ordered by role and text, and a repeated row
-    is a repeated turn. Rows without ``conv_id`` form one conversation. Nothing is cut, however long, and an empty
-    table gives no examples.
+    is a repeated turn. Rows without ``conv_id`` form one conversation. Nothing is cut: an example is one row, so a
+    conversation must fit in one. An empty table gives no examples.
     """
 
     def formatted(turn: Column) -> Column:
@@ -95,14 +95,14 @@ def prefix_examples(
     spread = parts.where("first_turn = 1").union(parts.where("first_turn > 1").repartition("conv_id", "first_turn"))
 
     last = F.element_at("turns", F.col("n_turns"))
-    is_reply = last["role"].eqNullSafe(trained_role)
-    prefixes = spread.withColumn("n_turns", F.expr("explode(sequence(first_turn, size(turns)))")).where(
-        is_reply | (F.lit(keep_unanswered) & F.expr("n_turns = n_all"))
-    )
+    is_reply, is_complete = last["role"].eqNullSafe(trained_role), F.expr("n_turns = n_all")
+    all_prefixes = spread.withColumn("n_turns", F.expr("explode(sequence(first_turn, size(turns)))"))
+    prefixes = all_prefixes.where(is_reply | is_complete if keep_unanswered else is_reply)
     reply_chars = F.length(F.substring_index(last["formatted"], template.text_start, -1)) - len(template.turn_end)
     examples = prefixes.select(
         "conv_id",
         "n_turns",
+        is_complete.alias("is_complete"),
         F.array_join(F.slice("turns.formatted", 1, F.col("n_turns")), "").alias("text"),
         F.when(is_reply, reply_chars).otherwise(0).alias("loss_chars"),
     )
@@ -113,15 +113,16 @@ def prefix_examples(
 def conversation_digests(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Audit examples by reading them back, with one row per conversation.
 
-    ``n_turns`` and ``turns_sha256`` describe the turns parsed from its longest example, each as a line of role and a
+    ``n_turns`` and ``turns_sha256`` describe the turns parsed from its complete example, each as a line of role and a
     line of text. ``loss_chars`` and ``loss_sha256`` describe the unescaped text under all its masks, in order.
     ``formatted_chars`` is the length of its ``n_examples`` examples together.
     """
     masked = F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = examples.withColumn("turns", template.parse(F.col("text"))).select(
+    read_back = examples.withColumn("turns", F.when(F.col("is_complete"), template.parse(F.col("text")))).select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
+        "n_turns",
+        F.array_size("turns").cast("bigint").alias("n_parsed"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         template.unescape(masked).alias("trained"),
         F.length("text").alias("n_chars"),
@@ -129,14 +130,16 @@ def conversation_digests(examples: DataFrame, template: ChatTemplate = DEFAULT_T
     return (
         read_back.groupBy("conv_id")
         .agg(
-            F.max(F.struct("n_turns", "turns_sha256")).alias("longest"),
+            F.max("n_parsed").alias("n_turns"),
+            F.max("turns_sha256").alias("turns_sha256"),
             F.expr("array_join(sort_array(collect_list(struct(n_turns, trained))).trained, '') AS trained"),
             F.sum("n_chars").alias("formatted_chars"),
             F.count("*").alias("n_examples"),
         )
         .selectExpr(
             "conv_id",
-            "longest.*",
+            "n_turns",
+            "turns_sha256",
             "bigint(length(trained)) AS loss_chars",
             "sha2(trained, 256) AS loss_sha256",
             "formatted_chars",
