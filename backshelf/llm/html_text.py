@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from backshelf.llm.batches import with_text_columns
-from backshelf.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, build_tree
+from backshelf.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, TABLE_FRAME, Element, build_tree
 
 # Elements whose content a browser does not show, and blocks that it sets off by a margin.
 INVISIBLE = frozenset(
@@ -31,6 +31,8 @@ COLUMN_GAP = 2
 MAX_COLUMN_WIDTH = 80
 MAX_PADDING = 240
 MAX_SPAN = 100
+# Each table copies the text of those inside it, so tables nested deeper than this are laid out as plain blocks.
+MAX_TABLE_DEPTH = 12
 
 
 def render_pages(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -141,17 +143,20 @@ class _Context(NamedTuple):
     is_preformatted: bool = False
     numbering: _Numbering | None = None
     table: list[list[_Cell]] | None = None
+    table_depth: int = 0
 
 
 def _lay_out(element: Element, outer: _Context) -> Iterator[Iterator]:
     """Write an element to its flow, yielding the layout of each child element when its turn comes."""
     tag, attributes, flow = element.tag, element.attributes, outer.flow
+    if outer.table_depth == MAX_TABLE_DEPTH and (tag in TABLE_FRAME or tag in CELLS):
+        tag = "div"
     style = dict(DECLARATION.findall(attributes["style"].lower())) if "style" in attributes else {}
     is_closed = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
     display = style.get("display", "none" if is_closed else "block" if tag in ON_OWN_LINES else "inline")
     if tag in INVISIBLE or display == "none":
         return
-    inner = _inner_context(element, style, outer)
+    inner = _inner_context(element, tag, style, outer)
     is_block = not display.startswith(("inline", "contents"))
     has_margin = tag in PARAGRAPHS and not (tag in LISTS and outer.numbering)
     indent, marker = flow.indent, flow.marker
@@ -186,16 +191,16 @@ def _lay_out(element: Element, outer: _Context) -> Iterator[Iterator]:
         flow.indent, flow.marker = indent, flow.marker and marker
 
 
-def _inner_context(element: Element, style: dict[str, str], context: _Context) -> _Context:
+def _inner_context(element: Element, tag: str, style: dict[str, str], context: _Context) -> _Context:
     if "visibility" in style:
         context = context._replace(is_visible=style["visibility"] not in ("hidden", "collapse"))
-    if element.tag in PREFORMATTED or "white-space" in style:
+    if tag in PREFORMATTED or "white-space" in style:
         context = context._replace(is_preformatted=style.get("white-space", "pre").startswith(("pre", "break")))
-    if element.tag in LISTS:
+    if tag in LISTS:
         return context._replace(numbering=_Numbering(element))
-    if element.tag in CELLS:
-        return context._replace(flow=_Flow(), numbering=None)
-    return context._replace(table=[]) if element.tag == "table" else context
+    if tag in CELLS:
+        return context._replace(flow=_Flow(), numbering=None, table_depth=context.table_depth + 1)
+    return context._replace(table=[]) if tag == "table" else context
 
 
 def _shown_children(element: Element) -> list[Element | str]:
