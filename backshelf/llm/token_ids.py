@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from backshelf.llm.words import utf8_bytes
 
-# The memory in which one worker remembers words and their ids. When it is full, the worker starts afresh.
+# The memory in which one worker remembers words and their ids.
 MAX_REMEMBERED_BYTES = 40 * 2**20
 REMEMBERED = pa.schema({"word": pa.string(), "ids": pa.binary()})
 WORDS_PER_CALL = 500
@@ -63,8 +63,9 @@ class WordCachingEncoder:
 
     def _ids_of(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
         """The packed ids of distinct words. Arrow holds the remembered ones in a fraction of a dict's memory."""
-        if sum(batch.nbytes for batch in self._remembered) > MAX_REMEMBERED_BYTES:
-            self._remembered.clear()
+        while sum(batch.nbytes for batch in self._remembered) > MAX_REMEMBERED_BYTES:
+            # The later a word was first met, the rarer it tends to be.
+            self._remembered.pop()
         known = pa.Table.from_batches(self._remembered, REMEMBERED)
         place = pc.index_in(known["word"], words.cast(pa.string()))
         found = place.drop_null().to_numpy()
