@@ -33,6 +33,7 @@ STEM_LENGTHS = (5, 7)
 # Added to a text's number of features before scaling, so that one word of a tiny text cannot outweigh everything.
 LENGTH_PRIOR = 50
 SAMPLE_PARTS = 16
+ENTRIES_PER_STEP = 2**20
 
 
 class Features(NamedTuple):
@@ -86,7 +87,12 @@ def word_features(texts: pa.Array) -> Features:
         rows.append(words.row[longer])
         hashes.append(text.hashes(words.start[longer], words.start[longer] + length) + 1)
     row, slot, count = _counted(np.concatenate(rows), np.concatenate(hashes))
-    return Features(len(texts), row, slot, (1 + np.log(count)) / np.sqrt(np.bincount(row)[row] + LENGTH_PRIOR))
+    return Features(len(texts), row, slot, (1 + np.log(count)) / _length_scales(row)[row])
+
+
+def damped_counts(features: Features) -> np.ndarray:
+    """The values of `word_features` before they were scaled to their text's length."""
+    return features.value * _length_scales(features.row).astype(features.value.dtype)[features.row]
 
 
 def shape_features(texts: pa.Array) -> Features:
@@ -138,15 +144,20 @@ def collect_features(
 
 
 def telling_slots(
-    features: Features, label: np.ndarray, n_labels: int, min_evidence: float
+    features: Features, label: np.ndarray, n_labels: int, min_evidence: float, mentions: np.ndarray | float = 1.0
 ) -> tuple[np.ndarray, np.ndarray]:
     """The slots of several texts whose use depends on the label, by a G statistic above ``min_evidence``.
 
-    Also returns, per label and slot, how many times as often it occurs there as chance would have it.
+    Each entry of ``features`` counts as that many ``mentions``. Also returns, per label and slot, how many times as
+    often it occurs there as chance would have it.
     """
     slots = np.flatnonzero(np.bincount(features.slot) > 1)
-    by_label = (features.slot[(label == each)[features.row]] for each in range(n_labels))
-    observed = np.array([np.bincount(used, minlength=N_SLOTS)[slots] for used in by_label])
+    mentions, totals = np.broadcast_to(mentions, features.slot.shape), np.zeros(n_labels * N_SLOTS)
+    first_cell = label.astype(np.int64) * N_SLOTS
+    for first in range(0, len(mentions), ENTRIES_PER_STEP):
+        part = slice(first, first + ENTRIES_PER_STEP)
+        np.add.at(totals, first_cell[features.row[part]] + features.slot[part], mentions[part].astype(float))
+    observed = totals.reshape(n_labels, N_SLOTS)[:, slots]
     expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / max(observed.sum(), 1)
     lift = np.divide(observed, expected, out=np.zeros(observed.shape), where=observed > 0)
     is_telling = 2 * (observed * np.log(np.where(observed > 0, lift, 1))).sum(axis=0) > min_evidence
@@ -158,6 +169,10 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margin)
 
 
+def _length_scales(row: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.bincount(row) + LENGTH_PRIOR)
+
+
 def _counted(row: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     cells, count = np.unique(row << SLOT_BITS | hashes.view(np.int64) & (N_SLOTS - 1), return_counts=True)
     return cells >> SLOT_BITS, cells & (N_SLOTS - 1), count

@@ -21,6 +21,7 @@ from backshelf.llm.linear import (
     SparseWeights,
     bounded_sample,
     collect_features,
+    damped_counts,
     sigmoid,
     telling_slots,
     word_features,
@@ -33,9 +34,12 @@ N_STEPS = 300
 STEP_SIZE = 0.1
 # Features are about a tenth in size, so weights move this much faster than the bias.
 WEIGHT_SCALE = 10.0
-# The L1 penalty, which is divided by the square root of the number of positives.
-SPARSITY = 0.0005
-# A feature gets a weight if it is this many times as frequent among the positives, with this G statistic.
+# The L1 and L2 penalties, which are divided by the square root of the number of positives. The second shares the
+# weight among words that occur together, so that each of them is also recognised without the others.
+SPARSITY = 0.0001
+SHRINKAGE = 0.0003
+# A feature gets a weight if it is this many times as frequent among the positives, with this G statistic. Repeats
+# within a text count, damped, so that a few examples are enough for the abuse of a rare language.
 MIN_ENRICHMENT = 2.0
 MIN_EVIDENCE = 6.0
 PRIOR_MARGIN = 1e-6
@@ -97,7 +101,7 @@ def minimise_non_negative_risk(features: Features, is_positive: np.ndarray, prio
     if not n_positive or not n_unlabelled:
         return ToxicityModel(SparseWeights(np.zeros(0, int), np.zeros(0)), float(np.log(PRIOR_MARGIN)))
     prior = float(np.clip(prior, PRIOR_MARGIN, 1 - PRIOR_MARGIN))
-    slots, lift = telling_slots(features, is_positive, 2, MIN_EVIDENCE)
+    slots, lift = telling_slots(features, is_positive, 2, MIN_EVIDENCE, damped_counts(features))
     slots = slots[lift[1] > MIN_ENRICHMENT * lift[0]]
     features = features.restricted_to(slots)
     as_toxic = np.where(is_positive, prior / n_positive, 0)
@@ -107,7 +111,7 @@ def minimise_non_negative_risk(features: Features, is_positive: np.ndarray, prio
         score = sigmoid(point[0] + WEIGHT_SCALE * features.times(point[1:]))
         clean_risk = as_clean @ score
         per_row = (as_clean - as_toxic if clean_risk >= 0 else -as_clean) * score * (1 - score)
-        penalty = SPARSITY / np.sqrt(n_positive)
+        penalty = (SPARSITY + SHRINKAGE * point[1:]) / np.sqrt(n_positive)
         return np.append(per_row.sum(), WEIGHT_SCALE * features.transposed_times(per_row, len(slots)) + penalty)
 
     no_weights = np.zeros(len(slots))

@@ -54,6 +54,29 @@ def test_the_risk_on_clean_text_does_not_turn_negative_when_positives_can_be_mem
     assert score[~is_positive].mean() - 0.3 * score[is_positive].mean() > -0.01
 
 
+def test_two_examples_that_repeat_an_insult_are_enough_to_learn_it():
+    def features_of(texts):
+        return linear.word_features(pa.array(texts, pa.large_string()))
+
+    def rare(seed):
+        return f"{prose(seed)} {'quazzik ' * 5}"
+
+    confirmed = [*map(toxic, range(30)), rare(30), rare(31)]
+    unlabelled = [(rare if i % 100 == 0 else toxic if i % 10 == 0 else prose)(i) for i in range(1000, 2000)]
+    model = minimise_non_negative_risk(features_of(confirmed + unlabelled), np.arange(1032) < 32, prior=0.1)
+    unseen = features_of([rare(3000), toxic(3001), prose(3002)])
+    assert (sigmoid(model.weights.apply(unseen) + model.bias) >= 0.3).tolist() == [True, True, False]
+
+
+def test_telling_slots_do_not_depend_on_the_size_of_the_counting_steps(monkeypatch):
+    texts = pa.array([toxic(i) if i % 4 == 0 else prose(i) for i in range(80)], pa.large_string())
+    features, label = linear.word_features(texts), np.arange(80) % 4 == 0
+    slots, lift = linear.telling_slots(features, label, 2, 6.0, linear.damped_counts(features))
+    monkeypatch.setattr(linear, "ENTRIES_PER_STEP", 97)
+    stepped_slots, stepped_lift = linear.telling_slots(features, label, 2, 6.0, linear.damped_counts(features))
+    assert len(slots) and np.array_equal(slots, stepped_slots) and np.allclose(lift, stepped_lift)
+
+
 def test_held_out_labels_and_partitioning_do_not_change_the_toxicity_model(spark):
     docs = documents(spark, [(i, toxic(i) if i % 5 == 0 else prose(i)) for i in range(200)])
     labels = docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic")
