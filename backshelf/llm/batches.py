@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,8 @@ SLICE_BYTES = 2**19
 # Executor and worker each hold a few copies of a batch outside the heap, and Spark would send up to 64 MiB at once.
 BATCH_BYTES = 4 * 2**20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A vectored read leaves each I/O thread with a buffer outside the heap, as large as a row group's whole text column.
+VECTORED_READS_SETTING = "parquet.hadoop.vectored.io.enabled"
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -45,10 +47,16 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         yield slice(start, end), texts[start:end]
 
 
+def limit_native_memory(spark: SparkSession) -> None:
+    """Make the session use small Arrow batches and plain Parquet reads, except where it has made its own choice."""
+    for setting, value in {BATCH_BYTES_SETTING: BATCH_BYTES, VECTORED_READS_SETTING: False}.items():
+        if all(spark.conf.get(name, None) is None for name in (setting, f"spark.hadoop.{setting}")):
+            spark.conf.set(setting, value)
+
+
 def text_for_python(rows: DataFrame, source: str = "text") -> Column:
-    """The column as valid UTF-8. This also limits the session's Arrow batches, unless it has chosen a size itself."""
-    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
-        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    """The column as valid UTF-8. This also applies `limit_native_memory` to the session."""
+    limit_native_memory(rows.sparkSession)
     return F.make_valid_utf8(F.col(source).cast("string"))
 
 
