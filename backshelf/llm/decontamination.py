@@ -26,8 +26,8 @@ from backshelf.scratch import materialize, materialize_alone, materialize_with,
 FILTER_BITS_PER_WINDOW = 256
 # At most 32 MiB are broadcast. A fuller filter only lets more windows through to the exact join.
 MAX_FILTER_BITS = 2**28
-# A window that is nearly all slots, such as a row of figures, matches anything of its shape.
-MIN_WORDS_PER_WINDOW = 3
+# A passage that is nearly all slots, such as a row of figures, matches anything of its shape.
+MIN_PLAIN_WORDS = 3
 WINDOW_COLUMNS = "key bigint, is_template boolean, place int, n_tokens int, start int, end int, values array<bigint>"
 
 
@@ -37,7 +37,11 @@ class Decontaminator:
 
     Windows at the same shift between item and document form an alignment, whose slots must be *consistent*: where
     the item repeats a value the document must too, and different values must stay different. An alignment counts if
-    at least ``min_consistency`` of its distinct pairs of values are one-to-one.
+    at least ``min_consistency`` of its distinct pairs of values are one-to-one, and it holds `MIN_PLAIN_WORDS` words.
+
+    An alignment starts from *seeds*: the windows with that many words or, if the item has none, its wordiest ones.
+    It is then extended over the item's other windows, however many slots they hold. Where that makes it
+    inconsistent, the seeds still count by themselves. An item with fewer words in all is only found as written.
 
     Items shorter than a window are matched whole. Those under ``min_item_tokens``, and null or empty texts on either
     side, match nothing. Texts of any length are searched whole. Repeated rows count once, rows that share an id are
@@ -87,6 +91,7 @@ class Decontaminator:
         view = [*pair, "is_template", "n_tokens"]
         tokens = self._matching_windows(docs, benchmark).selectExpr(
             *view,
+            "is_extended",
             "place - item_place AS shift",
             "start",
             "end",
@@ -97,8 +102,9 @@ class Decontaminator:
         def n_distinct_in_slots(value: str) -> Column:
             return F.expr(f"size(collect_set(if(kind != {WORD}, {value}, NULL)))")
 
-        alignments = tokens.groupBy(*view, "shift").agg(
+        alignments = tokens.groupBy(*view, "shift", "is_extended").agg(
             F.collect_set("position").alias("positions"),
+            n_distinct_in_slots("position").alias("n_slots"),
             F.least(n_distinct_in_slots("item_value"), n_distinct_in_slots("value")).alias("n_one_to_one"),
             n_distinct_in_slots("xxhash64(item_value, value)").alias("n_bindings"),
             F.expr("bool_or(item_value != value) AS differs"),
@@ -107,6 +113,7 @@ class Decontaminator:
         )
         matches = (
             alignments.where(F.col("n_one_to_one") >= self.min_consistency * F.col("n_bindings"))
+            .where(f"size(positions) - n_slots >= {MIN_PLAIN_WORDS}")
             .groupBy(*view)
             .agg(
                 F.expr("size(array_distinct(flatten(collect_list(positions)))) AS n_covered"),
@@ -124,23 +131,45 @@ class Decontaminator:
         item_columns = f"item_id {items.dtypes[0][1]}, item_hash bigint, {WINDOW_COLUMNS}, kinds array<tinyint>"
         cut_items = partial(_item_windows, window=self.window, min_tokens=self.min_item_tokens)
         item_windows, totals = materialize_with(
-            map_texts(items, cut_items, item_columns)
+            map_texts(items, cut_items, f"{item_columns}, is_seed boolean")
             .withColumnsRenamed({"place": "item_place", "values": "item_values"})
             .drop("start", "end"),
             widths="array_join(collect_set(size(kinds)), ' ')",
+            n_slot_heavy="count_if(NOT is_seed)",
         )
         bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows))
         widths = [int(width) for width in totals["widths"].split()] or [self.window]
         cut_documents = partial(_document_windows, widths=widths, bloom=bloom)
         suspects = map_texts(keyed_texts(docs), cut_documents, f"doc_id bigint, text_hash bigint, {WINDOW_COLUMNS}")
         suspects = materialize(suspects.drop("is_template", "n_tokens"))
-        return spread_join(suspects, item_windows, "key", spread_by="doc_id")
+        seeds = spread_join(suspects, item_windows.where("is_seed"), "key", spread_by="doc_id", bounded_by=item_windows)
+        matches = seeds.withColumn("is_extended", F.lit(False))
+        if not totals["n_slot_heavy"]:
+            return matches
+        return matches.unionByName(_extended(seeds, suspects, item_windows).withColumn("is_extended", F.lit(True)))
+
+
+def _extended(seeds: DataFrame, suspects: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The matched seeds of the items that have slot-heavy windows, and those windows where they match in line.
+
+    Each is looked up at the one place where a seed expects it, so rows of figures are never paired up by their shape.
+    """
+    slot_heavy = materialize(item_windows.where("NOT is_seed").drop("item_id").distinct())
+    seeds = spread_join(seeds.where("is_template"), slot_heavy, "item_hash", "left_semi", spread_by="doc_id")
+    shifts = seeds.selectExpr("doc_id", "text_hash", "item_id", "item_hash", "place - item_place AS shift").distinct()
+    # Ids are compared as structs, in which null equals null.
+    expected = spread_join(shifts, slot_heavy, "item_hash", spread_by="doc_id").withColumns(
+        {"doc": F.struct("doc_id"), "place": F.expr("item_place + shift")}
+    )
+    present = suspects.withColumn("doc", F.struct("doc_id")).drop("doc_id")
+    return seeds.unionByName(expected.join(present, ["doc", "text_hash", "place", "key"]).drop("doc", "shift"))
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
-    """A bit array in which each half of every key has set one bit."""
+    """A bit array in which each half of every key has set one bit. Keys other than seeds are filed inverted."""
     n_bits = min(MAX_FILTER_BITS, FILTER_BITS_PER_WINDOW << size_of(windows).n_rows.bit_length())
-    bits = windows.selectExpr(f"explode(array(key & {n_bits - 1}, shiftright(key, 32) & {n_bits - 1})) AS bit")
+    keys = windows.selectExpr("if(is_seed, key, ~key) AS key")
+    bits = keys.selectExpr(f"explode(array(key & {n_bits - 1}, shiftright(key, 32) & {n_bits - 1})) AS bit")
     words = bits.groupBy(F.expr("bit DIV 64 AS word")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
     words = words.toArrow()
     bloom = np.zeros(n_bits // 64, "<i8")
@@ -153,17 +182,26 @@ def _is_set(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bloom[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).view(bool)
 
 
+def _passing(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The places of the keys that the filter may hold."""
+    places = np.flatnonzero(_is_set(bloom, keys))
+    return places[_is_set(bloom, keys[places] >> 32)]
+
+
 def _item_windows(texts: pa.Array, item_id: pa.Array, item_hash: pa.Array, window: int, min_tokens: int) -> tuple:
     parts = []
     for is_template, tokens in enumerate(token_views(texts)):
         n_tokens = np.bincount(tokens.row)[tokens.row]
+        n_item_words = np.bincount(tokens.row, tokens.kind == WORD)[tokens.row]
+        is_searched = (n_tokens >= min_tokens) & (n_item_words >= MIN_PLAIN_WORDS)
         for width in range(min(min_tokens, window), window + 1):
             keys, is_full = window_hashes(tokens.canonical + is_template, tokens.row, width)
-            first = np.flatnonzero(is_full & (np.minimum(n_tokens, window) == width) & (n_tokens >= min_tokens))
+            first = np.flatnonzero(is_full & (np.minimum(n_tokens, window) == width) & is_searched)
             kinds = tokens.kind[first[:, None] + np.arange(width)]
-            is_telling = (kinds == WORD).sum(axis=1) >= MIN_WORDS_PER_WINDOW
-            first, kinds = first[is_telling], kinds[is_telling]
-            parts.append((*_describe(tokens, keys, first, width, is_template), _rows_as_lists(kinds)))
+            n_words, most_words = (kinds == WORD).sum(axis=1), np.zeros(len(texts), int)
+            np.maximum.at(most_words, tokens.row[first], n_words)
+            is_seed = n_words >= np.minimum(most_words[tokens.row[first]], MIN_PLAIN_WORDS)
+            parts.append((*_describe(tokens, keys, first, width, is_template), _rows_as_lists(kinds), is_seed))
     row, *columns = map(_concatenated, zip(*parts))
     return item_id.take(row), item_hash.take(row), *columns
 
@@ -175,8 +213,11 @@ def _document_windows(
     for is_template, tokens in enumerate(token_views(texts)):
         for width in widths:
             keys, is_full = window_hashes(tokens.canonical + is_template, tokens.row, width)
-            first = np.flatnonzero(is_full & _is_set(bloom.value, keys))
-            parts.append(_describe(tokens, keys, first[_is_set(bloom.value, keys[first] >> 32)], width, is_template))
+            first = _passing(bloom.value, keys)
+            if is_template:
+                in_seeded_text = np.flatnonzero(np.isin(tokens.row, tokens.row[first]))
+                first = np.union1d(first, in_seeded_text[_passing(bloom.value, ~keys[in_seeded_text])])
+            parts.append(_describe(tokens, keys, first[is_full[first]], width, is_template))
     row, *columns = map(_concatenated, zip(*parts))
     return doc_id.take(row), text_hash.take(row), *columns
 

@@ -68,6 +68,41 @@ def test_odd_rows_have_defined_results_however_full_the_filter(request, monkeypa
     )
 
 
+@pytest.mark.parametrize("session", ["spark", "huge_spark"])
+def test_items_full_of_slots_are_found_with_other_values(request, session):
+    spark = request.getfixturevalue(session)
+    items = {
+        4: "Tom ran 5 km in 2 hours 30 minutes. What was his speed?",
+        5: "What is the mean of 12, 15, 18, 21, 24, 27 and 30?",
+        None: "Sort 4, 9, 2, 7, 5 then 14, 19, 12, 17, 15 then 24, 29, 22, 27, 25 upwards",
+        6: "41, 42, 43, 44, 45, 46, 47, 48, 49",
+    }
+    texts = {
+        1: "Ann ran 8 km in 3 hours 10 minutes. What was his speed?",
+        None: "What is the mean of 3, 5, 8, 13, 21, 34 and 55?",
+        3: "Sort 1, 8, 3, 6, 0 then 31, 38, 33, 36, 30 then 51, 58, 53, 56, 50 upwards",
+        4: items[6],
+        5: "What is the mean of 3, 5, 8, 13, 21, 3 and 3?",
+        6: "What is the mean of 3, 5, 8, 13, 21 or so? Then try 1, 2, 4, 6, 7, 9 and 10.",
+        7: "1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14 and 15",
+        8: "Sort 1, 8, 3, 6, 0 then 31, 38, 33, 36, 30 then 51, 58, 53",
+    }
+    docs = documents(spark, [(doc_id, f"and so on; {text}; and so on") for doc_id, text in texts.items()])
+    found = Decontaminator().leaks(docs, benchmark(spark, *items.items(), (7, items[4])))
+    assert_same_rows(
+        found.select("doc_id", "item_id", "coverage", "is_reparameterised"),
+        [(1, 4, 1.0, True), (1, 7, 1.0, True), (None, 5, 1.0, True), (3, None, 1.0, True), (4, 6, 1.0, False)],
+    )
+
+
+def test_inconsistent_figures_after_a_leak_do_not_hide_it(spark):
+    question = "{0} wrote down the marks that {1} gave to {2} pupils and asks for the median of {3}"
+    item = question.format("Tom", "Ann", 12, "1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11")
+    leak = question.format("Eve", "Bo", 30, "21, 22, 23, 24, 25, 25, 25, 25, 25, 25, 25")
+    found = Decontaminator().leaks(documents(spark, [(1, leak)]), benchmark(spark, (4, item)))
+    assert_same_rows(found.select("item_id", "coverage"), [(4, 22 / 28)])
+
+
 def test_empty_tables(spark):
     assert Decontaminator().flag(documents(spark, []), benchmark(spark)).isEmpty()
     docs = documents(spark, [(1, ORIGINAL)])
