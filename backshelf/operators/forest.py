@@ -4,7 +4,9 @@ A *tree* sorts the rows by a random key under which similar rows tend to share a
 into blocks of fixed size, and each block is scored exactly. So a tree costs the same for every row, however dense
 its surroundings: a crowd is split by the later parts of the key, and is never paired up.
 
-Trees are added in rounds, until a round finds next to nothing that the earlier ones had missed.
+Trees are added in rounds, until a round finds next to nothing that the earlier ones had missed. That must hold
+for the whole table and, separately, for the *open* rows, whose lists were not yet full of close partners: a crowd
+fills its lists at once, and would otherwise outweigh the rows that are still finding theirs.
 """
 
 from __future__ import annotations
@@ -16,12 +18,13 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backshelf.functions.numeric import RANKING_DECIMALS, without_noise
+from backshelf.operators.joins import spread_join
 from backshelf.operators.ordering import top_per_group
-from backshelf.scratch import materialize_with, size_of
+from backshelf.scratch import materialize, materialize_with, size_of
 
 BLOCK_ROWS = 256
 TREES_PER_ROUND = 4
@@ -46,7 +49,7 @@ def search_forest(
     n_rows, n_cores = size_of(rows).n_rows, rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(n_rows // BLOCK_ROWS + 1, n_cores), n_rows * TREES_PER_ROUND // ROWS_PER_TASK)
     rows, id_type = rows.withColumnRenamed(key, "id"), rows.schema[key].dataType.simpleString()
-    best, score_sum = None, 0.0
+    best, own_list = None, Window.partitionBy("id")
     for first_tree in count(0, TREES_PER_ROUND):
         plant = partial(_plant, sort_keys=sort_keys, trees=range(first_tree, first_tree + TREES_PER_ROUND))
         compare = partial(_compare, scores=scores, k=k, floor=close_score if close_only and first_tree else -np.inf)
@@ -61,20 +64,52 @@ def search_forest(
         known = met if best is None else met.unionByName(best.drop("place"))
         by_pair = known.repartition("id").groupBy("id", "other_id")
         pairs = by_pair.agg(F.expr("max(score) AS score"), F.expr("min(tree) AS tree"))
+        old_score = F.when(F.col("tree") < first_tree, F.col("score"))
+        pairs = pairs.withColumns(
+            {
+                "old_sum": F.sum(old_score).over(own_list),
+                "is_open": F.count_if(old_score >= close_score).over(own_list) < k,
+            }
+        )
         # Among equal scores the earlier find stays, so that ties cannot keep the search going.
         best, totals = materialize_with(
             top_per_group(pairs, "id", [without_noise("score").desc(), "tree", "other_id"], k),
-            score_sum="coalesce(sum(score), 0)",
-            n_close=f"count_if(score >= {close_score})",
-            n_new=f"count_if(score >= {close_score} AND tree >= {first_tree})",
+            all_rows_settled=_is_settled("true", close_score, first_tree),
+            open_rows_settled=_is_settled("is_open", close_score, first_tree),
         )
-        gain, score_sum = totals["score_sum"] - score_sum, totals["score_sum"]
-        if gain <= SETTLED_SHARE * abs(score_sum) and totals["n_new"] <= SETTLED_SHARE * totals["n_close"]:
+        best = best.drop("old_sum", "is_open")
+        if all(totals.values()):
             break
     ranked = top_per_group(best.drop("tree"), "id", [without_noise("score").desc(), "other_id"], k)
     return ranked.toDF(key, f"other_{key}", "score", "place")
 
 
+def member_lists(members: DataFrame, key: str, scored: DataFrame, k: int) -> DataFrame:
+    """Turn scores between points of merged rows into each row's list: ``key``, ``other_id``, ``place``, ``score``.
+
+    The stored ``members`` give each ``key`` its ``point_id``. ``scored`` has ``point_id``, ``other_point_id`` and
+    ``score``, and also pairs each point with itself. One spare place covers the row itself.
+    """
+    ids = members.select("point_id", key)
+    lowest_ids = top_per_group(ids, "point_id", [key], k + 1).selectExpr(
+        "point_id AS other_point_id", f"{key} AS other_id"
+    )
+    options = spread_join(scored, lowest_ids, "other_point_id", spread_by="point_id", bounded_by=members)
+    lists = materialize(top_per_group(options, "point_id", [without_noise("score").desc(), "other_id"], k + 1))
+    offered = spread_join(ids, lists, "point_id", spread_by=key).where(f"{key} != other_id")
+    return top_per_group(offered, key, ["place"], k).select(key, "other_id", "place", "score")
+
+
+def _is_settled(among: str, close_score: float, first_tree: int) -> str:
+    """A SQL aggregate: whether the trees from ``first_tree`` on added next to nothing to the chosen rows' lists."""
+    score_sum = f"coalesce(sum(if({among}, score, 0)), 0)"
+    old_sum = f"coalesce(sum(if({among} AND place = 1, old_sum, 0)), 0)"
+    is_close = f"{among} AND score >= {close_score}"
+    return f"""{score_sum} - {old_sum} <= {SETTLED_SHARE} * abs({score_sum})
+        AND count_if({is_close} AND tree >= {first_tree}) <= {SETTLED_SHARE} * count_if({is_close})
+        OR count_if({among} AND tree >= {first_tree}) = 0"""
+
+
 def _plant(batches: Iterator[pa.RecordBatch], sort_keys: SortKeys, trees: range) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for tree in trees:

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backshelf.functions.numeric import fingerprint, sum_of_squares, without_noise
-from backshelf.operators.forest import binary_keys, search_forest
+from backshelf.operators.forest import binary_keys, member_lists, search_forest
 from backshelf.operators.joins import spread_join
-from backshelf.operators.ordering import top_per_group
 from backshelf.operators.partial_sums import parts_for
 from backshelf.operators.signatures import BEST_CASE, signatures
 from backshelf.operators.sparse_rows import SparseRows
@@ -115,7 +114,8 @@ def nearest_neighbours(corpus: Corpus, k: int = 5, min_score: float = 0.5) -> Da
     """
     points, bar = _Points.of(corpus), _lowered(min_score)
     found = search_forest(points.vectors, "point_id", _racing_terms, _cosines, k, bar, close_only=True)
-    return _best_documents(points, points.with_self_pairs(found.drop("place")), k)
+    lists = member_lists(points.members, "item_id", points.with_self_pairs(found.drop("place")), k)
+    return lists.withColumnRenamed("other_id", "neighbour_id")
 
 
 def _lowered(min_score: float) -> float:
@@ -152,17 +152,5 @@ def _cosines(block: pa.Table) -> np.ndarray:
     return np.where(products > 0, products, np.nan)
 
 
-def _best_documents(points: _Points, scored: DataFrame, k: int) -> DataFrame:
-    """Turn scores between points into each document's list. One spare place covers the document itself."""
-    members = points.members.select("point_id", "item_id")
-    lowest_ids = top_per_group(members, "point_id", ["item_id"], k + 1).selectExpr(
-        "point_id AS other_point_id", "item_id AS neighbour_id"
-    )
-    options = spread_join(scored, lowest_ids, "other_point_id", spread_by="point_id", bounded_by=points.members)
-    lists = materialize(top_per_group(options, "point_id", [without_noise("score").desc(), "neighbour_id"], k + 1))
-    offered = spread_join(members, lists, "point_id", spread_by="item_id").where("item_id != neighbour_id")
-    return top_per_group(offered, "item_id", ["place"], k).select("item_id", "neighbour_id", "place", "score")
-
-
 def _as_other(rows: DataFrame, *unchanged: str) -> DataFrame:
     return rows.toDF(*(name if name in unchanged else f"other_{name}" for name in rows.columns))

@@ -100,6 +100,47 @@ def test_correlated_partners_are_found_with_about_linear_work(spark, monkeypatch
     assert search(8000) <= 2 * search(1000)
 
 
+@pytest.mark.parametrize("spread", [0.0, 1e-7], ids=["copies", "near_copies"])
+def test_a_crowd_does_not_end_the_search_for_other_vectors(spark, monkeypatch, spread):
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 16)
+    dice = np.random.default_rng(0)
+    pairs = dice.normal(size=(100, 64)).repeat(2, axis=0) + 0.42 * dice.normal(size=(200, 64))
+    crowd = dice.normal(size=64) + spread * dice.normal(size=(8000, 64))
+    vectors = np.vstack([pairs, dice.normal(size=(3000, 64)), crowd])
+    rows = literal_table(spark, list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    wanted = {(a, b) for a, b in np.argwhere(np.corrcoef(pairs) >= 0.8).tolist() if a != b}
+    found = {(row.vec_id, row.other_id) for row in correlated_partners(rows).collect()}
+    recall = len(found & wanted) / len(wanted)
+    assert recall >= 0.95
+
+
+def test_a_crowd_of_near_copies_does_not_end_the_search_for_other_texts(spark, monkeypatch):
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 16)
+    dice = np.random.default_rng(0)
+    drawn = [[f"w{word}" for word in dice.choice(500, 58, replace=False)] for _ in range(500)]
+    pairs = [" ".join(text) for words in drawn for text in (words[:40], words[18:])]
+    # A word needs two texts to get a weight.
+    crowd = [" ".join(["terms of sale apply"] * 200 + [f"own{number // 2}"]) for number in range(12_000)]
+    corpus = corpus_of(spark, pairs + crowd)
+    weights = corpus.positive_weights().where("term LIKE 'w%'").toPandas()
+    scores = brute_force.similarities(weights.pivot(index="item_id", columns="term", values="weight").fillna(0.0))
+    scores = scores.stack()
+    wanted = {(a, b) for a, b in scores[scores >= 0.5].index if a != b}
+    found = {(row.item_id, row.neighbour_id) for row in neighbours.nearest_neighbours(corpus).collect()}
+    recall = len(found & wanted) / len(wanted)
+    assert recall >= 0.99
+
+
+@pytest.mark.parametrize("session", ["spark", "huge_spark"])
+def test_equal_vectors_are_searched_once_and_all_get_their_partners(request, session, rounds):
+    vectors = np.random.default_rng(0).normal(size=(6, 8)).repeat([600, 1, 2, 3, 4, 1], axis=0).tolist()
+    numbered = list(enumerate(vectors + [[1.0, 2.0, 4.0]] * 2))
+    rows = literal_table(request.getfixturevalue(session), numbered, "vec_id bigint, embedding array<double>")
+    exact = most_correlated(rows)
+    assert_same_rows(correlated_partners(rows).select(exact.columns), exact)
+    assert max(best.count() for best, _ in rounds) <= 6 * 3
+
+
 def test_correlations_do_not_depend_on_the_size_of_the_blocks(spark, odd_shop):
     rows = load_table(spark, odd_shop, "embeddings")
     assert_same_rows(correlate_within(rows, block_rows=2), run_sql(odd_shop, similarity_sql.ROW_CORRELATION))
