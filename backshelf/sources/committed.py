@@ -10,21 +10,21 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from backshelf.scratch import literal_table
 from backshelf.sources.filesystem import FileSystem, child
 
 # Readers resolve pending changes on the fly. Once this many have piled up, the next one rewrites the table.
 MAX_PENDING_CHANGES = 8
-# A log merges this many runs of one size into a run of the next.
-RUNS_PER_MERGE = 4
+# Once this many batches have been added to a log since it was last compacted, the next one rewrites it.
+MAX_PENDING_BATCHES = 4
 
 
 class _Commit(NamedTuple):
@@ -62,14 +62,17 @@ class _CommittedTable:
         rows.write.partitionBy(*partition_by).parquet(child(self.path, commit.name))
         self._files.write_text(child(self.path, "_commits", commit.name), "")
 
-    def _read(self, commits: Sequence[_Commit], *extra_fields: StructField) -> DataFrame:
-        return self._read_folders([child(self.path, commit.name) for commit in commits], *extra_fields)
+    def _current(self) -> tuple[list[_Commit], list[_Commit]]:
+        """The latest snapshot, if any, and the changes after it."""
+        commits = self._commits()
+        start = max((i + 1 for i, commit in enumerate(commits) if commit.kind == "snapshot"), default=0)
+        return commits[:start][-1:], commits[start:]
 
-    def _read_folders(self, folders: Sequence[str], *extra_fields: StructField) -> DataFrame:
-        if not folders:
+    def _read(self, commits: Sequence[_Commit], *extra_fields: StructField) -> DataFrame:
+        if not commits:
             return literal_table(self.spark, [], self.schema.toDDL())
         reader = self.spark.read.schema(StructType([*self.schema, *extra_fields]))
-        return reader.parquet(*folders, recursiveFileLookup=True)
+        return reader.parquet(*(child(self.path, commit.name) for commit in commits), recursiveFileLookup=True)
 
 
 class AppendTable(_CommittedTable):
@@ -88,38 +91,32 @@ class AppendTable(_CommittedTable):
 class BucketedLog(_CommittedTable):
     """A table that only grows, from which the rows of a few keys can be read without scanning the others.
 
-    Batches are split into ``n_buckets`` folders by the hash of ``key``; that number must never change. They are also
-    merged like the digits of a counter, so after ``n`` batches a reader opens ``O(log n)`` runs, and each row has
-    been rewritten as many times.
+    It is Parquet partitioned by ``bucket``, the hash of ``key`` modulo ``n_buckets``; that number must never change.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, n_buckets: int):
         super().__init__(spark, path, schema)
         self._bucket = F.pmod(F.xxhash64(key), F.lit(n_buckets))
+        if any(commit.kind == "run" for commit in self._commits()):
+            raise ValueError(f"{path} holds overlapping runs, whose rows would be read twice; start a new log")
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows once."""
-        commits = self._commits()
-        absorbed = set(_live_runs(len(commits))) - set(_live_runs(len(commits) + 1))
-        merged = rows.select(*self.schema.names).union(self._read([commits[number] for number in absorbed]))
-        self._commit(merged.withColumn("bucket", self._bucket).hint("rebalance", "bucket"), "run", label, ["bucket"])
+        snapshot, pending = self._current()
+        rows, kind = rows.select(*self.schema.names), "batch"
+        if not snapshot or len(pending) >= MAX_PENDING_BATCHES:
+            rows, kind = rows.union(self._read(snapshot + pending)), "snapshot"
+        self._commit(rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket"), kind, label, ["bucket"])
 
     def read_buckets_of(self, keys: DataFrame) -> DataFrame:
         """All rows of these keys, among the others of their buckets."""
-        wanted = {f"bucket={bucket}" for (bucket,) in keys.select(self._bucket).distinct().collect()}
-        commits = self._commits()
-        runs = [child(self.path, commits[number].name) for number in _live_runs(len(commits))]
-        return self._read_folders([child(run, name) for run in runs for name in wanted & set(self._files.names(run))])
-
-
-def _live_runs(n_commits: int) -> Iterator[int]:
-    """The numbers of the commits that together hold all rows of a log, latest first."""
-    span = 1
-    while n_commits:
-        while n_commits % (span * RUNS_PER_MERGE) == 0:
-            span *= RUNS_PER_MERGE
-        yield n_commits - 1
-        n_commits -= span
+        snapshot, pending = self._current()
+        if not snapshot:
+            return self._read([])
+        wanted = [bucket for (bucket,) in keys.select(self._bucket).distinct().collect()]
+        reader = self.spark.read.schema(StructType([*self.schema, StructField("bucket", LongType())]))
+        parts = [reader.parquet(child(self.path, commit.name)) for commit in snapshot + pending]
+        return reduce(DataFrame.unionByName, parts).where(F.col("bucket").isin(wanted)).drop("bucket")
 
 
 class KeyedTable(_CommittedTable):
@@ -156,12 +153,6 @@ class KeyedTable(_CommittedTable):
             latest = changes.withColumn("age", place).where("age = 1")
         return self._kept(latest).unionByName(self._untouched(self._read(snapshot), changes))
 
-    def _current(self) -> tuple[list[_Commit], list[_Commit]]:
-        """The latest snapshot, if any, and the changes after it."""
-        commits = self._commits()
-        start = max((i + 1 for i, commit in enumerate(commits) if commit.kind == "snapshot"), default=0)
-        return commits[:start][-1:], commits[start:]
-
     def _kept(self, changes: DataFrame) -> DataFrame:
         return changes.where("NOT is_deleted").select(*self.schema.names)
 

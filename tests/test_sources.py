@@ -160,12 +160,38 @@ def test_a_keyed_table_follows_its_merges_through_a_compaction(spark, tmp_path):
     assert dict(at_start.collect()) == {0: -1, 100: -1}
 
 
+def n_files_scanned(rows) -> int:
+    """How many files Spark reads for these rows. ``inputFiles`` would also count the partitions that it prunes."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(number).metrics().apply("numFiles").value() for number in range(scans.size()))
+
+
+def test_a_log_is_pruned_by_a_partition_filter(spark, tmp_path):
+    log = BucketedLog(spark, str(tmp_path), "key bigint", "key", n_buckets=8)
+    keys = spark.range(0, 200, 1, 1).toDF("key")
+    assert log.read_buckets_of(keys).isEmpty()
+    log.append(keys.limit(0), "empty")
+    log.append(keys, "full")
+    found = log.read_buckets_of(keys.where("key = 3"))
+    assert (len(found.inputFiles()), n_files_scanned(found)) == (8, 1)
+    assert_same_rows(log.read_buckets_of(keys), keys)
+    assert log.read_buckets_of(keys.limit(0)).isEmpty()
+
+
+def test_a_log_of_overlapping_runs_is_refused(spark, tmp_path):
+    (tmp_path / "_commits").mkdir()
+    (tmp_path / "_commits" / "000000000.run.batch-0.attempt").touch()
+    with pytest.raises(ValueError, match="overlapping runs"):
+        BucketedLog(spark, str(tmp_path), "key bigint", "key", n_buckets=8)
+
+
 def test_a_log_of_thirty_batches_is_read_from_a_few_files(spark, tmp_path):
     log = BucketedLog(spark, str(tmp_path), "key bigint, batch int", "key", n_buckets=8)
     one_key, n_files = spark.range(3, 4).toDF("key"), []
     for batch in range(30):
         log.append(spark.range(0, 40, 1, 1).selectExpr("id AS key", f"{batch} AS batch"), f"batch-{batch}")
-        n_files.append(len(log.read_buckets_of(one_key).inputFiles()))
+        n_files.append(n_files_scanned(log.read_buckets_of(one_key)))
     log.append(spark.range(40).selectExpr("id AS key", "0 AS batch"), "batch-0")
     assert max(n_files) <= 6 and n_files[15] == 1
     found = log.read_buckets_of(one_key)
