@@ -7,6 +7,7 @@ The exact join scores the points that meet in one of the buckets of `signatures`
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -14,68 +15,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backshelf.functions.numeric import fingerprint, sum_of_squares, without_noise
+from backshelf.functions.numeric import fingerprint, without_noise
 from backshelf.operators.forest import binary_keys, member_lists, search_forest
 from backshelf.operators.joins import spread_join
+from backshelf.operators.packed_vectors import Packing, pack_vectors
 from backshelf.operators.partial_sums import parts_for
-from backshelf.operators.signatures import BEST_CASE, signatures
+from backshelf.operators.signatures import close_pairs
 from backshelf.operators.sparse_rows import SparseRows
 from backshelf.operators.tfidf import Corpus
 from backshelf.scratch import materialize
 
 # Bounds are lowered by this much so that rounding can never rule out a pair that belongs in the result.
 SAFETY_MARGIN = 1e-6
-# The bucket of a term that at most this many documents hold is small enough as it is.
-RARE_DOC_FREQ = 16
 TERMS_PER_PRODUCT = 2048
 
 
 @dataclass(frozen=True)
 class _Points:
-    """``members`` maps documents to points, and ``vectors`` has each point's unit vector, rarest term first."""
+    """``members`` maps documents to points, and ``vectors`` has each point's ``packed`` vector."""
 
     members: DataFrame
     vectors: DataFrame
+    packing: Packing
 
     @classmethod
     def of(cls, corpus: Corpus) -> _Points:
-        entry = "named_struct('df', df, 'term', xxhash64(term), 'weight', weight)"
-        members = materialize(
-            corpus.positive_weights(*corpus.attributes)
-            .groupBy("item_id", *corpus.attributes)
-            .agg(
-                F.expr(f"sort_array(collect_list({entry})) AS entries"),
-                F.expr(f"count_if(df <= {RARE_DOC_FREQ}) AS n_rare"),
-            )
-            .selectExpr("item_id", *corpus.attributes, "entries.term AS terms", "entries.weight AS weights", "n_rare")
-            .withColumn("point_id", fingerprint("terms", "weights"))
-        )
+        packed, packing = pack_vectors(corpus)
+        documents, digest = materialize(packed), fingerprint("packed").alias("digest")
         vectors = materialize(
-            members.select("point_id", "terms", "weights", "n_rare")
-            .distinct()
-            .repartition(parts_for(members), "point_id")
-            .select("*", F.explode(F.array(F.sqrt(sum_of_squares("weights")))).alias("norm"))
-            .selectExpr("point_id", "terms", "transform(weights, weight -> weight / norm) AS weights", "n_rare")
-        )
-        return cls(members, vectors)
-
-    def score(self, pairs: DataFrame) -> DataFrame:
-        """The exact ``score`` of each distinct pair of ``point_id`` and ``other_point_id``, lower id first."""
-        pairs = materialize(
-            pairs.selectExpr(
-                "least(point_id, other_point_id) AS point_id", "greatest(point_id, other_point_id) AS other_point_id"
-            )
-            .where("point_id != other_point_id")
+            documents.select("packed")
             .distinct()
+            .repartition(parts_for(documents), "packed")
+            .sortWithinPartitions(digest)
+            .select(F.monotonically_increasing_id().alias("point_id"), "packed")
         )
-        with_one = spread_join(pairs, self.vectors, "point_id", spread_by="other_point_id")
-        with_both = spread_join(
-            with_one, _as_other(self.vectors), "other_point_id", spread_by="point_id", bounded_by=self.vectors
-        )
-        # Zipping two maps is one hashed pass over both.
-        one, other = (f"map_from_arrays({side}terms, {side}weights)" for side in ("", "other_"))
-        products = f"map_values(map_zip_with({one}, {other}, (term, a, b) -> coalesce(a * b, 0)))"
-        return with_both.selectExpr(*pairs.columns, f"aggregate({products}, 0D, (sum, next) -> sum + next) AS score")
+        named, point_ids = documents.select("item_id", *corpus.attributes, digest), vectors.select(digest, "point_id")
+        members = spread_join(named, point_ids, "digest", spread_by="item_id")
+        return cls(materialize(members.drop("digest")), vectors, packing)
 
     def with_self_pairs(self, scored: DataFrame) -> DataFrame:
         """Add each point paired with itself, which stands for the pairs among its own documents."""
@@ -90,12 +66,8 @@ def similar_pairs(corpus: Corpus, min_score: float = 0.8) -> DataFrame:
     and ``score``.
     """
     points, bar = _Points.of(corpus), _lowered(min_score)
-    filed = materialize(signatures(points.vectors, bar))
-    hosts = _as_other(filed.where("is_host"), "bucket")
-    candidates = spread_join(filed, hosts, "bucket", spread_by="point_id", bounded_by=filed).where(
-        f"(point_id < other_point_id OR NOT is_host) AND {BEST_CASE} >= {bar}"
-    )
-    close = points.with_self_pairs(points.score(candidates).where(without_noise("score") >= min_score))
+    scored = close_pairs(points.vectors, points.packing, bar)
+    close = points.with_self_pairs(scored.where(without_noise("score") >= min_score))
 
     members = points.members.select("point_id", "item_id", *corpus.attributes)
     with_items = spread_join(members, close, "point_id", spread_by="item_id")
@@ -113,7 +85,8 @@ def nearest_neighbours(corpus: Corpus, k: int = 5, min_score: float = 0.5) -> Da
     neighbours of ``min_score`` or more; below that, a list holds whatever was met on the way.
     """
     points, bar = _Points.of(corpus), _lowered(min_score)
-    found = search_forest(points.vectors, "point_id", _racing_terms, _cosines, k, bar, close_only=True)
+    sort_keys, cosines = partial(_racing_terms, packing=points.packing), partial(_cosines, packing=points.packing)
+    found = search_forest(points.vectors, "point_id", sort_keys, cosines, k, bar, close_only=True)
     lists = member_lists(points.members, "item_id", points.with_self_pairs(found.drop("place")), k)
     return lists.withColumnRenamed("other_id", "neighbour_id")
 
@@ -124,12 +97,13 @@ def _lowered(min_score: float) -> float:
     return min_score - SAFETY_MARGIN
 
 
-def _racing_terms(vectors: pa.RecordBatch, tree: int) -> pa.Array:
+def _racing_terms(points: pa.RecordBatch, tree: int, packing: Packing) -> pa.Array:
     """Each vector's terms in the order in which they finish a race, with their squared weights as speeds.
 
     A term has the same luck in all vectors. Two keys therefore agree in each further place with a probability of
     about the share of weight that the vectors have in common.
     """
+    vectors = packing.unpack(points["packed"])
     terms, lengths = vectors["terms"].flatten().to_numpy(), vectors["terms"].value_lengths().to_numpy()
     luck = pd.util.hash_array(terms ^ np.random.default_rng(tree).integers(2**63))
     time = -np.log(((luck >> 11) + 1) / 2**53) / vectors["weights"].flatten().to_numpy() ** 2
@@ -137,9 +111,9 @@ def _racing_terms(vectors: pa.RecordBatch, tree: int) -> pa.Array:
     return binary_keys(luck[order].astype(np.uint32), lengths)
 
 
-def _cosines(block: pa.Table) -> np.ndarray:
+def _cosines(block: pa.Table, packing: Packing) -> np.ndarray:
     """The positive dot products of a block's unit vectors, taken over the terms that several of them hold."""
-    vectors = SparseRows(block)
+    vectors = SparseRows(pa.table(packing.unpack(block["packed"])))
     is_shared = np.bincount(vectors.columns) > 1
     entries = np.flatnonzero(is_shared[vectors.columns])
     part, column = np.divmod(np.cumsum(is_shared)[vectors.columns[entries]] - 1, TERMS_PER_PRODUCT)

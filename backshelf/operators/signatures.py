@@ -7,54 +7,174 @@ therefore filed only under the terms whose reach meets the bar.
 
 The bucket of a common term would still grow with the corpus, so it is split. Two vectors that meet there either
 share no other term, or have a second shared term, to which the same bound applies.
+
+Far more pairs meet than are close, so neither they nor the buckets are shuffled. The terms are dealt into *parts*,
+a packed vector travels to the parts of the terms that it is filed under, and each part scores its own buckets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from backshelf.operators.joins import spread_join
+from backshelf.operators.packed_vectors import Packing
+from backshelf.scratch import materialize_with
 
+# The bucket of a term that at most this many documents hold is small enough as it is.
+RARE_DOC_FREQ = 16
 # The pairs of terms of a longer vector would be too many. It meets its partners in the unsplit buckets instead.
 MAX_SPLIT_TERMS = 1000
 # Vectors are read, and their signatures made, in slices of about this many entries.
 SLICE_ROWS = 100_000
-# The greatest cosine of two vectors whose rarest shared terms are those of the bucket in which they meet.
-BEST_CASE = """weight * other_weight + sqrt(
-    greatest(reach * reach - weight * weight, 0)
-    * greatest(other_reach * other_reach - other_weight * other_weight, 0))"""
-
+# The packed bytes of an average part. A part of more than one block is cut into tiles of two blocks each.
+PART_BYTES = 600_000
+BLOCK_BYTES = 2_400_000
+TASK_BYTES = 16_000_000
 
-def signatures(vectors: DataFrame, bar: float) -> DataFrame:
-    """One row per vector and ``bucket``, with the ``weight`` and ``reach`` of the bucket's terms in that vector.
+# Marks the terms that belong to a part.
+_Owner = Callable[[np.ndarray], np.ndarray]
 
-    ``vectors`` has ``point_id``, the hashed ``terms`` from rare to common, their unit ``weights``, and ``n_rare``,
-    the number of terms whose buckets need no split. Any two vectors with a cosine of at least ``bar`` share a
-    bucket in which one of them ``is_host``.
-    """
-    schema = "point_id binary, first_term bigint, second_term bigint, weight double, reach double, is_host boolean"
-    filed = vectors.mapInArrow(partial(_file_batches, bar=bar), schema)
-    return filed.selectExpr("xxhash64(first_term, second_term) AS bucket", "point_id", "weight", "reach", "is_host")
 
+def close_pairs(vectors: DataFrame, packing: Packing, bar: float) -> DataFrame:
+    """Every pair of ``packed`` vectors whose cosine ``score`` is at least ``bar``.
 
-def _file_batches(batches: Iterator[pa.RecordBatch], bar: float) -> Iterator[pa.RecordBatch]:
+    Each pair comes once, with its ``point_id`` below its ``other_point_id``.
+    """
+    routed, totals = materialize_with(
+        vectors.select("point_id", "packed").mapInArrow(
+            partial(_with_prefixes, packing=packing, bar=bar), "point_id bigint, packed binary, prefix array<bigint>"
+        ),
+        n_bytes="coalesce(sum(bigint(size(prefix)) * length(packed)), 0)",
+    )
+    n_cores = vectors.sparkSession.sparkContext.defaultParallelism
+    n_parts = max(n_cores, totals["n_bytes"] // PART_BYTES)
+    parts = f"array_distinct(transform(prefix, term -> term % {n_parts}))"
+    copies = routed.selectExpr("point_id", "packed", f"explode({parts}) AS part")
+    sizes = copies.groupBy("part").agg(F.expr("sum(length(packed)) AS n_bytes"))
+    blocks, totals = materialize_with(
+        sizes.selectExpr("*", f"ceil(n_bytes / {BLOCK_BYTES}) AS n_blocks"),
+        tile_bytes="coalesce(sum(n_bytes * n_blocks), 0)",
+    )
+
+    def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _score_tile(pa.Table.from_batches(list(batches)), packing, bar, n_parts)
+
+    tile_key = ["part", "low_block", "high_block"]
+    return (
+        spread_join(copies, blocks, "part", spread_by="point_id")
+        .selectExpr("*", "pmod(xxhash64(point_id), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS mate")
+        .selectExpr(*copies.columns, "block", "least(block, mate) AS low_block", "greatest(block, mate) AS high_block")
+        .repartition(max(n_cores, totals["tile_bytes"] // TASK_BYTES), *tile_key)
+        .groupBy(*tile_key)
+        .applyInArrow(score_tile, "point_id bigint, other_point_id bigint, score double")
+        .groupBy("point_id", "other_point_id")
+        .agg(F.expr("max(score) AS score"))
+    )
+
+
+def _with_prefixes(batches: Iterator[pa.RecordBatch], packing: Packing, bar: float) -> Iterator[pa.RecordBatch]:
+    """Add each vector's ``prefix``, the terms whose reach meets the bar."""
+    for batch in batches:
+        for some in _slices(pc.binary_length(batch["packed"]).to_numpy()):
+            vectors = packing.unpack(batch["packed"][some])
+            rows, mass = vectors["terms"].value_parent_indices().to_numpy(), vectors["weights"].values.to_numpy() ** 2
+            prefix = np.flatnonzero(rows + 1 - (mass.cumsum() - mass) >= bar**2)
+            offsets = np.searchsorted(rows[prefix], np.arange(vectors.num_rows + 1))
+            prefixes = pa.ListArray.from_arrays(offsets, vectors["terms"].values.take(prefix))
+            yield batch[some].append_column("prefix", prefixes)
+
+
+def _score_tile(tile: pa.Table, packing: Packing, bar: float, n_parts: int) -> Iterator[pa.RecordBatch]:
+    """The close pairs between a tile's two blocks whose rarest shared term belongs to its part."""
+    ids, block = tile["point_id"].to_numpy(), tile["block"].to_numpy()
+    part, is_diagonal = tile["part"][0].as_py(), tile["low_block"][0] == tile["high_block"][0]
+
+    def owns(terms: np.ndarray) -> np.ndarray:
+        return terms % n_parts == part
+
+    vectors = packing.unpack(tile["packed"])
+    rows, starts = vectors["terms"].value_parent_indices().to_numpy(), vectors["terms"].offsets.to_numpy()
+    terms, weights = vectors["terms"].values.to_numpy(), vectors["weights"].values.to_numpy()
+    sizes, n_terms = np.diff(starts), int(terms.max()) + 1
+    n_rare = np.bincount(rows[terms < packing.first_term_above(RARE_DOC_FREQ)], minlength=len(ids))
+    numbered = vectors.append_column("point_id", pa.array(np.arange(len(ids))))
+    filed = list(_file_batches([numbered.append_column("n_rare", pa.array(n_rare))], bar, owns))
+    if not filed:
+        return
+    cells = rows * n_terms + terms
+    for one, other in _meetings(pa.Table.from_batches(filed), len(ids), n_terms, bar):
+        in_tile = is_diagonal | (block[one] != block[other])
+        by_length = np.where(sizes[one] <= sizes[other], [one, other], [other, one])[:, in_tile]
+        for some in _slices(sizes[by_length[0]]):
+            shorter, longer = by_length[:, some]
+            pair, entry = _ranges(starts[shorter], sizes[shorter])
+            wanted = longer[pair] * n_terms + terms[entry]
+            match = np.searchsorted(cells, wanted, "right") - 1
+            pair, entry, match = np.stack([pair, entry, match])[:, cells[match] == wanted]
+            scores = np.bincount(pair, weights[entry] * weights[match], len(shorter))
+            rarest_shared = terms[entry[np.searchsorted(pair, np.arange(len(shorter)))]]
+            close = np.flatnonzero((scores >= bar) & owns(rarest_shared))
+            if len(close):
+                low, high = np.sort([ids[shorter[close]], ids[longer[close]]], axis=0)
+                yield pa.record_batch({"point_id": low, "other_point_id": high, "score": scores[close]})
+
+
+def _meetings(filed: pa.Table, n_rows: int, n_terms: int, bar: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slices of the pairs of rows that share a bucket, one of them as its host, and could reach the bar there."""
+    # A row's signatures lie together, so that most repeated meetings fall into one slice.
+    filed = filed.sort_by("point_id")
+    row, weight, reach, is_host = (filed[name].to_numpy() for name in ("point_id", "weight", "reach", "is_host"))
+    bucket = filed["first_term"].to_numpy() * (n_terms + 1) + filed["second_term"].fill_null(n_terms).to_numpy()
+    rest = np.sqrt(np.maximum(reach**2 - weight**2, 0))
+    hosts = np.flatnonzero(is_host)[np.argsort(bucket[is_host])]
+    first_host = np.searchsorted(bucket[hosts], bucket)
+    n_hosts = np.searchsorted(bucket[hosts], bucket, "right") - first_host
+    for some in _slices(n_hosts):
+        guest, place = _ranges(first_host[some], n_hosts[some])
+        guest, host = guest + some.start, hosts[place]
+        # The greatest cosine of two vectors whose rarest shared terms are those of the bucket in which they meet.
+        best_case = weight[guest] * weight[host] + rest[guest] * rest[host]
+        may_be_close = ((row[guest] < row[host]) | ~is_host[guest]) & (best_case >= bar)
+        yield np.divmod(pd.unique(row[guest[may_be_close]] * n_rows + row[host[may_be_close]]), n_rows)
+
+
+def _file_batches(
+    batches: Iterator[pa.RecordBatch], bar: float, owns: _Owner | None = None
+) -> Iterator[pa.RecordBatch]:
+    """One row per vector and bucket, with the ``weight`` and ``reach`` of the bucket's terms in that vector.
+
+    A batch has ``point_id``, the ``terms`` from rare to common, their unit ``weights``, and ``n_rare``, the number of
+    terms whose buckets need no split. Any two vectors with a cosine of at least ``bar`` share a bucket in which one
+    of them ``is_host``. ``owns`` chooses among the buckets by their ``first_term``.
+    """
     for batch in batches:
         for vectors in _slices(batch["terms"].value_lengths().to_numpy()):
-            for filed in _file_batch(batch[vectors], bar**2):
+            for filed in _file_batch(batch[vectors], bar**2, owns):
                 yield from pa.table(filed).to_batches(SLICE_ROWS)
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all the values of the ranges with these starts and sizes: the number of the range, and the value."""
+    number = np.repeat(np.arange(len(sizes)), sizes)
+    return number, np.arange(len(number)) + (starts - (sizes.cumsum() - sizes))[number]
+
+
 def _slices(sizes: np.ndarray) -> Iterator[slice]:
     """Consecutive runs whose sizes add up to at most `SLICE_ROWS` and the first of them."""
     cuts = np.flatnonzero(np.diff(sizes.cumsum() // SLICE_ROWS)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 
-def _file_batch(batch: pa.RecordBatch, sq_bar: float) -> Iterator[pa.RecordBatch]:
+def _file_batch(batch: pa.RecordBatch, sq_bar: float, owns: _Owner | None) -> Iterator[pa.RecordBatch]:
     """Works on the entries of all the batch's vectors, laid end to end, and on squared lengths."""
     rows, terms = batch["terms"].value_parent_indices().to_numpy(), batch["terms"].flatten().to_numpy()
     mass = batch["weights"].flatten().to_numpy() ** 2
@@ -77,12 +197,14 @@ def _file_batch(batch: pa.RecordBatch, sq_bar: float) -> Iterator[pa.RecordBatch
         return pa.record_batch(columns)
 
     prefix = np.flatnonzero(sq_reach >= sq_bar)
+    if owns:
+        prefix = prefix[owns(terms[prefix])]
     yield filed(prefix, pa.nulls(len(prefix), pa.int64()), mass[prefix], sq_reach[prefix], ~is_split[prefix])
 
-    alone = np.flatnonzero(is_split & (mass >= sq_bar))
+    split = prefix[is_split[prefix]]
+    alone = split[mass[split] >= sq_bar]
     yield filed(alone, terms[alone], mass[alone], mass[alone], True)
 
-    split = prefix[is_split[prefix]]
     latest_second = rows[split] + 1 - np.maximum(sq_bar - mass[split], 0)
     ends = np.minimum(np.searchsorted(mass_before, latest_second, "right"), np.searchsorted(rows, rows[split], "right"))
     n_seconds = np.maximum(ends - split - 1, 0)

@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -130,3 +131,23 @@ def _is_close(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
     return a == b
+
+
+def task_totals(spark, job) -> dict[str, int]:
+    """Run a job, and add up the bytes that its tasks ``shuffled`` and ``returned`` to the submitting process."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = [context.statusTracker().getJobInfo(number) for number in engine.statusTracker().getJobIdsForTag(tag)]
+    # Spark soon forgets the stages that it skipped.
+    known = filter(context.statusTracker().getStageInfo, {number for info in jobs for number in info.stageIds})
+    stages = [engine.statusStore().lastStageAttempt(number) for number in known]
+    return {
+        "shuffled": sum(stage.shuffleWriteBytes() for stage in stages),
+        "returned": sum(stage.resultSize() for stage in stages),
+    }

@@ -9,11 +9,13 @@ import pytest
 
 from backshelf.operators import forest, neighbours, signatures
 from backshelf.operators.correlation import correlate_within, correlated_partners, most_correlated
+from backshelf.operators.joins import BROADCAST_BYTES_SETTING
+from backshelf.operators.packed_vectors import pack_vectors
 from backshelf.queries import similarity_sql
 from backshelf.scratch import literal_table
 from backshelf.sources.tables import load_table
 from tests import brute_force
-from tests.support import assert_same_rows, corpus_of, run_sql
+from tests.support import assert_same_rows, corpus_of, run_sql, session_settings, task_totals
 
 
 def all_scores(corpus):
@@ -34,6 +36,39 @@ def test_no_similar_pair_is_missed(spark, monkeypatch, min_score, max_split_term
     assert_same_rows([(*sorted([row.item_id, row.other_item_id]), row.score) for row in found.collect()], expected)
 
 
+def test_no_similar_pair_is_missed_when_a_crowd_is_cut_into_tiles(spark, monkeypatch):
+    monkeypatch.setattr(signatures, "BLOCK_BYTES", 1000)
+    dice = np.random.default_rng(3)
+    crowd = [" ".join(f"w{word}" for word in dice.choice(12, 8)) for _ in range(200)]
+    long_texts = [" ".join([f"v{word}" for word in range(1100)] + ["w0 w1"] * repeats) for repeats in (1, 2, 300)]
+    corpus = corpus_of(spark, crowd + long_texts)
+    scores = all_scores(corpus).stack()
+    expected = [(a, b, score) for (a, b), score in scores.items() if a < b and round(score, 9) >= 0.8]
+    found = neighbours.similar_pairs(corpus).collect()
+    assert_same_rows([(*sorted([row.item_id, row.other_item_id]), row.score) for row in found], expected)
+
+
+def test_pairs_that_meet_but_are_not_similar_are_never_shuffled(spark):
+    def shuffled(n_texts: int) -> int:
+        dice = np.random.default_rng(0)
+        corpus = corpus_of(spark, [" ".join(f"w{word}" for word in dice.choice(150, 30)) for _ in range(n_texts)])
+        with session_settings(spark, {BROADCAST_BYTES_SETTING: "50000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            return task_totals(spark, lambda: neighbours.similar_pairs(corpus).collect())["shuffled"]
+
+    assert 0 < shuffled(1200) < 5 * shuffled(300)
+
+
+def test_packed_vectors_keep_their_exact_weights(spark):
+    many = " ".join(f"w{word}" for word in range(17_000))
+    corpus = corpus_of(spark, [many, many, "w0 " * 20_000 + "w9999 " * 128 + "rare", "rare", "once", ""])
+    packed, packing = pack_vectors(corpus)
+    vectors = packing.unpack(packed.toArrow().sort_by("item_id")["packed"].combine_chunks()[1:])
+    weights = corpus.positive_weights().where("item_id != '0'").toPandas().sort_values(["item_id", "df", "term"])
+    expected = weights.groupby("item_id")["weight"].transform(lambda vector: vector / np.linalg.norm(vector))
+    np.testing.assert_allclose(vectors["weights"].flatten(), expected, rtol=1e-12)
+    np.testing.assert_array_equal(vectors["terms"].flatten(), weights.groupby(["df", "term"]).ngroup())
+
+
 @pytest.mark.parametrize(("n_vectors", "n_terms"), [(2000, 100), (40, 1000)])
 def test_signatures_are_made_in_batches_that_do_not_grow_with_the_input(monkeypatch, n_vectors, n_terms):
     monkeypatch.setattr(signatures, "SLICE_ROWS", 5000)
