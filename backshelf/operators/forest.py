@@ -49,16 +49,15 @@ def search_forest(
     n_rows, n_cores = size_of(rows).n_rows, rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(n_rows // BLOCK_ROWS + 1, n_cores), n_rows * TREES_PER_ROUND // ROWS_PER_TASK)
     rows, id_type = rows.withColumnRenamed(key, "id"), rows.schema[key].dataType.simpleString()
-    best, own_list = None, Window.partitionBy("id")
+    best, own_list, order = None, Window.partitionBy("id"), ["tree", "sort_key", F.xxhash64("tree", "id")]
     for first_tree in count(0, TREES_PER_ROUND):
         plant = partial(_plant, sort_keys=sort_keys, trees=range(first_tree, first_tree + TREES_PER_ROUND))
         compare = partial(_compare, scores=scores, k=k, floor=close_score if close_only and first_tree else -np.inf)
         met = (
             rows.mapInArrow(plant, f"{rows.schema.toDDL()}, tree bigint, sort_key binary")
-            .withColumn("lot", F.xxhash64("tree", "id"))
-            .repartitionByRange(n_tasks, "tree", "sort_key", "lot")
-            .sortWithinPartitions("tree", "sort_key", "lot")
-            .drop("sort_key", "lot")
+            .repartitionByRange(n_tasks, *order)
+            .sortWithinPartitions(*order)
+            .drop("sort_key")
             .mapInArrow(compare, f"tree bigint, id {id_type}, other_id {id_type}, score double")
         )
         known = met if best is None else met.unionByName(best.drop("place"))

@@ -28,6 +28,8 @@ from backshelf.scratch import materialize
 # Bounds are lowered by this much so that rounding can never rule out a pair that belongs in the result.
 SAFETY_MARGIN = 1e-6
 TERMS_PER_PRODUCT = 2048
+# A sort key spends four bytes on each of its first places. Few terms can follow those, and one byte tells them apart.
+WIDE_PLACES = 2
 
 
 @dataclass(frozen=True)
@@ -108,7 +110,10 @@ def _racing_terms(points: pa.RecordBatch, tree: int, packing: Packing) -> pa.Arr
     luck = pd.util.hash_array(terms ^ np.random.default_rng(tree).integers(2**63))
     time = -np.log(((luck >> 11) + 1) / 2**53) / vectors["weights"].flatten().to_numpy() ** 2
     order = np.lexsort((time, np.repeat(np.arange(len(lengths)), lengths)))
-    return binary_keys(luck[order].astype(np.uint32), lengths)
+    place = np.arange(len(terms)) - np.repeat(lengths.cumsum() - lengths, lengths)
+    is_kept = (place < WIDE_PLACES)[:, None] | (np.arange(4) == 0)
+    key_bytes = luck[order].astype(np.uint32).view(np.uint8)[is_kept.ravel()]
+    return binary_keys(key_bytes, lengths + 3 * np.minimum(lengths, WIDE_PLACES))
 
 
 def _cosines(block: pa.Table, packing: Packing) -> np.ndarray:

@@ -106,6 +106,13 @@ def test_neighbours_that_share_just_over_half_their_words_are_found(spark):
     assert neighbour_recall(corpus, neighbours.nearest_neighbours(corpus).toPandas()) >= 0.98
 
 
+def test_a_tree_shuffles_only_a_few_bytes_per_term(spark, rounds):
+    dice = np.random.default_rng(0)
+    corpus = corpus_of(spark, [" ".join(f"w{word}" for word in dice.choice(20_000, 200)) for _ in range(500)])
+    shuffled = task_totals(spark, lambda: neighbours.nearest_neighbours(corpus).collect())["shuffled"]
+    assert 0 < shuffled < 8 * corpus.positive_weights().count() * len(rounds) * forest.TREES_PER_ROUND
+
+
 def test_neighbours_of_long_texts_are_found(spark, cases):
     texts = pd.read_parquet(Path(cases["sample"][1], "documents.parquet"))["text"]
     corpus = corpus_of(spark, texts.str.lower().str.findall(r"[^\W_]+").str.join(" ").tolist())
