@@ -5,8 +5,8 @@ documents among the topics, and a shuffle by term adds the shares up to the next
 merged into one point with their number of ``copies`` beforehand.
 
 ``pyspark.ml`` always gathers those counts in one process, which limits the vocabulary. Here they are gathered and
-sent to the tasks only while their measured size allows. Beyond that they stay a table, from which each block of
-documents receives just the terms that it holds.
+sent to the tasks only while those of all iterations together fit the broadcast budget. Beyond that they stay a table,
+from which each block of documents receives just the terms that it holds.
 """
 
 from __future__ import annotations
@@ -85,8 +85,9 @@ def fit_topics(corpus: Corpus, k: int = N_TOPICS, n_iterations: int = N_ITERATIO
     vocabulary = materialize(corpus.idf.where("idf > 0").selectExpr("term", "occurrences * idf AS term_weight"))
     vectors, totals = materialize_with(corpus.points(), n_entries="coalesce(sum(size(terms) + 1), 1)")
     inference = _Inference(k, size_of(vocabulary).n_rows, seed)
-    if fits_broadcast(vocabulary, copies=k):
-        counts = _SentCounts(vectors, inference, fits_broadcast(vocabulary, copies=k * batches_in(vectors)))
+    n_gathered = k * n_iterations
+    if fits_broadcast(vocabulary, copies=n_gathered):
+        counts = _SentCounts(vectors, inference, fits_broadcast(vocabulary, copies=n_gathered * batches_in(vectors)))
     else:
         counts = _ShuffledCounts(vectors, inference, math.ceil(totals["n_entries"] / MAX_BLOCK_ENTRIES))
     for _ in range(n_iterations):

@@ -16,7 +16,7 @@ from backshelf.plans.features import category_corpus
 from backshelf.queries.inputs import catalog_inputs
 from backshelf.scratch import literal_table
 from backshelf.sources.outputs import OutputFolder
-from tests.support import assert_same_rows, corpus_of, documents_of, plan_of, session_settings
+from tests.support import assert_same_rows, corpus_of, documents_of, plan_of, session_settings, task_totals
 
 TEXTS = ["a a b c", "a b d", "a e e e", "a b c c", "a"]
 
@@ -134,6 +134,18 @@ def test_planted_topics_are_recovered_whether_the_counts_are_sent_or_shuffled(sp
     assert top["top_topic"].nunique() == 3
 
 
+def wordy_corpus(spark) -> Corpus:
+    """About 20,000 terms, whose topic counts take up about 1 MB."""
+    dice = np.random.default_rng(1)
+    return corpus_of(spark, [" ".join(f"w{word}" for word in dice.choice(20_000, 500)) for _ in range(200)])
+
+
+def test_all_iterations_of_a_topic_model_together_gather_no_more_than_the_budget(spark):
+    corpus, budget = wordy_corpus(spark), 8_000_000
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: str(budget)}):
+        assert 0 < task_totals(spark, lambda: topics.fit_topics(corpus).topic_terms().count())["returned"] < budget
+
+
 def test_a_planted_mixture_is_recovered(spark):
     dice = np.random.default_rng(1)
     low, high = dice.integers(0, 4, (60, 2)), dice.integers(20, 30, (20, 2))
