@@ -1,4 +1,8 @@
-"""Choose the number of clusters, the HEAD fraction and the similarity bar together, on held-out ratings."""
+"""Choose the number of clusters, the HEAD fraction and the similarity bar together, on held-out ratings.
+
+Most pairs are recommended under many settings. Each is stored, joined and shuffled once, with one bit per setting:
+setting ``n`` of the grid is bit ``n % 64`` of the masks on ``page`` ``n // 64``.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backshelf.concurrency import concurrently
@@ -23,6 +27,7 @@ from backshelf.plans.recommender import DEFAULT, Settings, clustered_corpus, com
 from backshelf.scratch import literal_table, materialize
 
 SETTING = ["k", "head_fraction", "alpha"]
+MASK_BITS = 64
 
 
 def tune_recommender(
@@ -55,15 +60,17 @@ def tune_recommender(
     )
     by_alpha = recommended_by_alpha(candidates, alphas, settings.metric)
     _, by_setting = under_head_fractions(by_alpha, profile, head_fractions)
-    recommendations = materialize(by_setting.select(*SETTING, "head_id", "item_id", "segment"))
+    grid = list(itertools.product(ks, head_fractions, alphas))
+    number = _setting_number(ks, head_fractions, alphas)
+    recommendations = materialize(_with_masks(by_setting.withColumn("setting", number)))
 
     trials = materialize(holdout.trials)
     n_pairs = trials.select("user_id", "item_id").distinct().count()
-    grid = list(itertools.product(ks, head_fractions, alphas))
     return (
         literal_table(ratings.sparkSession, grid, "k int, head_fraction double, alpha double")
-        .join(_reach(recommendations, holdout.user_heads), SETTING, "left")
-        .join(_hits(recommendations, trials), SETTING, "left")
+        .withColumn("setting", number)
+        .join(_reach(recommendations, holdout.user_heads), "setting", "left")
+        .join(_hits(recommendations, trials), "setting", "left")
         .join(_tail_sizes(profile, head_fractions), "head_fraction", "left")
         .fillna(0)
         .selectExpr(
@@ -98,24 +105,50 @@ def _candidates_by_k(
     return Candidates.within(corpus.with_attributes(reduce(DataFrame.unionByName, memberships)), "cluster")
 
 
+def _setting_number(*choices: Sequence[float]) -> Column:
+    """The position of a row's `SETTING` in the product of the choices, from 0."""
+    number = F.lit(0)
+    for name, values in zip(SETTING, choices):
+        number = number * len(values) + F.array_position(F.lit([float(value) for value in values]), F.col(name)) - 1
+    return number
+
+
+def _with_masks(by_setting: DataFrame) -> DataFrame:
+    """Per pair and ``page``: the ``mask`` of the settings that recommend it, and of those in which its item is TAIL."""
+    bit = f"shiftleft(1L, int(setting % {MASK_BITS}))"
+    return by_setting.groupBy("head_id", "item_id", F.expr(f"setting DIV {MASK_BITS} AS page")).agg(
+        F.expr(f"bit_or({bit}) AS mask"), F.expr(f"bit_or(if(segment = 'TAIL', {bit}, 0)) AS tail_mask")
+    )
+
+
+def _per_setting(rows: DataFrame, mask: str, **addends: str) -> DataFrame:
+    """The named sums for each ``setting``, over the rows whose ``mask`` has its bit."""
+    bits = f"filter(sequence(0, {MASK_BITS - 1}), bit -> getbit({mask}, bit) = 1)"
+    return (
+        rows.groupBy("page", mask)
+        .agg(*(F.expr(f"sum({addend}) AS {name}") for name, addend in addends.items()))
+        .selectExpr("*", f"explode({bits}) AS bit")
+        .groupBy(F.expr(f"page * {MASK_BITS} + bit AS setting"))
+        .agg(*(F.sum(name).alias(name) for name in addends))
+    )
+
+
 def _reach(recommendations: DataFrame, user_heads: DataFrame) -> DataFrame:
     """Per setting: the pairs, the TAIL ones, their distinct TAIL items, and how often users would see a pair."""
     audiences = materialize(user_heads.groupBy("head_id").agg(F.expr("count(*) AS n_users")))
+    shown = spread_join(recommendations, audiences, "head_id", "left", spread_by="item_id")
+    reached = recommendations.groupBy("item_id", "page").agg(F.expr("bit_or(tail_mask) AS tail_mask"))
     return (
-        spread_join(recommendations, audiences, "head_id", "left", spread_by="item_id")
-        .groupBy(*SETTING)
-        .agg(
-            F.expr("count(*) AS n_recs"),
-            F.expr("count_if(segment = 'TAIL') AS n_tail_recs"),
-            F.expr("count(DISTINCT if(segment = 'TAIL', item_id, NULL)) AS n_reached"),
-            F.expr("sum(n_users) AS n_shown"),
-        )
+        _per_setting(shown, "mask", n_recs="1", n_shown="n_users")
+        .join(_per_setting(recommendations, "tail_mask", n_tail_recs="1"), "setting", "left")
+        .join(_per_setting(reached, "tail_mask", n_reached="1"), "setting", "left")
     )
 
 
 def _hits(recommendations: DataFrame, trials: DataFrame) -> DataFrame:
     foreseen = spread_join(trials, recommendations, ["head_id", "item_id"], spread_by="user_id")
-    return foreseen.groupBy(*SETTING).agg(F.expr("count(DISTINCT user_id, item_id) AS n_hits"))
+    hits = foreseen.groupBy("user_id", "item_id", "page").agg(F.expr("bit_or(mask) AS mask"))
+    return _per_setting(hits, "mask", n_hits="1")
 
 
 def _tail_sizes(profile: DataFrame, head_fractions: Sequence[float]) -> DataFrame:

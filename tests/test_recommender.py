@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from backshelf.operators.evaluation import tail_share
+from backshelf.plans import tuning
 from backshelf.plans.recommender import BY_CHARACTERS, DEFAULT, Settings, recommend_by_shelf, run_recommender
 from backshelf.plans.tuning import tune_recommender
 from backshelf.scratch import literal_table
@@ -92,3 +93,24 @@ def test_tuning_counts_the_held_out_ratings_that_each_setting_foresees(spark):
             (0.5, 0.3, 2, 0.0, 4, 1, 1 / 7, 4),
         ],
     )
+
+
+def test_tuning_stores_fewer_rows_than_a_wide_grid_has_settings(spark, monkeypatch):
+    stored, materialize = [], tuning.materialize
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(tuning, "materialize", recording)
+    later = [("u3", "B", 5.0, 9), ("u3", "C", 5.0, 9), ("u2", "C", 5.0, 9), ("u2", "E", 5.0, 9), ("u0", "C", 5.0, 9)]
+    lenient = [step * 1e-6 for step in range(39)]
+    choices = {"ks": [2], "head_fractions": [0.5, 0.9], "alphas": [*lenient, 0.3]}
+    grid = tune_recommender(*tables(spark, RATINGS + later), STOP_WORDS, cutoff_ts=5, **choices)
+    assert_same_rows(
+        grid.select("head_fraction", "alpha", "n_recs", "tail_coverage", "n_hits", "precision"),
+        [(0.9, alpha, 2, 2 / 7, 3, 3 / 8) for alpha in lenient]
+        + [(0.5, alpha, 3, 1 / 6, 3, 3 / 11) for alpha in lenient]
+        + [(0.9, 0.3, 1, 1 / 7, 1, 1 / 4), (0.5, 0.3, 2, 0.0, 1, 1 / 7)],
+    )
+    assert max(table.count() for table in stored) < 20
