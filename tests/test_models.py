@@ -146,6 +146,14 @@ def test_all_iterations_of_a_topic_model_together_gather_no_more_than_the_budget
         assert 0 < task_totals(spark, lambda: topics.fit_topics(corpus).topic_terms().count())["returned"] < budget
 
 
+def test_topic_mixes_over_a_large_vocabulary_gather_no_more_than_the_budget(spark):
+    corpus, budget, mixes = wordy_corpus(spark), 8_000_000, []
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: str(budget)}):
+        totals = task_totals(spark, lambda: mixes.extend(topics.fit_topics(corpus).document_topics().collect()))
+    assert 0 < totals["returned"] < budget
+    np.testing.assert_allclose([sum(row.topic_shares) for row in mixes], np.ones(200))
+
+
 def test_a_planted_mixture_is_recovered(spark):
     dice = np.random.default_rng(1)
     low, high = dice.integers(0, 4, (60, 2)), dice.integers(20, 30, (20, 2))
