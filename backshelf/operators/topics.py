@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from backshelf.operators.joins import fits_broadcast, spread_join
+from backshelf.operators.joins import fits_broadcast, salted_join
 from backshelf.operators.partial_sums import batches_in, gather_sums
 from backshelf.operators.sparse_rows import SparseRows
 from backshelf.operators.tfidf import Corpus
@@ -71,10 +71,14 @@ class TopicModel:
 
         The last two are null for a document whose weights are all 0.
         """
-        key, schema = self.corpus.key, "point_id binary, total_weight double, topic_shares array<double>"
+        key = self.corpus.key
+        schema = "point_id binary, _copies bigint, total_weight double, topic_shares array<double>"
         mixes = materialize(self.counts.map_documents(self.inference.mixes, schema))
         top_topic = "int(array_position(topic_shares, array_max(topic_shares)) - 1) AS top_topic"
-        documents = spread_join(self.corpus.with_point_ids(), mixes, "point_id", spread_by=key)
+        # The mixes are about as many as the documents, and a broadcast would gather them all in one process.
+        documents = salted_join(
+            self.corpus.with_point_ids(), mixes.hint("merge"), "point_id", "inner", key, counted_in="_copies"
+        )
         return documents.selectExpr(key, *keep, "total_weight", "topic_shares", top_topic)
 
 
@@ -189,13 +193,14 @@ class _Inference:
         return pa.table([vectors.terms_and_null(), *shares], ["term", *self.count_columns])
 
     def mixes(self, documents: pa.Table, counts: pa.Table) -> pa.Table:
-        """The ``point_id``, ``total_weight`` and ``topic_shares`` of these documents."""
+        """The ``point_id``, number of ``_copies``, ``total_weight`` and ``topic_shares`` of these documents."""
         vectors = SparseRows(documents)
         mix, _ = self._split_weights(vectors, counts, FINAL_MIX_UPDATES)
         total_weight = vectors.sum_by_row(vectors.weights)
         offsets = np.arange(vectors.n_rows + 1) * self.k
         shares = pa.ListArray.from_arrays(offsets, (mix / mix.sum(0)).T.ravel(), mask=pa.array(total_weight == 0))
-        return pa.table({"point_id": documents["point_id"], "total_weight": total_weight, "topic_shares": shares})
+        columns = [documents["point_id"], documents["copies"], total_weight, shares]
+        return pa.table(columns, ["point_id", "_copies", "total_weight", "topic_shares"])
 
     def _split_weights(self, vectors: SparseRows, counts: pa.Table, n_updates: int) -> tuple[np.ndarray, np.ndarray]:
         """The weight that each topic gets of each document, and of each entry."""

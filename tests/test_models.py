@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from backshelf.operators import kmeans, tfidf, topics
 from backshelf.operators.clustering import learn_clusters, refine_clusters
-from backshelf.operators.joins import BROADCAST_BYTES_SETTING
+from backshelf.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING
 from backshelf.operators.mixture import fit_mixture
 from backshelf.operators.tfidf import Corpus, hashed_tfidf, numbered_vocabulary, sparse_vectors, with_ml_features
 from backshelf.plans.clustering import CategoryModel, save_clustering
@@ -154,6 +154,24 @@ def test_topic_mixes_over_a_large_vocabulary_gather_no_more_than_the_budget(spar
     np.testing.assert_allclose([sum(row.topic_shares) for row in mixes], np.ones(200))
 
 
+def test_topic_mixes_reach_their_documents_without_being_gathered(spark):
+    dice, n_documents = np.random.default_rng(1), 30_000
+    corpus = corpus_of(spark, [f"w{a} w{b} w{c}" for a, b, c in dice.choice(200, (n_documents, 3))])
+    model, counted = topics.fit_topics(corpus, n_iterations=1), []
+    totals = task_totals(spark, lambda: counted.extend(model.document_topics().agg(F.count("top_topic")).first()))
+    bytes_of_shares = n_documents * topics.N_TOPICS * 8
+    assert counted == [n_documents] and 0 < totals["returned"] < bytes_of_shares
+
+
+def test_the_many_copies_of_a_document_are_spread_and_all_get_its_topic_mix(spark):
+    model = topics.fit_topics(corpus_of(spark, [*["a b"] * 50, "b c", "c d d", "a d", ""]), n_iterations=1)
+    unspread = model.document_topics().collect()
+    with session_settings(spark, {ROWS_PER_SALT_SETTING: "10"}):
+        spread = model.document_topics()
+    assert "_salt" in plan_of(spread) and len(unspread) == 54
+    assert_same_rows(spread, unspread)
+
+
 def test_a_planted_mixture_is_recovered(spark):
     dice = np.random.default_rng(1)
     low, high = dice.integers(0, 4, (60, 2)), dice.integers(20, 30, (20, 2))
