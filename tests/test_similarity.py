@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from backshelf.operators import forest, neighbours, signatures
+from backshelf.operators import correlation, forest, neighbours, signatures
 from backshelf.operators.correlation import correlate_within, correlated_partners, most_correlated
 from backshelf.operators.joins import BROADCAST_BYTES_SETTING
 from backshelf.operators.packed_vectors import pack_vectors
@@ -187,3 +187,33 @@ def test_correlations_do_not_depend_on_the_size_of_the_blocks(spark, odd_shop):
     rows = load_table(spark, odd_shop, "embeddings")
     assert_same_rows(correlate_within(rows, block_rows=2), run_sql(odd_shop, similarity_sql.ROW_CORRELATION))
     assert_same_rows(most_correlated(rows, block_rows=2), run_sql(odd_shop, similarity_sql.MOST_CORRELATED_ROWS))
+
+
+def one_label(spark, vectors: np.ndarray):
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    return literal_table(spark, rows, "vec_id bigint, embedding array<double>, label int")
+
+
+def test_a_group_of_twice_the_size_shuffles_about_twice_as_much(spark):
+    def shuffled(n_rows: int) -> int:
+        rows = one_label(spark, np.random.default_rng(0).normal(size=(n_rows, 16)))
+        return task_totals(spark, correlate_within(rows).first)["shuffled"]
+
+    assert 0 < shuffled(10_000) <= 2.2 * shuffled(5000)
+
+
+def test_a_written_matrix_stores_the_value_of_both_orders_once(spark, tmp_path):
+    vectors = np.random.default_rng(0).normal(size=(2000, 16))
+    correlate_within(one_label(spark, vectors)).write.parquet(str(tmp_path / "pairs"), compression="snappy")
+    matrix = pd.read_parquet(tmp_path / "pairs").pivot(index="vec_a", columns="vec_b", values="correlation")
+    np.testing.assert_allclose(matrix, np.corrcoef(vectors), atol=1e-9)
+    assert sum(path.stat().st_size for path in tmp_path.glob("pairs/*.parquet")) < 0.75 * matrix.to_numpy().nbytes
+
+
+@pytest.mark.parametrize(("block_rows", "part_rows"), [(1000, 2), (5, 1), (8, 3)])
+def test_correlations_do_not_depend_on_the_size_of_the_parts(spark, odd_shop, monkeypatch, block_rows, part_rows):
+    monkeypatch.setattr(correlation, "PART_ROWS", part_rows)
+    rows = load_table(spark, odd_shop, "embeddings")
+    matrix, best = correlate_within(rows, block_rows=block_rows), most_correlated(rows, block_rows=block_rows)
+    assert_same_rows(matrix, run_sql(odd_shop, similarity_sql.ROW_CORRELATION))
+    assert_same_rows(best, run_sql(odd_shop, similarity_sql.MOST_CORRELATED_ROWS))
