@@ -1,5 +1,6 @@
 """Similar documents and correlated rows, against all pairs."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -217,3 +218,38 @@ def test_correlations_do_not_depend_on_the_size_of_the_parts(spark, odd_shop, mo
     matrix, best = correlate_within(rows, block_rows=block_rows), most_correlated(rows, block_rows=block_rows)
     assert_same_rows(matrix, run_sql(odd_shop, similarity_sql.ROW_CORRELATION))
     assert_same_rows(best, run_sql(odd_shop, similarity_sql.MOST_CORRELATED_ROWS))
+
+
+def test_only_a_rows_best_partners_leave_a_tile_and_little_of_it_is_ranked(monkeypatch):
+    ranked = []
+
+    def counting(matrix, is_excluded, k):
+        ranked.append(matrix.size)
+        return forest.best_per_row(matrix, is_excluded, k)
+
+    monkeypatch.setattr(correlation, "best_per_row", counting)
+    n_rows, vectors = 5000, list(np.random.default_rng(0).normal(size=(5000, 8)))
+    place = dict.fromkeys(["group_key", "block", "low_block", "high_block"], [0] * n_rows)
+    tile = pa.table({"vec_id": range(n_rows), "embedding": vectors, **place})
+    pairs = correlation._correlate_tile(tile, correlation.PART_ROWS, partial(correlation._best_pairs, k=3))
+    assert sum(batch.num_rows for batch in pairs) == 3 * n_rows
+    assert sum(ranked) < 0.2 * n_rows**2
+
+
+@pytest.mark.parametrize("part_rows", [50, 2048])
+def test_the_lowest_ids_win_ties_among_copies_and_an_id_is_never_its_own_partner(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(correlation, "PART_ROWS", part_rows)
+    generator = np.random.default_rng(0)
+    vectors = generator.permutation(generator.normal(size=(202, 6)).repeat([300, 100] + [1] * 200, axis=0))
+    ids = generator.permutation(len(vectors)) - 100
+    ids, vectors = np.append(ids, ids[:40]), np.vstack([vectors, vectors[:40]])
+    expected = []
+    for vec_id in np.unique(ids).tolist():
+        scores = np.corrcoef(vectors[ids == vec_id], vectors)[: (ids == vec_id).sum(), -len(ids) :]
+        offers = [(-round(score, 9), other) for row in scores for other, score in zip(ids.tolist(), row.tolist())]
+        best = sorted(offer for offer in offers if offer[1] != vec_id)[:3]
+        expected += [(vec_id, place, other, -score) for place, (score, other) in enumerate(best, 1)]
+    unusable = [(1000, None), (1001, []), (1002, [1.0] * 6), (1003, [1.0, None] * 3), (1004, [1.0, np.nan] * 3)]
+    numbered = [*zip(ids.tolist(), vectors.tolist()), *unusable]
+    rows = literal_table(spark, numbered, "vec_id bigint, embedding array<double>")
+    assert_same_rows(most_correlated(rows), expected)
