item_rater_lists: build pages in tasks of bounded size

Symptom: On 40 million ratings (0.5 GB) the query spilled 1,225 MB to disk.
Evidence: Its sorts did not gain tasks as rows grew (258 MB spilled), and the offsets of all items outgrew the broadcast budget, so every rating was shuffled and sorted again to be joined with them (967 MB).
Fix: Count each item's rows first and deal about 200,000 rows to a task. Ordinary items are sorted and cut into pages after one shuffle; only hot items are numbered across ranges. last_field_pages shares the change.
Effect: at 1 GB of input CPU 705 -> 617 s, shuffle 2.14 -> 0.97 GB, spill 0.10 -> 0.00 GB, read 1.68 -> 1.69 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 474 -> 50 MB; at 6 GB of input CPU 2747 -> 2328 s, shuffle 13.01 -> 5.68 GB, spill 0.39 -> 0.00 GB, read 10.03 -> 10.03 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 474 -> 570 MB; with hot keys, at 1 GB of input CPU 738 -> 625 s, shuffle 2.12 -> 0.99 GB, spill 0.09 -> 0.00 GB, read 1.66 -> 1.73 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 474 -> 50 MB.

@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backshelf.operators.joins import broadcast_if_small, spread_join
-from backshelf.scratch import literal_table, materialize
+from backshelf.scratch import literal_table, materialize, materialize_with
 
 Order = Sequence[Column | str]
 
+# Spark sorts all of a task's rows to collect lists from them, so there must be more tasks as the rows grow.
+ROWS_PER_TASK = 200_000
+# A key of several pages is hot if it would fill more than this share of a task.
+HOT_SHARE = 0.25
+
 
 def with_position(rows: DataFrame, order_by: Order, name: str = "pos", running_total: str | None = None) -> DataFrame:
     """Number all rows from 0 without gaps in the given order, or as they are read if there is none.
@@ -75,18 +80,57 @@ def paged_lists(rows: DataFrame, key: str, lists: Mapping[str, str], page_size:
 
     ``lists`` maps the name of each list to the column that it holds; the rows are ordered by these columns,
     nulls first. Returns the non-null ``key``, ``page_no``, the key's ``n_rows`` over all pages, and the lists.
+
+    Most keys are sorted whole, after one shuffle. Only hot keys are spread over sorted ranges and numbered.
     """
     columns = list(lists.values())
-    numbered = with_position(rows.where(f"{key} IS NOT NULL").select(key, *columns), [key, *columns], "_pos")
+    rows = rows.where(f"{key} IS NOT NULL").select(key, *columns)
+    counts, totals = materialize_with(rows.groupBy(key).count(), n_rows="coalesce(sum(count), 0)")
+    is_hot = F.col("count") > max(page_size, HOT_SHARE * totals["n_rows"] / _n_tasks(rows, totals["n_rows"]))
+    hot_keys, hot_totals = materialize_with(counts.where(is_hot), n_rows="coalesce(sum(count), 0)")
+    whole, hot = (
+        spread_join(rows, hot_keys, key, how, spread_by=columns[0], counted_in="count")
+        for how in ("left_anti", "left_semi")
+    )
+    return (
+        _pages_of_whole_keys(whole, key, columns, page_size, totals["n_rows"] - hot_totals["n_rows"])
+        .unionByName(_pages_of_hot_keys(hot, key, columns, page_size, hot_totals["n_rows"]))
+        .selectExpr(key, "page_no", "n_rows", *(f"page.{column} AS {name}" for name, column in lists.items()))
+    )
+
+
+def _pages_of_whole_keys(rows: DataFrame, key: str, columns: list[str], page_size: int, n_rows: int) -> DataFrame:
+    """Sort each key's rows as one list, and cut that into pages."""
+    pages = f"transform(sequence(1, size(entries), {page_size}), start -> slice(entries, start, {page_size}))"
+    return (
+        rows.repartition(_n_tasks(rows, n_rows), key)
+        .groupBy(key)
+        .agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_list(F.struct(*columns))).alias("entries"))
+        .selectExpr(key, "n_rows", f"posexplode({pages}) AS (page_no, page)")
+    )
+
+
+def _pages_of_hot_keys(rows: DataFrame, key: str, columns: list[str], page_size: int, n_rows: int) -> DataFrame:
+    """Number each key's rows across sorted ranges, and gather each page by itself."""
+    n_tasks = _n_tasks(rows, n_rows)
+    # The source partition breaks ties, so that a flood of equal rows is still cut into several ranges.
+    ranges = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(n_tasks, key, *columns, "_source")
+    numbered = with_position(ranges.drop("_source").sortWithinPartitions(key, *columns), [], "_pos")
     extents = materialize(numbered.groupBy(key).agg(F.min("_pos").alias("_first_pos"), F.count("*").alias("n_rows")))
     return (
         spread_join(numbered, extents, key, spread_by="_pos")
-        .groupBy(key, F.expr(f"int((_pos - _first_pos) DIV {page_size}) AS page_no"), "n_rows")
+        .withColumn("page_no", F.expr(f"int((_pos - _first_pos) DIV {page_size})"))
+        .repartition(n_tasks, key, "page_no")
+        .groupBy(key, "page_no", "n_rows")
         .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("page"))
-        .selectExpr(key, "page_no", "n_rows", *(f"page.{column} AS {name}" for name, column in lists.items()))
     )
 
 
+def _n_tasks(rows: DataFrame, n_rows: int) -> int:
+    """The session's number of shuffle partitions, or more if they would overfill."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_rows // ROWS_PER_TASK + 1)
+
+
 def _sorted_ranges(rows: DataFrame, order_by: Order) -> DataFrame:
     """Store the rows with the number of their sorted ``_range`` and a ``_serial`` that rises by one within it."""
     if order_by:

@@ -70,6 +70,34 @@ def test_pages_hold_a_keys_rows_in_order(skewed):
     assert_same_rows(pages, [*expected, ("700", 0, 3, [2100, 2101, 2102])])
 
 
+def test_tasks_that_collect_pages_do_not_grow_with_the_table(spark):
+    def most_rows_in_a_task(n_rows: int) -> int:
+        rows = spark.range(n_rows).selectExpr("id", "if(id % 2 = 0, -1, id DIV 100) AS key")
+        tasks = paged_lists(rows, "key", {"ids": "id"}, page_size=1000).groupBy(F.spark_partition_id())
+        return max(task.n_rows for task in tasks.agg(F.sum(F.size("ids")).alias("n_rows")).collect())
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert most_rows_in_a_task(1_600_000) < 1.3 * most_rows_in_a_task(600_000)
+
+
+@pytest.mark.parametrize(("session", "n_other_keys"), [("spark", 0), ("spark", 250), ("spark", 999), ("huge_spark", 0)])
+def test_pages_keep_repeats_and_put_nulls_first_and_nan_last_whichever_keys_are_hot(request, session, n_other_keys):
+    entries = [(None, None), (None, 1.0), ("", 2.0), ("B", None), *[("B", 3.0)] * 4, ("B", float("nan")), ("a", 1.0)]
+    held = {"all": entries, "": entries[4:], "one": entries[:1], None: entries}
+    held |= {str(number): entries[-1:] for number in range(n_other_keys)}
+    rows = [(key, *entry) for key, own in held.items() for entry in reversed(own)]
+    table = literal_table(request.getfixturevalue(session), rows, "key string, user string, value double")
+    expected = [
+        (key, start // 3, len(own), *map(list, zip(*own[start : start + 3])))
+        for key, own in held.items()
+        for start in range(0, len(own), 3)
+        if key is not None
+    ]
+    lists = {"users": "user", "numbers": "value"}
+    assert_same_rows(paged_lists(table, "key", lists, page_size=3), expected)
+    assert paged_lists(table.where("key IS NULL"), "key", lists, page_size=3).isEmpty()
+
+
 def test_the_top_rows_of_a_group_are_picked_before_the_shuffle(skewed):
     best = top_per_group(skewed, "key", [F.desc("id")], 2)
     assert "Partial" in plan_of(best).split("Exchange")[1]
