@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 from backshelf.llm.batches import BATCH_BYTES, lists, map_texts, text_slices, with_text_columns
 from backshelf.llm.words import mix, spaced_words, starts_run, utf8_bytes, window_hashes
 from backshelf.operators.joins import spread_join
-from backshelf.scratch import materialize
+from backshelf.scratch import materialize, materialize_with
 
 # A token is a shingle's hash, cut to this many bits, below its frequency class. Smaller tokens are rarer.
 HASH_BITS = 57
 MIN_RANGES = 64
 SHINGLES_PER_RANGE = 2_000_000
+HOLDINGS_PER_RANGE = 20_000
 # Stands for the holder of a shingle that several sets have.
 SEVERAL = 0
+# A shingle is common if `COMMON_HITS` sets hold it in a probe of one set in `PROBE_STEP`.
+PROBE_STEP = 64
+COMMON_HITS = 8
 
 
 class _Sets(NamedTuple):
@@ -54,18 +58,30 @@ def private_shingle_counts(docs: DataFrame, width: int, total_shingles: int) ->
 
 
 def shared_tokens(docs: DataFrame, width: int) -> DataFrame:
-    """For texts with distinct sets: ``set_id``, ``n_shingles``, and as ``tokens`` the shared shingles, rarest first."""
+    """For texts with distinct sets: ``set_id``, ``n_shingles``, and as ``tokens`` the shared shingles, rarest first.
+
+    A shingle's holders are counted where they meet, so no table of all frequencies has to be joined back. Common
+    shingles would crowd one task that way, and are ranked by an estimate instead. Any order finds the same links.
+    """
 
     def list_sets(texts: pa.Array) -> tuple:
         sets = _sets_of(texts, width)
         return sets.set_id, sets.size, lists(sets.shingles.view(np.int64), sets.size)
 
     sets = map_texts(docs.select("text"), list_sets, "set_id bigint, n_shingles bigint, shingles array<bigint>")
-    holdings = materialize(sets).selectExpr("set_id", "n_shingles", "explode(shingles) AS shingle")
-    frequencies = materialize(holdings.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1"))
+    sets, totals = materialize_with(sets, n_holdings="coalesce(sum(n_shingles), 0)")
+    holdings = sets.selectExpr("set_id", "n_shingles", "explode(shingles) AS shingle")
+    hits = holdings.where(f"set_id % {PROBE_STEP} = 0").groupBy("shingle").count().where(f"count >= {COMMON_HITS}")
+    estimates = materialize(hits.selectExpr("shingle", f"count * {PROBE_STEP} AS n_sets"))
+    common, rare = (
+        spread_join(holdings, estimates, "shingle", how, spread_by="set_id", counted_in="n_sets")
+        for how in ("inner", "left_anti")
+    )
     token = f"shiftleft(floor(log2(n_sets)), {HASH_BITS}) | shiftrightunsigned(shingle, {64 - HASH_BITS})"
     return (
-        spread_join(holdings, frequencies, "shingle", spread_by="set_id", counted_in="n_sets")
+        rare.groupBy(F.pmod("shingle", F.lit(totals["n_holdings"] // HOLDINGS_PER_RANGE + 1)))
+        .applyInArrow(_count_holders, "set_id bigint, n_shingles bigint, shingle bigint, n_sets bigint")
+        .unionByName(common)
         .groupBy("set_id", "n_shingles")
         .agg(F.expr(f"sort_array(collect_list({token})) AS tokens"))
     )
@@ -113,3 +129,9 @@ def _count_private(parcels: pa.Table) -> pa.Table:
     _, holders = _sole_holders(marks, np.frombuffer(b"".join(parcels["holders"].to_pylist()), np.int64))
     set_id, n_private = np.unique(holders[holders != SEVERAL], return_counts=True)
     return pa.table({"set_id": set_id, "n_private": n_private})
+
+
+def _count_holders(holdings: pa.Table) -> pa.Table:
+    """The holdings of shared shingles, with their ``n_sets``. A window per shingle would swell the executor's heap."""
+    _, shingle, n_sets = np.unique(holdings["shingle"].to_numpy(), return_inverse=True, return_counts=True)
+    return holdings.append_column("n_sets", pa.array(n_sets[shingle])).filter(n_sets[shingle] > 1)

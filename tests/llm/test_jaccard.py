@@ -14,9 +14,11 @@ from backshelf.llm import jaccard
 from backshelf.llm.components import connected_components
 from backshelf.llm.jaccard import JaccardJoin
 from backshelf.llm.prefix_filter import Tile
+from backshelf.llm.shingles import shared_tokens
+from backshelf.operators.joins import BROADCAST_BYTES_SETTING
 from backshelf.scratch import literal_table
 from tests.llm.support import ODD_TEXTS, documents, prose, with_extra_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of, session_settings
 
 SMALL_LETTERS = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -110,6 +112,22 @@ def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch):
     assert sum(tiled_rows) <= 2 * len(crowd)
 
 
+def test_ranking_tokens_shuffles_no_join_when_the_shared_shingles_outgrow_a_broadcast(spark):
+    pairs = [(number, f"{prose(number // 2, 100)} own{number}") for number in range(200)]
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tokens = shared_tokens(documents(spark, pairs), 5)
+        assert "SortMergeJoin" not in plan_of(tokens)
+        assert [(row.n_shingles, len(row.tokens)) for row in tokens.collect()] == [(97, 96)] * 200
+
+
+@pytest.mark.parametrize("session", ["spark", "huge_spark"])
+def test_a_common_shingle_ranks_last_and_odd_texts_have_no_tokens(request, session):
+    texts = [None, "", " ", "alone", *(f"common pair{number // 2} own{number}" for number in range(2000))]
+    tokens = shared_tokens(documents(request.getfixturevalue(session), list(enumerate(texts))), 1).collect()
+    assert [(row.n_shingles, len(row.tokens)) for row in tokens] == [(3, 2)] * 2000
+    assert [len({row.tokens[place] for row in tokens}) for place in (0, 1)] == [1000, 1]
+
+
 def test_each_further_order_removes_candidates_and_no_link():
     generator = np.random.default_rng(0)
     sets = [np.sort(generator.choice(60, 20, replace=False)) for _ in range(150)]
